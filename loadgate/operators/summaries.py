@@ -43,8 +43,8 @@ def first_per_label(summaries: DataFrame, *metrics: str) -> DataFrame:
     )
 
 
-def duplicate_labels(summaries: DataFrame, by: Sequence[str] = ("run_id",)) -> DataFrame:
-    """Find the repeated summary labels that block a release comparison.
+def duplicate_labels(summaries: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The labels that a summary holds more than once, with their positions.
 
     `p90_conflict` says whether the copies disagree on p90; all non-finite values count as one.
     """
@@ -61,5 +61,10 @@ def duplicate_labels(summaries: DataFrame, by: Sequence[str] = ("run_id",)) -> D
     )
 
 
+def duplicate_summary_labels(summaries: DataFrame) -> DataFrame:
+    """Find the repeated summary labels that block a release comparison."""
+    return duplicate_labels(summaries, ["run_id"])
+
+
 def duplicate_summary_labels_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return duplicate_labels(Tables(spark, data_dir).summaries)
+    return duplicate_summary_labels(Tables(spark, data_dir).summaries)

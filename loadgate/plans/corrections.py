@@ -52,6 +52,12 @@ def newest_deliveries(
     return {winners: newer, history: rows.join(newer, ["run_id", id_column], "left_semi")}
 
 
+def _staged(parsed: DataFrame) -> DataFrame:
+    """Parse once for all tables of the commit, and reject what belongs to no run."""
+    no_run = F.when(F.col("run_id").isNull(), "NO_RUN_ID")
+    return checkpointed(parsed.withColumn("problem", F.coalesce("problem", no_run)))
+
+
 def _open_history(initial: DataFrame, history: StoredTable, output_root: str) -> Store:
     store = Store(initial.sparkSession, output_root)
     if not store.has(history):
@@ -67,7 +73,7 @@ def upsert_summary_history(
     Returns each stored row's error rate and p90, with the `file_id` it came from, if any.
     """
     store = _open_history(typed_metrics(summaries), SUMMARY_HISTORY, output_root)
-    parsed = checkpointed(parse_summaries(summary_files))
+    parsed = _staged(parse_summaries(summary_files))
     changes = newest_deliveries(store, SUMMARY_HISTORY, accepted(parsed), "file_id")
     store.commit(changes | {REJECTED_SUMMARIES: rejected(parsed)})
     return store.read(SUMMARY_HISTORY).select(
@@ -83,7 +89,7 @@ def replace_run_logs(
     Returns the stored samples and server errors per run and label, with the winning `file_id`.
     """
     store = _open_history(samples, SAMPLE_HISTORY, output_root)
-    parsed = checkpointed(parse_logs(log_files))
+    parsed = _staged(parse_logs(log_files))
     records = accepted(parsed).withColumnRenamed("record_no", "sample_seq")
     changes = newest_deliveries(store, SAMPLE_HISTORY, records, "file_id")
     store.commit(changes | {REJECTED_LOGS: rejected(parsed)})

@@ -161,3 +161,12 @@ class Store:
             return loads
         merged = self._write(table, self._merge(table, recent, None), version)
         return [*loads[: -len(recent)], merged]
+
+
+def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Read a table that a job keeps below its output root, such as a history or a quarantine."""
+    store = Store(spark, root)
+    tables = store.tables()
+    if table not in tables:
+        raise LookupError(f"{root} has no table {table!r}, only {sorted(tables)}")
+    return store.read(tables[table])

@@ -19,17 +19,26 @@ _RUN_IN_FOLDER = r"/([0-9]+)/[^/]*\z"
 _ARCHIVE_PATH = r"/(artifacts/[0-9]+/zip)(?:\.[^/]*)?\z"
 
 
-def _files(spark: SparkSession, paths: Paths) -> DataFrame:
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+def scan_files(spark: SparkSession, paths: Paths, source: str = "binaryFile") -> DataFrame:
+    reader = spark.read.format(source).options(recursiveFileLookup=True, lineSep="\n")
     return reader.load(paths if isinstance(paths, str) else list(paths))
 
 
-def run_id_in(path: Column | str) -> Column:
-    """The run that a delivered file belongs to, null if its path does not say."""
-    return F.coalesce(
-        F.regexp_extract(path, _IDS_IN_NAME, 1).try_cast("bigint"),
-        F.regexp_extract(path, _RUN_IN_FOLDER, 1).try_cast("bigint"),
-    )
+def delivery_identity(path: str, modified: str) -> list[Column]:
+    """`file_id`, `run_id` and `arrived_at` of a delivered file.
+
+    A file whose name holds no id gets a hash of its path and time, so it is recognised when it is
+    read again and counts as new once it is rewritten. The run is null if the path does not say.
+    """
+
+    def number(pattern: str, group: int) -> Column:
+        return F.regexp_extract(path, pattern, group).try_cast("bigint")
+
+    return [
+        F.coalesce(number(_IDS_IN_NAME, 2), F.xxhash64(path, modified)).alias("file_id"),
+        F.coalesce(number(_IDS_IN_NAME, 1), number(_RUN_IN_FOLDER, 1)).alias("run_id"),
+        F.col(modified).alias("arrived_at"),
+    ]
 
 
 def list_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
@@ -39,7 +48,7 @@ def list_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     """
     key_start = F.length(F.lit(Location(spark, root).uri.rstrip("/"))) + 2
     return (
-        _files(spark, root)
+        scan_files(spark, root)
         .select(
             F.substr("path", key_start).alias("object_key"),
             F.col("length").alias("size_bytes"),
@@ -50,18 +59,9 @@ def list_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
 
 
 def read_deliveries(spark: SparkSession, paths: Paths) -> DataFrame:
-    """Whole text files in the shape of `log_files` and `summary_files`.
-
-    A file whose name holds no id gets a hash of its path and time, so it is recognised when it is
-    read again and counts as new once it is rewritten.
-    """
-    named_id = F.regexp_extract("path", _IDS_IN_NAME, 2).try_cast("bigint")
-    return _files(spark, paths).select(
-        F.coalesce(named_id, F.xxhash64("path", "modificationTime")).alias("file_id"),
-        run_id_in("path").alias("run_id"),
-        F.col("modificationTime").alias("arrived_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
-    )
+    """Whole text files in the shape of `log_files` and `summary_files`."""
+    content = F.make_valid_utf8(F.col("content").cast("string")).alias("content")
+    return scan_files(spark, paths).select(*delivery_identity("path", "modificationTime"), content)
 
 
 def read_statistics(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -75,7 +75,7 @@ def read_archives(spark: SparkSession, paths: Paths) -> DataFrame:
     Listings find an archive whose path ends in `artifacts/<id>/zip`. Others keep their full path.
     """
     artifact_path = F.nullif(F.regexp_extract("path", _ARCHIVE_PATH, 1), F.lit(""))
-    return _files(spark, paths).select(
+    return scan_files(spark, paths).select(
         F.coalesce(artifact_path, "path").alias("archive_path"),
         F.col("modificationTime").alias("fetched_at"),
         F.lit(200).alias("http_status"),

@@ -1,0 +1,91 @@
+"""Read request logs too large for one task, such as those of soak tests.
+
+Spark cannot split a CSV file whose fields may span lines. Here the file is read as plain lines by
+many tasks. Whether a line starts inside a quoted field follows from the number of quotes before it,
+and only the few records that span lines are put together again.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from loadgate.functions.csv_text import quote_count, split_fields, without_byte_order_mark
+from loadgate.functions.numbers import or_zero
+from loadgate.operators import folds
+from loadgate.operators.joins import join_hot_keys
+from loadgate.operators.ordered import scan_ordered
+from loadgate.schemas import SAMPLE_FIELDS
+from loadgate.sources.csv_files import (
+    FILE_COLUMNS,
+    REQUIRED_LOG_HEADERS,
+    header_problem,
+    is_log_header,
+    layout,
+    typed_samples,
+)
+from loadgate.sources.folders import Paths, delivery_identity, scan_files
+from loadgate.sources.parsing import with_parsed
+from loadgate.storage import checkpointed
+
+
+def _numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
+    """Each line with its `line_no` from 0, and whether it `opens` and `closes` a record."""
+    lines = scan_files(spark, paths, "text").select(
+        *delivery_identity("_metadata.file_path", "_metadata.file_modification_time"),
+        F.col("_metadata.file_block_start").alias("split"),
+        # It only has to rise within a split, which it also does when a task is retried.
+        F.monotonically_increasing_id().alias("in_split"),
+        F.make_valid_utf8("value").alias("text"),
+    )
+    earlier = {"line_no": folds.count(), "quotes": folds.total(quote_count("text"))}
+    lines = scan_ordered(lines, ["file_id"], ["split", "in_split"], F.col("split"), earlier)
+    text = F.col("text")
+    return lines.select(
+        *FILE_COLUMNS,
+        "split",
+        or_zero("line_no").alias("line_no"),
+        F.when(F.isnull("line_no"), without_byte_order_mark(text)).otherwise(text).alias("text"),
+        (or_zero("quotes") % 2 == 0).alias("opens"),
+        ((or_zero("quotes") + quote_count(text)) % 2 == 0).alias("closes"),
+    )
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    """Each non-empty `record`, numbered by the line on which it starts."""
+    is_whole = F.col("opens") & F.col("closes")
+    place = F.struct(F.col("line_no").alias("record_no"), "split")
+    start = {"start": folds.highest(F.when(F.col("opens"), place))}
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "text"))).text
+    rejoined = (
+        scan_ordered(lines.where(~is_whole), ["file_id"], ["line_no"], F.col("split"), start)
+        .groupBy(*FILE_COLUMNS, F.when(F.col("opens"), place).otherwise(F.col("start")).alias("at"))
+        .agg(F.array_join(in_order, "\n").alias("text"))
+    )
+    whole = lines.where(is_whole).select(*FILE_COLUMNS, place.alias("at"), "text")
+    return (
+        whole.unionByName(rejoined)
+        .select(*FILE_COLUMNS, "at.*", F.regexp_replace("text", r"\r\z", "").alias("record"))
+        .where(F.col("record") != "")
+    )
+
+
+def read_large_logs(spark: SparkSession, paths: Paths) -> DataFrame:
+    """Like `read_samples`, for files of any size, at the price of one shuffle of their text.
+
+    `record_no` is the record's first line, so it keeps the order but may have gaps. Quotes must be
+    written as the load tool does: around a field, or doubled within it.
+    """
+    records = _records(checkpointed(_numbered_lines(spark, paths)))
+    firsts = records.groupBy("file_id").agg(F.min(F.struct("record_no", "record")).alias("first"))
+    headers = with_parsed(firsts, header=split_fields(F.col("first.record"))).select(
+        "file_id",
+        "header",
+        F.col("first.record_no").alias("header_no"),
+        layout(SAMPLE_FIELDS).alias("layout"),
+        header_problem(REQUIRED_LOG_HEADERS).alias("problem"),
+    )
+    # An unusable file is reported once, by its first record.
+    wanted = F.when(F.isnull("problem"), ~is_log_header(F.col("record"))).otherwise(
+        F.col("record_no") == F.col("header_no")
+    )
+    bound = join_hot_keys(records, checkpointed(headers), ["file_id"], F.col("split"))
+    return typed_samples(bound.where(wanted))

@@ -6,16 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadgate.schemas import TABLE_SCHEMAS
 
-
-def _table(name: str) -> property:
-    return property(lambda tables: tables.read(name), doc=f"The `{name}` table.")
+# The name that jobs give each table as a parameter.
+INPUT_TABLES = {
+    "samples": "request_samples",
+    "runs": "test_runs",
+    "summaries": "run_summaries",
+    "objects": "store_objects",
+    "log_files": "log_files",
+    "summary_files": "summary_files",
+    "documents": "statistics_docs",
+    "listings": "artifact_listings",
+    "archives": "report_archives",
+    "polls": "runner_polls",
+}
 
 
 @dataclass(frozen=True)
 class Tables:
     """The tables in `data_dir`, each a Parquet file or folder named `<table>.parquet`.
 
-    Schemas are declared, so opening a table starts no job.
+    Each is also an attribute under its short name, such as `samples`. Schemas are declared, so
+    opening a table starts no job.
     """
 
     spark: SparkSession
@@ -27,13 +38,7 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
 
-    samples = _table("request_samples")
-    runs = _table("test_runs")
-    summaries = _table("run_summaries")
-    objects = _table("store_objects")
-    log_files = _table("log_files")
-    summary_files = _table("summary_files")
-    documents = _table("statistics_docs")
-    listings = _table("artifact_listings")
-    archives = _table("report_archives")
-    polls = _table("runner_polls")
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in INPUT_TABLES:
+            raise AttributeError(name)
+        return self.read(INPUT_TABLES[name])

@@ -76,11 +76,11 @@ def stream_summary_upsert(documents: DataFrame) -> LiveJob:
 
 def stream_latest_pair_query(spark: SparkSession, data_dir: str) -> DataFrame:
     job = stream_latest_pair(replay(Tables(spark, data_dir), "store_objects"))
-    return job.catch_up(scratch_folder(spark)).drop("current_modified", "previous_modified")
+    return job.run(scratch_folder(spark)).drop("current_modified", "previous_modified")
 
 
 def stream_summary_upsert_query(spark: SparkSession, data_dir: str) -> DataFrame:
     job = stream_summary_upsert(replay(Tables(spark, data_dir), "statistics_docs"))
-    return job.catch_up(scratch_folder(spark)).select(
+    return job.run(scratch_folder(spark)).select(
         "run_id", "row_pos", "doc_id", "label", "samples", "error_pct", "p90_ms"
     )

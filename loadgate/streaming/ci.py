@@ -72,7 +72,7 @@ def stream_download_match(
 
 def stream_runner_wait_gate_query(spark: SparkSession, data_dir: str) -> DataFrame:
     polls = replay(Tables(spark, data_dir), "runner_polls")
-    return stream_runner_wait_gate(polls).catch_up(scratch_folder(spark))
+    return stream_runner_wait_gate(polls).run(scratch_folder(spark))
 
 
 def stream_download_match_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,4 +80,4 @@ def stream_download_match_query(spark: SparkSession, data_dir: str) -> DataFrame
     listings = replay(tables, "artifact_listings")
     archives = replay(tables, "report_archives", ["archive_path", "fetched_at", "http_status"])
     job = stream_download_match(listings, archives)
-    return job.catch_up(scratch_folder(spark)).drop("fetched_at")
+    return job.run(scratch_folder(spark)).drop("fetched_at")

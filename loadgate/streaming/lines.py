@@ -99,9 +99,9 @@ def stream_live_verdict(samples: DataFrame, limits: GateLimits = DEFAULT_LIMITS)
 
 def stream_sample_ingest_query(spark: SparkSession, data_dir: str) -> DataFrame:
     samples = replay(Tables(spark, data_dir), "request_samples")
-    return stream_sample_ingest(samples).catch_up(scratch_folder(spark))
+    return stream_sample_ingest(samples).run(scratch_folder(spark))
 
 
 def stream_live_verdict_query(spark: SparkSession, data_dir: str) -> DataFrame:
     samples = replay(Tables(spark, data_dir), "request_samples", _VERDICT_INPUT)
-    return stream_live_verdict(samples).catch_up(scratch_folder(spark)).drop("first_errors")
+    return stream_live_verdict(samples).run(scratch_folder(spark)).drop("first_errors")

@@ -127,16 +127,16 @@ def stream_baseline_breaches(
 
 def stream_label_windows_query(spark: SparkSession, data_dir: str) -> DataFrame:
     samples = replay(Tables(spark, data_dir), "request_samples", _MONITOR_INPUT)
-    return stream_label_windows(samples).catch_up(scratch_folder(spark))
+    return stream_label_windows(samples).run(scratch_folder(spark))
 
 
 def stream_error_alerts_query(spark: SparkSession, data_dir: str) -> DataFrame:
     samples = replay(Tables(spark, data_dir), "request_samples", _MONITOR_INPUT)
-    return stream_error_alerts(samples).catch_up(scratch_folder(spark))
+    return stream_error_alerts(samples).run(scratch_folder(spark))
 
 
 def stream_baseline_breaches_query(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     samples = replay(tables, "request_samples", _MONITOR_INPUT)
     job = stream_baseline_breaches(samples, tables.runs, tables.summaries)
-    return job.catch_up(scratch_folder(spark))
+    return job.run(scratch_folder(spark))

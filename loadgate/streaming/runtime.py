@@ -51,7 +51,7 @@ class LiveJob:
             writer = writer.trigger(processingTime=f"{interval_s} seconds")
         return writer.start(checkpointLocation=f"{output_root}/_checkpoint")
 
-    def catch_up(self, output_root: str) -> DataFrame:
-        """Process all input that is there now, and return the result table."""
-        self.start(output_root).awaitTermination()
+    def run(self, output_root: str, interval_s: int | None = None) -> DataFrame:
+        """Like `start`, but wait for the query to end and return the result table."""
+        self.start(output_root, interval_s).awaitTermination()
         return Store(self.stream.sparkSession, output_root).read(self.table)
