@@ -84,6 +84,7 @@ def _add_command(parser: argparse.ArgumentParser, function: Callable) -> None:
         elif kind is not SparkSession:
             _add_option(parser, parameter)
     if _is_live(function):
+        parser.add_argument("--output-root", required=True, help="holds the tables and checkpoint")
         parser.add_argument("--files-per-batch", type=int, help="default: all that are waiting")
         parser.add_argument("--interval-s", type=int, help="keep running, with a batch this often")
     result = parser.add_argument_group("result")

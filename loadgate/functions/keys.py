@@ -12,6 +12,8 @@ BUCKET_ROOT = "/"
 SUMMARY_FOLDER = "Performance_test"
 SUMMARY_PREFIX = f"{SUMMARY_FOLDER}/"
 
+_SAFE_IN_NAMES = r"[-._A-Za-z0-9\P{ASCII}]++"
+
 
 def key_folder(key: Column | str) -> Column:
     """The directory of a key with exactly one closing slash; "/" for a top-level key."""
@@ -43,9 +45,13 @@ def stamped_key(folder: str, stem: Column | str, ts: Column | str, extension: st
 
 def partition_key(column: str, file_name: str) -> Column:
     """`<column>=<escaped value>/<file_name>`: safe for any value, and Spark reads it back."""
-    escaped = F.url_encode(F.col(column).cast("string"))
-    for character, code in (("+", "%20"), ("*", "%2A")):
-        escaped = F.replace(escaped, F.lit(character), F.lit(code))
+
+    def escape(piece: Column) -> Column:
+        code = F.format_string("%%%02X", F.ascii(piece))
+        return F.when(piece.rlike(_SAFE_IN_NAMES), piece).otherwise(code)
+
+    pieces = F.regexp_extract_all(F.col(column).cast("string"), F.lit(f"(?s){_SAFE_IN_NAMES}|."), 0)
+    escaped = F.array_join(F.transform(pieces, escape), "")
     return F.concat(F.lit(f"{column}="), escaped, F.lit(f"/{file_name}"))
 
 

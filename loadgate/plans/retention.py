@@ -42,7 +42,7 @@ def compact_sample_history(samples: DataFrame, output_root: str) -> DataFrame:
     """
     day = utc_day("ts").alias("day")
     # Rebalancing cuts a busy day into several files and packs quiet days into one task.
-    kept = samples.distinct().select("*", day).hint("rebalance", "day")
+    kept = samples.distinct().withColumn("day", day).hint("rebalance", "day")
     kept = kept.sortWithinPartitions("day", "run_id", "sample_seq")
     store = Store(samples.sparkSession, output_root)
     store.commit({COMPACT_SAMPLES: kept}, replace=True)

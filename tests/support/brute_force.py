@@ -25,6 +25,23 @@ def grouped(rows, *columns):
     return groups
 
 
+def recorded_samples(data_dir):
+    """The samples of known runs, with their run's columns."""
+    runs = {run["run_id"]: run for run in stored_rows(data_dir, "test_runs")}
+    samples = stored_rows(data_dir, "request_samples")
+    return [row | runs[row["run_id"]] for row in samples if row["run_id"] in runs]
+
+
+def timed_samples(data_dir):
+    samples = recorded_samples(data_dir)
+    return [row for row in samples if row["elapsed_ms"] is not None and row["elapsed_ms"] >= 0]
+
+
+def nearest_rank(rows, percentile):
+    durations = sorted(row["elapsed_ms"] for row in rows)
+    return durations[math.ceil(percentile * len(durations) / 100) - 1]
+
+
 def csv_records(content):
     """The records of a file, with None for one whose quote is never closed."""
     text = (content or "").removeprefix("\ufeff")

@@ -3,12 +3,18 @@
 import math
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from itertools import count
+from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from loadgate.schemas import TABLE_SCHEMAS
+from loadgate.storage import Location
 
 START = datetime(2025, 3, 1, 12, tzinfo=UTC)
 
@@ -101,3 +107,36 @@ def settings(spark, values):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def write_files(root, contents):
+    """Create files from a mapping of relative path to text or bytes."""
+    for name, content in contents.items():
+        path = Path(root, name)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content if isinstance(content, bytes) else content.encode())
+
+
+def read_files(root, pattern):
+    return {str(p.relative_to(root)): p.read_bytes().decode() for p in Path(root).rglob(pattern)}
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_at_commit(number, after=False):
+    """Expect the job inside to be stopped just before, or just after, its nth commit."""
+    create_text, commits = Location.create_text, count(1)
+
+    def create_or_stop(location, text):
+        due = next(commits) == number
+        if after or not due:
+            create_text(location, text)
+        if due:
+            raise Stopped("stopped by the test")
+
+    with patch.object(Location, "create_text", create_or_stop):
+        with pytest.raises((Stopped, StreamingQueryException), match="stopped by the test"):
+            yield
