@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadgate.functions.gate import FAILURE_CLASSES, failure_class, is_failed, is_server_error
+from loadgate.functions.gate import FAILURE_CLASSES, failure_class, is_failed
 from loadgate.functions.messages import first_line, mask_numbers
 from loadgate.functions.numbers import or_zero, percent
 from loadgate.functions.times import SECOND, seconds_between, time_block
 from loadgate.limits import DEFAULT_LIMITS, GateLimits
 from loadgate.operators import folds
 from loadgate.operators.history import RUN_ORDER, look_back
-from loadgate.operators.joins import join_null_safe
+from loadgate.operators.joins import is_small, join_null_safe
 from loadgate.operators.ordered import top_rows
-from loadgate.operators.samples import distinct_lines
+from loadgate.operators.samples import count_lines, distinct_lines
+from loadgate.operators.server_errors import filter_codes
 from loadgate.sources.tables import Tables
+from loadgate.storage import checkpointed
 
 
 def top_errors_by_label(samples: DataFrame, top: int = 5) -> DataFrame:
@@ -39,6 +41,20 @@ def frequent_failures(samples: DataFrame, one_in: int = 500) -> DataFrame:
     )
 
 
+def _burst_cells(errors: DataFrame, gap_s: int) -> DataFrame:
+    """Each time `cell` that holds an error, with the start and end of its burst."""
+    run = Window.partitionBy("run_id").orderBy("cell")
+    continues = seconds_between(F.lag("last").over(run), "first") <= gap_s
+    return (
+        errors.groupBy("run_id", "cell")
+        .agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+        .withColumn("opens", F.when(~continues.eqNullSafe(True), F.col("first")))
+        .withColumn("burst_start", F.max("opens").over(run))
+        .withColumn("burst_end", F.max("last").over(Window.partitionBy("run_id", "burst_start")))
+        .select("run_id", "cell", "burst_start", "burst_end")
+    )
+
+
 def error_bursts(
     samples: DataFrame, gap_s: int = 5, limits: GateLimits = DEFAULT_LIMITS
 ) -> DataFrame:
@@ -50,38 +66,23 @@ def error_bursts(
     Time is cut into cells of one gap. A cell cannot touch two bursts, so only cells are chained in
     order, and samples find their burst by an equi-join on their cell.
     """
-    timed = samples.where(F.col("ts").isNotNull()).withColumns(
-        {"cell": time_block("ts", gap_s * SECOND), "is_error": is_server_error(limits)}
-    )
-    run = Window.partitionBy("run_id").orderBy("cell")
-    continues = seconds_between(F.lag("last").over(run), "first") <= gap_s
-    cells = (
-        timed.where("is_error")
-        .groupBy("run_id", "cell")
-        .agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
-        .withColumn("opens", F.when(~continues.eqNullSafe(True), F.col("first")))
-        .withColumn("burst_start", F.max("opens").over(run))
-        .withColumn("burst_end", F.max("last").over(Window.partitionBy("run_id", "burst_start")))
-    )
-    during = timed.join(cells, ["run_id", "cell"]).where(
-        F.col("ts").between(F.col("burst_start"), F.col("burst_end"))
-    )
+    timed = samples.where(F.isnotnull("ts")).withColumn("cell", time_block("ts", gap_s * SECOND))
+    cells = checkpointed(_burst_cells(filter_codes(timed, limits), gap_s))
+    during = timed.join(F.broadcast(cells) if is_small(cells) else cells, ["run_id", "cell"])
+    during = during.where(F.col("ts").between(F.col("burst_start"), F.col("burst_end")))
     span = ["burst_start", "burst_end"]
+    burst = ["run_id", *span]
     return (
-        distinct_lines(during, *span, "ts", "label", "is_error")
-        .groupBy("run_id", *span, "label")
-        .agg(
-            F.count("*").alias("requests"),
-            F.count_if("is_error").alias("errors"),
-            F.min(F.when(F.col("is_error"), F.struct("ts", "sample_seq"))).alias("first_error"),
-        )
-        .groupBy("run_id", *span)
+        distinct_lines(filter_codes(during, limits), *span, "ts", "label")
+        .groupBy(*burst, "label")
+        .agg(F.count("*").alias("errors"), F.min(F.struct("ts", "sample_seq")).alias("first"))
+        .groupBy(*burst)
         .agg(
             F.sum("errors").alias("errors"),
-            F.count("first_error").alias("labels"),
-            F.min_by("label", "first_error").alias("first_label"),
-            F.sum("requests").alias("requests"),
+            F.count("*").alias("labels"),
+            F.min_by("label", "first").alias("first_label"),
         )
+        .join(count_lines(during, burst, "requests"), burst)
     )
 
 

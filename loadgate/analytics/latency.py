@@ -12,17 +12,15 @@ from loadgate.functions.times import SECOND
 from loadgate.limits import DEFAULT_LIMITS, GateLimits
 from loadgate.operators import folds
 from loadgate.operators.joins import attach_run, join_null_safe
-from loadgate.operators.ordered import top_rows
 from loadgate.operators.percentiles import (
     cumulative_histogram,
     group_percentiles,
     reaches_percentile,
 )
-from loadgate.operators.samples import distinct_lines, steady_phase, with_total
+from loadgate.operators.samples import distinct_lines, steady_phase, top_lines, with_total
 from loadgate.operators.summarize import latency_percentiles
 from loadgate.sources.tables import Tables
 
-_HTTP_URL = r"(?i)^https?://([^/?#]*+)([^?#]*+)"
 _NUMERIC_SEGMENT = r"/[0-9]++(?=/|\z)"
 
 
@@ -135,8 +133,9 @@ def slowest_requests(samples: DataFrame, top: int = 10) -> DataFrame:
     Redelivered lines count once.
     """
     details = ["ts", "label", "url", "response_code", "elapsed_ms"]
-    lines = distinct_lines(samples.where(F.col("elapsed_ms").isNotNull()), *details)
-    slowest = top_rows(lines, ["run_id"], [F.desc("elapsed_ms"), "sample_seq"], top)
+    timed = samples.where(F.col("elapsed_ms").isNotNull()).select("run_id", "sample_seq", *details)
+    slowest = top_lines(timed, ["run_id"], [F.desc("elapsed_ms")], top)
+    lines = distinct_lines(timed, "label", "elapsed_ms")
     medians = group_percentiles(lines, ["run_id", "label"], {"label_median_ms": 50})
     median = F.col("label_median_ms")
     return join_null_safe(slowest, medians, ["run_id", "label"]).select(
@@ -155,11 +154,14 @@ def endpoint_rollup(samples: DataFrame, limits: GateLimits = DEFAULT_LIMITS) ->
     An endpoint is a URL's path with numeric segments replaced by `{id}`. The row with a null
     endpoint covers the whole host.
     """
-    path = F.regexp_replace(F.regexp_extract("url", _HTTP_URL, 2), _NUMERIC_SEGMENT, "/{id}")
-    requests = samples.where(F.col("url").rlike("(?i)^https?://")).withColumns(
+    address = F.substring_index(F.substring_index("url", "?", 1), "#", 1)
+    origin = F.substring_index(address, "/", 3)
+    is_http = F.lower(F.substring_index("url", "/", 2)).isin("http:/", "https:/")
+    path = F.concat(F.lit("/"), F.substr(address, F.length(origin) + 2))
+    requests = samples.where(is_http & F.col("url").contains("://")).withColumns(
         {
-            "host": F.lower(F.regexp_extract("url", _HTTP_URL, 1)),
-            "endpoint": F.concat(F.lit("/"), F.substr(path, F.lit(2))),
+            "host": F.lower(F.substring_index(origin, "/", -1)),
+            "endpoint": F.regexp_replace(path, _NUMERIC_SEGMENT, "/{id}"),
         }
     )
     # URLs are parsed once: at both levels, one pass counts durations and lists the runs.

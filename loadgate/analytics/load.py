@@ -18,7 +18,7 @@ from loadgate.operators import folds
 from loadgate.operators.joins import attach_run
 from loadgate.operators.ordered import scan_ordered
 from loadgate.operators.percentiles import group_percentiles
-from loadgate.operators.samples import distinct_lines, with_total
+from loadgate.operators.samples import count_lines, distinct_lines, with_total
 from loadgate.sources.tables import Tables
 
 # HyperLogLog with 2 ** 13 registers: a standard error near 1.2 percent, in at most 8 KB.
@@ -66,12 +66,12 @@ def peak_in_flight(samples: DataFrame) -> DataFrame:
     A request that ends as another starts does not overlap it. Redelivered lines count once.
     """
     flights = samples.where((F.col("elapsed_ms") > 0) & request_end().isNotNull())
-    edges = F.posexplode(F.array(request_end(), F.unix_micros("ts"))).alias("is_start", "at")
+    start, end = F.unix_micros("ts"), request_end()
     instants = (
         distinct_lines(flights, "ts", "elapsed_ms")
-        .select("run_id", edges)
+        .select("run_id", F.stack(F.lit(2), start, F.lit(1), end, F.lit(-1)).alias("at", "change"))
         .groupBy("run_id", "at")
-        .agg(F.sum("is_start").alias("starts"), F.sum(F.col("is_start") * 2 - 1).alias("change"))
+        .agg(F.sum("change").alias("change"))
     )
     swept = scan_ordered(
         instants,
@@ -83,19 +83,18 @@ def peak_in_flight(samples: DataFrame) -> DataFrame:
     reached = or_zero("level") + F.col("change")
     lasted = F.col("at") - F.col("since")
     levels = swept.groupBy("run_id", reached.alias("reached")).agg(
-        F.sum("starts").alias("starts"),
         F.min("at").alias("first_at"),
         F.sum(lasted).alias("time"),
         F.sum(F.when(F.col("level") > 0, lasted)).alias("busy_time"),
         F.sum(lasted.cast("double") * F.col("level")).alias("request_time"),
     )
-    return levels.groupBy("run_id").agg(
-        F.sum("starts").alias("requests"),
+    peaks = levels.groupBy("run_id").agg(
         F.max("reached").alias("peak"),
         F.timestamp_micros(F.max_by("first_at", "reached")).alias("peak_at"),
         (F.sum("busy_time") / MILLISECOND).alias("busy_ms"),
         (F.sum("request_time") / F.sum("time")).alias("mean_in_flight"),
     )
+    return count_lines(flights, ["run_id"], "requests").join(peaks, "run_id")
 
 
 def thread_pacing(samples: DataFrame, stall_ms: int = 10_000) -> DataFrame:

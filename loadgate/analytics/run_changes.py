@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loadgate.functions.gate import deviation_pct, within_limit
 from loadgate.functions.messages import lookalike_form
-from loadgate.functions.numbers import finite, or_zero, percent
+from loadgate.functions.numbers import finite, percent
 from loadgate.functions.times import utc_month
 from loadgate.limits import DEFAULT_LIMITS, GateLimits
 from loadgate.operators import folds

@@ -35,10 +35,14 @@ def with_previous_run(runs: DataFrame) -> DataFrame:
     return paired.withColumn("previous_run_id", F.col("previous_run_id.run_id"))
 
 
+def latest_runs(runs: DataFrame, n: int = 2) -> DataFrame:
+    """Each suite's `n` newest runs, with their `place` from 1."""
+    return top_rows(runs, ["suite"], [F.desc(name) for name in RUN_ORDER], n)
+
+
 def latest_run_pair(runs: DataFrame) -> DataFrame:
     """Each suite's newest `run_id` and its `previous_run_id`."""
-    newest = top_rows(runs, ["suite"], [F.desc(name) for name in RUN_ORDER], 2)
-    return first_two(newest, ["suite"], ["run_id"]).select(
+    return first_two(latest_runs(runs), ["suite"], ["run_id"]).select(
         "suite", "first.run_id", F.col("second.run_id").alias("previous_run_id")
     )
 

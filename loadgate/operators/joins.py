@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 # A run's log is cut into stretches of 2 ** 16 lines wherever it has to be spread over tasks.
 _LOG_BLOCK_BITS = 16
 
+# The most 8-byte values that are broadcast after counting them: 32 MB before hashing.
+_BROADCAST_VALUES = 4_000_000
+_FIXED_WIDTH = {"boolean", "int", "bigint", "double", "date", "timestamp"}
+
 
 def log_block() -> Column:
     """The stretch of its run's log that a sample lies in."""
@@ -41,6 +45,13 @@ def _fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether `rows` are proven fit for a broadcast: columns of fixed width, and counted to be few."""
+    if not {data_type for _, data_type in rows.dtypes} <= _FIXED_WIDTH:
+        return False
+    return rows.count() * len(rows.columns) <= _BROADCAST_VALUES
+
+
 def join_hot_keys(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], salt: Column, how: str = "inner"
 ) -> DataFrame:
@@ -60,3 +71,15 @@ def join_hot_keys(
 def attach_run(samples: DataFrame, per_run: DataFrame, how: str = "inner") -> DataFrame:
     """Add run-level columns to samples without bringing a whole run to one task."""
     return join_hot_keys(samples, per_run, ["run_id"], log_block(), how)
+
+
+def skip_other_runs(samples: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop the samples of runs that are not `wanted` right at the scan, if their ids are few enough.
+
+    This only saves work. Otherwise all samples stay, since reducing them first and joining
+    afterwards is cheaper than shuffling them for a filter.
+    """
+    ids = wanted.select("run_id")
+    if _fits_broadcast(ids) or is_small(ids):
+        return samples.join(F.broadcast(ids), "run_id", "left_semi")
+    return samples

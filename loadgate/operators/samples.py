@@ -1,10 +1,13 @@
 """Common first steps on request samples."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadgate.functions.load_plan import after_start, planned
 from loadgate.operators.joins import attach_run
+from loadgate.operators.ordered import top_rows
 from loadgate.schemas import TOTAL_LABEL
 
 
@@ -17,6 +20,39 @@ def distinct_lines(samples: DataFrame, *columns: str) -> DataFrame:
     return samples.select("run_id", "sample_seq", *columns).distinct()
 
 
+def line_word() -> Column:
+    """With `line_bit`, the place of a line in a bitmap of its run's log, 64 lines to a `word`."""
+    return F.shiftright("sample_seq", 6).alias("word")
+
+
+def line_bit() -> Column:
+    return F.expr("shiftleft(1L, int(sample_seq & 63))")
+
+
+def count_lines(samples: DataFrame, by: Sequence[str], name: str) -> DataFrame:
+    """Count distinct lines exactly, shuffling bitmaps instead of lines. `by` includes the run."""
+    words = samples.groupBy(*by, line_word()).agg(F.bit_or(line_bit()).alias("bits"))
+    return words.groupBy(*by).agg(F.sum(F.bit_count("bits")).alias(name))
+
+
+def top_lines(
+    samples: DataFrame, by: Sequence[str], order: Sequence[Column | str], n: int
+) -> DataFrame:
+    """Like `top_rows` over distinct lines, with ties in log order. `by` includes the run.
+
+    Each input partition first picks its own `n`, so only those are shuffled to remove copies.
+    """
+    order = [*order, "sample_seq"]
+    rank = F.dense_rank().over(Window.partitionBy(*by, "_partition").orderBy(*order))
+    candidates = (
+        samples.withColumn("_partition", F.spark_partition_id())
+        .withColumn("_rank", rank)
+        .where(F.col("_rank") <= n)
+        .drop("_partition", "_rank")
+    )
+    return top_rows(candidates.distinct(), by, order, n)
+
+
 def with_total(rows: DataFrame) -> DataFrame:
     """Repeat each row under the label Total, with `is_total`, so one grouping gives both levels."""
     return rows.withColumn("is_total", F.explode(F.lit([False, True]))).withColumn(

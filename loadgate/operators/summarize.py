@@ -11,6 +11,7 @@ from loadgate.functions.numbers import percent
 from loadgate.functions.times import SECOND, request_end
 from loadgate.operators import folds
 from loadgate.operators.folds import Fold
+from loadgate.operators.joins import join_null_safe
 from loadgate.operators.percentiles import group_percentiles
 from loadgate.operators.samples import with_total
 from loadgate.schemas import SUMMARY_FIELDS
@@ -113,21 +114,24 @@ def latency_percentiles(
 
 
 def summarize_samples(samples: DataFrame, by: Sequence[str] = ("run_id",)) -> DataFrame:
-    """The 13-column summary in one scan: labels in first-seen order, then the total."""
+    """The 13-column summary of each run: labels in first-seen order, then the total.
+
+    Percentiles get a pass of their own. Carrying ten more figures on every histogram row would
+    triple the shuffle, while apart they combine to one row per label before it.
+    """
     gathered = {"first_seen": folds.lowest("sample_seq")}
     results = {}
     for figures in (_counts(), _latency(), _rates()):
         gathered |= figures.gathered
         results |= figures.results
     groups = [*by, "is_total", "label"]
+    per_label = samples.groupBy(*by, "label").agg(*folds.gather(gathered))
+    rows = with_total(per_label).groupBy(*groups).agg(*folds.merge(gathered)).withColumns(results)
+    percentiles = group_percentiles(with_total(samples), groups, SUMMARY_PERCENTILES)
     place = F.row_number().over(Window.partitionBy(*by).orderBy("is_total", "first_seen"))
-    return (
-        group_percentiles(with_total(samples), groups, SUMMARY_PERCENTILES, gathered)
-        .withColumns(results)
-        .select(
-            *by,
-            (place.cast("bigint") - 1).alias("row_pos"),
-            "is_total",
-            *[F.col(field.name).cast(field.type) for field in SUMMARY_FIELDS],
-        )
+    return join_null_safe(rows, percentiles, groups).select(
+        *by,
+        (place.cast("bigint") - 1).alias("row_pos"),
+        "is_total",
+        *[F.col(field.name).cast(field.type) for field in SUMMARY_FIELDS],
     )

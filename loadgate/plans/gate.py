@@ -22,7 +22,8 @@ from loadgate.operators.comparison import (
     release_report,
     screen_pairs,
 )
-from loadgate.operators.history import latest_run_pair, side_by_side, with_previous_run
+from loadgate.operators.history import latest_run_pair, latest_runs, side_by_side, with_previous_run
+from loadgate.operators.joins import skip_other_runs
 from loadgate.operators.ordered import first_two, top_rows
 from loadgate.operators.percentiles import group_percentiles
 from loadgate.operators.releases import latest_pair, objects_in_latest_folder, published_summaries
@@ -69,6 +70,7 @@ def release_gate_from_logs(
 
     Both p90s are exact, and one scan of the samples serves both releases.
     """
+    samples = skip_other_runs(samples, latest_runs(runs))
     errors = {"errors_5xx": folds.count(is_server_error(limits))}
     profiles = group_percentiles(samples, ["run_id", "label"], {"p90_ms": 90}, errors)
     profiles = profiles.withColumn("figures", F.struct("errors_5xx", "p90_ms"))
@@ -114,6 +116,7 @@ def compare_latest_releases(
     """
     _require_unsearched(objects, prefix, output_root)
     pairs = checkpointed(screen_pairs(latest_pair(published_summaries(objects, prefix)), summaries))
+    samples = skip_other_runs(samples, pairs)
     comparison = checkpointed(compare_releases(samples, summaries, pairs, limits))
     write_comparison(comparison, output_root, "bucket")
     Store(pairs.sparkSession, output_root).commit({REFUSED_BUCKETS: rejected(pairs)}, replace=True)
@@ -143,6 +146,7 @@ def latest_release_report(
         pairs = latest_pair(objects_in_latest_folder(published_summaries(objects)))
         pairs = pairs.withColumn("folder", key_folder("current_key"))
         pairs = checkpointed(screen_pairs(pairs, summaries))
+        samples = skip_other_runs(samples, pairs)
         report = checkpointed(release_report(samples, summaries, pairs, "bucket", limits, policy))
         write_report(report, root, "bucket", stamp)
         store.commit({REPORT: report, REFUSED_BUCKETS: rejected(pairs)})

@@ -11,9 +11,8 @@ from loadgate.functions.times import utc_day, utc_month
 from loadgate.limits import DEFAULT_LIMITS, GateLimits
 from loadgate.operators import folds
 from loadgate.operators.joins import join_null_safe
-from loadgate.operators.ordered import top_rows
 from loadgate.operators.percentiles import group_percentiles
-from loadgate.operators.server_errors import count_by_label
+from loadgate.operators.samples import count_lines, top_lines
 from loadgate.schemas import TABLE_SCHEMAS
 from loadgate.sinks.store import Store, StoredTable
 from loadgate.sources.tables import Tables
@@ -81,10 +80,11 @@ def thin_sample_logs(
     by = ["run_id", "label"]
     is_failure = (is_failed() | is_server_error(limits)).eqNullSafe(True)
     failures = samples.where(is_failure).distinct().withColumn("weight", F.lit(1.0))
-    others = samples.where(~is_failure).distinct()
-    lottery = [F.xxhash64(F.lit(seed), "run_id", "sample_seq"), "sample_seq"]
-    drawn = join_null_safe(top_rows(others, by, lottery, per_label), count_by_label(others), by)
-    drawn = drawn.withColumn("weight", F.col("samples") / F.least("samples", F.lit(per_label)))
+    others = samples.where(~is_failure)
+    lottery = [F.xxhash64(F.lit(seed), "run_id", "sample_seq")]
+    drawn = top_lines(others, by, lottery, per_label)
+    drawn = join_null_safe(drawn, count_lines(others, by, "lines"), by)
+    drawn = drawn.withColumn("weight", F.col("lines") / F.least("lines", F.lit(per_label)))
     store = Store(samples.sparkSession, output_root)
     store.commit({THINNED_SAMPLES: failures.unionByName(drawn.select(*failures.columns))})
     return store.read(THINNED_SAMPLES).select(

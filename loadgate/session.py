@@ -12,7 +12,13 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the legacy encoding, microsecond timestamps carry statistics for row-group pruning.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording a Python call site for every expression slows plan building several times over.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Live jobs never drop state for lateness, so it belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Recording a Python call site for every expression doubles the calls needed to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -9,6 +9,9 @@ from loadgate.schemas import TABLE_SCHEMAS
 from loadgate.sources.tables import Tables
 from loadgate.storage import scratch_folder
 
+# Small enough that a large batch is read by many tasks.
+_ROWS_PER_FILE = 50_000
+
 
 def read_feed(
     spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None
@@ -31,7 +34,7 @@ def replay(tables: Tables, table: str, columns: Sequence[str] = (), batches: int
     rows, folder = tables.read(table), tables.path(table)
     if len(rows.inputFiles()) < batches:
         folder = f"{scratch_folder(tables.spark)}/{table}"
-        per_file = math.ceil(rows.count() / batches)
+        per_file = min(math.ceil(rows.count() / batches), _ROWS_PER_FILE)
         writer = rows.select(*(columns or rows.columns)).write
         writer.option("maxRecordsPerFile", per_file).parquet(folder)
         rows = tables.spark.read.schema(rows.schema).parquet(folder)

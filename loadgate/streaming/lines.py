@@ -4,14 +4,15 @@ They remember the lines they have seen in a stored table with one bit per line.
 than a state store entry per line, which without a watermark would have to be kept for ever.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadgate.functions.gate import is_failed, is_server_error, strict_verdict
 from loadgate.functions.numbers import or_zero, percent
 from loadgate.limits import DEFAULT_LIMITS, GateLimits
-from loadgate.operators import folds
+from loadgate.operators.joins import is_small
 from loadgate.operators.ordered import top_rows
+from loadgate.operators.samples import line_bit, line_word
 from loadgate.schemas import TABLE_SCHEMAS
 from loadgate.sinks.store import Store, StoredTable
 from loadgate.sources.tables import Tables
@@ -19,10 +20,8 @@ from loadgate.storage import checkpointed, scratch_folder
 from loadgate.streaming.feeds import replay
 from loadgate.streaming.runtime import Changes, LiveJob
 
-# Bit `sample_seq mod 64` of word `sample_seq div 64` is set once that line has been seen.
-SEEN_LINES = StoredTable(
-    "seen_lines", "run_id bigint, word bigint, bits bigint", key=("run_id", "word")
-)
+# Each batch appends the bitmap words of the lines that it delivered.
+SEEN_LINES = StoredTable("seen_lines", "run_id bigint, word bigint, lines bigint")
 LANDED_SAMPLES = StoredTable("landed_samples", TABLE_SCHEMAS["request_samples"])
 LIVE_VERDICTS = StoredTable(
     "live_verdicts",
@@ -31,33 +30,35 @@ LIVE_VERDICTS = StoredTable(
     key=("run_id",),
 )
 
+_WORD = ["run_id", "word"]
 _VERDICT_INPUT = ("run_id", "sample_seq", "success", "response_code")
 
 
-def _unseen_lines(batch: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
-    """The batch's new lines, each once, and the rows of `seen_lines` that record them."""
-    word = F.shiftright("sample_seq", 6).alias("word")
-    bit = F.expr("shiftleft(1L, int(sample_seq & 63))")
-    arrived = batch.groupBy("run_id", word).agg(F.bit_or(bit).alias("arrived"))
-    seen = store.read_near(SEEN_LINES, batch.select("run_id", word), SEEN_LINES.key)
-    words = checkpointed(arrived.join(seen, list(SEEN_LINES.key), "left"))
-    repeated = words.where(F.col("arrived").bitwiseAND(F.col("bits")) != 0)
-    unseen = (
-        batch.select("*", word)
-        .join(repeated, list(SEEN_LINES.key), "left")
-        .where(or_zero("bits").bitwiseAND(bit) == 0)
-        .select(*batch.columns)
-        .distinct()
-    )
-    return unseen, words.withColumn("bits", or_zero("bits").bitwiseOR(F.col("arrived")))
+def _bitmaps(batch: DataFrame, **kinds: Column) -> DataFrame:
+    """The batch's `lines` as bitmap words, and a further bitmap for each kind of line."""
+    bitmaps = [F.bit_or(F.when(test, line_bit())).alias(kind) for kind, test in kinds.items()]
+    words = batch.groupBy("run_id", line_word()).agg(F.bit_or(line_bit()).alias("lines"), *bitmaps)
+    return checkpointed(words.fillna(0))
+
+
+def _with_seen(words: DataFrame, store: Store) -> DataFrame:
+    """Add to each word the bitmap of its lines that earlier batches have `seen`."""
+    earlier = store.read_near(SEEN_LINES, words, _WORD).groupBy(*_WORD)
+    return words.join(earlier.agg(F.bit_or("lines").alias("seen")), _WORD, "left").fillna(0)
 
 
 def stream_sample_ingest(samples: DataFrame) -> LiveJob:
     """Append each line of a live request feed to `landed_samples` exactly once."""
 
     def changes(batch: DataFrame, store: Store) -> Changes:
-        unseen, seen = _unseen_lines(batch, store)
-        return {LANDED_SAMPLES: unseen, SEEN_LINES: seen}
+        words = _bitmaps(batch)
+        repeated = _with_seen(words, store).where(F.col("lines").bitwiseAND(F.col("seen")) != 0)
+        unseen = (
+            batch.select("*", line_word())
+            .join(F.broadcast(repeated) if is_small(words) else repeated, _WORD, "left")
+            .where(or_zero("seen").bitwiseAND(line_bit()) == 0)
+        )
+        return {LANDED_SAMPLES: unseen.select(*batch.columns).distinct(), SEEN_LINES: words}
 
     return LiveJob(samples, LANDED_SAMPLES, changes)
 
@@ -69,30 +70,27 @@ def stream_live_verdict(samples: DataFrame, limits: GateLimits = DEFAULT_LIMITS)
     pass. A late line can move it earlier, so the run's `first_errors` are kept beside it.
     """
     fatal_error = limits.max_5xx + 1
+    kinds = {"samples": F.lit(True), "failed": is_failed(), "total_5xx": is_server_error(limits)}
+    unseen = {kind: F.col(kind).bitwiseAND(F.bitwise_not("seen")) for kind in kinds}
+    word_lines = F.sequence(F.col("word") * 64, F.col("word") * 64 + 63)
+    error_lines = F.filter(word_lines, lambda _, bit: F.bit_get(unseen["total_5xx"], bit) == 1)
+    earliest = F.slice(F.sort_array(F.flatten(F.collect_list("first_errors"))), 1, fatal_error)
 
     def changes(batch: DataFrame, store: Store) -> Changes:
-        unseen, seen = _unseen_lines(batch, store)
-        counts = {
-            "samples": folds.count(),
-            "failed": folds.count(is_failed()),
-            "total_5xx": folds.count(is_server_error(limits)),
-        }
-        errors = unseen.where(is_server_error(limits))
-        first_errors = top_rows(errors, ["run_id"], ["sample_seq"], fatal_error).select(
-            "run_id", F.array("sample_seq").alias("first_errors")
-        )
-        news = unseen.groupBy("run_id").agg(*folds.gather(counts))
-        earliest = F.slice(F.sort_array(F.flatten(F.collect_list("first_errors"))), 1, fatal_error)
+        words = checkpointed(_with_seen(_bitmaps(batch, **kinds), store))
+        counts = words.select("run_id", *[F.bit_count(unseen[kind]).alias(kind) for kind in kinds])
+        errors = top_rows(words.where(unseen["total_5xx"] != 0), ["run_id"], ["word"], fatal_error)
+        first_errors = errors.select("run_id", error_lines.alias("first_errors"))
         verdicts = (
-            store.with_stored(LIVE_VERDICTS, news)
+            store.with_stored(LIVE_VERDICTS, counts)
             .unionByName(first_errors, allowMissingColumns=True)
             .groupBy("run_id")
-            .agg(*folds.merge(counts), earliest.alias("first_errors"))
+            .agg(*[F.sum(kind).alias(kind) for kind in kinds], earliest.alias("first_errors"))
             .withColumn("error_pct", percent("failed", "samples"))
             .withColumn("run_verdict", strict_verdict("error_pct", "total_5xx", limits))
             .withColumn("abort_seq", F.get("first_errors", fatal_error - 1))
         )
-        return {LIVE_VERDICTS: verdicts, SEEN_LINES: seen}
+        return {LIVE_VERDICTS: verdicts, SEEN_LINES: words}
 
     return LiveJob(samples.select(*_VERDICT_INPUT), LIVE_VERDICTS, changes)
 

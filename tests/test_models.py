@@ -6,7 +6,6 @@ from statistics import median
 
 import numpy as np
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from loadgate.analytics.baseline_chain import accepted_baseline_chain
