@@ -2,9 +2,10 @@
 
 Each decision depends on the one before, yet a long series need not be walked by one task. Cut it
 into blocks: if any point of a block is accepted, its fastest point is too, and from there on the
-walk no longer depends on how the block was entered. A block thus acts like a single point, tested by
-its fastest p90 and leaving a known baseline behind. So the same walk runs three times: within blocks
-to sum them up, across those summaries, and within blocks again from their true entry baselines.
+walk no longer depends on how the block was entered. A block thus acts like a single point, tested
+by its fastest p90 and leaving a known baseline behind. So the same walk runs three times: within
+blocks to sum them up, across those summaries, and within blocks again from their true entry
+baselines.
 """
 
 import sys
@@ -62,7 +63,7 @@ def _walk(rows: DataFrame, by: Sequence[str], limits: GateLimits) -> DataFrame:
 def accepted_baseline_chain(
     runs: DataFrame, summaries: DataFrame, limits: GateLimits = DEFAULT_LIMITS
 ) -> DataFrame:
-    """Judge each label's p90 against its last accepted one, so a regression never becomes normal."""
+    """Judge each label's p90 against its last accepted one, so no regression becomes normal."""
     block = [*SERIES, "block"]
     points = series_points(runs, summaries).select(
         *SERIES,
@@ -75,14 +76,17 @@ def accepted_baseline_chain(
         _walk(points, block, limits)
         .where("accepted")
         .groupBy(*block)
-        .agg(F.max(F.struct(*RUN_ORDER, "p90_ms")).alias("exit"), F.min("p90_ms").alias("tested_ms"))
+        .agg(
+            F.max(F.struct(*RUN_ORDER, "p90_ms")).alias("exit"), F.min("p90_ms").alias("tested_ms")
+        )
         .select(*block, "exit.*", "tested_ms")
     )
     # An entry baseline has no start time, so it sorts first in its block and opens the walk.
     entries = (
         _walk(blocks, SERIES, limits)
         .where(~F.col("opens"))
-        .select(*block, F.col("baseline_run_id").alias("run_id"), F.col("baseline_ms").alias("p90_ms"))
+        .select(*block, "baseline_run_id", "baseline_ms")
+        .toDF(*block, "run_id", "p90_ms")
     )
     return (
         _walk(points.unionByName(entries, allowMissingColumns=True), block, limits)

@@ -99,7 +99,8 @@ def new_failure_signatures(samples: DataFrame, runs: DataFrame) -> DataFrame:
         .join(runs, "run_id")
     )
     first_run = folds.lowest(F.struct(*RUN_ORDER))
-    return look_back(per_run, ["suite", "signature"], first=first_run, earlier=folds.count()).select(
+    seen = look_back(per_run, ["suite", "signature"], first=first_run, earlier=folds.count())
+    return seen.select(
         "run_id",
         "signature",
         "suite",

@@ -180,7 +180,9 @@ def endpoint_rollup(samples: DataFrame, limits: GateLimits = DEFAULT_LIMITS) ->
         "errors_5xx": folds.total(F.when(by_duration, F.col("errors_5xx"))),
     }
     counted = counted.withColumn("timed", F.when(F.isnotnull("elapsed_ms"), F.col("samples")))
-    return group_percentiles(counted, ["host", "endpoint"], {"p90_ms": 90}, measures, weight="timed")
+    return group_percentiles(
+        counted, ["host", "endpoint"], {"p90_ms": 90}, measures, weight="timed"
+    )
 
 
 def approx_latency_percentiles(samples: DataFrame) -> DataFrame:

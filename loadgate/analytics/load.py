@@ -28,8 +28,8 @@ _URL_SKETCH_BITS = 13
 def run_timeline(samples: DataFrame, window_s: int = 10, trailing_s: int = 60) -> DataFrame:
     """Chart each run over time: traffic, failures, p90 and users per window.
 
-    Only occupied windows appear; `empty_before` counts those skipped. The trailing error rate covers
-    the `trailing_s` seconds that end with the window.
+    Only occupied windows appear; `empty_before` counts those skipped. The trailing error rate
+    covers the `trailing_s` seconds that end with the window.
     """
     width = window_s * SECOND
     windows = group_percentiles(
@@ -105,16 +105,17 @@ def thread_pacing(samples: DataFrame, stall_ms: int = 10_000) -> DataFrame:
     """
     by = ["run_id", "thread_name"]
     usable = samples.dropna(subset=["thread_name", "ts"]).where(F.col("elapsed_ms") >= 0)
+    request = F.struct("ts", "sample_seq", request_end().alias("end"))
     requests = scan_ordered(
         distinct_lines(usable, "thread_name", "ts", "elapsed_ms"),
         by,
         ["ts", "sample_seq"],
         time_block("ts", 5 * MINUTE),
-        before={"previous": folds.highest(F.struct("ts", "sample_seq", request_end().alias("end")))},
-    )
+        before={"previous": folds.highest(request)},
+    ).withColumn("pause_ms", (F.unix_micros("ts") - F.col("previous.end")) / MILLISECOND)
     pause = F.col("pause_ms")
     pacing = group_percentiles(
-        requests.withColumn("pause_ms", (F.unix_micros("ts") - F.col("previous.end")) / MILLISECOND),
+        requests,
         by,
         {"median_pause_ms": 50},
         {

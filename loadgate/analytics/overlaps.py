@@ -32,7 +32,9 @@ def host_overlaps(runs: DataFrame) -> DataFrame:
     first_minute = floor_to("span.start", MINUTE)
     minutes = F.explode(F.sequence(first_minute, F.col("span.end") - 1, F.lit(MINUTE)))
     covering = spans.select("target_host", minutes.alias("minute"), F.col("span").alias("earlier"))
-    starting = spans.select("target_host", first_minute.alias("minute"), F.col("span").alias("later"))
+    starting = spans.select(
+        "target_host", first_minute.alias("minute"), F.col("span").alias("later")
+    )
     earlier, later = F.col("earlier"), F.col("later")
     both_ways = [
         F.struct(one.run_id.alias("run_id"), other.run_id.alias("other_run_id"))
@@ -77,17 +79,12 @@ def overlapping_runs(runs: DataFrame, samples: DataFrame) -> DataFrame:
         floor_to("at", MINUTE),
         before={"samples": folds.total("samples"), "ms": folds.total("ms")},
     )
-    readings = (
-        totals.where(~F.col("is_sample"))
-        .groupBy(*overlaps.columns)
-        .agg(
-            *[
-                or_zero(F.sum(F.when(F.col("point") == point, F.col(name)))).alias(f"{name}_{point}")
-                for name in ("samples", "ms")
-                for point in ("start", "end", "all")
-            ]
-        )
-    )
+    at_points = [
+        or_zero(F.sum(F.when(F.col("point") == point, F.col(name)))).alias(f"{name}_{point}")
+        for name in ("samples", "ms")
+        for point in ("start", "end", "all")
+    ]
+    readings = totals.where(~F.col("is_sample")).groupBy(*overlaps.columns).agg(*at_points)
     inside = F.col("samples_end") - F.col("samples_start")
     inside_ms = F.col("ms_end") - F.col("ms_start")
     outside, outside_ms = F.col("samples_all") - inside, F.col("ms_all") - inside_ms

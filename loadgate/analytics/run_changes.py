@@ -82,8 +82,8 @@ def latency_shift_test(runs: DataFrame, samples: DataFrame, min_samples: int = 2
     """Test whether each label's whole latency distribution changed between consecutive runs.
 
     Gives the Kolmogorov-Smirnov distance, and the chance that a current request is slower than a
-    previous one. Both are exact and come from the two histograms, so no pairs of samples are formed.
-    Redelivered lines count once.
+    previous one. Both are exact and come from the two histograms, so no pairs of samples are
+    formed. Redelivered lines count once.
     """
     durations = (
         distinct_lines(samples.where(F.col("elapsed_ms") >= 0), "label", "elapsed_ms")

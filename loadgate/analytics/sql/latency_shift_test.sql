@@ -1,5 +1,6 @@
 WITH lines AS (SELECT DISTINCT * FROM request_samples WHERE elapsed_ms >= 0), pooled AS (
-    SELECT pairs.run_id, previous_run_id, label, elapsed_ms, lines.run_id = pairs.run_id AS is_current
+    SELECT pairs.run_id, previous_run_id, label, elapsed_ms,
+           lines.run_id = pairs.run_id AS is_current
     FROM (SELECT *, unnest([run_id, previous_run_id]) AS member FROM ($_paired_runs)) pairs
     JOIN lines ON lines.run_id = member
 ), ranked AS (

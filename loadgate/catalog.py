@@ -1,8 +1,8 @@
 """The library's jobs by name.
 
 A job is a function of DataFrames and options. Beside it stands `<name>_query(spark, data_dir)`,
-which runs it with its defaults on the stored tables, sending any output to a scratch folder. Writing
-that pair is all it takes to add a job to this catalog and to the command line.
+which runs it with its defaults on the stored tables, sending any output to a scratch folder.
+Writing that pair is all it takes to add a job to this catalog and to the command line.
 """
 
 import importlib

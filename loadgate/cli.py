@@ -75,7 +75,9 @@ def _add_command(parser: argparse.ArgumentParser, function: Callable) -> None:
     for parameter in _parameters(function):
         name, kind = parameter.name, parameter.annotation
         if kind is DataFrame:
-            inputs.add_argument(_flag(name), metavar="PATH", help=f"{INPUT_TABLES[name]}, as Parquet")
+            inputs.add_argument(
+                _flag(name), metavar="PATH", help=f"{INPUT_TABLES[name]}, as Parquet"
+            )
             if name in _RAW_READERS and not _is_live(function):
                 inputs.add_argument(_flag(f"raw_{name}"), metavar="PATH", help="or as plain files")
         elif kind is GateLimits:

@@ -24,6 +24,8 @@ _LEAST_SPREAD = 0.05
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
 _MAD_TO_SIGMA = 1.4826
 _WINDOW_S = 10
+# In a shorter log, p99 would reflect one or two requests and not the run.
+_SAMPLES_FOR_P99 = 500
 
 _ERROR_TRAITS = {
     "server_errors": ("counted_5xx", "other_5xx"),
@@ -34,18 +36,21 @@ _ERROR_TRAITS = {
 
 def _shape_traits(samples: DataFrame) -> DataFrame:
     """Latency shape and error mix over each whole run."""
-    counts = {name: folds.count(F.col("class").isin(*kinds)) for name, kinds in _ERROR_TRAITS.items()}
+    counts = {
+        name: folds.count(F.col("class").isin(*kinds)) for name, kinds in _ERROR_TRAITS.items()
+    }
     profiles = group_percentiles(
         samples.withColumn("class", failure_class()),
         ["run_id"],
         {"p50": 50, "p90": 90, "p99": 99},
         counts | {"samples": folds.count()},
     )
+    tail = F.when(F.col("samples") >= _SAMPLES_FOR_P99, F.log1p("p99") - F.log1p("p90"))
     return profiles.select(
         "run_id",
         F.log1p("p50").alias("median_latency"),
         (F.log1p("p90") - F.log1p("p50")).alias("latency_spread"),
-        (F.log1p("p99") - F.log1p("p90")).alias("latency_tail"),
+        tail.alias("latency_tail"),
         *[F.sqrt(F.col(name) / F.col("samples")).alias(name) for name in counts],
     )
 
@@ -72,7 +77,8 @@ def _course_traits(samples: DataFrame) -> DataFrame:
 
 def run_traits(samples: DataFrame, runs: DataFrame, summaries: DataFrame) -> DataFrame:
     """One row per recorded run and `trait` that its log or summary gives a `value` for."""
-    samples = samples.withColumn("elapsed_ms", F.when(F.col("elapsed_ms") >= 0, F.col("elapsed_ms")))
+    elapsed = F.col("elapsed_ms")
+    samples = samples.withColumn("elapsed_ms", F.when(elapsed >= 0, elapsed))
     rate = F.when(F.col("error_pct").between(0, 100), F.col("error_pct") / 100)
     published = overall_figures(summaries).select(
         "run_id", F.log("p90_ms").alias("published_p90"), F.sqrt(rate).alias("published_errors")

@@ -1,7 +1,5 @@
 """Cluster labels by speed, tail and failure rate, so that similar endpoints can share limits."""
 
-import math
-
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +14,7 @@ from loadgate.sources.tables import Tables
 from loadgate.storage import checkpointed
 
 _PROFILES_PER_TASK = 250_000
+_MIN_TASKS = 4
 # K-means can settle badly. It is restarted until it explains this share of the variance.
 _WANTED_SHARE = 0.5
 _MAX_STARTS = 8
@@ -38,11 +37,12 @@ def _standardize(profiles: DataFrame) -> tuple[DataFrame, int]:
     raw = [F.log1p("p50_ms"), F.log1p("p90_ms") - F.log1p("p50_ms"), F.col("failure_share")]
     moments = [F.struct(F.avg(x), F.stddev_pop(x), F.min(x) < F.max(x)) for x in raw]
     count, *spreads = profiles.agg(F.count("*"), *moments).first()
-    scaled = [(x - mean) / deviation for x, (mean, deviation, varies) in zip(raw, spreads) if varies]
+    scaled = [(x - mean) / sigma for x, (mean, sigma, varies) in zip(raw, spreads) if varies]
     # K-means draws its start by row position, so the layout must depend on the data alone.
-    laid_out = profiles.repartition(math.ceil(max(count, 1) / _PROFILES_PER_TASK), *SERIES)
+    laid_out = profiles.repartition(max(count // _PROFILES_PER_TASK, _MIN_TASKS), *SERIES)
     features = array_to_vector(F.array(*scaled).cast("array<double>"))
-    return laid_out.sortWithinPartitions(*SERIES).withColumn("features", features), count * len(scaled)
+    points = laid_out.sortWithinPartitions(*SERIES).withColumn("features", features)
+    return points, count * len(scaled)
 
 
 def _best_fit(points: DataFrame, clusters: int, total_squares: int) -> KMeansModel:

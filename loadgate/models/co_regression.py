@@ -1,9 +1,10 @@
 """Group labels that keep regressing together on one host, which points to a shared back end.
 
 An occasion is a host and a UTC day. Two series are linked if they regress on two of the same
-occasions, which is a cycle of length four in the graph of series and occasions. Such cycles are found
-from their busiest corner (Chiba and Nishizeki, 1985). That way neither the series of a crowded
-occasion nor the occasions of a long series are paired with each other, and no link is missed.
+occasions, which is a cycle of length four in the graph of series and occasions. Such cycles are
+found from their busiest corner (Chiba and Nishizeki, 1985). That way neither the series of a
+crowded occasion nor the occasions of a long series are paired with each other, and no link is
+missed.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +40,8 @@ def _ranked_edges(regressions: DataFrame) -> DataFrame:
     edges = regressions
     for side in ("series", "occasion"):
         degrees = regressions.groupBy(side).agg(F.count("*").alias("degree")).where("degree > 1")
-        ranks = degrees.select(side, F.struct("degree", F.col(side).alias("node")).alias(f"_{side}"))
+        rank = F.struct("degree", F.col(side).alias("node"))
+        ranks = degrees.select(side, rank.alias(f"_{side}"))
         edges = join_hot_keys(edges, ranks, [side], hash_salt("series", "occasion"))
     ends = F.array("_series", "_occasion")
     return edges.select(F.inline(F.arrays_zip(ends, F.reverse(ends))).alias("middle", "end"))

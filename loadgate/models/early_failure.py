@@ -1,8 +1,8 @@
 """Predict from a run's opening seconds whether it will break the server error limit.
 
 A run that has already broken it needs no model. For the others, a logistic regression weighs early
-errors, the traffic still to come, and how often the suite's earlier runs broke the limit. The stored
-model is two plain tables, so scoring is a column expression.
+errors, the traffic still to come, and how often the suite's earlier runs broke the limit. The
+stored model is two plain tables, so scoring is a column expression.
 """
 
 import math
@@ -79,7 +79,8 @@ def _train(training: DataFrame, store: Store, opening_s: int, limits: GateLimits
         fit = LogisticRegression(regParam=_RIDGE).fit(examples)
         intercept, weights = fit.intercept, fit.coefficients.toArray().tolist()
     else:
-        intercept, weights = math.log((breaks + 1) / (open_runs - breaks + 1)), [0.0] * len(features)
+        intercept = math.log((breaks + 1) / (open_runs - breaks + 1))
+        weights = [0.0] * len(features)
     model = training.sparkSession.range(1, numPartitions=1).withColumns(
         {
             "training_runs": F.lit(training_runs),
@@ -98,7 +99,7 @@ def _train(training: DataFrame, store: Store, opening_s: int, limits: GateLimits
 
 def _score(openings: DataFrame, store: Store) -> DataFrame:
     model = store.read(FAILURE_MODEL).first()
-    logit = model.intercept + sum(model.weights[name] * value for name, value in _features().items())
+    logit = model.intercept + sum(model.weights[name] * x for name, x in _features().items())
     probability = (
         F.when(F.lit(model.training_runs == 0), 0.5)
         .when(F.col("early_5xx") > model.max_5xx, 1.0)
@@ -126,7 +127,7 @@ def early_failure_model(
     opening_s: int = 30,
     limits: GateLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
-    """Train and store the early failure model, and score each suite's last run, which is held out."""
+    """Train and store the early failure model, and score each suite's held-out last run."""
     openings = scan_ordered(
         checkpointed(_openings(samples, runs, opening_s, limits)),
         ["suite"],

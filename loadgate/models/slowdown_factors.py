@@ -1,19 +1,17 @@
 """Separate run-wide slowdowns from those of single labels, by Tukey's median polish.
 
-The log of each p90 is split into a series effect and a run effect. Medians make the run effect follow
-what most labels did, so one regressed label does not hide behind it.
+The log of each p90 is split into a series effect and a run effect. Medians make the run effect
+follow what most labels did, so one regressed label does not hide behind it.
 
 Suites share no run or series. Those that are counted to be small are fitted many at a time inside
 tasks, after one shuffle. Larger ones get the same fit from distributed exact medians.
 """
 
 import math
-import sys
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,9 +21,6 @@ from loadgate.operators.percentiles import group_median
 from loadgate.sources.tables import Tables
 from loadgate.storage import checkpointed
 
-# Task code travels with the job, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _POINT = ("suite", "run_id", "label", "p90_ms")
 _FITTED = (
     "suite string, run_id bigint, label string, p90_ms double, series_effect double, "
@@ -76,7 +71,8 @@ def run_slowdown_factors(
     points = checkpointed(series_points(runs, summaries).select(*_POINT))
     sizes = points.groupBy("suite").count()
     total, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(1).first()
-    tasks = math.ceil(total / points_per_task)
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(total / points_per_task), cores)
     if largest <= points_per_task:
         fitted = _fit_in_tasks(points, tasks, sweeps)
     else:

@@ -3,8 +3,8 @@
 Numbers and ids are masked outright. Varying *words* are learnt from the distinct lines, by counting
 and without comparing lines with each other:
 
-1. A word's support is the number of equally long lines that have it at the same place. The words of a
-   line with at least its median support form its frame (after Nagappan and Vouk, 2010).
+1. A word's support is the number of equally long lines that have it at the same place. The words of
+   a line with at least its median support form its frame (after Nagappan and Vouk, 2010).
 2. Among lines with one frame, a place varies if enough different words occur there.
 
 Every line of a message is used. Indented lines count as its stack trace, in which a repeated frame
@@ -41,7 +41,9 @@ def _line_frames(lines: DataFrame) -> DataFrame:
     supports = (
         join_hot_keys(words, words.groupBy(*slot).count(), slot, hash_salt("line_id"))
         .groupBy("line_id")
-        .agg(_in_order("place", F.col("count")).alias("supports"), F.median("count").alias("median"))
+        .agg(
+            _in_order("place", F.col("count")).alias("supports"), F.median("count").alias("median")
+        )
     )
     frame = F.zip_with(
         "words", "supports", lambda word, support: F.when(support >= F.col("median"), word)
@@ -111,9 +113,9 @@ def failure_message_templates(samples: DataFrame, min_variants: int = 3) -> Data
     messages = checkpointed(failed.select("message_id", "message").distinct())
     templates = _message_templates(messages, min_variants)
     failures = distinct_lines(failed, "message_id")
-    return join_hot_keys(failures, templates, ["message_id"], hash_salt("run_id", "sample_seq")).select(
-        "run_id", "sample_seq", F.xxhash64("template").alias("template_id"), "template", "trace_template"
-    )
+    assigned = join_hot_keys(failures, templates, ["message_id"], hash_salt("run_id", "sample_seq"))
+    template_id = F.xxhash64("template").alias("template_id")
+    return assigned.select("run_id", "sample_seq", template_id, "template", "trace_template")
 
 
 def failure_message_templates_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,8 +22,18 @@ from loadgate.limits import DEFAULT_LIMITS, GateLimits
 from loadgate.operators.joins import join_null_safe
 from loadgate.operators.server_errors import error_matrix, index_rows
 from loadgate.operators.summaries import duplicate_labels, overall_figures
+from loadgate.schemas import COMPARISON_FIELDS, names
 from loadgate.sources.parsing import accepted
 
+REPORT_COLUMNS = (
+    "row_index",
+    *names(COMPARISON_FIELDS),
+    "band",
+    "fill",
+    "run_verdict",
+    "verdict_fill",
+)
+
 
 class PairKeys(NamedTuple):
     """How a table of pairs points at its inputs.
@@ -138,6 +148,19 @@ def attach_verdict(
     )
 
 
+def style_report(
+    comparison: DataFrame,
+    summaries: DataFrame,
+    by: str,
+    limits: GateLimits = DEFAULT_LIMITS,
+    policy: str = "strict",
+) -> DataFrame:
+    """Add row numbers, colour bands and the verdict to comparisons; `by` identifies a pair."""
+    band = deviation_band("deviation_pct", limits)
+    report = index_rows(attach_verdict(comparison, summaries, by, limits, policy), [by])
+    return report.withColumns({"band": band["band"], "fill": band["fill"]})
+
+
 def release_report(
     samples: DataFrame,
     summaries: DataFrame,
@@ -146,8 +169,6 @@ def release_report(
     limits: GateLimits = DEFAULT_LIMITS,
     policy: str = "strict",
 ) -> DataFrame:
-    """The comparison with row numbers, colour bands and the verdict; `by` identifies a pair."""
+    """`compare_releases`, then `style_report`."""
     comparison = compare_releases(samples, summaries, screened_pairs, limits)
-    band = deviation_band("deviation_pct", limits)
-    report = index_rows(attach_verdict(comparison, summaries, by, limits, policy), [by])
-    return report.withColumns({"band": band["band"], "fill": band["fill"]})
+    return style_report(comparison, summaries, by, limits, policy)

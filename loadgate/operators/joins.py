@@ -46,7 +46,7 @@ def _fits_broadcast(rows: DataFrame) -> bool:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether `rows` are proven fit for a broadcast: columns of fixed width, and counted to be few."""
+    """Whether `rows` are fit for a broadcast: columns of fixed width, and counted to be few."""
     if not {data_type for _, data_type in rows.dtypes} <= _FIXED_WIDTH:
         return False
     return rows.count() * len(rows.columns) <= _BROADCAST_VALUES
@@ -74,7 +74,7 @@ def attach_run(samples: DataFrame, per_run: DataFrame, how: str = "inner") -> Da
 
 
 def skip_other_runs(samples: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drop the samples of runs that are not `wanted` right at the scan, if their ids are few enough.
+    """Keep only the samples of the `wanted` runs, right at the scan, if those are few enough.
 
     This only saves work. Otherwise all samples stay, since reducing them first and joining
     afterwards is cheaper than shuffling them for a filter.

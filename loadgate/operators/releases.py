@@ -54,7 +54,8 @@ def _hour() -> Column:
 
 def objects_in_latest_folder(objects: DataFrame) -> DataFrame:
     """The objects in or below `latest_folder`, the folder of their bucket's newest object."""
-    latest = latest_object(objects).select("bucket", key_folder("object_key").alias("latest_folder"))
+    folder = key_folder("object_key").alias("latest_folder")
+    latest = latest_object(objects).select("bucket", folder)
     joined = join_hot_keys(objects, latest, BY_BUCKET, _hour())
     return joined.where(is_under("object_key", "latest_folder"))
 

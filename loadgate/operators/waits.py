@@ -61,7 +61,8 @@ def deciding_poll() -> Column:
 
 def wait_outcome(statuses: DataFrame) -> DataFrame:
     """The deciding poll of each wait, for a table or a stream of `runner_status` rows."""
-    return statuses.groupBy("wait_id").agg(deciding_poll().alias("poll")).select("wait_id", "poll.*")
+    decided = statuses.groupBy("wait_id").agg(deciding_poll().alias("poll"))
+    return decided.select("wait_id", "poll.*")
 
 
 def wait_costs(polls: DataFrame, runner_label: str = RUNNER_LABEL) -> DataFrame:

@@ -31,9 +31,9 @@ def backfill_release_comparisons(
 ) -> DataFrame:
     """Compare every run with its predecessor, and keep the result in `comparison_history`.
 
-    Each slice is committed together with its `finished_pairs`, where a refused pair has a `problem`.
-    A restart skips those, unless a late run has given one a new predecessor. With `redo`, finished
-    runs are compared again and their rows replaced.
+    Each slice is committed together with its `finished_pairs`, where a refused pair has a
+    `problem`. A restart skips those, unless a late run has given one a new predecessor. With
+    `redo`, finished runs are compared again and their rows replaced.
     """
     store = Store(runs.sparkSession, output_root)
     pairs = with_previous_run(runs).select("suite", "run_id", "previous_run_id")

@@ -41,7 +41,7 @@ def newest_deliveries(
         key=("run_id",),
     )
     delivery = F.struct("arrived_at", id_column)
-    held = store.read(winners).select("run_id", delivery.alias("held"))
+    held = store.read_near(winners, rows, ["run_id"]).select("run_id", delivery.alias("held"))
     newer = (
         rows.groupBy("run_id")
         .agg(F.max(delivery).alias("offered"))

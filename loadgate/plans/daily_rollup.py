@@ -39,7 +39,7 @@ def _add_runs(store: Store, samples: DataFrame, runs: DataFrame, limits: GateLim
         .join(runs.select("run_id", "suite"), "run_id", "left")
     )
     merged = (
-        store.with_stored(DAILY_ROLLUP, per_run)
+        store.with_stored(DAILY_ROLLUP, per_run, near="day")
         .groupBy(*DAILY_ROLLUP.key)
         .agg(F.sum("runs").alias("runs"), *folds.merge(figures))
     )
@@ -55,8 +55,8 @@ def refresh_daily_rollup(
 ) -> DataFrame:
     """Add whole runs to `daily_rollup`, one row per suite, UTC day and label.
 
-    Only the rows that a load touches are written, so a late run corrects just its own days. Runs are
-    recorded in the same commit, and one that comes again is skipped.
+    Only the rows that a load touches are written, so a late run corrects just its own days. Runs
+    are recorded in the same commit, and one that comes again is skipped.
     """
     store = Store(samples.sparkSession, output_root)
     for in_load in range_slices(runs, "run_id", loads):

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from loadgate.limits import DEFAULT_LIMITS, GateLimits
-from loadgate.operators.comparison import release_report, screen_pairs
+from loadgate.operators.comparison import REPORT_COLUMNS, release_report, screen_pairs
 from loadgate.operators.releases import latest_pair, objects_in_latest_folder
-from loadgate.schemas import COMPARISON_FIELDS, names
 from loadgate.sinks.objects import write_comparison
 from loadgate.sinks.quarantine import REJECTED_LOGS
 from loadgate.sinks.report import report_stamp, write_report
@@ -88,4 +87,4 @@ def compare_folder(
         raise ValueError(f"{log_path} holds no usable request")
     write_comparison(report, output_root, "bucket")
     write_report(report, output_root, "bucket", stamp)
-    return report.select("row_index", *names(COMPARISON_FIELDS), "band", "run_verdict")
+    return report.select(*REPORT_COLUMNS)

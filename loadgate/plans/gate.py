@@ -13,6 +13,7 @@ from loadgate.functions.keys import SUMMARY_PREFIX, key_folder
 from loadgate.limits import DEFAULT_LIMITS, GateLimits
 from loadgate.operators import folds
 from loadgate.operators.comparison import (
+    REPORT_COLUMNS,
     PairKeys,
     compare_counts,
     compare_releases,
@@ -21,6 +22,7 @@ from loadgate.operators.comparison import (
     judge_labels,
     release_report,
     screen_pairs,
+    style_report,
 )
 from loadgate.operators.history import latest_run_pair, latest_runs, side_by_side, with_previous_run
 from loadgate.operators.joins import skip_other_runs
@@ -29,6 +31,7 @@ from loadgate.operators.percentiles import group_percentiles
 from loadgate.operators.releases import latest_pair, objects_in_latest_folder, published_summaries
 from loadgate.operators.server_errors import error_matrix, fill_counts
 from loadgate.operators.summaries import first_per_label, overall_figures
+from loadgate.operators.summarize import summarize_samples
 from loadgate.schemas import COMPARISON_FIELDS, ddl, names
 from loadgate.sinks.objects import write_comparison
 from loadgate.sinks.quarantine import REJECTED_DOCUMENTS, REJECTED_LOGS, REJECTED_SUMMARIES
@@ -89,15 +92,36 @@ def release_gate_from_logs(
     return judge_labels(labels, limits)
 
 
+def release_report_from_logs(
+    runs: DataFrame, samples: DataFrame, policy: str = "strict", limits: GateLimits = DEFAULT_LIMITS
+) -> DataFrame:
+    """Give each suite's newest run the full report, with bands and verdict, from logs alone.
+
+    Both summaries are computed the same way, so differences between tools cannot sway the result.
+    """
+    samples = skip_other_runs(samples, latest_runs(runs))
+    summaries = checkpointed(summarize_samples(samples))
+    # A request may itself be labelled Total. Without the total row no label can repeat.
+    labels = summaries.where(~F.col("is_total"))
+    pairs = latest_run_pair(runs).withColumn("problem", F.lit(None))
+    comparison = compare_releases(samples, labels, pairs, limits)
+    report = style_report(comparison, summaries, "suite", limits, policy)
+    return report.select("suite", "run_id", "previous_run_id", *REPORT_COLUMNS)
+
+
 def _require_unsearched(objects: DataFrame, prefix: str, output_root: str) -> None:
-    """Refuse to publish where the next discovery would look for summaries."""
+    """Refuse to publish where the next discovery would look for summaries.
+
+    The bucket is the URI's host. With a prefix to go by, a folder named like a bucket counts too.
+    """
     url = urlsplit(output_root)
-    path = f"/{url.path.strip('/')}/"
-    if prefix:
-        searched = f"/{prefix}" in path
-    else:
-        searched = url.netloc and not objects.where(F.col("bucket") == url.netloc).isEmpty()
-    if searched:
+    steps = [url.netloc, *url.path.strip("/").split("/")]
+    buckets = [
+        name
+        for depth, name in enumerate(steps if prefix else steps[:1], 1)
+        if name and "/".join([*steps[depth:], ""]).startswith(prefix)
+    ]
+    if buckets and not objects.where(F.col("bucket").isin(buckets)).isEmpty():
         raise ValueError(f"output {output_root} lies where summaries are searched for")
 
 
@@ -243,6 +267,11 @@ def release_gate_from_logs_query(spark: SparkSession, data_dir: str) -> DataFram
     return release_gate_from_logs(tables.runs, tables.samples)
 
 
+def release_report_from_logs_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = Tables(spark, data_dir)
+    return release_report_from_logs(tables.runs, tables.samples)
+
+
 def compare_latest_releases_query(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     return compare_latest_releases(

@@ -72,8 +72,8 @@ def write_objects(
 ) -> int:
     """Write one UTF-8 object per distinct `key` below `root`, and return how many.
 
-    An object holds `header`, the `text` of its rows in `order`, and `footer`. Rows are streamed to a
-    hidden draft that then takes the object's place. So readers never see half a file, a retried
+    An object holds `header`, the `text` of its rows in `order`, and `footer`. Rows are streamed to
+    a hidden draft that then takes the object's place. So readers never see half a file, a retried
     task or a rerun leaves each object once, and objects under other keys are not touched.
     """
     write = partial(_write_partition, Location(rows.sparkSession, root).uri, header, footer)

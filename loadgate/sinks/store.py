@@ -89,9 +89,15 @@ class Store:
             within &= F.col(name).between(F.lit(lowest), F.lit(highest))
         return self.read(table, within)
 
-    def with_stored(self, table: StoredTable, rows: DataFrame) -> DataFrame:
-        """`rows` together with the stored rows that share their keys, ready to be merged."""
-        stored = join_null_safe(self.read(table), rows.select(*table.key), table.key, "left_semi")
+    def with_stored(
+        self, table: StoredTable, rows: DataFrame, near: str | None = None
+    ) -> DataFrame:
+        """`rows` together with the stored rows that share their keys, ready to be merged.
+
+        With `near`, a non-null key column, only the range that `rows` span in it is read.
+        """
+        stored = self.read_near(table, rows, [near]) if near else self.read(table)
+        stored = join_null_safe(stored, rows.select(*table.key), table.key, "left_semi")
         return stored.unionByName(rows, allowMissingColumns=True)
 
     def commit(

@@ -66,7 +66,8 @@ def read_deliveries(spark: SparkSession, paths: Paths) -> DataFrame:
 
 def read_statistics(spark: SparkSession, paths: Paths) -> DataFrame:
     """Whole JSON documents in the shape of `statistics_docs`."""
-    return read_deliveries(spark, paths).withColumnsRenamed({"file_id": "doc_id", "content": "body"})
+    files = read_deliveries(spark, paths)
+    return files.withColumnsRenamed({"file_id": "doc_id", "content": "body"})
 
 
 def read_archives(spark: SparkSession, paths: Paths) -> DataFrame:

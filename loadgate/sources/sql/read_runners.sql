@@ -8,7 +8,8 @@ WITH polls AS (
     SELECT wait_id, poll_no, entry.key::INTEGER AS pos,
            CASE WHEN json_type(value, '/id') LIKE '%BIGINT'
                 THEN TRY_CAST(value ->> '/id' AS BIGINT) END AS runner_id,
-           CASE WHEN json_type(value, '/name') = 'VARCHAR' THEN value ->> '/name' END AS runner_name,
+           CASE WHEN json_type(value, '/name') = 'VARCHAR'
+                THEN value ->> '/name' END AS runner_name,
            CASE WHEN json_type(value, '/status') = 'VARCHAR' THEN value ->> '/status' END AS status,
            [json_extract_string(name, '') FOR name IN json_extract(value, '$.labels[*].name')
             IF json_type(name) = 'VARCHAR'] AS label_names

@@ -81,7 +81,7 @@ def project_summary(entries: DataFrame, *keep: Column | str) -> DataFrame:
 
 
 def statistics_rows(documents: DataFrame) -> DataFrame:
-    """The summary rows of each document. An unusable one gives one row with `problem` and `body`."""
+    """Each document's summary rows. An unusable one gives one row with `problem` and `body`."""
     entries = explode_statistics(parse_statistics(spread(documents)))
     return project_summary(entries, "doc_id", "run_id", "arrived_at", "problem", "body")
 

@@ -82,7 +82,7 @@ def stream_live_verdict(samples: DataFrame, limits: GateLimits = DEFAULT_LIMITS)
         errors = top_rows(words.where(unseen["total_5xx"] != 0), ["run_id"], ["word"], fatal_error)
         first_errors = errors.select("run_id", error_lines.alias("first_errors"))
         verdicts = (
-            store.with_stored(LIVE_VERDICTS, counts)
+            store.with_stored(LIVE_VERDICTS, counts, near="run_id")
             .unionByName(first_errors, allowMissingColumns=True)
             .groupBy("run_id")
             .agg(*[F.sum(kind).alias(kind) for kind in kinds], earliest.alias("first_errors"))

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from loadgate.functions.gate import is_failed, is_server_error
 from loadgate.functions.numbers import finite
-from loadgate.functions.times import MINUTE, time_block
 from loadgate.limits import DEFAULT_LIMITS, GateLimits
 from loadgate.operators.history import with_previous_run
 from loadgate.operators.joins import join_null_safe
@@ -45,31 +44,43 @@ def _counts(limits: GateLimits) -> list[Column]:
     ]
 
 
-def stream_label_windows(samples: DataFrame, limits: GateLimits = DEFAULT_LIMITS) -> LiveJob:
+def _timed(samples: DataFrame, close_after_s: int | None) -> DataFrame:
+    timed = samples.where(F.col("ts").isNotNull())
+    return timed if close_after_s is None else timed.withWatermark("ts", f"{close_after_s} seconds")
+
+
+def stream_label_windows(
+    samples: DataFrame, close_after_s: int | None = None, limits: GateLimits = DEFAULT_LIMITS
+) -> LiveJob:
     """Keep each label's traffic, errors and latency per minute in `label_windows`.
 
-    A late row corrects its minute.
+    A late row corrects its minute. By default every minute stays open for that. `close_after_s`
+    bounds the state instead: older minutes keep their stored figures and take no more rows.
     """
-    minute = F.timestamp_micros(time_block("ts", MINUTE)).alias("window_start")
     windows = (
-        samples.where(F.col("ts").isNotNull())
-        .groupBy("run_id", "label", minute)
+        _timed(samples, close_after_s)
+        .groupBy("run_id", "label", F.window("ts", "60 seconds"))
         .agg(
             *_counts(limits),
             F.avg("elapsed_ms").alias("avg_ms"),
             F.max("elapsed_ms").alias("max_ms"),
         )
+        .withColumn("window_start", F.col("window.start"))
     )
     return LiveJob(windows, LABEL_WINDOWS, mode="update")
 
 
-def stream_error_alerts(samples: DataFrame, limits: GateLimits = DEFAULT_LIMITS) -> LiveJob:
+def stream_error_alerts(
+    samples: DataFrame, close_after_s: int | None = None, limits: GateLimits = DEFAULT_LIMITS
+) -> LiveJob:
     """Keep an alert in `error_alerts` for each sliding minute that breaks both error limits.
 
     Minutes start every ten seconds. An alert is withdrawn if late rows dilute its error rate.
+    `close_after_s` is as in `stream_label_windows`.
     """
     windows = (
-        samples.groupBy("run_id", F.window("ts", "60 seconds", "10 seconds"))
+        _timed(samples, close_after_s)
+        .groupBy("run_id", F.window("ts", "60 seconds", "10 seconds"))
         .agg(*_counts(limits))
         .withColumn("window_start", F.col("window.start"))
     )
@@ -110,14 +121,17 @@ def stream_baseline_breaches(
         breaches = F.col("elapsed_ms") * slack > F.col("baseline_ms") * 10
         totals = [F.sum("samples").alias("samples"), F.sum("breaches").alias("breaches")]
         # Counting equal durations first keeps a busy run from flooding one join partition.
-        durations = batch.groupBy("run_id", "label", "elapsed_ms").agg(F.count("*").alias("samples"))
+        durations = batch.groupBy("run_id", "label", "elapsed_ms").agg(
+            F.count("*").alias("samples")
+        )
         news = checkpointed(
             join_null_safe(durations, baselines, BASELINE_BREACHES.key)
             .withColumn("breaches", F.when(breaches, F.col("samples")).otherwise(0))
             .groupBy(*group)
             .agg(*totals)
         )
-        merged = store.with_stored(BASELINE_BREACHES, news).groupBy(*group).agg(*totals)
+        both = store.with_stored(BASELINE_BREACHES, news, near="run_id")
+        merged = both.groupBy(*group).agg(*totals)
         at_risk = F.col("breaches") * 10 > F.col("samples")
         return {BASELINE_BREACHES: merged.withColumn("at_risk", at_risk)}
 

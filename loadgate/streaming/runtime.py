@@ -1,7 +1,7 @@
 """Run a stream into stored tables, exactly once.
 
-No job sets a watermark. Load machines deliver blocks of lines late and their clocks can be an hour
-off, and a verdict must not depend on when a line happened to arrive.
+No job sets a watermark unless asked to. Load machines deliver blocks of lines late and their clocks
+can be an hour off, and a verdict must not depend on when a line happened to arrive.
 """
 
 from collections.abc import Callable, Mapping

@@ -1,10 +1,13 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from loadgate import build_session
+from loadgate.schemas import TABLE_SCHEMAS
 from tests.support.awkward import write_awkward_tables
+from tests.support.frames import arrow_table
 
 
 @pytest.fixture(scope="session")
@@ -38,6 +41,14 @@ def awkward_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for name in TABLE_SCHEMAS:
+        pq.write_table(arrow_table(name, []), folder / f"{name}.parquet")
+    return str(folder)
+
+
 @pytest.fixture(params=["stored_dir", "awkward_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)

@@ -1,8 +1,8 @@
 """A small, complete set of tables that is as awkward as the schemas allow.
 
 Everything here is made up for the tests, including the damaged files and responses. One run, suite,
-bucket, wait and copied line each hold about a third of their table. Values come from short lists, so
-ties and exact boundaries are common, and every optional column is sometimes null.
+bucket, wait and copied line each hold about a third of their table. Values come from short lists,
+so ties and exact boundaries are common, and every optional column is sometimes null.
 """
 
 import csv
@@ -21,7 +21,18 @@ NAN, INF = float("nan"), float("inf")
 RUNS = range(1, 91)
 COMMON_LABELS = ["home", "search", "pay", "Home "]
 ODD_LABELS = [None, "", " ", "Total", "NA", "null", 'a,"b"', "x\r\ny", "é", "e\u0301", "～", "😀"]
-CODES = ["500", "501", "502", "503", "504", " 500", "500.0", "500\n", "404", "Non HTTP response code"]
+CODES = [
+    "500",
+    "501",
+    "502",
+    "503",
+    "504",
+    " 500",
+    "500.0",
+    "500\n",
+    "404",
+    "Non HTTP response code",
+]
 URLS = [
     "https://a.test/items/1/22?q=/3",
     "HTTP://A.test:80",
@@ -33,7 +44,13 @@ URLS = [
     "",
 ]
 MESSAGES = ["took 12ms", "took 7ms\r\n at x", "id a1b2 gone", "\nsecond line", "Größe 5", ""]
-FOLDERS = ["Performance_test/"] * 4 + ["Performance_test/old/", "Performance_test//", "a%/", "/", ""]
+FOLDERS = ["Performance_test/"] * 4 + [
+    "Performance_test/old/",
+    "Performance_test//",
+    "a%/",
+    "/",
+    "",
+]
 BROKEN_JSON = [None, "", "<html>", "[]", "7", "null", "{}", '{"a": {', '{"a": {}} x', "{'a': {}}"]
 
 
@@ -124,7 +141,9 @@ class _Maker(random.Random):
                 yield row | {
                     "samples": self.sometimes(self.choice([1, 10, 11, 70]), share=0.02),
                     "error_count": self.sometimes(self.randrange(3)),
-                    "error_pct": self.sometimes(self.choice(["0.5", " 1.00 %", "1.01%"]), odd_rates),
+                    "error_pct": self.sometimes(
+                        self.choice(["0.5", " 1.00 %", "1.01%"]), odd_rates
+                    ),
                 }
 
     def store_objects(self):
@@ -178,7 +197,20 @@ class _Maker(random.Random):
         def value(header):
             if header == "Label":
                 return self.choice(COMMON_LABELS + ODD_LABELS)
-            junk = ["", " 7 ", "1.", ".5", "+2.5", "1e2", "1e999", "NaN", "0.5 %", "1,5", "0x10", "1d"]
+            junk = [
+                "",
+                " 7 ",
+                "1.",
+                ".5",
+                "+2.5",
+                "1e2",
+                "1e999",
+                "NaN",
+                "0.5 %",
+                "1,5",
+                "0x10",
+                "1d",
+            ]
             return self.sometimes(self.choice([0, 90, 100, 112]), junk, 0.3)
 
         def summary():
@@ -231,7 +263,9 @@ class _Maker(random.Random):
 
     def report_archives(self):
         for artifact_id in [*range(2**40, 2**40 + 40), f"0{2**40 + 41}"]:
-            whole = zipped(("index.html", "page"), ("d/", ""), ("statistics.json", self.statistics() or ""))
+            whole = zipped(
+                ("index.html", "page"), ("d/", ""), ("statistics.json", self.statistics() or "")
+            )
             damaged = [
                 None,
                 b"no zip",
@@ -259,7 +293,11 @@ class _Maker(random.Random):
 
     def runner_polls(self):
         rows = [
-            {"wait_id": wait_id, "poll_no": poll_no, "polled_at": at(minutes=20 * self.randrange(300))}
+            {
+                "wait_id": wait_id,
+                "poll_no": poll_no,
+                "polled_at": at(minutes=20 * self.randrange(300)),
+            }
             | self.response("runners", [self.runner() for _ in range(self.choice([0, 2, 3, 3, 4]))])
             for wait_id in range(60)
             for poll_no in self.sample(range(1, 20_000), self.randint(1, 5) if wait_id else 90)

@@ -54,7 +54,8 @@ def _by_header(header, record):
 
 
 def _integer(text, bits=64):
-    if text and re.fullmatch("-?[0-9]+", text) and -(2 ** (bits - 1)) <= int(text) < 2 ** (bits - 1):
+    limit = 2 ** (bits - 1)
+    if text and re.fullmatch("-?[0-9]+", text) and -limit <= int(text) < limit:
         return int(text)
     return None
 
@@ -258,7 +259,9 @@ def _archive_summary(archive):
 
 
 def summaries_from_archives(data_dir):
-    blank = dict.fromkeys(["problem", "row_pos", "is_total", "label"] + [f.name for f in METRIC_FIELDS])
+    blank = dict.fromkeys(
+        ["problem", "row_pos", "is_total", "label"] + [f.name for f in METRIC_FIELDS]
+    )
     rows = []
     for archive in stored_rows(data_dir, "report_archives"):
         found, base = _archive_summary(archive), blank | {"archive_path": archive["archive_path"]}

@@ -18,7 +18,7 @@ def run(spark, tmp_path):
 
 @pytest.fixture
 def bucket(tmp_path):
-    """Summaries from oldest to newest, a newer file that is no summary, and the newest run's log."""
+    """Summaries from oldest to newest, a newer file that is none, and the newest run's log."""
     contents = {
         "bucket/perf/b.csv": f"{HEADER}home,100,0%\nTotal,100,0%\n",
         "bucket/other/c.csv": f"{HEADER}home,1,0%\n",
@@ -29,7 +29,10 @@ def bucket(tmp_path):
     write_files(tmp_path, contents)
     for second, name in enumerate(contents):
         os.utime(tmp_path / name, (second, second))
-    return "compare_folder --summary-root {tmp}/bucket --log-path {tmp}/result.jtl --output-root {tmp}/out"
+    return (
+        "compare_folder --summary-root {tmp}/bucket --log-path {tmp}/result.jtl "
+        "--output-root {tmp}/out"
+    )
 
 
 def test_help_lists_every_job(run, capsys):
@@ -49,7 +52,9 @@ def test_one_run_is_gated_from_its_files(run, bucket, tmp_path):
     assert run(f"{bucket} --stamp 20250301120000 --check run_verdict") == 0
     (comparison,) = read_files(tmp_path / "out", "comparison.csv").values()
     assert comparison.splitlines()[1:] == ["home,0,100.0,120.0,-20.0,-16.67,FAIL"]
-    assert list(read_files(tmp_path / "out", "*.html")) == ["bucket=bucket/report_20250301120000.html"]
+    assert list(read_files(tmp_path / "out", "*.html")) == [
+        "bucket=bucket/report_20250301120000.html",
+    ]
     assert run(f"{bucket} --prefix other --codes 504 --check run_verdict") == GATE_FAILED
 
 
@@ -80,7 +85,10 @@ def test_raw_folders_load_and_their_quarantine_can_be_read(run, tmp_path, capsys
 def test_a_live_job_runs_until_its_feed_is_used_up(spark, run, awkward_dir, tmp_path):
     polls = spark.read.parquet(f"{awkward_dir}/runner_polls.parquet")
     polls.write.parquet(str(tmp_path / "feed"))
-    run("stream_runner_wait_gate --polls {tmp}/feed --runner-label none --output-root {tmp}/out --save {tmp}/rows")
+    run(
+        "stream_runner_wait_gate --polls {tmp}/feed --runner-label none "
+        "--output-root {tmp}/out --save {tmp}/rows"
+    )
     assert set(tuples(spark.read.parquet(str(tmp_path / "rows")), "action")) == {("OFFLINE",)}
 
 

@@ -32,7 +32,9 @@ def paired(result, rows, *key):
 
 
 def test_sketched_percentiles(spark, data_dir):
-    timed = (row for row in stored_rows(data_dir, "request_samples") if row["elapsed_ms"] is not None)
+    timed = (
+        row for row in stored_rows(data_dir, "request_samples") if row["elapsed_ms"] is not None
+    )
     result = approx_latency_percentiles_query(spark, data_dir)
     for found, rows in paired(result, with_total(timed), "run_id", "is_total", "label"):
         assert found["samples"] == len(rows)

@@ -22,8 +22,8 @@ CASES = [
     ("on the limit", ["200"], 90.0, 100.0, 0, -10.0, "PASS", "AMBER"),
     ("11% slower", ["200"], 100.0, 111.0, 0, -9.91, "PASS", "AMBER"),
     ("12% slower", ["200"], 100.0, 112.0, 0, -10.71, "FAIL", "RED"),
-    ("rounds to the limit", ["200"], 89996.0, 100000.0, 0, -10.0, "FAIL", "AMBER"),
-    ("rounds to zero", ["200"], 99999.0, 100000.0, 0, 0.0, "PASS", "GREEN"),
+    ("a hair over", ["200"], 89996.0, 100000.0, 0, -10.0, "FAIL", "AMBER"),
+    ("a hair slower", ["200"], 99999.0, 100000.0, 0, 0.0, "PASS", "GREEN"),
     ("errors", ["500", "501", "502", "503", "504"], 120.0, 100.0, 4, 20.0, "FAIL", "GREEN"),
     ("new", ["200"], None, 50.0, 0, None, "FAIL", None),
     ("instant", ["200"], 10.0, 0.0, 0, INF, "PASS", "GREEN"),
@@ -47,7 +47,13 @@ def report(spark, overall_rate="0.5%", more_previous=(), **options):
     )
     previous = [(1, case[0], case[2], "0") for case in CASES if case[2] is not None]
     current = [(2, case[0], case[3], "50%") for case in CASES]
-    rows = [*previous, (1, "gone", 7.0, "0"), *more_previous, *current, (2, "Total", 1.0, overall_rate)]
+    rows = [
+        *previous,
+        (1, "gone", 7.0, "0"),
+        *more_previous,
+        *current,
+        (2, "Total", 1.0, overall_rate),
+    ]
     summaries = table(
         spark,
         "run_summaries",
@@ -105,7 +111,15 @@ def test_a_run_compared_with_itself_has_not_moved(spark, stored_dir):
 
 
 def test_percent_text(spark):
-    texts = {"0.5": 0.5, " 0.50 %": 0.5, "%1e1": 10.0, "0,4%": None, "NaN": None, "1d": None, "": None}
+    texts = {
+        "0.5": 0.5,
+        " 0.50 %": 0.5,
+        "%1e1": 10.0,
+        "0,4%": None,
+        "NaN": None,
+        "1d": None,
+        "": None,
+    }
     assert evaluate(spark, parse_percent("value"), "string", list(texts)) == [*texts.values()]
 
 
@@ -117,7 +131,14 @@ def test_rounding_agrees_with_numpy(spark):
 
 
 def test_key_folders(spark):
-    folders = {"a/b/c.csv": "a/b/", "c.csv": "/", "a/": "a/", "a//c": "a/", "/c": "/", "a\n/b": "a\n/"}
+    folders = {
+        "a/b/c.csv": "a/b/",
+        "c.csv": "/",
+        "a/": "a/",
+        "a//c": "a/",
+        "/c": "/",
+        "a\n/b": "a\n/",
+    }
     assert evaluate(spark, key_folder("value"), "string", list(folders)) == [*folders.values()]
 
 

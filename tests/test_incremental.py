@@ -65,7 +65,9 @@ def test_logs_replace_runs_in_any_order(tables, out):
 
 
 def test_a_file_of_no_run_stays_out_of_the_history(spark, out):
-    stray = table(spark, "log_files", "file_id arrived_at content", (1, at(), "label,responseCode\na,1"))
+    stray = table(
+        spark, "log_files", "file_id arrived_at content", (1, at(), "label,responseCode\na,1")
+    )
     assert corrections.replace_run_logs(table(spark, "request_samples"), stray, out).isEmpty()
     assert tuples(read_table(spark, out, "rejected_logs"), "problem") == [("NO_RUN_ID",)]
 
@@ -82,7 +84,9 @@ def test_backfill_resumes_without_redoing_finished_runs(spark, tables, out):
 
 
 def test_backfill_follows_late_runs_and_replaces_repeated_ones(spark, out):
-    runs = table(spark, "test_runs", "run_id suite started_at", *[(n, "s", at(n)) for n in (1, 2, 3)])
+    runs = table(
+        spark, "test_runs", "run_id suite started_at", *[(n, "s", at(n)) for n in (1, 2, 3)]
+    )
     samples = table(spark, "request_samples", "run_id sample_seq label", (1, 1, "a"), (3, 1, "a"))
     summaries = table(spark, "run_summaries")
 

@@ -46,7 +46,10 @@ def test_long_series_are_followed_across_blocks(spark):
     assert tuples(accepted_baseline_chain(*inputs), "run_id baseline_run_id accepted") == expected
 
     medians = [(run, median(p90s[max(run - 5, 0) : run])) for run in range(1, len(p90s))]
-    assert tuples(rolling_baseline_comparison(*inputs), "run_id baseline_ms") == [(0, None), *medians]
+    assert tuples(rolling_baseline_comparison(*inputs), "run_id baseline_ms") == [
+        (0, None),
+        *medians,
+    ]
 
 
 def test_labels_need_two_shared_occasions_to_be_linked(spark):
@@ -55,17 +58,25 @@ def test_labels_need_two_shared_occasions_to_be_linked(spark):
     labels = {label for group in regressing for label in group}
     p90s = []
     for group in regressing:
-        p90s += [dict.fromkeys(labels, 100.0), dict.fromkeys(labels, 100.0) | dict.fromkeys(group, 150.0)]
+        p90s += [
+            dict.fromkeys(labels, 100.0),
+            dict.fromkeys(labels, 100.0) | dict.fromkeys(group, 150.0),
+        ]
     found = tuples(co_regression_groups(*history(spark, p90s)), "label group_label group_size")
     alone = [(label, label, 1) for label in ["d", *crowd]]
     assert found == sorted([*[(n, "a", 3) for n in "abc"], *[(n, "x", 3) for n in "xyz"], *alone])
 
 
 def median_polish(data_dir, sweeps):
-    points = run_sql(data_dir, f"SELECT suite, run_id, label, p90_ms FROM ({statement('_series_steps')})")
+    points = run_sql(
+        data_dir, f"SELECT suite, run_id, label, p90_ms FROM ({statement('_series_steps')})"
+    )
     for point in points:
         point["run_factor"] = 1.0
-    halves = [(("suite", "label"), "typical_ms", "run_factor"), (("run_id",), "run_factor", "typical_ms")]
+    halves = [
+        (("suite", "label"), "typical_ms", "run_factor"),
+        (("run_id",), "run_factor", "typical_ms"),
+    ]
     for by, fitted, other in halves * sweeps:
         for group in grouped(points, *by).values():
             effect = median(math.log(point["p90_ms"] / point[other]) for point in group)
@@ -90,7 +101,9 @@ def test_a_suite_too_large_for_a_task_gets_the_same_factors(spark, awkward_dir):
 def test_clusters_are_tight_and_repeatable(spark, data_dir):
     tables = Tables(spark, data_dir)
     result = label_profile_clusters(tables.samples, tables.runs)
-    assert tuples(result) == tuples(label_profile_clusters(tables.samples.repartition(5), tables.runs))
+    assert tuples(result) == tuples(
+        label_profile_clusters(tables.samples.repartition(5), tables.runs)
+    )
 
     profiles = [
         {"suite": suite, "label": label, "p50_ms": nearest_rank(rows, 50)}
@@ -113,7 +126,9 @@ def test_clusters_are_tight_and_repeatable(spark, data_dir):
 
 def test_identical_labels_form_one_cluster(spark):
     runs = table(spark, "test_runs", "run_id suite", (1, "s"))
-    samples = table(spark, "request_samples", "run_id label elapsed_ms", *[(1, "a", 5), (1, "b", 5)] * 30)
+    samples = table(
+        spark, "request_samples", "run_id label elapsed_ms", *[(1, "a", 5), (1, "b", 5)] * 30
+    )
     assert tuples(label_profile_clusters(samples, runs), "label cluster_id") == [("a", 0), ("b", 0)]
 
 
@@ -147,8 +162,12 @@ def test_only_the_opening_of_a_held_out_run_matters(spark, awkward_dir, tmp_path
 
 def test_early_failure_model_with_little_to_learn_from(spark, out):
     runs = table(spark, "test_runs", "run_id suite started_at", (1, "s", at()), (2, "s", at(1)))
-    samples = table(spark, "request_samples", "run_id ts response_code", (1, at(), "200"), (2, None, "200"))
-    assert tuples(early_failure_model(samples, runs.where("run_id = 1"), out), "probability") == [(0.5,)]
+    samples = table(
+        spark, "request_samples", "run_id ts response_code", (1, at(), "200"), (2, None, "200")
+    )
+    assert tuples(early_failure_model(samples, runs.where("run_id = 1"), out), "probability") == [
+        (0.5,),
+    ]
     assert tuples(early_failure_model(samples, runs, out), "run_id probability") == [(2, 0.333333)]
 
 
@@ -162,9 +181,12 @@ def test_planted_anomalies_score_highest(spark):
             broken = run == failing and seq % 4 == 0
             elapsed = round(draw.lognormvariate(5, 0.4) * factor)
             rows.append((run, seq, at(second), elapsed, not broken, "503" if broken else "200"))
-    samples = table(spark, "request_samples", "run_id sample_seq ts elapsed_ms success response_code", *rows)
-    runs = table(spark, "test_runs", "run_id suite", *[(n, "s") for n in range(20)], (20, "alone"), (21, "s"))
-    found = {row["run_id"]: row for row in dicts(anomalous_runs(samples, runs, table(spark, "run_summaries")))}
+    columns = "run_id sample_seq ts elapsed_ms success response_code"
+    samples = table(spark, "request_samples", columns, *rows)
+    suites = [(run, "alone" if run == 20 else "s") for run in range(22)]
+    runs = table(spark, "test_runs", "run_id suite", *suites)
+    scores = anomalous_runs(samples, runs, table(spark, "run_summaries"))
+    found = {row["run_id"]: row for row in dicts(scores)}
     assert {run: row["top_trait"] for run, row in found.items() if row["is_anomalous"]} == {
         slow: "median_latency",
         failing: "server_errors",
@@ -187,17 +209,23 @@ def test_templates_generalise_words_and_keep_kinds_apart(spark):
     frame = "\tat shop.<*>.Desk.call(line <*>)"
     cases = {None: ("", None), "?!": ("?!", None), "Bad Gateway": ("Bad Gateway", None)}
     cases["Bad Request"] = ("Bad Request", None)
-    for n, (thing, user) in enumerate(zip(["carts", "menüs", "fares", "seats"], ["ann", "bo", "cy", "di"])):
-        trace = "".join(f"\n\tat shop.{thing}.Desk.call(line {line})" for line in range(n * 400 + 1))
+    readers = {"carts": "ann", "menüs": "bo", "fares": "cy", "seats": "di"}
+    for n, (thing, user) in enumerate(readers.items()):
+        trace = "".join(
+            f"\n\tat shop.{thing}.Desk.call(line {line})" for line in range(n * 400 + 1)
+        )
         cases |= {
             f"No entry {n}a7 among the {thing}": ("No entry <*> among the <*>", None),
             f"User {user} may not read {thing} today": ("User <*> may not read <*> today", None),
             f"Link to the {thing} refused": ("Link to the <*> refused", None),
             f"Link to the {thing} reset": ("Link to the <*> reset", None),
-            f"Took {n} ms{trace}\nCaused by: full disk": ("Took <*> ms\nCaused by: full disk", frame),
+            f"Took {n} ms{trace}\nCaused by: full disk": (
+                "Took <*> ms\nCaused by: full disk", frame
+            ),
         }
     rows = [(1, seq, False, message) for seq, message in enumerate(cases)]
-    samples = table(spark, "request_samples", "run_id sample_seq success failure_message", *rows * 2, (2, 0, True, "x"))
+    columns = "run_id sample_seq success failure_message"
+    samples = table(spark, "request_samples", columns, *rows * 2, (2, 0, True, "x"))
     found = tuples(failure_message_templates(samples), "sample_seq template trace_template")
     assert found == [(seq, *templates) for seq, templates in enumerate(cases.values())]
 
@@ -205,5 +233,7 @@ def test_templates_generalise_words_and_keep_kinds_apart(spark):
 def test_every_stored_failure_gets_one_of_a_few_templates(spark, stored_dir):
     samples = Tables(spark, stored_dir).samples
     found = failure_message_templates(samples)
-    assert tuples(found, "run_id sample_seq") == tuples(samples.where("NOT success").distinct(), "run_id sample_seq")
+    assert tuples(found, "run_id sample_seq") == tuples(
+        samples.where("NOT success").distinct(), "run_id sample_seq"
+    )
     assert len(set(tuples(found, "template"))) < len(set(tuples(samples, "failure_message"))) / 10

@@ -50,7 +50,9 @@ def test_scan_does_not_depend_on_the_block_width(spark, values, width):
 
 
 def test_percentiles_are_nearest_rank_for_every_group_size(spark):
-    rows = spark.range(1, 401).select("id", F.explode(F.sequence(F.lit(1), "id")).alias("elapsed_ms"))
+    rows = spark.range(1, 401).select(
+        "id", F.explode(F.sequence(F.lit(1), "id")).alias("elapsed_ms")
+    )
     found = group_percentiles(rows, ["id"], {"p7": 7, "p90": 90, "p99": 99})
     assert tuples(found) == [
         (n, *[math.ceil(p * n / 100) for p in (7, 90, 99)]) for n in range(1, 401)
@@ -60,7 +62,9 @@ def test_percentiles_are_nearest_rank_for_every_group_size(spark):
 @few_examples
 @given(st.lists(st.tuples(groups, st.integers(-6, 6).map(lambda n: n / 4)), min_size=8))
 def test_median_of_continuous_values(spark, rows):
-    found = group_median(spark.createDataFrame(rows, "g string, v double"), ["g"], F.col("v"), "m", 1)
+    found = group_median(
+        spark.createDataFrame(rows, "g string, v double"), ["g"], F.col("v"), "m", 1
+    )
     expected = {group: statistics.median(v for g, v in rows if g == group) for group, _ in rows}
     assert dict(tuples(found)) == expected
 
@@ -74,7 +78,9 @@ def test_components_follow_long_chains_and_hubs(spark):
 
 
 def test_a_hot_run_is_spread_when_the_lookup_is_too_large_to_broadcast(spark):
-    samples = spark.range(2_000_000).select(F.lit(1).alias("run_id"), F.col("id").alias("sample_seq"))
+    samples = spark.range(2_000_000).select(
+        F.lit(1).alias("run_id"), F.col("id").alias("sample_seq")
+    )
     samples = samples.union(spark.range(2, 50).select("id", "id"))
     runs = spark.range(40).select(F.col("id").alias("run_id"), F.col("id").alias("tag"))
     no_help = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
@@ -88,7 +94,9 @@ def test_a_hot_run_is_spread_when_the_lookup_is_too_large_to_broadcast(spark):
 def test_error_matrix_equals_its_steps(spark, awkward_dir):
     samples = Tables(spark, awkward_dir).samples
     counts = server_errors.count_by_label(server_errors.filter_codes(samples))
-    steps = server_errors.fill_counts(server_errors.distinct_labels(samples), counts, ["run_id", "label"])
+    steps = server_errors.fill_counts(
+        server_errors.distinct_labels(samples), counts, ["run_id", "label"]
+    )
     matrix = server_errors.error_matrix(samples)
     assert tuples(steps) == tuples(matrix, "run_id label first_seen errors_5xx")
 
@@ -105,7 +113,9 @@ def test_error_matrix_equals_its_steps(spark, awkward_dir):
 def test_summary_equals_its_parts(spark, awkward_dir, part, columns):
     samples = Tables(spark, awkward_dir).samples.dropna(subset="elapsed_ms")
     labels = summarize.summarize_samples(samples).where("NOT is_total")
-    assert tuples(part(samples), f"run_id label {columns}") == tuples(labels, f"run_id label {columns}")
+    assert tuples(part(samples), f"run_id label {columns}") == tuples(
+        labels, f"run_id label {columns}"
+    )
 
 
 def test_summary_does_not_depend_on_partitioning(spark, awkward_dir):
@@ -135,7 +145,9 @@ def test_tied_objects_are_taken_in_key_order(spark):
         ("top", "a/1.csv", at(1)),
         ("top", "2.csv", at(2)),
     )
-    assert tuples(latest_pair(objects_in_latest_folder(objects)), "bucket current_key previous_key") == [
+    assert tuples(
+        latest_pair(objects_in_latest_folder(objects)), "bucket current_key previous_key"
+    ) == [
         ("many", "a/2.csv", "a/3.csv"),
         ("one", "a/1.csv", None),
         ("top", "2.csv", "a/1.csv"),

@@ -65,16 +65,22 @@ def test_each_listing_is_published_once_or_rejected(spark, awkward_dir, out):
         assert text.startswith(SUMMARY_HEADER)
         labels = [row["Label"] for row in csv.DictReader(io.StringIO(text, newline=""))]
         assert labels == [row["label"] for row in expected[key,]]
-    outcomes = [(row["listing_id"], row["outcome"]) for row in brute_force.publish_outcomes(awkward_dir)]
+    outcomes = [
+        (row["listing_id"], row["outcome"]) for row in brute_force.publish_outcomes(awkward_dir)
+    ]
     failed = sorted(outcome for outcome in outcomes if outcome[1] != "OK")
     assert tuples(read_table(spark, out, "rejected_listings"), "listing_id problem") == failed
 
 
 def test_aggregate_report_replaces_only_its_own_runs(spark, out):
     columns = "run_id sample_seq label ts elapsed_ms bytes"
-    first = table(spark, "request_samples", columns, (1, 1, "a", at(), 500, 1024), (2, 1, "old", *[None] * 3))
+    first = table(
+        spark, "request_samples", columns, (1, 1, "a", at(), 500, 1024), (2, 1, "old", *[None] * 3)
+    )
     publish.aggregate_report(first, out)
-    publish.aggregate_report(table(spark, "request_samples", "run_id sample_seq label", (2, 1, " b")), out)
+    publish.aggregate_report(
+        table(spark, "request_samples", "run_id sample_seq label", (2, 1, " b")), out
+    )
     figures, blanks = "1,0,0.0" + ",500.0" * 6 + ",2.0,2.0,", "1,0,0.0" + "," * 9
     assert read_files(out, "*") == {
         "1.csv": f"{SUMMARY_HEADER}a,{figures}\nTotal,{figures}\n",
@@ -90,22 +96,27 @@ def test_comparison_replaces_only_compared_buckets(spark, releases, out):
         "bucket=shop/comparison.csv": (
             f'{COMPARISON_HEADER}z,0,100.0,112.0,-12.0,-10.71,FAIL\n"<a>, b",1,,,,,FAIL\n'
         ),
-        "bucket=solo/comparison.csv": f'{COMPARISON_HEADER}z,0,,112.0,,,FAIL\n"<a>, b",1,,,,,FAIL\n',
+        "bucket=solo/comparison.csv": (
+            f'{COMPARISON_HEADER}z,0,,112.0,,,FAIL\n"<a>, b",1,,,,,FAIL\n'
+        ),
     }
     refused = read_table(spark, out, "refused_buckets")
     assert tuples(refused, "bucket problem") == [("twice", "REPEATED_LABEL_IN_CURRENT")]
 
     only_shop = objects.where(F.col("bucket") == "shop")
     gate.compare_latest_releases(only_shop, summaries, samples.where("label = 'z'"), out)
-    replaced = {"bucket=shop/comparison.csv": f"{COMPARISON_HEADER}z,0,100.0,112.0,-12.0,-10.71,FAIL\n"}
+    replaced = {
+        "bucket=shop/comparison.csv": f"{COMPARISON_HEADER}z,0,100.0,112.0,-12.0,-10.71,FAIL\n",
+    }
     assert read_files(out, "*.csv") == before | replaced
 
 
 def test_outputs_stay_out_of_the_searched_places(releases, out):
     with pytest.raises(ValueError, match="searched"):
-        gate.compare_latest_releases(*releases, f"{out}/Performance_test/comparisons")
+        gate.compare_latest_releases(*releases, f"{out}/shop/Performance_test/comparisons")
     with pytest.raises(ValueError, match="searched"):
         gate.latest_release_report(*releases, "s3a://shop/reports")
+    assert gate.compare_latest_releases(*releases, f"{out}/Published", prefix="P").count() == 4
 
 
 def test_reports_accumulate_with_one_copy_per_stamp(releases, out):
@@ -114,7 +125,9 @@ def test_reports_accumulate_with_one_copy_per_stamp(releases, out):
     with stopping_at_commit(1):
         gate.latest_release_report(*releases, out, early)
     first = tuples(gate.latest_release_report(*releases, out, early))
-    assert tuples(gate.latest_release_report(objects, summaries, samples.limit(0), out, early)) == first
+    assert tuples(
+        gate.latest_release_report(objects, summaries, samples.limit(0), out, early)
+    ) == first
     gate.latest_release_report(*releases, out, late)
 
     pages = read_files(out, "*.html")
@@ -147,7 +160,9 @@ def test_delivered_files_report_what_they_set_aside(spark, out):
         *[(n, run, at(), header + rows) for n, (run, rows) in enumerate(summaries)],
     )
     log = "label,responseCode\na,500\nragged\n"
-    log_files = table(spark, "log_files", columns, (7, 1, at(), log), (8, 3, at(), log), (9, 2, at(), ""))
+    log_files = table(
+        spark, "log_files", columns, (7, 1, at(), log), (8, 3, at(), log), (9, 2, at(), "")
+    )
     runs = table(spark, "test_runs", "run_id suite", (1, "fine"), (2, "unlogged"), (3, "twice"))
     gate.compare_delivered_files(summary_files, log_files, runs, out)
 
@@ -158,7 +173,9 @@ def test_delivered_files_report_what_they_set_aside(spark, out):
         ("twice", "REPEATED_LABEL_IN_CURRENT"),
         ("unlogged", "NO_LOG"),
     ]
-    assert tuples(read_table(spark, out, "rejected_summaries"), "file_id problem") == [(2, "FIELD_COUNT")]
+    assert tuples(read_table(spark, out, "rejected_summaries"), "file_id problem") == [
+        (2, "FIELD_COUNT"),
+    ]
     assert tuples(read_table(spark, out, "rejected_logs"), "file_id record_no rejected_text") == [
         (7, 2, "ragged"),
         (8, 2, "ragged"),

@@ -1,11 +1,13 @@
 """Every query with an exact result, against plain SQL or a row-by-row version."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from loadgate.catalog import jobs
 from loadgate.reference_sql import statement, statement_names
 from tests.support import brute_force
-from tests.support.frames import assert_same_rows, dicts, run_sql, settings
+from tests.support.frames import assert_same_rows, dicts, run_sql
 
 ROW_BY_ROW = {
     version.__name__: version
@@ -30,18 +32,37 @@ UNFRIENDLY_SESSION = {
 }
 
 
-def check(spark, name, data_dir):
-    expected = ROW_BY_ROW[name](data_dir) if name in ROW_BY_ROW else run_sql(data_dir, statement(name))
-    assert expected
-    assert_same_rows(dicts(jobs()[name].query(spark, data_dir)), expected)
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """Start all selected queries a few at a time, since a small one leaves most cores idle."""
+    sessions = {"stored_dir": spark, "awkward_dir": spark.newSession(), "empty_dir": spark}
+    for key, value in UNFRIENDLY_SESSION.items():
+        sessions["awkward_dir"].conf.set(key, value)
+    folders = {tables: request.getfixturevalue(tables) for tables in sessions}
 
+    def run(name, tables):
+        return dicts(jobs()[name].query(sessions[tables], folders[tables]))
 
-@pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_on_stored_tables(spark, stored_dir, name):
-    check(spark, name, stored_dir)
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+    pool = ThreadPoolExecutor(5)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["stored_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    with settings(spark, UNFRIENDLY_SESSION):
-        check(spark, name, awkward_dir)
+def test_result(request, results, name, tables):
+    data_dir = request.getfixturevalue(tables)
+    if name in ROW_BY_ROW:
+        expected = ROW_BY_ROW[name](data_dir)
+    else:
+        expected = run_sql(data_dir, statement(name))
+    assert expected
+    assert_same_rows(results[name, tables].result(), expected)
+
+
+@pytest.mark.parametrize("tables", ["empty_dir"])
+@pytest.mark.parametrize("name", list(jobs()))
+def test_empty_tables_give_no_rows(results, name, tables):
+    assert results[name, tables].result() == []

@@ -168,5 +168,7 @@ def test_no_damaged_byte_stops_unpacking(spark):
         for value in (0, 1, 8, 12, 14, 255)
     ]
     rows = [(str(n), 200, content) for n, content in enumerate(damaged)]
-    found = unpack_archives(table(spark, "report_archives", "archive_path http_status content", *rows))
+    found = unpack_archives(
+        table(spark, "report_archives", "archive_path http_status content", *rows)
+    )
     assert found.select("archive_path").distinct().count() == len(damaged)

@@ -88,7 +88,9 @@ def test_an_alert_is_withdrawn_and_raised_again(spark, tmp_path, out):
     feed = Feed(spark, tmp_path, "request_samples")
 
     def alerts_after(requests, code):
-        feed.deliver(named("run_id ts success response_code", (1, at(), code == "200", code)) * requests)
+        feed.deliver(
+            named("run_id ts success response_code", (1, at(), code == "200", code)) * requests
+        )
         return monitors.stream_error_alerts(feed.stream).run(out).count()
 
     assert alerts_after(2, "500") == 6
@@ -104,3 +106,12 @@ def test_a_newer_invalid_document_is_set_aside(spark, tmp_path, out):
         summary = arrivals.stream_summary_upsert(feed.stream).run(out)
     assert tuples(summary, "doc_id label") == [(1, "a")]
     assert tuples(read_table(spark, out, "rejected_documents"), "doc_id") == [(2,)]
+
+
+@pytest.mark.parametrize(("close_after_s", "first_minute"), [(None, 2), (600, 1)])
+def test_minutes_stay_open_unless_told_to_close(spark, tmp_path, out, close_after_s, first_minute):
+    feed = Feed(spark, tmp_path, "request_samples")
+    for times in ([at(), at(days=30)], [at(1)]):
+        feed.deliver({"run_id": 1, "ts": ts} for ts in times)
+        windows = monitors.stream_label_windows(feed.stream, close_after_s).run(out)
+    assert tuples(windows, "window_start samples") == [(at(), first_minute), (at(days=30), 1)]
