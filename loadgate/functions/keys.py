@@ -17,8 +17,7 @@ _SAFE_IN_NAMES = r"[-._A-Za-z0-9\P{ASCII}]++"
 
 def key_folder(key: Column | str) -> Column:
     """The directory of a key with exactly one closing slash; "/" for a top-level key."""
-    directory = F.regexp_extract(key, r"(?s)^(.*)/", 1)
-    return F.concat(F.rtrim(directory, F.lit("/")), F.lit("/"))
+    return F.concat(F.regexp_replace(key, r"/*+[^/]*+\z", ""), F.lit("/"))
 
 
 def is_under(key: Column | str, folder: Column | str) -> Column:

@@ -20,7 +20,7 @@ from loadgate.functions.gate import (
 from loadgate.functions.numbers import finite, round_half_even
 from loadgate.limits import DEFAULT_LIMITS, GateLimits
 from loadgate.operators.joins import join_null_safe
-from loadgate.operators.server_errors import error_matrix, index_rows
+from loadgate.operators.server_errors import error_matrix
 from loadgate.operators.summaries import duplicate_labels, overall_figures
 from loadgate.schemas import COMPARISON_FIELDS, names
 from loadgate.sources.parsing import accepted
@@ -129,6 +129,12 @@ def compare_releases(
     return compare_counts(error_matrix(samples, limits=limits), summaries, screened_pairs, limits)
 
 
+def index_rows(comparison: DataFrame, by: str) -> DataFrame:
+    """Number each report's labels from 0 in first-seen order, as `row_index`."""
+    place = F.row_number().over(Window.partitionBy(by).orderBy("first_seen"))
+    return comparison.withColumn("row_index", place.cast("bigint") - 1)
+
+
 def attach_verdict(
     comparison: DataFrame,
     summaries: DataFrame,
@@ -157,7 +163,7 @@ def style_report(
 ) -> DataFrame:
     """Add row numbers, colour bands and the verdict to comparisons; `by` identifies a pair."""
     band = deviation_band("deviation_pct", limits)
-    report = index_rows(attach_verdict(comparison, summaries, by, limits, policy), [by])
+    report = index_rows(attach_verdict(comparison, summaries, by, limits, policy), by)
     return report.withColumns({"band": band["band"], "fill": band["fill"]})
 
 

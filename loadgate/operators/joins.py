@@ -13,9 +13,9 @@ _BROADCAST_VALUES = 4_000_000
 _FIXED_WIDTH = {"boolean", "int", "bigint", "double", "date", "timestamp"}
 
 
-def log_block() -> Column:
+def log_block(position: str = "sample_seq") -> Column:
     """The stretch of its run's log that a sample lies in."""
-    return F.shiftright("sample_seq", _LOG_BLOCK_BITS)
+    return F.shiftright(position, _LOG_BLOCK_BITS)
 
 
 def hash_salt(*columns: str, salts: int = 1024) -> Column:

@@ -4,13 +4,17 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadgate.functions.gate import is_server_error
+from loadgate.functions.numbers import or_zero
 from loadgate.limits import DEFAULT_LIMITS, GateLimits
-from loadgate.operators.joins import attach_run, join_null_safe
+from loadgate.operators import folds
+from loadgate.operators.joins import attach_run, join_null_safe, log_block
+from loadgate.operators.ordered import scan_ordered
 from loadgate.sources.tables import Tables
+from loadgate.storage import checkpointed
 
 BY_RUN = ("run_id",)
 
@@ -58,17 +62,15 @@ def error_matrix(
     )
 
 
-def index_rows(labels: DataFrame, by: Sequence[str] = BY_RUN) -> DataFrame:
-    """Number each report's labels from 0 in first-seen order, as `row_index`."""
-    place = F.row_number().over(Window.partitionBy(*by).orderBy("first_seen"))
-    return labels.withColumn("row_index", place.cast("bigint") - 1)
-
-
 def server_error_matrix(samples: DataFrame, limits: GateLimits = DEFAULT_LIMITS) -> DataFrame:
     """Count each server error code per run and label, with labels in first-seen order."""
-    matrix = error_matrix(samples, limits=limits)
+    matrix = checkpointed(error_matrix(samples, limits=limits))
     figures = [f"`{name}`" for name in matrix.columns if name not in ("run_id", "label")]
-    return index_rows(matrix).select("run_id", "label", "row_index", *figures)
+    # Where labels are whole URLs, a long run has nearly as many as it has samples.
+    numbered = scan_ordered(
+        matrix, BY_RUN, ["first_seen"], log_block("first_seen"), {"row_index": folds.count()}
+    )
+    return numbered.select("run_id", "label", or_zero("row_index").alias("row_index"), *figures)
 
 
 def server_error_samples(

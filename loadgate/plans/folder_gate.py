@@ -1,20 +1,21 @@
 """Gate one test run straight from files, as a step of its CI workflow."""
 
 import posixpath
+from functools import reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadgate.functions.keys import is_under, key_folder, newest_first
 from loadgate.limits import DEFAULT_LIMITS, GateLimits
 from loadgate.operators.comparison import REPORT_COLUMNS, release_report, screen_pairs
-from loadgate.operators.releases import latest_pair, objects_in_latest_folder
 from loadgate.sinks.objects import write_comparison
 from loadgate.sinks.quarantine import REJECTED_LOGS
 from loadgate.sinks.report import report_stamp, write_report
 from loadgate.sinks.store import Store
 from loadgate.sources.csv_files import read_summaries
 from loadgate.sources.folders import list_objects
-from loadgate.sources.large_logs import read_large_logs
+from loadgate.sources.large_logs import read_logs
 from loadgate.sources.parsing import accepted, rejected
 from loadgate.storage import Location, checkpointed, require_apart
 
@@ -22,16 +23,16 @@ from loadgate.storage import Location, checkpointed, require_apart
 _CURRENT, _PREVIOUS = 1, 0
 
 
-def _newest_two(spark: SparkSession, summary_root: str, prefix: str | None) -> Row:
-    objects = (
-        list_objects(spark, summary_root, prefix or "")
-        .where(F.col("object_key").endswith(".csv"))
-        .withColumns({"bucket": F.lit(summary_root), "run_id": F.lit(_CURRENT)})
-    )
-    pair = latest_pair(objects_in_latest_folder(objects) if prefix is None else objects).first()
-    if pair is None:
+def _newest_keys(spark: SparkSession, summary_root: str, prefix: str | None) -> list[str]:
+    """The key of the current summary, and that of the previous one if there is any."""
+    files = list_objects(spark, summary_root, prefix or "")
+    files = files.where(F.col("object_key").endswith(".csv")).orderBy(newest_first())
+    newest = files.select(key_folder("object_key").alias("folder")).first()
+    if newest is None:
         raise FileNotFoundError(f"no summary CSV under {summary_root}/{prefix or ''}")
-    return pair
+    if prefix is None:
+        files = files.where(is_under("object_key", F.lit(newest.folder)))
+    return [file.object_key for file in files.take(2)]
 
 
 def _raise_on_problem(rows: DataFrame, what: str) -> None:
@@ -40,9 +41,9 @@ def _raise_on_problem(rows: DataFrame, what: str) -> None:
         raise ValueError(f"cannot use {what}: {found.problem}")
 
 
-def _read_summary(spark: SparkSession, path: str, run_id: int) -> DataFrame:
-    rows = checkpointed(read_summaries(spark, path))
-    _raise_on_problem(rows, path)
+def _read_summary(spark: SparkSession, file: Location, run_id: int) -> DataFrame:
+    rows = checkpointed(read_summaries(spark, file.uri))
+    _raise_on_problem(rows, file.uri)
     return rows.withColumn("run_id", F.lit(run_id))
 
 
@@ -65,19 +66,20 @@ def compare_folder(
     stamp = report_stamp(stamp)
     require_apart(spark, output_root, summary_root, log_path)
     root = Location(spark, summary_root)
-    pair = _newest_two(spark, root.uri, prefix)
-    summaries = _read_summary(spark, (root / pair.current_key).uri, _CURRENT)
-    if pair.previous_key:
-        summaries = summaries.union(_read_summary(spark, (root / pair.previous_key).uri, _PREVIOUS))
+    keys = _newest_keys(spark, root.uri, prefix)
+    summaries = reduce(
+        DataFrame.union,
+        [_read_summary(spark, root / key, run) for key, run in zip(keys, (_CURRENT, _PREVIOUS))],
+    )
     releases = spark.range(1).select(
         F.lit(posixpath.basename(root.uri.rstrip("/"))).alias("bucket"),
         F.lit(_CURRENT).alias("run_id"),
         F.lit(_PREVIOUS).alias("previous_run_id"),
     )
     releases = checkpointed(screen_pairs(releases, summaries))
-    _raise_on_problem(releases, f"{pair.current_key} against {pair.previous_key}")
+    _raise_on_problem(releases, " against ".join(keys))
 
-    records = read_large_logs(spark, log_path)
+    records = read_logs(spark, log_path)
     samples = accepted(records).withColumns(
         {"run_id": F.lit(_CURRENT), "sample_seq": F.struct("arrived_at", "file_id", "record_no")}
     )

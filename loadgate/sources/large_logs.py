@@ -20,12 +20,16 @@ from loadgate.sources.csv_files import (
     header_problem,
     is_log_header,
     layout,
+    read_samples,
     typed_samples,
 )
 from loadgate.sources.folders import Paths, delivery_identity, scan_files
 from loadgate.sources.parsing import with_parsed
 from loadgate.storage import checkpointed
 
+# Splitting a file whole takes a few times its size in task memory.
+_WHOLE_FILE_BYTES = 64 << 20
+
 
 def _numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """Each line with its `line_no` from 0, and whether it `opens` and `closes` a record."""
@@ -89,3 +93,9 @@ def read_large_logs(spark: SparkSession, paths: Paths) -> DataFrame:
     )
     bound = join_hot_keys(records, checkpointed(headers), ["file_id"], F.col("split"))
     return typed_samples(bound.where(wanted))
+
+
+def read_logs(spark: SparkSession, paths: Paths) -> DataFrame:
+    """`read_samples` if every file is small enough for one task, otherwise `read_large_logs`."""
+    large_files = scan_files(spark, paths).where(F.col("length") > _WHOLE_FILE_BYTES)
+    return read_samples(spark, paths) if large_files.isEmpty() else read_large_logs(spark, paths)
