@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
+from itertools import takewhile
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,8 @@ WITHDRAWN = "_withdrawn"
 
 # Every 16th commit merges the loads of the last 16, every 256th those of the last 256, and so on.
 _MERGE_EVERY = 16
+# A load of this size is not rewritten again, which bounds the time that any commit can take.
+_SETTLED_BYTES = 1 << 30
 
 
 @dataclass(frozen=True)
@@ -44,7 +47,7 @@ class StoredTable:
 class Store:
     """The tables below `root`, as of this object's creation or its latest commit.
 
-    A commit fails with `FileExistsError` if another writer has committed in between.
+    A root has one writer at a time. One that was overtaken gets `FileExistsError` on commit.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -158,11 +161,17 @@ class Store:
         return rows.select(*StructType.fromDDL(table.schema).names, WITHDRAWN)
 
     def _merge_recent(self, table: StoredTable, loads: list[str], version: int) -> list[str]:
-        """Keep the number of loads logarithmic in the number of commits."""
+        """Merge the newest small loads when that is due, so that reads stay cheap."""
         span = 1
         while version % (span * _MERGE_EVERY) == 0:
             span *= _MERGE_EVERY
-        recent = [load for load in loads if int(load.partition("-")[0]) > version - span]
+        folder = self._root / table.name
+
+        def is_due(load: str) -> bool:
+            is_recent = int(load.partition("-")[0]) > version - span
+            return is_recent and (folder / f"load={load}").size_bytes() < _SETTLED_BYTES
+
+        recent = sorted(takewhile(is_due, reversed(loads))) if span > 1 else []
         if len(recent) < 2:
             return loads
         merged = self._write(table, self._merge(table, recent, None), version)

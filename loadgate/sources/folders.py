@@ -24,7 +24,7 @@ def scan_files(spark: SparkSession, paths: Paths, source: str = "binaryFile") ->
     return reader.load(paths if isinstance(paths, str) else list(paths))
 
 
-def delivery_identity(path: str, modified: str) -> list[Column]:
+def delivery_identity() -> list[Column]:
     """`file_id`, `run_id` and `arrived_at` of a delivered file.
 
     A file whose name holds no id gets a hash of its path and time, so it is recognised when it is
@@ -32,12 +32,13 @@ def delivery_identity(path: str, modified: str) -> list[Column]:
     """
 
     def number(pattern: str, group: int) -> Column:
-        return F.regexp_extract(path, pattern, group).try_cast("bigint")
+        return F.regexp_extract("path", pattern, group).try_cast("bigint")
 
+    version = F.xxhash64("path", "modificationTime")
     return [
-        F.coalesce(number(_IDS_IN_NAME, 2), F.xxhash64(path, modified)).alias("file_id"),
+        F.coalesce(number(_IDS_IN_NAME, 2), version).alias("file_id"),
         F.coalesce(number(_IDS_IN_NAME, 1), number(_RUN_IN_FOLDER, 1)).alias("run_id"),
-        F.col(modified).alias("arrived_at"),
+        F.col("modificationTime").alias("arrived_at"),
     ]
 
 
@@ -61,7 +62,7 @@ def list_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
 def read_deliveries(spark: SparkSession, paths: Paths) -> DataFrame:
     """Whole text files in the shape of `log_files` and `summary_files`."""
     content = F.make_valid_utf8(F.col("content").cast("string")).alias("content")
-    return scan_files(spark, paths).select(*delivery_identity("path", "modificationTime"), content)
+    return scan_files(spark, paths).select(*delivery_identity(), content)
 
 
 def read_statistics(spark: SparkSession, paths: Paths) -> DataFrame:

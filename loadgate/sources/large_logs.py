@@ -5,7 +5,7 @@ many tasks. Whether a line starts inside a quoted field follows from the number
 and only the few records that span lines are put together again.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadgate.functions.csv_text import quote_count, split_fields, without_byte_order_mark
@@ -15,7 +15,6 @@ from loadgate.operators.joins import join_hot_keys
 from loadgate.operators.ordered import scan_ordered
 from loadgate.schemas import SAMPLE_FIELDS
 from loadgate.sources.csv_files import (
-    FILE_COLUMNS,
     REQUIRED_LOG_HEADERS,
     header_problem,
     is_log_header,
@@ -31,20 +30,25 @@ from loadgate.storage import checkpointed
 _WHOLE_FILE_BYTES = 64 << 20
 
 
+def _file() -> Column:
+    """A short stand-in for the path, to be carried on every line."""
+    return F.xxhash64("_metadata.file_path").alias("file")
+
+
 def _numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """Each line with its `line_no` from 0, and whether it `opens` and `closes` a record."""
     lines = scan_files(spark, paths, "text").select(
-        *delivery_identity("_metadata.file_path", "_metadata.file_modification_time"),
+        _file(),
         F.col("_metadata.file_block_start").alias("split"),
         # It only has to rise within a split, which it also does when a task is retried.
         F.monotonically_increasing_id().alias("in_split"),
         F.make_valid_utf8("value").alias("text"),
     )
     earlier = {"line_no": folds.count(), "quotes": folds.total(quote_count("text"))}
-    lines = scan_ordered(lines, ["file_id"], ["split", "in_split"], F.col("split"), earlier)
+    lines = scan_ordered(lines, ["file"], ["split", "in_split"], F.col("split"), earlier)
     text = F.col("text")
     return lines.select(
-        *FILE_COLUMNS,
+        "file",
         "split",
         or_zero("line_no").alias("line_no"),
         F.when(F.isnull("line_no"), without_byte_order_mark(text)).otherwise(text).alias("text"),
@@ -60,16 +64,15 @@ def _records(lines: DataFrame) -> DataFrame:
     start = {"start": folds.highest(F.when(F.col("opens"), place))}
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "text"))).text
     rejoined = (
-        scan_ordered(lines.where(~is_whole), ["file_id"], ["line_no"], F.col("split"), start)
-        .groupBy(*FILE_COLUMNS, F.when(F.col("opens"), place).otherwise(F.col("start")).alias("at"))
+        scan_ordered(lines.where(~is_whole), ["file"], ["line_no"], F.col("split"), start)
+        .groupBy("file", F.when(F.col("opens"), place).otherwise(F.col("start")).alias("at"))
         .agg(F.array_join(in_order, "\n").alias("text"))
     )
-    whole = lines.where(is_whole).select(*FILE_COLUMNS, place.alias("at"), "text")
-    return (
-        whole.unionByName(rejoined)
-        .select(*FILE_COLUMNS, "at.*", F.regexp_replace("text", r"\r\z", "").alias("record"))
-        .where(F.col("record") != "")
-    )
+    whole = lines.where(is_whole).select("file", place.alias("at"), "text")
+    text = F.col("text")
+    record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    records = whole.unionByName(rejoined).where(~text.isin("", "\r"))
+    return records.select("file", "at.*", record.alias("record"))
 
 
 def read_large_logs(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -79,9 +82,9 @@ def read_large_logs(spark: SparkSession, paths: Paths) -> DataFrame:
     written as the load tool does: around a field, or doubled within it.
     """
     records = _records(checkpointed(_numbered_lines(spark, paths)))
-    firsts = records.groupBy("file_id").agg(F.min(F.struct("record_no", "record")).alias("first"))
+    firsts = records.groupBy("file").agg(F.min(F.struct("record_no", "record")).alias("first"))
     headers = with_parsed(firsts, header=split_fields(F.col("first.record"))).select(
-        "file_id",
+        "file",
         "header",
         F.col("first.record_no").alias("header_no"),
         layout(SAMPLE_FIELDS).alias("layout"),
@@ -91,7 +94,8 @@ def read_large_logs(spark: SparkSession, paths: Paths) -> DataFrame:
     wanted = F.when(F.isnull("problem"), ~is_log_header(F.col("record"))).otherwise(
         F.col("record_no") == F.col("header_no")
     )
-    bound = join_hot_keys(records, checkpointed(headers), ["file_id"], F.col("split"))
+    files = scan_files(spark, paths).select(_file(), *delivery_identity()).join(headers, "file")
+    bound = join_hot_keys(records, checkpointed(files), ["file"], F.col("split"))
     return typed_samples(bound.where(wanted))
 
 

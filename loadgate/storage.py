@@ -22,8 +22,8 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def is_folder(self) -> bool:
-        return self._fs.isDirectory(self._path)
+    def size_bytes(self) -> int:
+        return self._fs.getContentSummary(self._path).getLength()
 
     def contains(self, other: "Location") -> bool:
         """Whether `other` is this location or lies below it."""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from loadgate.sinks.store import Store, StoredTable
+from loadgate.storage import Location
 
 Changes = Mapping[StoredTable, DataFrame]
 
@@ -34,6 +35,10 @@ class LiveJob:
     def start(self, output_root: str, interval_s: int | None = None) -> StreamingQuery:
         """Start or resume. Without `interval_s`, the query ends once the input is used up."""
         store = Store(self.stream.sparkSession, output_root)
+        checkpoint = Location(self.stream.sparkSession, output_root) / "_checkpoint"
+        if store.last_batch_id >= 0 and not checkpoint.exists():
+            # Batch ids would start over, and new input would be taken for repeats.
+            raise FileNotFoundError(f"{checkpoint.uri} is missing; start with a new output root")
 
         def commit(batch: DataFrame, batch_id: int) -> None:
             if batch_id <= store.last_batch_id:
@@ -49,7 +54,7 @@ class LiveJob:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{interval_s} seconds")
-        return writer.start(checkpointLocation=f"{output_root}/_checkpoint")
+        return writer.start(checkpointLocation=checkpoint.uri)
 
     def run(self, output_root: str, interval_s: int | None = None) -> DataFrame:
         """Like `start`, but wait for the query to end and return the result table."""

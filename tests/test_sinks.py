@@ -66,6 +66,19 @@ def test_merging_loads_keeps_updates_and_withdrawals(spark, rows, out, monkeypat
     assert len({Path(name).parent for name in store.read(KEYED).inputFiles()}) == 3
 
 
+def test_a_large_load_is_never_rewritten(spark, rows, out, monkeypatch):
+    monkeypatch.setattr("loadgate.sinks.store._MERGE_EVERY", 3)
+    monkeypatch.setattr("loadgate.sinks.store._SETTLED_BYTES", 10_000)
+    store = Store(spark, out)
+    store.commit({KEYED: rows(*[(str(n), n) for n in range(5000)])})
+    large = set(store.read(KEYED).inputFiles())
+    store.commit({KEYED: rows(("1", -1))})
+    store.commit({KEYED: rows(("2", None)).withColumn(WITHDRAWN, F.lit(True))})
+    files = set(store.read(KEYED).inputFiles())
+    assert large < files and len({Path(name).parent for name in files}) == 2
+    assert tuples(store.read(KEYED).where("v < 4")) == [("0", 0), ("1", -1), ("3", 3)]
+
+
 def test_any_value_makes_a_safe_partition_folder(spark, rows, out):
     values = rows(("a b+c", 1), ("../up", 2), ("é*%2F=", 3), ("_hidden", 4))
     assert write_objects(values, out, partition_key("k", "v.txt"), F.col("v").cast("string")) == 4

@@ -71,6 +71,12 @@ def test_a_replay_comes_in_several_batches(spark, awkward_dir, out):
     assert Store(spark, out).last_batch_id >= 2
 
 
+def test_tables_without_their_checkpoint_are_not_resumed(spark, tmp_path, out):
+    Store(spark, out).commit({}, batch_id=5)
+    with pytest.raises(FileNotFoundError, match="_checkpoint"):
+        ci.stream_runner_wait_gate(Feed(spark, tmp_path, "runner_polls").stream).start(out)
+
+
 def test_a_late_earlier_poll_corrects_the_decision(spark, tmp_path, out):
     feed = Feed(spark, tmp_path, "runner_polls")
 
