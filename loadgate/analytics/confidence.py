@@ -1,7 +1,7 @@
 """Tell real regressions from those that a short log could show by chance.
 
 The p90 of a few dozen requests is a noisy figure. Two order statistics around it enclose the true
-p90 with a known confidence, whatever the distribution, provided the requests are independent.
+p90 about nine times in ten, whatever the distribution, provided the requests are independent.
 """
 
 from pyspark.sql import DataFrame, SparkSession

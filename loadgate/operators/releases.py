@@ -5,14 +5,14 @@ Objects are ordered by modification time, newest first, with ties in key order.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadgate.functions.keys import is_under, key_folder, newest_first
 from loadgate.functions.numbers import or_zero
 from loadgate.functions.times import HOUR, seconds_between, time_block
 from loadgate.operators import folds
-from loadgate.operators.joins import join_hot_keys
+from loadgate.operators.joins import hash_salt, join_hot_keys
 from loadgate.operators.ordered import first_two, scan_ordered, top_rows
 from loadgate.sources.tables import Tables
 
@@ -48,22 +48,19 @@ def latest_pair(objects: DataFrame, by: Sequence[str] = BY_BUCKET) -> DataFrame:
     )
 
 
-def _hour() -> Column:
-    return time_block("last_modified", HOUR)
-
-
 def objects_in_latest_folder(objects: DataFrame) -> DataFrame:
     """The objects in or below `latest_folder`, the folder of their bucket's newest object."""
     folder = key_folder("object_key").alias("latest_folder")
     latest = latest_object(objects).select("bucket", folder)
-    joined = join_hot_keys(objects, latest, BY_BUCKET, _hour())
+    joined = join_hot_keys(objects, latest, BY_BUCKET, hash_salt("object_key"))
     return joined.where(is_under("object_key", "latest_folder"))
 
 
 def _with_recency(objects: DataFrame, by: Sequence[str], **older: folds.Fold) -> DataFrame:
     """Add each object's `recency` in its group, from 1, and folds over the `older` ones."""
     ordered = objects.withColumn("_order", newest_first())
-    ranked = scan_ordered(ordered, by, ["_order"], -_hour(), {"recency": folds.count()}, older)
+    hour = -time_block("last_modified", HOUR)
+    ranked = scan_ordered(ordered, by, ["_order"], hour, {"recency": folds.count()}, older)
     return ranked.withColumn("recency", or_zero("recency") + 1)
 
 

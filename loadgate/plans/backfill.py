@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loadgate.limits import DEFAULT_LIMITS, GateLimits
 from loadgate.operators.comparison import compare_releases, screen_pairs
 from loadgate.operators.history import with_previous_run
-from loadgate.operators.joins import join_null_safe
+from loadgate.operators.joins import join_null_safe, skip_other_runs
 from loadgate.plans.slices import range_slices
 from loadgate.schemas import COMPARISON_FIELDS, ddl
 from loadgate.sinks.store import WITHDRAWN, Store, StoredTable
@@ -43,7 +43,8 @@ def backfill_release_comparisons(
     pending = checkpointed(screen_pairs(pairs, summaries))
     for in_slice in range_slices(pending, "run_id", slices):
         due = pending.where(in_slice)
-        rows = compare_releases(samples.where(in_slice), summaries, due, limits)
+        logs = skip_other_runs(samples.where(in_slice), due)
+        rows = compare_releases(logs, summaries, due, limits)
         # A run that now gives no rows must still lose the ones it had.
         cleared = due.select("run_id", F.lit(True).alias(WITHDRAWN))
         rows = rows.unionByName(cleared, allowMissingColumns=True)

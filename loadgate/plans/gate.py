@@ -243,7 +243,7 @@ def gate_new_statistics(
     predecessors = with_previous_run(runs).select("run_id", "previous_run_id")
     overall = overall_figures(entries, ["doc_id", "run_id"]).join(predecessors, "run_id", "left")
     overall = checkpointed(overall)
-    labels = overall.join(error_matrix(samples, limits=limits), "run_id")
+    labels = overall.join(error_matrix(skip_other_runs(samples, overall), limits=limits), "run_id")
     labels = join_previous(labels, first_per_label(summaries, "p90_ms"))
     counts = (
         judge_labels(join_current(labels, entries, _DOCUMENT_KEYS), limits)
