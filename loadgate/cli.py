@@ -19,7 +19,7 @@ from loadgate.models.early_failure import score_early_failure
 from loadgate.plans.folder_gate import compare_folder
 from loadgate.schemas import TABLE_SCHEMAS
 from loadgate.session import build_session
-from loadgate.sinks.store import read_table
+from loadgate.sinks.store import read_table, unused_loads
 from loadgate.sources.folders import list_objects, read_archives, read_deliveries, read_statistics
 from loadgate.sources.tables import INPUT_TABLES, Tables
 from loadgate.storage import require_apart
@@ -29,7 +29,7 @@ from loadgate.streaming.runtime import LiveJob
 # Exit status of `--check` when the gate fails. Errors exit with 1, and wrong usage with 2.
 GATE_FAILED = 3
 
-_TOOLS = (compare_folder, list_objects, read_table, score_early_failure)
+_TOOLS = (compare_folder, list_objects, read_table, score_early_failure, unused_loads)
 _RAW_READERS = {
     "log_files": read_deliveries,
     "summary_files": read_deliveries,

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadgate.operators.joins import join_null_safe
+from loadgate.sources.folders import list_objects
 from loadgate.storage import Location
 
 # Optional boolean column of a change. A row marked true displaces its key but is never read.
@@ -70,6 +71,11 @@ class Store:
     def has(self, table: StoredTable) -> bool:
         return table.name in self._manifest["loads"]
 
+    def folders(self) -> list[str]:
+        """The load folders that are in use, relative to the root."""
+        loads = self._manifest["loads"]
+        return [f"{name}/load={load}" for name in loads for load in loads[name]]
+
     def read(self, table: StoredTable, where: Column | None = None) -> DataFrame:
         """The table's current rows. `where`, a condition on its key, reaches the file scan."""
         if not self.has(table):
@@ -185,3 +191,17 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     if table not in tables:
         raise LookupError(f"{root} has no table {table!r}, only {sorted(tables)}")
     return store.read(tables[table])
+
+
+def unused_loads(spark: SparkSession, root: str) -> DataFrame:
+    """List the load folders below an output root that were superseded or never committed.
+
+    They can be removed while no job is writing to the root or reading from it.
+    """
+    folder = F.regexp_extract("object_key", r"^[^/]+/load=[^/]+", 0).alias("folder")
+    return (
+        list_objects(spark, root)
+        .groupBy(folder)
+        .agg(F.sum("size_bytes").alias("size_bytes"))
+        .where(~F.col("folder").isin("", *Store(spark, root).folders()))
+    )

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from loadgate.functions.keys import partition_key
 from loadgate.sinks.objects import write_objects
-from loadgate.sinks.store import WITHDRAWN, Store, StoredTable, read_table
+from loadgate.sinks.store import WITHDRAWN, Store, StoredTable, read_table, unused_loads
 from loadgate.storage import scratch_folder, shared_folder
-from tests.support.frames import read_files, tuples
+from tests.support.frames import read_files, stopping_at_commit, tuples
 
 KEYED = StoredTable("keyed", "k string, v int", key=("k",))
 LOG = StoredTable("log", "k string, v int")
@@ -79,6 +79,17 @@ def test_a_large_load_is_never_rewritten(spark, rows, out, monkeypatch):
     assert tuples(store.read(KEYED).where("v < 4")) == [("0", 0), ("1", -1), ("3", 3)]
 
 
+def test_only_superseded_and_abandoned_loads_are_unused(spark, rows, out):
+    store = Store(spark, out)
+    store.commit({KEYED: rows(("a", 1)), LOG: rows(("a", 1))})
+    store.commit({LOG: rows(("b", 2))}, replace=True)
+    with stopping_at_commit(1):
+        store.commit({KEYED: rows(("c", 3))})
+    write_objects(rows(("published/a.csv", 1)), out, F.col("k"), F.col("k"))
+    unused = [folder.partition("-")[0] for folder, _ in tuples(unused_loads(spark, out))]
+    assert unused == ["keyed/load=000000000003", "log/load=000000000001"]
+
+
 def test_any_value_makes_a_safe_partition_folder(spark, rows, out):
     values = rows(("a b+c", 1), ("../up", 2), ("é*%2F=", 3), ("_hidden", 4))
     assert write_objects(values, out, partition_key("k", "v.txt"), F.col("v").cast("string")) == 4
