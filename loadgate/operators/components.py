@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadgate.operators.joins import hash_salt, join_hot_keys
-from loadgate.storage import checkpointed
+from loadgate.storage import stored
 
 
 def _hook_larger_neighbours(edges: DataFrame) -> DataFrame:
@@ -45,13 +45,13 @@ def connected_components(links: DataFrame) -> DataFrame:
         links: Two columns of one orderable type, the ends of each undirected link.
     """
     first, second = links.columns
-    edges = checkpointed(
+    edges = stored(
         links.select(F.greatest(first, second).alias("high"), F.least(first, second).alias("low"))
         .where(F.col("high") != F.col("low"))
         .distinct()
     )
     while not _is_star_forest(edges):
-        edges = checkpointed(_hook_smaller_neighbours(_hook_larger_neighbours(edges)))
+        edges = stored(_hook_smaller_neighbours(_hook_larger_neighbours(edges)))
     return edges.select(
         F.explode(F.array("high", "low")).alias("node"), F.col("low").alias("component")
     ).distinct()

@@ -89,6 +89,16 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Like `checkpointed`, but as Parquet: columns can be pruned, and the size is known.
+
+    A checkpoint inherits the size estimate of its plan, which in a loop of joins grows unboundedly.
+    """
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def require_apart(spark: SparkSession, output_root: str, *inputs: str) -> None:
     """Refuse an output inside an input folder, where the next run would read it as input."""
     output = Location(spark, output_root)
