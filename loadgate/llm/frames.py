@@ -1,6 +1,7 @@
 """DataFrame helpers that the corpus operators share: keys, checkpoints and skew-proof joins."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,16 +33,22 @@ def digest(text: Column) -> Column:
     return F.unhex(F.substring(F.sha2(F.coalesce(text, F.lit("")), 256), 1, 32))
 
 
+@contextmanager
+def enabled(spark: SparkSession, setting: str) -> Iterator[None]:
+    """Turn a session setting on, and restore it afterwards."""
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def settled(rows: DataFrame) -> DataFrame:
     """Checkpoint `rows` in the shared folder, and free the shuffle files that led to them."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with enabled(rows.sparkSession, _RELEASE_SHUFFLES):
         # The setting is read when a DataFrame is created.
         return checkpointed(rows.select("*"))
-    finally:
-        settings.set(_RELEASE_SHUFFLES, before)
 
 
 def total(rows: DataFrame, value: Column | str) -> int:

@@ -10,13 +10,28 @@ leaves at its first match: a large group of similar lines never yields all its p
 """
 
 import math
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadgate.llm.frames import WORD, join_counted, join_sized, quoted, read_table, settled, total
+from loadgate.llm.frames import (
+    WORD,
+    enabled,
+    join_counted,
+    join_sized,
+    quoted,
+    read_table,
+    settled,
+    total,
+)
 from loadgate.operators.joins import is_small
 
+_SUBQUERIES_IN_LAMBDAS = (
+    "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions"
+)
+_OTHER_BLANKS = "\t\x0b\x0c\r"
 _LAST_ID = 2**63 - 1
 _LINE_HASH = ["hash_a", "hash_b"]
 _PLACE = ["doc_order", "doc_key", "line_no"]
@@ -30,24 +45,27 @@ _WORDS_PER_EXTRA_MATCH = 64
 _WAVE_GROWTH = 16
 
 
-def _doc_key() -> Column:
-    return F.xxhash64("doc_id", "text").alias("doc_key")
+def _doc_keys() -> list[Column]:
+    order = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
+    return [order.alias("doc_order"), F.xxhash64("doc_id", "text").alias("doc_key")]
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Every `line` that has a word, with its place in the corpus and a 128-bit hash."""
-    order = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("doc_order")
     return (
-        docs.select(order, _doc_key(), "text")
-        .select("doc_order", "doc_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        docs.select(*_doc_keys(), F.split("text", "\n").alias("lines"))
+        .select("doc_order", "doc_key", F.posexplode("lines").alias("line_no", "line"))
         .where(F.col("line").rlike(WORD))
         .withColumns({"hash_a": F.xxhash64("line"), "hash_b": F.xxhash64(F.lit(1), "line")})
     )
 
 
-def _words(text: str) -> Column:
+def _words(name: str) -> Column:
     """Words, and empty strings between adjacent blanks. Splitting at one character is fastest."""
-    return F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " ")
+    text = F.col(name)
+    has_other_blanks = reduce(or_, map(text.contains, _OTHER_BLANKS))
+    spaced = F.when(has_other_blanks, F.regexp_replace(text, f"[{_OTHER_BLANKS}]", " "))
+    return F.split(spaced.otherwise(text), " ")
 
 
 def _word_set(line: str) -> Column:
@@ -62,9 +80,9 @@ def _frequency_levels(docs: DataFrame, n_buckets: int) -> DataFrame:
     frequent than they are, which costs candidates and never a match: any one order is exact.
     """
     bucket = F.xxhash64("word").bitwiseAND(n_buckets - 1).alias("bucket")
-    counts = docs.select(F.explode(_words("text")).alias("word")).groupBy(bucket).count()
+    counts = _lines(docs).select(F.explode(_words("line")).alias("word")).groupBy(bucket).count()
     level = f"floor({_LEVELS_PER_DOUBLING} * log2(count))"
-    octets = counts.selectExpr("bucket div 8 AS id", f"shiftleft({level}, int(bucket % 8) * 8) AS x")
+    octets = counts.selectExpr("bucket div 8 id", f"shiftleft({level}, int(bucket % 8) * 8) x")
     unused = docs.sparkSession.range(n_buckets // 8).withColumn("x", F.lit(0))
     packed = octets.union(unused).groupBy("id").agg(F.bit_or("x").alias("x"))
 
@@ -77,51 +95,44 @@ def _frequency_levels(docs: DataFrame, n_buckets: int) -> DataFrame:
 
 def _distinct_lines(docs: DataFrame, percent: int, n_buckets: int) -> DataFrame:
     """Each distinct line with its first `place`, its `n_rows`, and what the filters need."""
+    levels = settled(_frequency_levels(docs, n_buckets)).scalar()
 
     def token(word: Column) -> Column:
-        level = F.col("levels")[word.bitwiseAND(n_buckets - 1)].cast("long")
+        level = levels[word.bitwiseAND(n_buckets - 1)].cast("long")
         return F.shiftleft(level, _LEVEL_SHIFT).bitwiseOR(F.shiftrightunsigned(word, 8))
 
-    def bitmap(bit: str) -> Column:
-        flip = f"shiftleft({bit}, int(shiftrightunsigned(word, 58)))"
-        return F.expr(f"aggregate(words, 0L, (bits, word) -> bits ^ {flip})")
+    def bitmap(half: int) -> Column:
+        """One half of 128 bits, of which each word flips one."""
+        flips = ", ".join(f"shiftleft({int(bit // 64 == half)}L, {bit})" for bit in range(128))
+        return F.expr(f"aggregate(words, 0L, (bits, word) -> bits ^ array({flips})[word & 127L])")
 
     size = F.size("words")
     length = size - F.ceil(size * percent / 100) + 1 + F.floor(size / _WORDS_PER_EXTRA_MATCH)
-    levels = settled(_frequency_levels(docs, n_buckets)).scalar()
-    sketched = (
-        _lines(docs)
-        .withColumn("words", _word_set("line"))
-        .withColumn("levels", levels)
-        .select(
-            *_LINE_HASH,
-            F.struct(*_PLACE).alias("place"),
-            size.alias("size"),
-            bitmap("1L").alias("all_bits"),
-            bitmap("word & 1L").alias("odd_bits"),
-            F.slice(F.sort_array(F.transform("words", token)), 1, length.cast("int")).alias("prefix"),
+    sketch = {
+        "size": size,
+        "low_bits": bitmap(0),
+        "high_bits": bitmap(1),
+        "prefix": F.slice(F.sort_array(F.transform("words", token)), 1, length.cast("int")),
+    }
+    # As a column outside the lambda, the table of levels would be copied for every line.
+    with enabled(docs.sparkSession, _SUBQUERIES_IN_LAMBDAS):
+        return settled(
+            _lines(docs)
+            .withColumn("words", _word_set("line"))
+            .withColumns(sketch)
+            .groupBy(*_LINE_HASH)
+            .agg(
+                F.min(F.struct(*_PLACE)).alias("place"),
+                F.count("*").alias("n_rows"),
+                *(F.first(name).alias(name) for name in sketch),
+            )
+            .withColumn("line_id", F.monotonically_increasing_id())
         )
-    )
-    return settled(
-        sketched.groupBy(*_LINE_HASH)
-        .agg(
-            F.min("place").alias("place"),
-            F.count("*").alias("n_rows"),
-            *(F.first(name).alias(name) for name in ("size", "all_bits", "odd_bits", "prefix")),
-        )
-        .withColumn("line_id", F.monotonically_increasing_id())
-    )
 
 
 def _postings(lines: DataFrame, *carried: str) -> DataFrame:
-    return lines.select(
-        "line_id",
-        "size",
-        "odd_bits",
-        F.col("all_bits").bitwiseXOR(F.col("odd_bits")).alias("even_bits"),
-        *carried,
-        F.posexplode("prefix").alias("position", "token"),
-    )
+    entry = F.posexplode("prefix").alias("position", "token")
+    return lines.select("line_id", "size", "low_bits", "high_bits", *carried, entry)
 
 
 def _enough(overlap: str, percent: int) -> str:
@@ -135,7 +146,7 @@ def _spare_matches() -> str:
 
 def _may_match(percent: int) -> Column:
     """The filters on postings `a` and `b`. Similar lines pass them at their first common tokens."""
-    unequal_bits = "bit_count(a.odd_bits ^ b.odd_bits) + bit_count(a.even_bits ^ b.even_bits)"
+    unequal_bits = "bit_count(a.low_bits ^ b.low_bits) + bit_count(a.high_bits ^ b.high_bits)"
     overlap_bounds = (
         "least(a.size, b.size)",
         f"(a.size + b.size - ({unequal_bits})) div 2",
@@ -237,10 +248,9 @@ def dedup_lines(docs: DataFrame, min_percent: int = 80, rarity_bits: int = 21) -
             for each. More buckets suit a larger vocabulary. The result does not depend on it.
     """
     removals = _removals(docs, min_percent, 1 << rarity_bits)
-    order = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
     keyed = docs.select(
         F.struct(*map(quoted, docs.columns)).alias("document"),
-        F.array(order, _doc_key()).alias("doc"),
+        F.array(*_doc_keys()).alias("doc"),
     )
     n_values = total(removals, F.size("removed") + 2)
     joined = join_sized(keyed, removals, "doc", n_values, ["doc"])
