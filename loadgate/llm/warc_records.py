@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadgate.sources.parsing import with_parsed
+
 _BLANK_LINE = "\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
 _CONTENT_LENGTH = re.compile(rb"\ncontent-length:[ \t]*(\d{1,10})\s", re.IGNORECASE)
@@ -60,8 +62,7 @@ def split_records(files: DataFrame) -> DataFrame:
 
 def header(head: Column | str, name: str) -> Column:
     """The first value of a WARC or HTTP header, or null if it is absent or blank."""
-    value = F.regexp_extract(head, rf"(?i)\n{name}:[ \t]*([^\r\n]*)", 1)
-    return F.nullif(F.rtrim(value), F.lit(""))
+    return F.get(F.regexp_extract_all(head, F.lit(rf"(?i)\n{name}:[ \t]*+([^\r\n]*\S)"), 1), 0)
 
 
 def header_list(head: Column | str) -> Column:
@@ -84,28 +85,29 @@ def parse_records(records: DataFrame) -> DataFrame:
     text = F.decode("record", "ISO-8859-1")
     heads = F.split(F.substring_index(text, _BLANK_LINE, 2), _BLANK_LINE, 2)
     warc, second = F.get("heads", 0), F.get("heads", 1)
-    http = F.when(second.startswith("HTTP/"), second)
-    sections = records.select("record", heads.alias("heads")).select(
-        "record",
-        F.make_valid_utf8(F.encode(warc, "ISO-8859-1").cast("string")).alias("warc_head"),
-        http.alias("http_head"),
-        (F.length(warc) + len(_BLANK_LINE)).alias("block_start"),
-        F.coalesce(F.length(http) + len(_BLANK_LINE), F.lit(0)).alias("http_length"),
-        header(warc, "Content-Length").try_cast("int").cast("long").alias("block_length"),
+    sections = with_parsed(
+        with_parsed(records.select("record"), heads=heads),
+        warc_head=F.make_valid_utf8(F.encode(warc, "ISO-8859-1").cast("string")),
+        http_head=F.when(second.startswith("HTTP/"), second),
+        block_length=header(warc, "Content-Length").try_cast("int").cast("long"),
     )
-    whole = F.length("record") >= F.col("block_start") + F.col("block_length")
-    return sections.select(
+    block_start = F.length(warc) + len(_BLANK_LINE)
+    http_length = F.coalesce(F.length("http_head") + len(_BLANK_LINE), F.lit(0))
+    whole = F.length("record") >= block_start + F.col("block_length")
+    payload_length = F.greatest(F.col("block_length") - http_length, F.lit(0)).cast("int")
+    return with_parsed(
+        sections,
+        type=F.lower(header("warc_head", "WARC-Type")),
+        status=F.regexp_extract("http_head", r"^\S+ +([0-9]{3})", 1).try_cast("int"),
+        complete=(whole & F.isnull(header("warc_head", "WARC-Truncated"))).eqNullSafe(True),
+    ).select(
         header("warc_head", "WARC-Record-ID").alias("record_id"),
-        F.lower(header("warc_head", "WARC-Type")).alias("type"),
+        "type",
         F.btrim(header("warc_head", "WARC-Target-URI"), F.lit("<>")).alias("url"),
         header("warc_head", "WARC-Date").try_cast("timestamp").alias("date"),
-        F.regexp_extract("http_head", r"^\S+ +([0-9]{3})", 1).try_cast("int").alias("status"),
-        (whole & F.isnull(header("warc_head", "WARC-Truncated"))).eqNullSafe(True).alias("complete"),
+        "status",
+        "complete",
         "warc_head",
         "http_head",
-        F.substring(
-            "record",
-            F.col("block_start") + F.col("http_length") + 1,
-            F.greatest(F.col("block_length") - F.col("http_length"), F.lit(0)).cast("int"),
-        ).alias("payload"),
+        F.substring("record", block_start + http_length + 1, payload_length).alias("payload"),
     )
