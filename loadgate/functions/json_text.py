@@ -9,6 +9,20 @@ from pyspark.sql import functions as F
 
 from loadgate.functions.numbers import finite
 
+_HIGH_HALF = r"u[dD][89abAB]\p{XDigit}{2}"
+_LOW_HALF = r"u[dD][c-fC-F]\p{XDigit}{2}"
+_HALF = f"(?:{_HIGH_HALF}|{_LOW_HALF})"
+# Walks over whole escapes from the last match, so that an escaped backslash starts none.
+_UP_TO_LONE_HALF = (
+    rf"(?s)\G((?:[^\\]++|\\{_HIGH_HALF}\\{_LOW_HALF}|\\(?!{_HALF}).)*+)\\{_HALF}"
+)
+
+
+def without_lone_surrogates(text: Column) -> Column:
+    """JSON text with U+FFFD for each escape of half a surrogate pair, which is no character."""
+    repaired = F.regexp_replace(text, _UP_TO_LONE_HALF, r"$1\\ufffd")
+    return F.when(text.contains(r"\ud") | text.contains(r"\uD"), repaired).otherwise(text)
+
 
 def _field(value: Column, name: str, data_type: str) -> Column:
     return F.try_variant_get(value, f"$.{name}", data_type)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadgate.functions.json_text import without_lone_surrogates
 from loadgate.operators.joins import estimated_bytes
 
 # Spark does not cut files into splits smaller than this by default.
@@ -36,13 +37,15 @@ def with_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """Add the variant column `name`, null unless `text` is exactly one complete JSON value.
 
     A repeated key has its last value. Spark offers that only as a session setting, which this
-    function turns on.
+    function turns on. Spark's parser also refuses a text that nests a thousand levels deep, or
+    has a key of over 50,000 or a string of over 20 million characters.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser ignores whatever follows the first value. So the text is parsed as the first
     # element of a list, and the second must be a marker that the text cannot supply itself.
     marker = F.md5(text)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), marker, F.lit('"]')))
+    sound = without_lone_surrogates(text)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), sound, F.lit(',"'), marker, F.lit('"]')))
     complete = F.try_variant_get("_wrapped", "$[1]", "string") == F.col("_marker")
     return (
         with_parsed(rows, _wrapped=wrapped, _marker=marker)

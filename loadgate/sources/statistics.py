@@ -6,7 +6,13 @@ Each document is checked, ordered and flattened within its own row, so nothing i
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadgate.functions.json_text import as_json_object, is_json_number, json_double, json_integer
+from loadgate.functions.json_text import (
+    as_json_object,
+    is_json_number,
+    json_double,
+    json_integer,
+    without_lone_surrogates,
+)
 from loadgate.schemas import METRIC_FIELDS, TOTAL_LABEL
 from loadgate.sources.parsing import spread, with_json, with_parsed
 from loadgate.sources.tables import Tables
@@ -48,9 +54,10 @@ def parse_statistics(documents: DataFrame) -> DataFrame:
         .when(F.size("_values") == 0, "EMPTY")
         .when(has_bad_entry, "BAD_ENTRY")
     )
+    labels = F.json_object_keys(without_lone_surrogates(F.col("body")))
     return (
         with_parsed(parsed, problem=problem)
-        .withColumn("written_labels", F.when(F.col("problem").isNull(), F.json_object_keys("body")))
+        .withColumn("written_labels", F.when(F.col("problem").isNull(), labels))
         .withColumn("entries", _ordered_entries(F.col("written_labels"), F.col("_values")))
         .withColumn("body", F.when(F.col("problem").isNotNull(), F.col("body")))
         .drop("_document", "_values")
