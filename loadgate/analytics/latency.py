@@ -11,16 +11,23 @@ from loadgate.functions.numbers import floor_to, percent
 from loadgate.functions.times import SECOND
 from loadgate.limits import DEFAULT_LIMITS, GateLimits
 from loadgate.operators import folds
-from loadgate.operators.joins import attach_run, join_null_safe
+from loadgate.operators.joins import join_null_safe
 from loadgate.operators.percentiles import (
     cumulative_histogram,
     group_percentiles,
     reaches_percentile,
 )
-from loadgate.operators.samples import distinct_lines, steady_phase, top_lines, with_total
+from loadgate.operators.samples import (
+    distinct_lines,
+    steady_phase,
+    suite_durations,
+    top_lines,
+    with_total,
+)
 from loadgate.operators.summarize import latency_percentiles
 from loadgate.sources.tables import Tables
 
+_LOAD_LEVEL = ("label", "all_threads")
 _NUMERIC_SEGMENT = r"/[0-9]++(?=/|\z)"
 
 
@@ -61,8 +68,18 @@ def latency_by_concurrency(samples: DataFrame, runs: DataFrame) -> DataFrame:
     `slowdown` is the mean duration relative to that at the label's lowest load.
     """
     loaded = samples.where((F.col("all_threads") >= 1) & (F.col("elapsed_ms") >= 0))
-    levels = _brief_summary(
-        attach_run(loaded, runs.select("run_id", "suite")), ["suite", "label", "all_threads"]
+    durations, by = suite_durations(loaded, runs, *_LOAD_LEVEL), ["suite", *_LOAD_LEVEL]
+    measures = {
+        "samples": folds.total("samples"),
+        "failed": folds.total("failed"),
+        "total_ms": folds.total(F.col("elapsed_ms").cast("double") * F.col("samples")),
+    }
+    levels = group_percentiles(durations, by, {"p90_ms": 90}, measures, weight="samples").select(
+        *by,
+        "samples",
+        percent("failed", "samples").alias("error_pct"),
+        (F.col("total_ms") / F.col("samples")).alias("avg_ms"),
+        "p90_ms",
     )
     lightest = F.first("avg_ms").over(Window.partitionBy("suite", "label").orderBy("all_threads"))
     return levels.withColumn("slowdown", F.try_divide("avg_ms", lightest))
@@ -89,17 +106,18 @@ def apdex_by_label(
     """Score user satisfaction (Apdex) per label and per run. A failed request always frustrates."""
     elapsed = F.col("elapsed_ms")
     is_frustrated = (is_failed() | (elapsed > tolerated_ms)).eqNullSafe(True)
-    satisfied = F.count_if(~is_frustrated & (elapsed <= satisfied_ms))
-    tolerating = F.count_if(~is_frustrated & (elapsed > satisfied_ms))
+    counts = {
+        "satisfied": folds.count(~is_frustrated & (elapsed <= satisfied_ms)),
+        "tolerating": folds.count(~is_frustrated & (elapsed > satisfied_ms)),
+        "frustrated": folds.count(is_frustrated),
+    }
+    per_label = samples.where(elapsed >= 0).groupBy("run_id", "label").agg(*folds.gather(counts))
+    satisfied, tolerating, frustrated = map(F.col, counts)
     return (
-        with_total(samples.where(elapsed >= 0))
+        with_total(per_label)
         .groupBy("run_id", "is_total", "label")
-        .agg(
-            satisfied.alias("satisfied"),
-            tolerating.alias("tolerating"),
-            F.count_if(is_frustrated).alias("frustrated"),
-            ((satisfied + tolerating / 2) / F.count("*")).alias("apdex"),
-        )
+        .agg(*folds.merge(counts))
+        .withColumn("apdex", (satisfied + tolerating / 2) / (satisfied + tolerating + frustrated))
     )
 
 

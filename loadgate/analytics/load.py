@@ -15,7 +15,6 @@ from loadgate.functions.times import (
     time_block,
 )
 from loadgate.operators import folds
-from loadgate.operators.joins import attach_run
 from loadgate.operators.ordered import scan_ordered
 from loadgate.operators.percentiles import group_percentiles
 from loadgate.operators.samples import count_lines, distinct_lines, with_total
@@ -137,16 +136,19 @@ def load_plan_conformance(runs: DataFrame, samples: DataFrame) -> DataFrame:
     """Check that each run reached its planned users and lasted nine tenths of its planned time."""
     settings = [planned(setting).alias(f"planned_{setting}") for setting in PLAN_DEFAULTS]
     plans = runs.select("run_id", *settings, "started_at")
-    offset_s = seconds_between("started_at", "ts")
+    first_s, last_s = (seconds_between("started_at", end) for end in ("first_ts", "last_ts"))
     at_full_load = F.col("all_threads") >= F.col("planned_users")
     observed = (
-        attach_run(samples.where(F.col("ts").isNotNull()), plans)
+        samples.where(F.col("ts").isNotNull())
+        .groupBy("run_id", "thread_name", "all_threads")
+        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+        .join(plans, "run_id")
         .groupBy("run_id")
         .agg(
             F.count_distinct("thread_name").alias("threads_seen"),
             F.max("all_threads").alias("peak_users"),
-            F.min(F.when(at_full_load, offset_s)).alias("actual_rampup_s"),
-            F.max(offset_s).alias("actual_duration_s"),
+            F.min(F.when(at_full_load, first_s)).alias("actual_rampup_s"),
+            F.max(last_s).alias("actual_duration_s"),
         )
     )
     shortest_s = F.col("planned_duration_s") * 9.0 / 10
@@ -170,9 +172,10 @@ def approx_distinct_urls(samples: DataFrame, runs: DataFrame) -> DataFrame:
     Many samples on few URLs mean that a test may only have hit a cache.
     """
     per_label = (
-        attach_run(samples.where(~F.col("url").isin("", "null")), runs.select("run_id", "suite"))
-        .groupBy("suite", "label")
+        samples.where(~F.col("url").isin("", "null"))
+        .groupBy("run_id", "label")
         .agg(F.count("*").alias("samples"), F.hll_sketch_agg("url", _URL_SKETCH_BITS).alias("urls"))
+        .join(runs.select("run_id", "suite"), "run_id")
     )
     estimate = F.hll_sketch_estimate(F.hll_union_agg("urls"))
     return (

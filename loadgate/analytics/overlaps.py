@@ -7,7 +7,7 @@ from loadgate.functions.load_plan import after_start, planned
 from loadgate.functions.numbers import floor_to, or_zero
 from loadgate.functions.times import MINUTE, SECOND
 from loadgate.operators import folds
-from loadgate.operators.joins import attach_run
+from loadgate.operators.joins import skip_other_runs
 from loadgate.operators.ordered import scan_ordered
 from loadgate.sources.tables import Tables
 from loadgate.storage import checkpointed
@@ -60,8 +60,8 @@ def overlapping_runs(runs: DataFrame, samples: DataFrame) -> DataFrame:
     """
     overlaps = checkpointed(host_overlaps(runs))
     timed = samples.dropna(subset=["ts", "elapsed_ms"])
-    instants = (
-        attach_run(timed, overlaps.select("run_id").distinct())
+    instants = checkpointed(
+        skip_other_runs(timed, overlaps.select("run_id").distinct())
         .groupBy("run_id", F.unix_micros("ts").alias("at"))
         .agg(F.count("*").alias("samples"), F.sum(F.col("elapsed_ms").cast("double")).alias("ms"))
     )

@@ -5,11 +5,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadgate.functions.gate import is_failed
 from loadgate.operators import folds
 from loadgate.operators.history import SERIES
-from loadgate.operators.joins import attach_run
 from loadgate.operators.percentiles import group_percentiles
+from loadgate.operators.samples import suite_durations
 from loadgate.sources.tables import Tables
 from loadgate.storage import checkpointed
 
@@ -22,10 +21,10 @@ _MAX_STARTS = 8
 
 def label_profiles(samples: DataFrame, runs: DataFrame, min_samples: int = 30) -> DataFrame:
     """Median, p90 and failure share of each suite's labels over all its runs."""
-    timed = attach_run(samples.where(F.col("elapsed_ms") >= 0), runs.select("run_id", "suite"))
-    counts = {"samples": folds.count(), "failed": folds.count(is_failed())}
+    timed = suite_durations(samples.where(F.col("elapsed_ms") >= 0), runs, "label")
+    counts = {"samples": folds.total("samples"), "failed": folds.total("failed")}
     return (
-        group_percentiles(timed, SERIES, {"p50_ms": 50, "p90_ms": 90}, counts)
+        group_percentiles(timed, SERIES, {"p50_ms": 50, "p90_ms": 90}, counts, weight="samples")
         .where(F.col("samples") >= min_samples)
         .withColumn("failure_share", F.col("failed") / F.col("samples"))
         .drop(*counts)

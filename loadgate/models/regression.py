@@ -4,11 +4,11 @@ Both use only successful requests, count redelivered lines once, and are compute
 moments, so no group of samples is ever gathered.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadgate.functions.times import SECOND, seconds_between
-from loadgate.operators.joins import attach_run
+from loadgate.operators import folds
 from loadgate.operators.samples import distinct_lines, steady_phase
 from loadgate.sources.tables import Tables
 
@@ -18,21 +18,39 @@ def latency_load_model(samples: DataFrame, runs: DataFrame, min_samples: int = 3
     elapsed, users = F.col("elapsed_ms"), F.col("all_threads")
     usable = samples.where(F.col("success") & (elapsed >= 0) & (users >= 1))
     lines = distinct_lines(usable, "label", "elapsed_ms", "all_threads")
-    predicted = F.col("intercept_ms") + F.col("ms_per_user") * 2 * F.col("max_users")
+    x, y = users.cast("double"), elapsed.cast("double")
+    terms = {"x": x, "y": y, "xx": x * x, "xy": x * y, "yy": y * y}
+    moments = {name: folds.total(term) for name, term in terms.items()} | {
+        "samples": folds.count(),
+        "min_users": folds.lowest(users),
+        "max_users": folds.highest(users),
+        "min_ms": folds.lowest(elapsed),
+        "max_ms": folds.highest(elapsed),
+    }
+
+    def covariation(one: str, other: str) -> Column:
+        return F.col("samples") * F.col(one + other) - F.col(one) * F.col(other)
+
+    slope = F.try_divide(covariation("x", "y"), covariation("x", "x"))
+    intercept = (F.col("y") - slope * F.col("x")) / F.col("samples")
+    explained = F.try_divide(slope * covariation("x", "y"), covariation("y", "y"))
     return (
-        attach_run(lines, runs.select("run_id", "suite"))
+        lines.groupBy("run_id", "label")
+        .agg(*folds.gather(moments))
+        .join(runs.select("run_id", "suite"), "run_id")
         .groupBy("suite", "label")
-        .agg(
-            F.count("*").alias("samples"),
-            F.min(users).alias("min_users"),
-            F.max(users).alias("max_users"),
-            F.regr_intercept(elapsed, users).alias("intercept_ms"),
-            F.regr_slope(elapsed, users).alias("ms_per_user"),
-            F.when(F.min(elapsed) < F.max(elapsed), F.regr_r2(elapsed, users)).alias("r_squared"),
-        )
+        .agg(*folds.merge(moments))
         .where((F.col("samples") >= min_samples) & (F.col("min_users") < F.col("max_users")))
-        .withColumn("doubled_load_ms", predicted)
-        .drop("min_users")
+        .select(
+            "suite",
+            "label",
+            "samples",
+            "max_users",
+            intercept.alias("intercept_ms"),
+            slope.alias("ms_per_user"),
+            F.when(F.col("min_ms") < F.col("max_ms"), explained).alias("r_squared"),
+            (intercept + slope * 2 * F.col("max_users")).alias("doubled_load_ms"),
+        )
     )
 
 

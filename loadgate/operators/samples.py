@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadgate.functions.gate import is_failed
 from loadgate.functions.load_plan import after_start, planned
 from loadgate.operators.joins import attach_run
 from loadgate.operators.ordered import top_rows
@@ -60,6 +61,16 @@ def with_total(rows: DataFrame) -> DataFrame:
     )
 
 
+def suite_durations(samples: DataFrame, runs: DataFrame, *by: str) -> DataFrame:
+    """`samples` and `failed` per run, `by` and duration, with the `suite` of each known run.
+
+    Samples are counted before they meet the runs, so they are read once and never shuffled singly.
+    """
+    counts = [F.count("*").alias("samples"), F.count_if(is_failed()).alias("failed")]
+    durations = samples.groupBy("run_id", *by, "elapsed_ms").agg(*counts)
+    return durations.join(runs.select("run_id", "suite"), "run_id")
+
+
 def steady_phase(samples: DataFrame, runs: DataFrame) -> DataFrame:
     """The samples that started under full load: after ramp-up and before the planned end.
 

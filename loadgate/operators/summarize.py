@@ -127,7 +127,9 @@ def summarize_samples(samples: DataFrame, by: Sequence[str] = ("run_id",)) -> Da
     groups = [*by, "is_total", "label"]
     per_label = samples.groupBy(*by, "label").agg(*folds.gather(gathered))
     rows = with_total(per_label).groupBy(*groups).agg(*folds.merge(gathered)).withColumns(results)
-    percentiles = group_percentiles(with_total(samples), groups, SUMMARY_PERCENTILES)
+    timed = F.count("elapsed_ms").alias("timed")
+    durations = with_total(samples.groupBy(*by, "label", "elapsed_ms").agg(timed))
+    percentiles = group_percentiles(durations, groups, SUMMARY_PERCENTILES, weight="timed")
     place = F.row_number().over(Window.partitionBy(*by).orderBy("is_total", "first_seen"))
     return join_null_safe(rows, percentiles, groups).select(
         *by,
