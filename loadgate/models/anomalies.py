@@ -2,7 +2,9 @@
 
 A run is described by traits of its latency shape, error mix, throughput and their course in time.
 Each trait becomes a robust z-score against the suite's median and median absolute deviation, which
-the odd runs themselves cannot distort. The score combines them.
+the odd runs themselves cannot distort. The spread of a small suite is shrunk towards that of all
+suites, and a trait's sampling error is added to it, so short logs and short histories are scored
+too, with due caution.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,8 +26,27 @@ _LEAST_SPREAD = 0.05
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
 _MAD_TO_SIGMA = 1.4826
 _WINDOW_S = 10
-# In a shorter log, p99 would reflect one or two requests and not the run.
-_SAMPLES_FOR_P99 = 500
+# The spread of all suites weighs as much as this many runs of the suite itself.
+_POOLED_RUNS = 4
+# One trait alone makes a run as unusual as all traits together at this share of its z-score.
+_SINGLE_TRAIT_WEIGHT = 0.5
+# About the standard error of each trait times the root of the run's samples, where durations are
+# log-normal with a log-deviation of 0.5. Published figures rest on samples of their own.
+_SAMPLING_ERRORS = {
+    "median_latency": 0.6,
+    "latency_spread": 0.9,
+    "latency_tail": 1.8,
+    "server_errors": 0.5,
+    "connection_errors": 0.5,
+    "other_failures": 0.5,
+    "throughput": 1.0,
+    "throughput_swings": 0.7,
+    "latency_drift": 0.5,
+    "latency_swings": 0.5,
+    "failure_bursts": 0.5,
+    "published_p90": 0.0,
+    "published_errors": 0.0,
+}
 
 _ERROR_TRAITS = {
     "server_errors": ("counted_5xx", "other_5xx"),
@@ -45,12 +66,12 @@ def _shape_traits(samples: DataFrame) -> DataFrame:
         {"p50": 50, "p90": 90, "p99": 99},
         counts | {"samples": folds.count()},
     )
-    tail = F.when(F.col("samples") >= _SAMPLES_FOR_P99, F.log1p("p99") - F.log1p("p90"))
     return profiles.select(
         "run_id",
+        "samples",
         F.log1p("p50").alias("median_latency"),
         (F.log1p("p90") - F.log1p("p50")).alias("latency_spread"),
-        tail.alias("latency_tail"),
+        (F.log1p("p99") - F.log1p("p90")).alias("latency_tail"),
         *[F.sqrt(F.col(name) / F.col("samples")).alias(name) for name in counts],
     )
 
@@ -76,7 +97,7 @@ def _course_traits(samples: DataFrame) -> DataFrame:
 
 
 def run_traits(samples: DataFrame, runs: DataFrame, summaries: DataFrame) -> DataFrame:
-    """One row per recorded run and `trait` that its log or summary gives a `value` for."""
+    """One row per recorded run and `trait` that it has a `value` for, with its sampling `noise`."""
     elapsed = F.col("elapsed_ms")
     samples = samples.withColumn("elapsed_ms", F.when(elapsed >= 0, elapsed))
     rate = F.when(F.col("error_pct").between(0, 100), F.col("error_pct") / 100)
@@ -88,43 +109,53 @@ def run_traits(samples: DataFrame, runs: DataFrame, summaries: DataFrame) -> Dat
         wide = wide.join(traits, "run_id", "left")
     # Throughput is taken per user, so that a deliberately larger test is no anomaly.
     wide = wide.withColumn("throughput", F.col("throughput") - F.log("users")).drop("users")
-    return wide.unpivot(["run_id", "suite"], None, "trait", "value").dropna(subset=["value"])
+    traits = wide.unpivot(["run_id", "suite", "samples"], None, "trait", "value")
+    errors = F.map_from_arrays(F.lit([*_SAMPLING_ERRORS]), F.lit([*_SAMPLING_ERRORS.values()]))
+    noise = errors[F.col("trait")] / F.sqrt(F.coalesce("samples", F.lit(1)))
+    return traits.dropna(subset=["value"]).withColumn("noise", noise).drop("samples")
+
+
+def _median(value: Column) -> Column:
+    return (F.percentile_approx(value, 0.5) - F.percentile_approx(-value, 0.5)) / 2
 
 
-def _with_suite_median(traits: DataFrame, value: Column, name: str, min_runs: int) -> DataFrame:
-    by = ["suite", "trait"]
-    lower, upper = F.percentile_approx(value, 0.5), -F.percentile_approx(-value, 0.5)
-    medians = traits.groupBy(*by).agg(((lower + upper) / 2).alias(name), F.count("*").alias("runs"))
-    enough = medians.where(F.col("runs") >= min_runs).drop("runs")
-    return checkpointed(join_hot_keys(traits, enough, by, hash_salt("run_id")))
+def _with_figures(traits: DataFrame, by: list[str], *figures: Column) -> DataFrame:
+    per_group = traits.groupBy(*by).agg(*figures)
+    return checkpointed(join_hot_keys(traits, per_group, by, hash_salt("run_id")))
 
 
 def anomalous_runs(
-    samples: DataFrame,
-    runs: DataFrame,
-    summaries: DataFrame,
-    min_runs: int = 3,
-    threshold: float = 3.0,
+    samples: DataFrame, runs: DataFrame, summaries: DataFrame, threshold: float = 3.0
 ) -> DataFrame:
     """Score each run against the other runs of its suite, and name its most unusual trait.
 
-    `score` is the root mean square of the run's robust z-scores, so an ordinary run has about 1. It
-    is null where the suite has fewer than `min_runs` runs to compare.
+    `score` is the root mean square of the run's robust z-scores, or half the largest if that is
+    more, so an ordinary run has about 1. It and `is_anomalous` are null only for a run that shares
+    no trait with another of its suite. Of just two runs, both count as equally unusual.
     """
+    by, deviation = ["suite", "trait"], F.col("value") - F.col("typical")
     traits = checkpointed(run_traits(samples, runs, summaries))
-    deviation = F.col("value") - F.col("typical")
-    traits = _with_suite_median(traits, F.col("value"), "typical", min_runs)
-    traits = _with_suite_median(traits, F.abs(deviation), "spread", min_runs)
-    z = deviation / F.hypot(F.col("spread") * _MAD_TO_SIGMA, F.lit(_LEAST_SPREAD))
+    centre = [_median(F.col("value")).alias("typical"), (F.count("*") - 1).alias("peers")]
+    traits = _with_figures(traits, by, *centre).where(F.col("peers") > 0)
+    variance = (_median(F.abs(deviation)) * _MAD_TO_SIGMA) ** 2
+    traits = _with_figures(traits, by, variance.alias("own"))
+    pooled = F.broadcast(traits.groupBy("trait").agg(variance.alias("pooled")))
+
+    trust = F.col("peers") / (F.col("peers") + _POOLED_RUNS)
+    between_runs = trust * F.col("own") + (1 - trust) * F.col("pooled")
+    z = deviation / F.sqrt(between_runs + F.col("noise") ** 2 + _LEAST_SPREAD**2)
     strongest = F.max(F.struct(F.abs(z), F.col("trait").alias("top_trait"), z.alias("top_z")))
-    scores = traits.groupBy("run_id").agg(
-        F.count("*").alias("traits"), F.sqrt(F.avg(z * z)).alias("score"), strongest.alias("top")
+    score = F.greatest(F.sqrt(F.avg(z * z)), F.max(F.abs(z)) * _SINGLE_TRAIT_WEIGHT)
+    scores = (
+        traits.join(pooled, "trait")
+        .groupBy("run_id")
+        .agg(F.count("*").alias("traits"), score.alias("score"), strongest.alias("top"))
     )
     return (
         runs.join(scores, "run_id", "left")
         .fillna({"traits": 0})
         .select("run_id", "suite", "traits", "score", "top.top_trait", "top.top_z")
-        .withColumn("is_anomalous", (F.col("score") >= threshold).eqNullSafe(True))
+        .withColumn("is_anomalous", F.col("score") >= threshold)
     )
 
 
