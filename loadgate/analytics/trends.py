@@ -13,6 +13,7 @@ from loadgate.operators import folds
 from loadgate.operators.history import SERIES, latest, look_back, series_points, series_steps
 from loadgate.operators.ordered import top_rows
 from loadgate.sources.tables import Tables
+from loadgate.storage import checkpointed
 
 SWEEP_LIMITS = (-5, -10, -15, -20, -30, -50)
 
@@ -90,7 +91,8 @@ def creeping_slowdowns(
     `missed_by_gate` marks streaks that add up to a regression although every step passed.
     """
     rises = (F.col("p90_ms") > F.col("previous.p90_ms")).eqNullSafe(True)
-    steps = look_back(series_steps(runs, summaries), SERIES, start=latest("p90_ms", where=~rises))
+    steps = checkpointed(series_steps(runs, summaries))
+    steps = look_back(steps, SERIES, start=latest("p90_ms", where=~rises))
     total = deviation_pct("first_p90_ms", F.max("p90_ms"))
     missed = is_regression(total, limits) & ~is_regression(F.min("deviation_pct"), limits)
     return (

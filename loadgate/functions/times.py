@@ -10,6 +10,7 @@ SECOND = 1_000 * MILLISECOND
 MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
+WEEK = 7 * DAY
 
 # Epoch milliseconds of the first and last instant of the years 1 to 9999.
 _FIRST_MILLI = -62_135_596_800_000

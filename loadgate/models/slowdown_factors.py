@@ -19,7 +19,7 @@ from loadgate.operators.history import SERIES, series_points
 from loadgate.operators.joins import hash_salt, join_hot_keys
 from loadgate.operators.percentiles import group_median
 from loadgate.sources.tables import Tables
-from loadgate.storage import checkpointed
+from loadgate.storage import checkpointed, stored
 
 _POINT = ("suite", "run_id", "label", "p90_ms")
 _FITTED = (
@@ -55,7 +55,7 @@ def _fit_across_tasks(points: DataFrame, sweeps: int) -> DataFrame:
         residual = F.log("p90_ms") - F.col(other)
         medians = group_median(fitted, by, residual, effect, _MEDIAN_BLOCK_WIDTH)
         salt = hash_salt("run_id", "label")
-        fitted = checkpointed(join_hot_keys(fitted.drop(effect), medians, by, salt))
+        fitted = stored(join_hot_keys(fitted.drop(effect), medians, by, salt))
     return fitted
 
 

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from loadgate.functions.gate import deviation_pct
 from loadgate.functions.numbers import finite
-from loadgate.functions.times import HOUR, time_block
+from loadgate.functions.times import WEEK, time_block
 from loadgate.operators import folds
 from loadgate.operators.folds import Fold
 from loadgate.operators.ordered import first_two, scan_ordered, top_rows
 from loadgate.operators.summaries import first_per_label
 from loadgate.schemas import TOTAL_LABEL
+from loadgate.storage import checkpointed
 
 RUN_ORDER = ("started_at", "run_id")
 SERIES = ("suite", "label")
@@ -20,7 +21,7 @@ SERIES = ("suite", "label")
 
 def look_back(rows: DataFrame, by: Sequence[str], **earlier: Fold) -> DataFrame:
     """Add folds over the earlier runs of each group, however long its history is."""
-    return scan_ordered(rows, by, RUN_ORDER, time_block("started_at", HOUR), before=earlier)
+    return scan_ordered(rows, by, RUN_ORDER, time_block("started_at", WEEK), before=earlier)
 
 
 def latest(*columns: str, where: Column | None = None) -> Fold:
@@ -76,5 +77,6 @@ def series_points(runs: DataFrame, summaries: DataFrame) -> DataFrame:
 
 def series_steps(runs: DataFrame, summaries: DataFrame) -> DataFrame:
     """Points with the `previous` point and the `deviation_pct` from it, null for the first."""
-    steps = look_back(series_points(runs, summaries), SERIES, previous=latest("p90_ms"))
+    points = checkpointed(series_points(runs, summaries))
+    steps = look_back(points, SERIES, previous=latest("p90_ms"))
     return steps.withColumn("deviation_pct", deviation_pct("previous.p90_ms", "p90_ms"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from loadgate.functions.keys import is_under, key_folder, newest_first
 from loadgate.functions.numbers import or_zero
-from loadgate.functions.times import HOUR, seconds_between, time_block
+from loadgate.functions.times import WEEK, seconds_between, time_block
 from loadgate.operators import folds
 from loadgate.operators.joins import hash_salt, join_hot_keys
 from loadgate.operators.ordered import first_two, scan_ordered, top_rows
@@ -56,11 +56,11 @@ def objects_in_latest_folder(objects: DataFrame) -> DataFrame:
     return joined.where(is_under("object_key", "latest_folder"))
 
 
-def _with_recency(objects: DataFrame, by: Sequence[str], **older: folds.Fold) -> DataFrame:
+def with_recency(objects: DataFrame, by: Sequence[str], **older: folds.Fold) -> DataFrame:
     """Add each object's `recency` in its group, from 1, and folds over the `older` ones."""
     ordered = objects.withColumn("_order", newest_first())
-    hour = -time_block("last_modified", HOUR)
-    ranked = scan_ordered(ordered, by, ["_order"], hour, {"recency": folds.count()}, older)
+    week = -time_block("last_modified", WEEK)
+    ranked = scan_ordered(ordered, by, ["_order"], week, {"recency": folds.count()}, older)
     return ranked.withColumn("recency", or_zero("recency") + 1)
 
 
@@ -71,7 +71,7 @@ def release_pairs(objects: DataFrame) -> DataFrame:
     """
     summaries = published_summaries(objects).withColumn("folder", key_folder("object_key"))
     previous = folds.lowest(F.struct("_order", "last_modified", "run_id"))
-    return _with_recency(summaries, ["bucket", "folder"], previous=previous).select(
+    return with_recency(summaries, ["bucket", "folder"], previous=previous).select(
         "bucket",
         "object_key",
         "folder",
@@ -85,7 +85,7 @@ def release_pairs(objects: DataFrame) -> DataFrame:
 
 def latest_folder_objects(objects: DataFrame) -> DataFrame:
     """List everything under the folder of each bucket's newest object, newest first."""
-    return _with_recency(objects_in_latest_folder(objects), BY_BUCKET).select(
+    return with_recency(objects_in_latest_folder(objects), BY_BUCKET).select(
         "bucket", "object_key", "latest_folder", "last_modified", "size_bytes", "recency"
     )
 
