@@ -17,14 +17,25 @@ class Location:
         self.uri: str = self._path.toString()
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self.uri}/{name}")
+        return Location(self._spark, f"{self.uri.rstrip('/')}/{name}")
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._fs.getFileStatus(self._path).isFile()
+
     def size_bytes(self) -> int:
         return self._fs.getContentSummary(self._path).getLength()
 
+    def file_count(self) -> int:
+        return self._fs.getContentSummary(self._path).getFileCount()
+
+    def with_parents(self) -> list["Location"]:
+        """This location and every folder above it."""
+        parent = self._path.getParent()
+        return [self, *(Location(self._spark, parent.toString()).with_parents() if parent else [])]
+
     def contains(self, other: "Location") -> bool:
         """Whether `other` is this location or lies below it."""
         return f"{other.uri}/".startswith(f"{self.uri.rstrip('/')}/")

@@ -7,14 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadgate.schemas import TABLE_SCHEMAS
 from loadgate.sources.tables import Tables
-from loadgate.storage import scratch_folder
+from loadgate.storage import Location, scratch_folder
 
 # Small enough that a large batch is read by many tasks.
 _ROWS_PER_FILE = 50_000
+# A replayed batch has at most this much stored input for each core.
+_BATCH_BYTES_PER_CORE = 256 << 20
 
 
 def read_feed(
-    spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    table: str,
+    folder: str,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
 ) -> DataFrame:
     """The Parquet files that appear in `folder`, as a stream with the schema of `table`."""
     reader = spark.readStream.schema(TABLE_SCHEMAS[table])
@@ -22,20 +28,23 @@ def read_feed(
     reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     return reader.parquet(folder)
 
 
 def replay(tables: Tables, table: str, columns: Sequence[str] = (), batches: int = 3) -> DataFrame:
-    """A whole stored table as a stream of about `batches` batches, to bring a live job up to date.
+    """A whole stored table as a stream of `batches` or more batches, to catch a live job up.
 
     A table with enough files is streamed where it lies. Otherwise its rows are first spread,
     unchanged, over more files; naming the `columns` that the job reads keeps that copy small.
     """
     rows, folder = tables.read(table), tables.path(table)
-    if len(rows.inputFiles()) < batches:
+    if Location(tables.spark, folder).file_count() <= batches:
         folder = f"{scratch_folder(tables.spark)}/{table}"
         per_file = min(math.ceil(rows.count() / batches), _ROWS_PER_FILE)
         writer = rows.select(*(columns or rows.columns)).write
         writer.option("maxRecordsPerFile", per_file).parquet(folder)
-        rows = tables.spark.read.schema(rows.schema).parquet(folder)
-    return read_feed(tables.spark, table, folder, max(len(rows.inputFiles()) // batches, 1))
+    most = _BATCH_BYTES_PER_CORE * tables.spark.sparkContext.defaultParallelism
+    share = Location(tables.spark, folder).size_bytes() // batches
+    return read_feed(tables.spark, table, folder, bytes_per_batch=min(share, most))

@@ -1,11 +1,18 @@
-"""Live dashboards and warnings over the request feed. Repeated rows count."""
+"""Live dashboards and warnings over the request feed. Repeated rows count.
+
+These jobs hold no streaming state. A batch adds its counts to the stored ones that it touches, and
+reads only the range of the stored table that it spans.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadgate.functions.gate import is_failed, is_server_error
 from loadgate.functions.numbers import finite
+from loadgate.functions.times import MINUTE, SECOND, time_block
 from loadgate.limits import DEFAULT_LIMITS, GateLimits
+from loadgate.operators import folds
+from loadgate.operators.folds import Fold
 from loadgate.operators.history import with_previous_run
 from loadgate.operators.joins import join_null_safe
 from loadgate.operators.summaries import first_per_label
@@ -18,7 +25,8 @@ from loadgate.streaming.runtime import Changes, LiveJob
 _COUNTS = "samples bigint, failed bigint, errors_5xx bigint"
 LABEL_WINDOWS = StoredTable(
     "label_windows",
-    f"run_id bigint, label string, window_start timestamp, {_COUNTS}, avg_ms double, max_ms bigint",
+    f"run_id bigint, label string, window_start timestamp, {_COUNTS}, avg_ms double, "
+    "max_ms bigint, timed bigint, total_ms double",
     key=("run_id", "label", "window_start"),
 )
 ERROR_ALERTS = StoredTable(
@@ -26,6 +34,7 @@ ERROR_ALERTS = StoredTable(
     f"run_id bigint, window_start timestamp, {_COUNTS}",
     key=("run_id", "window_start"),
 )
+ERROR_TICKS = StoredTable("error_ticks", ERROR_ALERTS.schema, ERROR_ALERTS.key)
 BASELINE_BREACHES = StoredTable(
     "baseline_breaches",
     "run_id bigint, label string, previous_run_id bigint, baseline_ms double, samples bigint, "
@@ -33,66 +42,78 @@ BASELINE_BREACHES = StoredTable(
     key=("run_id", "label"),
 )
 
+_TICK = 10 * SECOND
 _MONITOR_INPUT = ("run_id", "ts", "label", "elapsed_ms", "success", "response_code")
 
 
-def _counts(limits: GateLimits) -> list[Column]:
-    return [
-        F.count("*").alias("samples"),
-        F.count_if(is_failed()).alias("failed"),
-        F.count_if(is_server_error(limits)).alias("errors_5xx"),
-    ]
+def _counts(limits: GateLimits) -> dict[str, Fold]:
+    return {
+        "samples": folds.count(),
+        "failed": folds.count(is_failed()),
+        "errors_5xx": folds.count(is_server_error(limits)),
+    }
 
 
-def _timed(samples: DataFrame, close_after_s: int | None) -> DataFrame:
-    timed = samples.where(F.col("ts").isNotNull())
-    return timed if close_after_s is None else timed.withWatermark("ts", f"{close_after_s} seconds")
+def _timed(samples: DataFrame, width: int) -> DataFrame:
+    start = F.timestamp_micros(time_block("ts", width)).alias("window_start")
+    return samples.where(F.col("ts").isNotNull()).select(*_MONITOR_INPUT, start)
 
 
-def stream_label_windows(
-    samples: DataFrame, close_after_s: int | None = None, limits: GateLimits = DEFAULT_LIMITS
-) -> LiveJob:
+def stream_label_windows(samples: DataFrame, limits: GateLimits = DEFAULT_LIMITS) -> LiveJob:
     """Keep each label's traffic, errors and latency per minute in `label_windows`.
 
-    A late row corrects its minute. By default every minute stays open for that. `close_after_s`
-    bounds the state instead: older minutes keep their stored figures and take no more rows.
+    A late row corrects its minute, however late it is.
     """
-    windows = (
-        _timed(samples, close_after_s)
-        .groupBy("run_id", "label", F.window("ts", "60 seconds"))
-        .agg(
-            *_counts(limits),
-            F.avg("elapsed_ms").alias("avg_ms"),
-            F.max("elapsed_ms").alias("max_ms"),
-        )
-        .withColumn("window_start", F.col("window.start"))
-    )
-    return LiveJob(windows, LABEL_WINDOWS, mode="update")
+    figures = _counts(limits) | {
+        "timed": folds.count(F.col("elapsed_ms").isNotNull()),
+        "total_ms": folds.total(F.col("elapsed_ms").cast("double")),
+        "max_ms": folds.highest("elapsed_ms"),
+    }
 
+    def changes(batch: DataFrame, store: Store) -> Changes:
+        news = checkpointed(batch.groupBy(*LABEL_WINDOWS.key).agg(*folds.gather(figures)))
+        both = store.with_stored(LABEL_WINDOWS, news, near="window_start")
+        merged = both.groupBy(*LABEL_WINDOWS.key).agg(*folds.merge(figures))
+        return {LABEL_WINDOWS: merged.withColumn("avg_ms", F.try_divide("total_ms", "timed"))}
 
-def stream_error_alerts(
-    samples: DataFrame, close_after_s: int | None = None, limits: GateLimits = DEFAULT_LIMITS
-) -> LiveJob:
+    return LiveJob(_timed(samples, MINUTE), LABEL_WINDOWS, changes)
+
+
+def _shifted(ticks: DataFrame, first: int, last: int) -> DataFrame:
+    """Each row moved by every number of ticks from `first` to `last`."""
+    start = F.unix_micros("window_start")
+    moved = [F.timestamp_micros(start + step * _TICK) for step in range(first, last + 1)]
+    return ticks.withColumn("window_start", F.explode(F.array(*moved)))
+
+
+def stream_error_alerts(samples: DataFrame, limits: GateLimits = DEFAULT_LIMITS) -> LiveJob:
     """Keep an alert in `error_alerts` for each sliding minute that breaks both error limits.
 
-    Minutes start every ten seconds. An alert is withdrawn if late rows dilute its error rate.
-    `close_after_s` is as in `stream_label_windows`.
+    Minutes start every ten seconds, and are summed from the ten-second counts in `error_ticks`. An
+    alert is withdrawn if late rows dilute its error rate.
     """
-    windows = (
-        _timed(samples, close_after_s)
-        .groupBy("run_id", F.window("ts", "60 seconds", "10 seconds"))
-        .agg(*_counts(limits))
-        .withColumn("window_start", F.col("window.start"))
-    )
+    counts, key, reach = _counts(limits), list(ERROR_TICKS.key), MINUTE // _TICK - 1
+    is_new, totals = F.col("is_new"), [*folds.merge(counts), F.max("is_new").alias("touched")]
 
-    def changes(updated: DataFrame, store: Store) -> Changes:
-        too_many_failed = F.col("failed") * 100 > F.col("samples") * limits.max_error_pct
-        holds = too_many_failed & (F.col("errors_5xx") > limits.max_5xx)
-        raised = store.read(ERROR_ALERTS).select(*ERROR_ALERTS.key, F.lit(True).alias("raised"))
-        alerts = updated.join(raised, list(ERROR_ALERTS.key), "left").where(holds | F.col("raised"))
-        return {ERROR_ALERTS: alerts.withColumn(WITHDRAWN, ~holds)}
+    def holds(among: Column) -> Column:
+        samples, failed, errors = (F.sum(F.when(among, F.col(name))) for name in counts)
+        return (failed * 100 > samples * limits.max_error_pct) & (errors > limits.max_5xx)
+
+    def changes(batch: DataFrame, store: Store) -> Changes:
+        news = checkpointed(batch.groupBy(*key).agg(*folds.gather(counts)))
+        nearby = _shifted(news.select(*key), -reach, reach)
+        earlier = store.read_near(ERROR_TICKS, nearby, key).join(nearby, key, "left_semi")
+        ticks = checkpointed(
+            news.withColumn("is_new", F.lit(True)).union(earlier.withColumn("is_new", F.lit(False)))
+        )
+        states = [holds(~is_new).alias("held"), (~holds(F.lit(True))).alias(WITHDRAWN)]
+        minutes = _shifted(ticks, -reach, 0).groupBy(*key).agg(*totals, *states)
+        return {
+            ERROR_TICKS: ticks.groupBy(*key).agg(*totals).where("touched"),
+            ERROR_ALERTS: minutes.where(F.col("touched") & (F.col("held") | ~F.col(WITHDRAWN))),
+        }
 
-    return LiveJob(windows, ERROR_ALERTS, changes, mode="update")
+    return LiveJob(_timed(samples, _TICK), ERROR_ALERTS, changes)
 
 
 def _baselines(runs: DataFrame, summaries: DataFrame) -> DataFrame:
@@ -141,7 +162,7 @@ def stream_baseline_breaches(
 
 def stream_label_windows_query(spark: SparkSession, data_dir: str) -> DataFrame:
     samples = replay(Tables(spark, data_dir), "request_samples", _MONITOR_INPUT)
-    return stream_label_windows(samples).run(scratch_folder(spark))
+    return stream_label_windows(samples).run(scratch_folder(spark)).drop("timed", "total_ms")
 
 
 def stream_error_alerts_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,10 +114,10 @@ def test_a_newer_invalid_document_is_set_aside(spark, tmp_path, out):
     assert tuples(read_table(spark, out, "rejected_documents"), "doc_id") == [(2,)]
 
 
-@pytest.mark.parametrize(("close_after_s", "first_minute"), [(None, 2), (600, 1)])
-def test_minutes_stay_open_unless_told_to_close(spark, tmp_path, out, close_after_s, first_minute):
+def test_a_row_that_is_a_month_late_still_corrects_its_minute(spark, tmp_path, out):
     feed = Feed(spark, tmp_path, "request_samples")
     for times in ([at(), at(days=30)], [at(1)]):
         feed.deliver({"run_id": 1, "ts": ts} for ts in times)
-        windows = monitors.stream_label_windows(feed.stream, close_after_s).run(out)
-    assert tuples(windows, "window_start samples") == [(at(), first_minute), (at(days=30), 1)]
+        windows = monitors.stream_label_windows(feed.stream).run(out)
+    assert tuples(windows, "window_start samples") == [(at(), 2), (at(days=30), 1)]
+    assert not Path(out, "_checkpoint/state").exists()
