@@ -16,11 +16,14 @@ from loadgate.catalog import jobs
 from loadgate.functions.gate import FAIL
 from loadgate.limits import GateLimits
 from loadgate.models.early_failure import score_early_failure
-from loadgate.plans.folder_gate import compare_folder
+from loadgate.plans.folder_gate import compare_folder, gate_one_run
 from loadgate.schemas import TABLE_SCHEMAS
 from loadgate.session import build_session
 from loadgate.sinks.store import read_table, unused_loads
-from loadgate.sources.folders import list_objects, read_archives, read_deliveries, read_statistics
+from loadgate.sources.folders import read_archives, read_statistics
+from loadgate.sources.log_lines import read_log_files
+from loadgate.sources.objects import list_objects
+from loadgate.sources.published import read_summary_files
 from loadgate.sources.tables import INPUT_TABLES, Tables
 from loadgate.storage import require_apart
 from loadgate.streaming.feeds import read_feed
@@ -29,10 +32,11 @@ from loadgate.streaming.runtime import LiveJob
 # Exit status of `--check` when the gate fails. Errors exit with 1, and wrong usage with 2.
 GATE_FAILED = 3
 
-_TOOLS = (compare_folder, list_objects, read_table, score_early_failure, unused_loads)
+_TOOLS = (compare_folder, gate_one_run, list_objects, read_table, score_early_failure, unused_loads)
 _RAW_READERS = {
-    "log_files": read_deliveries,
-    "summary_files": read_deliveries,
+    "log_files": read_log_files,
+    "log_lines": read_log_files,
+    "summary_files": read_summary_files,
     "documents": read_statistics,
     "archives": read_archives,
 }

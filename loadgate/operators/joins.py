@@ -68,6 +68,15 @@ def join_hot_keys(
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def join_spread(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Like `join_hot_keys`, for a cheap lookup whose size is better counted than estimated."""
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return join_hot_keys(rows, lookup, on, log_block(spread_by), how)
+
+
 def attach_run(samples: DataFrame, per_run: DataFrame, how: str = "inner") -> DataFrame:
     """Add run-level columns to samples without bringing a whole run to one task."""
     return join_hot_keys(samples, per_run, ["run_id"], log_block(), how)

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from loadgate.functions.gate import is_server_error
 from loadgate.limits import DEFAULT_LIMITS, GateLimits
+from loadgate.operators.joins import join_spread
 from loadgate.operators.summaries import typed_metrics
 from loadgate.schemas import SUMMARY_FIELDS, TABLE_SCHEMAS, ddl
 from loadgate.sinks.quarantine import REJECTED_LOGS, REJECTED_SUMMARIES
 from loadgate.sinks.store import Store, StoredTable
-from loadgate.sources.csv_files import parse_logs, parse_summaries
+from loadgate.sources.csv_files import parse_summaries
+from loadgate.sources.log_lines import parse_delivered_logs
 from loadgate.sources.parsing import accepted, rejected
 from loadgate.sources.tables import Tables
 from loadgate.storage import checkpointed, scratch_folder
@@ -24,7 +26,10 @@ SUMMARY_HISTORY = StoredTable(
     key=("run_id",),
 )
 SAMPLE_HISTORY = StoredTable(
-    "sample_history", f"{TABLE_SCHEMAS['request_samples']}, file_id bigint", key=("run_id",)
+    "sample_history",
+    f"{TABLE_SCHEMAS['request_samples']}, file_id bigint",
+    key=("run_id",),
+    position="sample_seq",
 )
 
 
@@ -49,7 +54,12 @@ def newest_deliveries(
         .where(F.col("held").isNull() | (F.col("offered") > F.col("held")))
         .select("run_id", "offered.*")
     )
-    return {winners: newer, history: rows.join(newer, ["run_id", id_column], "left_semi")}
+    identity = ["run_id", id_column]
+    if not history.position:
+        return {winners: newer, history: rows.join(newer, identity, "left_semi")}
+    newer = checkpointed(newer)
+    winning = join_spread(rows, newer.select(*identity), identity, history.position)
+    return {winners: newer, history: winning}
 
 
 def _staged(parsed: DataFrame) -> DataFrame:
@@ -89,7 +99,7 @@ def replace_run_logs(
     Returns the stored samples and server errors per run and label, with the winning `file_id`.
     """
     store = _open_history(samples, SAMPLE_HISTORY, output_root)
-    parsed = _staged(parse_logs(log_files))
+    parsed = _staged(parse_delivered_logs(log_files))
     records = accepted(parsed).withColumnRenamed("record_no", "sample_seq")
     changes = newest_deliveries(store, SAMPLE_HISTORY, records, "file_id")
     store.commit(changes | {REJECTED_LOGS: rejected(parsed)})

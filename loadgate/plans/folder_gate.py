@@ -1,38 +1,162 @@
-"""Gate one test run straight from files, as a step of its CI workflow."""
+"""Gate test runs straight from files: folders of summary CSVs, and raw logs of any size."""
 
 import posixpath
-from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadgate.functions.keys import is_under, key_folder, newest_first
+from loadgate.functions.gate import FAIL, verdict_fill
+from loadgate.functions.keys import is_under, key_folder, newest_first, partition_key
 from loadgate.limits import DEFAULT_LIMITS, GateLimits
-from loadgate.operators.comparison import REPORT_COLUMNS, release_report, screen_pairs
+from loadgate.operators import folds
+from loadgate.operators.comparison import (
+    REPORT_COLUMNS,
+    PairKeys,
+    compare_counts,
+    screen_pairs,
+    style_report,
+)
+from loadgate.operators.releases import with_recency
+from loadgate.operators.server_errors import error_matrix
 from loadgate.sinks.objects import write_comparison
-from loadgate.sinks.quarantine import REJECTED_LOGS
+from loadgate.sinks.quarantine import REJECTED_LOGS, REJECTED_SUMMARIES
 from loadgate.sinks.report import report_stamp, write_report
-from loadgate.sinks.store import Store
-from loadgate.sources.csv_files import read_summaries
-from loadgate.sources.folders import list_objects
-from loadgate.sources.large_logs import read_logs
+from loadgate.sinks.store import Store, StoredTable
+from loadgate.sources.folders import delivery_identity
+from loadgate.sources.log_lines import parse_log_lines, read_samples
+from loadgate.sources.objects import list_objects
 from loadgate.sources.parsing import accepted, rejected
-from loadgate.storage import Location, checkpointed, require_apart
+from loadgate.sources.published import read_chosen_summaries
+from loadgate.storage import Location, checkpointed, require_apart, stored
 
-# The files carry no run ids, so the two releases get these.
-_CURRENT, _PREVIOUS = 1, 0
+UNREPORTED_RUNS = StoredTable("unreported_runs", "run_id bigint, suite string, problem string")
 
+_SIDES = ("current", "previous")
+_FILE_KEYS = PairKeys("file_id", "run_id", "current_file", "previous_file")
+_GATE_INPUT = ("file_id", "run_id", "arrived_at", "record_no", "label", "response_code")
 
-def _newest_keys(spark: SparkSession, summary_root: str, prefix: str | None) -> list[str]:
-    """The key of the current summary, and that of the previous one if there is any."""
-    files = list_objects(spark, summary_root, prefix or "")
+
+class FileReport(NamedTuple):
+    """A `report`, the `pairs` with any `problem`, and the parsed `summaries` behind them."""
+
+    report: DataFrame
+    pairs: DataFrame
+    summaries: DataFrame
+
+
+def report_on_files(
+    pairs: DataFrame, samples: DataFrame, limits: GateLimits, policy: str = "strict"
+) -> FileReport:
+    """Report on each `run_id` from the summary files that its pair names. Only those are read.
+
+    Args:
+        pairs: Per run, structs `current` and `previous` of a file's `path` and `run_id`, or null.
+    """
+    sides = F.array(*(F.struct(f"{side}.path", f"{side}.run_id") for side in _SIDES))
+    files = pairs.select(F.inline(sides)).where(F.isnotnull("path")).distinct()
+    parsed = checkpointed(read_chosen_summaries(files))
+    summaries = accepted(parsed)
+    ids = {
+        f"{side}_file": F.when(F.isnotnull(f"{side}.path"), F.xxhash64(f"{side}.path"))
+        for side in _SIDES
+    }
+    pairs = checkpointed(screen_pairs(pairs.withColumns(ids), summaries, _FILE_KEYS))
+    errors = error_matrix(samples, limits=limits).withColumnRenamed("run_id", "file_id")
+    comparison = compare_counts(errors, summaries, pairs, limits, _FILE_KEYS)
+    current = summaries.join(pairs.selectExpr("current_file AS file_id"), "file_id", "left_semi")
+    return FileReport(style_report(comparison, current, "run_id", limits, policy), pairs, parsed)
+
+
+def gate_input(records: DataFrame) -> DataFrame:
+    """Parse log records once, keeping only what the gate and the quarantine read."""
+    return stored(records.select(*_GATE_INPUT, "problem", "rejected_text"))
+
+
+def _report_on_logs(
+    pairs: DataFrame, records: DataFrame, limits: GateLimits, policy: str = "strict"
+) -> FileReport:
+    """A run also fails if a broken record has swallowed later lines, which may hold errors."""
+    order = F.struct("arrived_at", "file_id", "record_no").alias("sample_seq")
+    found = report_on_files(pairs, accepted(records).select("*", order), limits, policy)
+    swallows = (F.col("problem") == "UNCLOSED_QUOTE") | F.col("rejected_text").contains("\n")
+    doubtful = records.where(swallows).select("run_id", F.lit(FAIL).alias("forced")).distinct()
+    report = (
+        found.report.join(doubtful, "run_id", "left")
+        .withColumn("run_verdict", F.coalesce("forced", "run_verdict"))
+        .withColumn("verdict_fill", verdict_fill("run_verdict"))
+    )
+    return found._replace(report=checkpointed(report))
+
+
+def _path_below(root: Location) -> Column:
+    return F.concat(F.lit(f"{root.uri.rstrip('/')}/"), "object_key").alias("path")
+
+
+def _first_files(spark: SparkSession, summary_root: str) -> DataFrame:
+    """Per `folder` and run, its newest file as `current` and the folder's next as `previous`."""
+    root = Location(spark, summary_root)
+    listed = list_objects(spark, root.uri).where(F.col("object_key").endswith(".csv"))
+    files = listed.select("*", _path_below(root), key_folder("object_key").alias("folder"))
+    name = F.substring_index("object_key", "/", -1).alias("name")
+    file = F.struct(newest_first().alias("order"), name, "path", "run_id")
+    paired = with_recency(
+        files.select("*", *delivery_identity()), ["folder"], previous=folds.lowest(file)
+    )
+    first = F.min(F.struct(file.alias("current"), "previous")).alias("pair")
+    return paired.groupBy("folder", "run_id").agg(first).select("folder", "run_id", "pair.*")
+
+
+def compare_folder(
+    log_lines: DataFrame,
+    runs: DataFrame,
+    summary_root: str,
+    output_root: str,
+    limits: GateLimits = DEFAULT_LIMITS,
+) -> DataFrame:
+    """Gate every logged run from its suite's folder of summary CSVs and its raw log.
+
+    Summaries lie in `<summary_root>/suite=<name>/<run_id>_<file_id>.csv`. A run's newest file is
+    compared with the next older one in the folder; if either is unusable, no other stands in. Each
+    run's `run_id=<id>/report.html` is replaced. Unusable files and records are quarantined, and
+    logged runs without a report are listed in `unreported_runs` with the reason.
+    """
+    spark = runs.sparkSession
+    require_apart(spark, output_root, summary_root)
+    records = gate_input(parse_log_lines(log_lines))
+    file_problem = F.min(F.when(F.isnull("record_no"), F.col("problem")))
+    unusable = F.count("problem") == F.count("*")
+    logged = checkpointed(
+        records.groupBy("run_id")
+        .agg(F.when(unusable, F.coalesce(file_problem, F.lit("NO_GOOD_RECORD"))).alias("problem"))
+        .join(runs.select("run_id", "suite"), "run_id", "left")
+        .withColumn("problem", F.when(F.isnull("suite"), "UNKNOWN_RUN").otherwise(F.col("problem")))
+    )
+    foldered = accepted(logged).withColumn("folder", partition_key("suite", ""))
+    pairs = foldered.join(_first_files(spark, summary_root), ["folder", "run_id"], "left")
+    report, pairs, summaries = _report_on_logs(checkpointed(pairs), records, limits)
+
+    write_report(report, output_root, "run_id")
+    set_aside = {
+        UNREPORTED_RUNS: rejected(logged).unionByName(rejected(pairs).select(*logged.columns)),
+        REJECTED_SUMMARIES: rejected(summaries),
+        REJECTED_LOGS: rejected(records),
+    }
+    Store(spark, output_root).commit(set_aside, replace=True)
+    keys = [F.col(f"{side}.name").alias(f"{side}_key") for side in _SIDES]
+    return report.select("suite", "run_id", *keys, *REPORT_COLUMNS)
+
+
+def _newest_paths(spark: SparkSession, root: Location, prefix: str | None) -> list[str]:
+    """The path of the current summary, and that of the previous one if there is any."""
+    files = list_objects(spark, root.uri, prefix or "")
     files = files.where(F.col("object_key").endswith(".csv")).orderBy(newest_first())
     newest = files.select(key_folder("object_key").alias("folder")).first()
     if newest is None:
-        raise FileNotFoundError(f"no summary CSV under {summary_root}/{prefix or ''}")
+        raise FileNotFoundError(f"no summary CSV under {root.uri}/{prefix or ''}")
     if prefix is None:
         files = files.where(is_under("object_key", F.lit(newest.folder)))
-    return [file.object_key for file in files.take(2)]
+    return [file.path for file in files.select(_path_below(root)).take(2)]
 
 
 def _raise_on_problem(rows: DataFrame, what: str) -> None:
@@ -41,13 +165,7 @@ def _raise_on_problem(rows: DataFrame, what: str) -> None:
         raise ValueError(f"cannot use {what}: {found.problem}")
 
 
-def _read_summary(spark: SparkSession, file: Location, run_id: int) -> DataFrame:
-    rows = checkpointed(read_summaries(spark, file.uri))
-    _raise_on_problem(rows, file.uri)
-    return rows.withColumn("run_id", F.lit(run_id))
-
-
-def compare_folder(
+def gate_one_run(
     spark: SparkSession,
     summary_root: str,
     log_path: str,
@@ -66,27 +184,24 @@ def compare_folder(
     stamp = report_stamp(stamp)
     require_apart(spark, output_root, summary_root, log_path)
     root = Location(spark, summary_root)
-    keys = _newest_keys(spark, root.uri, prefix)
-    summaries = reduce(
-        DataFrame.union,
-        [_read_summary(spark, root / key, run) for key, run in zip(keys, (_CURRENT, _PREVIOUS))],
-    )
-    releases = spark.range(1).select(
-        F.lit(posixpath.basename(root.uri.rstrip("/"))).alias("bucket"),
-        F.lit(_CURRENT).alias("run_id"),
-        F.lit(_PREVIOUS).alias("previous_run_id"),
-    )
-    releases = checkpointed(screen_pairs(releases, summaries))
-    _raise_on_problem(releases, " against ".join(keys))
+    paths = _newest_paths(spark, root, prefix)
+    # The files carry no run id, so all get the same.
+    run_id = F.lit(0).cast("bigint").alias("run_id")
+    sides = [
+        F.struct(F.lit(path).cast("string").alias("path"), run_id).alias(side)
+        for side, path in zip(_SIDES, [*paths, None])
+    ]
+    bucket = F.lit(posixpath.basename(root.uri.rstrip("/"))).alias("bucket")
+    pair = spark.range(1).select(bucket, run_id, *sides)
 
-    records = read_logs(spark, log_path)
-    samples = accepted(records).withColumns(
-        {"run_id": F.lit(_CURRENT), "sample_seq": F.struct("arrived_at", "file_id", "record_no")}
-    )
-    report = checkpointed(release_report(samples, summaries, releases, "bucket", limits, policy))
+    records = gate_input(read_samples(spark, log_path).withColumn("run_id", run_id))
     Store(spark, output_root).commit({REJECTED_LOGS: rejected(records)}, replace=True)
+    report, pair, summaries = _report_on_logs(pair, records, limits, policy)
+    for checked in (summaries, pair):
+        _raise_on_problem(checked, " against ".join(paths))
     if report.isEmpty():
         raise ValueError(f"{log_path} holds no usable request")
+    _raise_on_problem(records.where(F.isnull("record_no")), f"a file of {log_path}")
     write_comparison(report, output_root, "bucket")
     write_report(report, output_root, "bucket", stamp)
     return report.select(*REPORT_COLUMNS)

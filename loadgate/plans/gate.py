@@ -32,12 +32,14 @@ from loadgate.operators.releases import latest_pair, objects_in_latest_folder, p
 from loadgate.operators.server_errors import error_matrix, fill_counts
 from loadgate.operators.summaries import first_per_label, overall_figures
 from loadgate.operators.summarize import summarize_samples
+from loadgate.plans.folder_gate import gate_input
 from loadgate.schemas import COMPARISON_FIELDS, ddl, names
 from loadgate.sinks.objects import write_comparison
 from loadgate.sinks.quarantine import REJECTED_DOCUMENTS, REJECTED_LOGS, REJECTED_SUMMARIES
 from loadgate.sinks.report import report_stamp, write_report
 from loadgate.sinks.store import Store, StoredTable
-from loadgate.sources.csv_files import parse_logs, parse_summaries
+from loadgate.sources.csv_files import parse_summaries
+from loadgate.sources.log_lines import parse_delivered_logs
 from loadgate.sources.parsing import accepted, rejected
 from loadgate.sources.statistics import statistics_rows
 from loadgate.sources.tables import Tables
@@ -209,7 +211,7 @@ def compare_delivered_files(
     """
     summary_rows = checkpointed(parse_summaries(summary_files))
     summaries = accepted(summary_rows)
-    records = parse_logs(log_files)
+    records = gate_input(parse_delivered_logs(log_files))
     samples = accepted(records).withColumnRenamed("record_no", "sample_seq")
     errors = checkpointed(error_matrix(samples, ["file_id", "run_id", "arrived_at"], limits))
     pairs = checkpointed(_delivered_pairs(summaries, errors, runs))

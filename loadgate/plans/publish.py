@@ -1,6 +1,6 @@
 """Jobs that publish run summaries as CSV: from report archives, from logs, or from the history."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadgate.functions.keys import SUMMARY_FOLDER, run_key, stamped_key
@@ -9,21 +9,24 @@ from loadgate.operators.summarize import summarize_samples
 from loadgate.schemas import SUMMARY_FIELDS, names
 from loadgate.sinks.objects import write_summaries
 from loadgate.sinks.quarantine import REJECTED_LISTINGS
-from loadgate.sinks.store import Store
+from loadgate.sinks.store import WITHDRAWN, Store
 from loadgate.sources.archives import unpack_archives
 from loadgate.sources.artifacts import REPORT_ARTIFACT, archive_path, first_artifact
-from loadgate.sources.csv_files import read_summaries
 from loadgate.sources.parsing import accepted, rejected
+from loadgate.sources.published import PUBLISHED_KEYS, read_chosen_summaries
 from loadgate.sources.statistics import explode_statistics, parse_statistics, project_summary
 from loadgate.sources.tables import Tables
-from loadgate.storage import checkpointed, scratch_folder
+from loadgate.storage import Location, checkpointed, scratch_folder
 
 STATISTICS_MEMBER = "statistics.json"
+# Twice the largest value that Spark's JSON parser builds, so a readable document is one chunk.
+_DOCUMENT_CHUNK_BYTES = 256 << 20
 
 
 def _archive_statistics(archives: DataFrame) -> DataFrame:
     """Per archive, the `entries` of its top-level statistics document, or its `problem`."""
-    documents = unpack_archives(archives, STATISTICS_MEMBER).select(
+    chunks = unpack_archives(archives, STATISTICS_MEMBER, _DOCUMENT_CHUNK_BYTES)
+    documents = chunks.where(F.col("chunk_no") == 0).select(
         "archive_path", "error", F.try_validate_utf8(F.col("content").cast("string")).alias("body")
     )
     problem = (
@@ -43,7 +46,7 @@ def summaries_from_archives(archives: DataFrame) -> DataFrame:
     return project_summary(entries, "archive_path", "problem")
 
 
-def _listing_statistics(listings: DataFrame, archives: DataFrame, artifact_name: str) -> DataFrame:
+def listing_statistics(listings: DataFrame, archives: DataFrame, artifact_name: str) -> DataFrame:
     """Per listing, the `entries` of its report, or the first `problem` on the way there.
 
     Archives are unpacked where they are read, once each, and only their statistics are joined.
@@ -67,7 +70,7 @@ def publish_outcomes(
     listings: DataFrame, archives: DataFrame, artifact_name: str = REPORT_ARTIFACT
 ) -> DataFrame:
     """Tell for every artifact listing whether its summary can be published, or what stops it."""
-    return _listing_statistics(listings, archives, artifact_name).select(
+    return listing_statistics(listings, archives, artifact_name).select(
         "listing_id",
         "run_id",
         "artifact_id",
@@ -76,6 +79,20 @@ def publish_outcomes(
     )
 
 
+def publish_statistics(statistics: DataFrame, root: str, key: Column) -> DataFrame:
+    """Write each usable row of `listing_statistics` as a summary under `key`, and record all."""
+    entries = explode_statistics(statistics.withColumn("object_key", key))
+    rows = project_summary(entries, "listing_id", "run_id", "object_key", "artifact_id", "problem")
+    rows = checkpointed(rows)
+    write_summaries(accepted(rows), root, F.col("object_key"))
+    published = rows.where(F.col("row_pos") == 0)
+    # A listing that is published at last leaves the quarantine.
+    quarantine = rejected(rows).union(published).withColumn(WITHDRAWN, F.isnull("problem"))
+    store = Store(rows.sparkSession, root)
+    store.commit({PUBLISHED_KEYS: published, REJECTED_LISTINGS: quarantine})
+    return accepted(rows).drop("artifact_id", "is_total")
+
+
 def publish_run_summaries(
     listings: DataFrame,
     archives: DataFrame,
@@ -85,15 +102,12 @@ def publish_run_summaries(
     """Publish one summary CSV per artifact listing, from the report that the listing chooses.
 
     The key, `Performance_test/<listing_id>_<fetch time>.csv`, depends only on the listing, so a
-    rerun leaves each summary once. Listings that fail a check go to `rejected_listings`.
+    rerun leaves each summary once. `published_keys` records the run that each key holds, and
+    listings that fail a check go to `rejected_listings`.
     """
-    key = stamped_key(SUMMARY_FOLDER, "listing_id", "fetched_at", "csv").alias("object_key")
-    entries = explode_statistics(_listing_statistics(listings, archives, artifact_name))
-    rows = project_summary(entries, "listing_id", "run_id", key, "artifact_id", "problem")
-    rows = checkpointed(rows)
-    write_summaries(accepted(rows), output_root, F.col("object_key"))
-    Store(rows.sparkSession, output_root).commit({REJECTED_LISTINGS: rejected(rows)}, replace=True)
-    return accepted(rows).drop("artifact_id", "is_total")
+    key = stamped_key(SUMMARY_FOLDER, "listing_id", "fetched_at", "csv")
+    statistics = listing_statistics(listings, archives, artifact_name)
+    return publish_statistics(statistics, output_root, key)
 
 
 def aggregate_report(samples: DataFrame, output_root: str) -> DataFrame:
@@ -107,12 +121,12 @@ def aggregate_report(samples: DataFrame, output_root: str) -> DataFrame:
 
 
 def export_summary_files(summaries: DataFrame, output_root: str) -> DataFrame:
-    """Republish stored summaries as `<run_id>.csv` with Total last, and read the folder back."""
-    columns = ["run_id", "row_pos", *names(SUMMARY_FIELDS)]
-    rows = total_last(typed_metrics(summaries))
-    if write_summaries(rows, output_root, run_key()) == 0:
-        return rows.select(*columns)
-    return accepted(read_summaries(summaries.sparkSession, output_root)).select(*columns)
+    """Republish stored summaries as `<run_id>.csv` with Total last, and read those files back."""
+    write_summaries(total_last(typed_metrics(summaries)), output_root, run_key())
+    root = Location(summaries.sparkSession, output_root).uri
+    written = summaries.select("run_id", F.concat(F.lit(f"{root}/"), run_key()).alias("path"))
+    rows = accepted(read_chosen_summaries(written.distinct()))
+    return rows.select("run_id", "row_pos", *names(SUMMARY_FIELDS))
 
 
 def summaries_from_archives_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,6 +92,7 @@ TABLE_SCHEMAS = {
         "run_id bigint"
     ),
     "log_files": "file_id bigint, run_id bigint, arrived_at timestamp, content string",
+    "log_lines": "run_id bigint, line_no bigint, line string",
     "summary_files": "file_id bigint, run_id bigint, arrived_at timestamp, content string",
     "statistics_docs": "doc_id bigint, run_id bigint, arrived_at timestamp, body string",
     "artifact_listings": (

@@ -6,17 +6,14 @@ single process, which dominates the job once there is a folder per run.
 """
 
 import posixpath
-import re
 import sys
 import uuid
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,24 +21,19 @@ from pyspark.sql import functions as F
 from loadgate.functions.csv_text import csv_record
 from loadgate.functions.keys import partition_key
 from loadgate.schemas import COMPARISON_FIELDS, SUMMARY_FIELDS, Field
+from loadgate.sources.objects import path_opener
 from loadgate.storage import Location
 
 # Task code travels with the job, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _BUFFER_BYTES = 1 << 16
 
 
-def _open_root(root_uri: str) -> tuple[FileSystem, str]:
-    scheme, authority, path = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", root_uri).groups("")
-    return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}{quote(path)}")
-
-
 def _write_partition(
     root_uri: str, header: str, footer: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    filesystem, root = _open_root(root_uri)
+    filesystem, root = path_opener()(root_uri)
     pieces = (piece for batch in batches for piece in zip(*batch.to_pydict().values()))
     written = 0
     for key, texts in groupby(pieces, key=itemgetter(0)):

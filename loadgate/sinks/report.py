@@ -42,8 +42,8 @@ def _cell(value: Column, fill: Column | None = None, tag: str = "td") -> Column:
     return F.concat_ws("", F.lit(f"<{tag}"), *style, F.lit(">"), text, F.lit(f"</{tag}>"))
 
 
-def write_report(report: DataFrame, root: str, by: str, stamp: str) -> int:
-    """Write `<by>=<value>/report_<stamp>.html`, which browsers and spreadsheets both open."""
+def write_report(report: DataFrame, root: str, by: str, stamp: str | None = None) -> int:
+    """Write `<by>=<value>/report[_<stamp>].html`, which browsers and spreadsheets both open."""
     cells = [
         _cell(F.col("row_index"), tag="th"),
         *[
@@ -53,5 +53,5 @@ def write_report(report: DataFrame, root: str, by: str, stamp: str) -> int:
         F.when(F.col("row_index") == 0, _cell(F.col("run_verdict"), F.col("verdict_fill"), "th")),
     ]
     row = F.concat_ws("", F.lit("<tr>"), *cells, F.lit("</tr>\n"))
-    key = partition_key(by, f"report_{stamp}.html")
+    key = partition_key(by, f"report_{stamp}.html" if stamp else "report.html")
     return write_objects(report, root, key, row, ["row_index"], _PAGE_START, _PAGE_END)

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadgate.operators.joins import join_null_safe
-from loadgate.sources.folders import list_objects
+from loadgate.operators.joins import join_null_safe, join_spread
+from loadgate.sources.objects import list_objects
 from loadgate.storage import Location
 
 # Optional boolean column of a change. A row marked true displaces its key but is never read.
@@ -37,12 +37,15 @@ class StoredTable:
     Attributes:
         key: New rows replace *all* stored rows with the same key. Without a key they are added.
         partition_by: Columns that become folders, so that one value can be read alone.
+        position: For a table where one key may dominate, the column that numbers a key's rows.
+            Reads are spread along it. Rows with a null key are then never replaced.
     """
 
     name: str
     schema: str
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    position: str | None = None
 
 
 class Store:
@@ -81,7 +84,7 @@ class Store:
         if not self.has(table):
             fields = StructType.fromDDL(table.schema)
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-            return self._spark.range(0).select(*nulls).limit(0)
+            return self._spark.range(0).select(*nulls).where(F.lit(False))
         rows = self._merge(table, self._manifest["loads"][table.name], where)
         return rows.where(~F.col(WITHDRAWN).eqNullSafe(True)).drop(WITHDRAWN)
 
@@ -161,9 +164,13 @@ class Store:
         rows = scan(loads)
         if table.key and len(loads) > 1:
             # The first load is usually by far the largest, and it cannot hide any other.
-            newest = scan(loads[1:]).groupBy(*table.key).agg(F.max("load").alias("_newest"))
-            rows = join_null_safe(rows, newest, table.key, "left")
-            rows = rows.where(F.col("load") == F.coalesce("_newest", "load"))
+            version = F.substring_index("load", "-", 1).cast("bigint")
+            newest = scan(loads[1:]).groupBy(*table.key).agg(F.max(version).alias("_newest"))
+            if table.position:
+                rows = join_spread(rows, newest, table.key, table.position, "left")
+            else:
+                rows = join_null_safe(rows, newest, table.key, "left")
+            rows = rows.where(version == F.coalesce("_newest", version))
         return rows.select(*StructType.fromDDL(table.schema).names, WITHDRAWN)
 
     def _merge_recent(self, table: StoredTable, loads: list[str], version: int) -> list[str]:

@@ -2,12 +2,14 @@
 
 import io
 import lzma
+import math
 import struct
 import sys
 import zipfile
 import zlib
 from collections.abc import Iterator
 from functools import partial
+from hashlib import sha256
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -19,21 +21,18 @@ from loadgate.sources.parsing import is_http_ok, spread
 # Task code travels with the job, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_MEMBER_DDL = "archive_path string, member string, content binary, error string"
-_MEMBER_TYPE = pa.struct(
-    {
-        "archive_path": pa.string(),
-        "member": pa.string(),
-        "content": pa.binary(),
-        "error": pa.string(),
-    }
+_CHUNK_DDL = (
+    "archive_path string, member string, size_bytes bigint, sha256 string, error string, "
+    "chunk_no bigint, content binary"
+)
+_ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "binary": pa.binary()}
+_CHUNK_SCHEMA = pa.schema(
+    (name, _ARROW_TYPES[kind]) for name, kind in map(str.split, _CHUNK_DDL.split(", "))
 )
 
 # Members can inflate several hundredfold, so output batches are cut by size.
 _BATCH_BYTES = 16 << 20
-_CHUNK_BYTES = 1 << 20
-# Spark and Arrow cannot hold a value, or a batch of values, of 2 GiB.
-_MAX_MEMBER_BYTES = (2 << 30) - 2 * _BATCH_BYTES
+_READ_BYTES = 1 << 20
 
 # What `zipfile` and its codecs raise for damaged, encrypted or unsupported archives.
 _DAMAGE = (
@@ -48,63 +47,76 @@ _DAMAGE = (
     ValueError,
 )
 
-_Member = tuple[str | None, bytes | None, str | None]
 
+def _verified_members(archive: zipfile.ZipFile, only: str | None) -> dict[str, dict]:
+    """Size and checksum of the wanted files, after streaming every member past its CRC.
 
-def _open_intact(content: bytes | None) -> zipfile.ZipFile | None:
-    """The archive, if every member unpacks with the right checksum."""
+    The first megabytes of them keep their `content`, so an ordinary archive is inflated once.
+    """
+    members, room = {}, _BATCH_BYTES
+    for info in archive.infolist():
+        wanted = not info.is_dir() and only in (None, info.filename)
+        checksum, size, pieces = sha256(), 0, []
+        with archive.open(info) as stream:
+            while piece := stream.read(_READ_BYTES):
+                checksum.update(piece)
+                size += len(piece)
+                if wanted and size <= room:
+                    pieces.append(piece)
+        if wanted:
+            content = b"".join(pieces) if size <= room else None
+            room -= len(content or b"")
+            figures = {"size_bytes": size, "sha256": checksum.hexdigest(), "content": content}
+            members[info.filename] = {"member": info.filename} | figures
+    return members
+
+
+def _chunks(
+    downloaded: bool, content: bytes | None, only: str | None, chunk_bytes: int
+) -> Iterator[dict]:
     try:
         archive = zipfile.ZipFile(io.BytesIO(content or b""))
-        for info in archive.infolist():
-            with archive.open(info) as stream:
-                while stream.read(_CHUNK_BYTES):
-                    pass
+        members = _verified_members(archive, only)
     except _DAMAGE:
-        return None
-    return archive
-
-
-def _members(downloaded: bool, content: bytes | None, only: str | None) -> Iterator[_Member]:
-    archive = _open_intact(content)
-    if archive is None:
-        yield None, None, "BAD_ARCHIVE" if downloaded else "DOWNLOAD_FAILED"
+        yield {"error": "BAD_ARCHIVE" if downloaded else "DOWNLOAD_FAILED", "chunk_no": 0}
         return
-    files = {
-        info.filename: info
-        for info in archive.infolist()
-        if not info.is_dir() and only in (None, info.filename)
-    }
-    if not files:
-        yield None, None, "EMPTY"
-    elif any(info.file_size > _MAX_MEMBER_BYTES for info in files.values()):
-        yield None, None, "TOO_LARGE"
-    else:
-        yield from ((name, archive.read(info), None) for name, info in files.items())
-
-
-def _unpack(only: str | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if not members:
+        yield {"error": "EMPTY", "chunk_no": 0}
+    for name, member in members.items():
+        held = member["content"]
+        with archive.open(name) if held is None else io.BytesIO(held) as stream:
+            for number in range(max(math.ceil(member["size_bytes"] / chunk_bytes), 1)):
+                yield member | {"chunk_no": number, "content": stream.read(chunk_bytes)}
+
+
+def _unpack(
+    only: str | None, chunk_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows, size = [], 0
         for path, downloaded, content in zip(*batch.columns):
-            for name, data, error in _members(downloaded.as_py(), content.as_py(), only):
-                rows.append((path.as_py(), name, data, error))
-                size += len(data or b"")
+            for chunk in _chunks(downloaded.as_py(), content.as_py(), only, chunk_bytes):
+                rows.append(chunk | {"archive_path": path.as_py()})
+                size += len(chunk.get("content", b""))
                 if size >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_struct_array(pa.array(rows, _MEMBER_TYPE))
+                    yield pa.RecordBatch.from_pylist(rows, _CHUNK_SCHEMA)
                     rows, size = [], 0
-        yield pa.RecordBatch.from_struct_array(pa.array(rows, _MEMBER_TYPE))
+        yield pa.RecordBatch.from_pylist(rows, _CHUNK_SCHEMA)
 
 
-def unpack_archives(archives: DataFrame, member: str | None = None) -> DataFrame:
-    """One row per `archive_path` and file `member`, with its `content`.
+def unpack_archives(
+    archives: DataFrame, member: str | None = None, chunk_bytes: int = 4 << 20
+) -> DataFrame:
+    """The `content` of each archive's files in chunks numbered from 0, so that any size fits.
 
-    Of members with one name the last counts. An archive that yields nothing gives one row whose
-    `error` is DOWNLOAD_FAILED, BAD_ARCHIVE, EMPTY or TOO_LARGE. One damaged member rejects the
-    whole archive, also when only another `member` is asked for.
+    Every chunk has its `member`'s `size_bytes` and `sha256`. Of members with one name the last
+    counts. An archive that yields nothing gives one row whose `error` is DOWNLOAD_FAILED,
+    BAD_ARCHIVE or EMPTY. One damaged member rejects the whole archive, also when only another
+    `member` is asked for.
     """
     downloads = archives.select(
         "archive_path",
         is_http_ok().alias("downloaded"),
         F.when(is_http_ok(), F.col("content")).alias("content"),
     )
-    return spread(downloads).mapInArrow(partial(_unpack, member), _MEMBER_DDL)
+    return spread(downloads).mapInArrow(partial(_unpack, member, chunk_bytes), _CHUNK_DDL)

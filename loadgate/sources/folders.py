@@ -1,30 +1,21 @@
 """Folders of files, read into the same shapes as the stored tables.
 
-Subfolders are included. Like all of Spark's file sources, these skip empty files and bookkeeping
-files, whose names start with "." or "_". A path that does not exist is an error.
+Subfolders and empty files are included. A path that does not exist is an error.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadgate.storage import Location
-
-Paths = str | Sequence[str]
+from loadgate.sources.objects import Paths, list_files, with_content
 
 # A delivery is named `<run_id>_<file_id>.<ext>` or `<run_id>.<ext>`, or lies in folder `<run_id>`.
-_IDS_IN_NAME = r"/([0-9]+)(?:_([0-9]+))?(?:\.[^/]*)?\z"
+# A name that ends in a time stamp is that of a published summary, and says nothing about its run.
+_IDS_IN_NAME = r"/([0-9]+)(?:_(?!(?:19|20)[0-9]{12}(?![0-9]))([0-9]+))?(?:\.[^/]*)?\z"
 _RUN_IN_FOLDER = r"/([0-9]+)/[^/]*\z"
 _ARCHIVE_PATH = r"/(artifacts/[0-9]+/zip)(?:\.[^/]*)?\z"
 
 
-def scan_files(spark: SparkSession, paths: Paths, source: str = "binaryFile") -> DataFrame:
-    reader = spark.read.format(source).options(recursiveFileLookup=True, lineSep="\n")
-    return reader.load(paths if isinstance(paths, str) else list(paths))
-
-
-def delivery_identity() -> list[Column]:
+def delivery_identity(path: str = "path", modified: str = "last_modified") -> list[Column]:
     """`file_id`, `run_id` and `arrived_at` of a delivered file.
 
     A file whose name holds no id gets a hash of its path and time, so it is recognised when it is
@@ -32,37 +23,24 @@ def delivery_identity() -> list[Column]:
     """
 
     def number(pattern: str, group: int) -> Column:
-        return F.regexp_extract("path", pattern, group).try_cast("bigint")
+        return F.regexp_extract(path, pattern, group).try_cast("bigint")
 
-    version = F.xxhash64("path", "modificationTime")
     return [
-        F.coalesce(number(_IDS_IN_NAME, 2), version).alias("file_id"),
+        F.coalesce(number(_IDS_IN_NAME, 2), F.xxhash64(path, modified)).alias("file_id"),
         F.coalesce(number(_IDS_IN_NAME, 1), number(_RUN_IN_FOLDER, 1)).alias("run_id"),
-        F.col("modificationTime").alias("arrived_at"),
+        F.col(modified).alias("arrived_at"),
     ]
 
 
-def list_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
-    """Key, size and modification time of each file below `root` whose key starts with `prefix`.
-
-    The prefix is plain text, not a folder or pattern. No file is opened.
-    """
-    key_start = F.length(F.lit(Location(spark, root).uri.rstrip("/"))) + 2
-    return (
-        scan_files(spark, root)
-        .select(
-            F.substr("path", key_start).alias("object_key"),
-            F.col("length").alias("size_bytes"),
-            F.col("modificationTime").alias("last_modified"),
-        )
-        .where(F.col("object_key").startswith(prefix))
-    )
+def with_text(files: DataFrame) -> DataFrame:
+    """Add the `content` of the file at each row's `path`, read as UTF-8."""
+    text = F.make_valid_utf8(F.col("content").cast("string"))
+    return with_content(files).withColumn("content", text)
 
 
 def read_deliveries(spark: SparkSession, paths: Paths) -> DataFrame:
-    """Whole text files in the shape of `log_files` and `summary_files`."""
-    content = F.make_valid_utf8(F.col("content").cast("string")).alias("content")
-    return scan_files(spark, paths).select(*delivery_identity(), content)
+    """Whole text files in the shape of `summary_files`. For logs, see `read_log_files`."""
+    return with_text(list_files(spark, paths)).select(*delivery_identity(), "content")
 
 
 def read_statistics(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -77,9 +55,9 @@ def read_archives(spark: SparkSession, paths: Paths) -> DataFrame:
     Listings find an archive whose path ends in `artifacts/<id>/zip`. Others keep their full path.
     """
     artifact_path = F.nullif(F.regexp_extract("path", _ARCHIVE_PATH, 1), F.lit(""))
-    return scan_files(spark, paths).select(
+    return with_content(list_files(spark, paths)).select(
         F.coalesce(artifact_path, "path").alias("archive_path"),
-        F.col("modificationTime").alias("fetched_at"),
+        F.col("last_modified").alias("fetched_at"),
         F.lit(200).alias("http_status"),
         "content",
     )

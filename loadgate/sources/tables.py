@@ -13,6 +13,7 @@ INPUT_TABLES = {
     "summaries": "run_summaries",
     "objects": "store_objects",
     "log_files": "log_files",
+    "log_lines": "log_lines",
     "summary_files": "summary_files",
     "documents": "statistics_docs",
     "listings": "artifact_listings",

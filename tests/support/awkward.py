@@ -52,6 +52,8 @@ FOLDERS = ["Performance_test/"] * 4 + [
     "",
 ]
 BROKEN_JSON = [None, "", "<html>", "[]", "7", "null", "{}", '{"a": {', '{"a": {}} x', "{'a': {}}"]
+# Valid JSON whose first key ends in half a surrogate pair.
+HALF_SURROGATE_JSON = r'{"a\ud83d": {}, "a?": {}}'
 
 
 def zipped(*members):
@@ -193,6 +195,16 @@ class _Maker(random.Random):
 
         return self.deliveries("file_id", "content", log)
 
+    def log_lines(self):
+        stray = ['5" disk,"a"b""c', '"opened', 'closed",x']
+        for run_id in RUNS[::3]:
+            size = 600 if run_id == 1 else self.choice([0, 1, 25, 25])
+            log = self.csv_text(SAMPLE_FIELDS, self.log_value, size, 0.1) or ""
+            lines = [self.sometimes(line or None, stray, 0.01) for line in log.split("\n")]
+            numbers = sorted(self.sample(range(-100, 10**6), len(lines)))
+            for line_no, line in zip(numbers, lines):
+                yield {"run_id": run_id, "line_no": line_no, "line": line}
+
     def summary_files(self):
         def value(header):
             if header == "Label":

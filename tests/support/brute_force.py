@@ -10,6 +10,9 @@ import zipfile
 import zlib
 from collections import defaultdict
 from datetime import UTC, datetime, timedelta
+from functools import cache
+from itertools import dropwhile, pairwise
+from statistics import fmean
 
 from loadgate.schemas import METRIC_FIELDS, SAMPLE_FIELDS
 from tests.support.frames import stored_rows
@@ -311,3 +314,135 @@ def publish_run_summaries(data_dir):
         if not isinstance(found, str)
         for row in found
     ]
+
+
+def _logged_records(data_dir):
+    """The numbered records of each run's log, each with the number of `lines` that it spans."""
+    for (run_id,), rows in grouped(stored_rows(data_dir, "log_lines"), "run_id").items():
+        rows.sort(key=lambda row: row["line_no"])
+        lines = [f"{row['line'] or ''}\n" for row in rows]
+        reader = csv.reader([lines[0].removeprefix("\ufeff"), *lines[1:], _END])
+        header, done, number = None, 0, 0
+        for fields in reader:
+            first, done = done, reader.line_num
+            header = header or fields
+            if first == len(lines) or fields in ([], header):
+                continue
+            if not {"label", "responseCode"} <= set(header):
+                break
+            number += 1
+            problem = "FIELD_COUNT" if len(fields) != len(header) else None
+            problem = "UNCLOSED_QUOTE" if done > len(lines) else problem
+            texts = {} if problem else _by_header(header, fields)
+            row = {"run_id": run_id, "record_no": number, "line_no": rows[first]["line_no"]}
+            row |= {f.name: _sample_value(f.type, texts.get(f.header)) for f in SAMPLE_FIELDS}
+            yield row | {"problem": problem}, done - first
+
+
+def ingest_log_lines(data_dir):
+    return [row for row, _ in _logged_records(data_dir)]
+
+
+def _report(samples, previous, current, doubtful=False):
+    """The report on samples in log order, from two lists of summary rows."""
+    p90s = [{row["label"]: row["p90_ms"] for row in rows} for rows in (previous, current)]
+    if list(map(len, p90s)) != [len(previous), len(current)]:
+        return
+    rate = current[-1]["error_pct"] if current else None
+    passes = rate is not None and rate <= 1 and _errors(samples) <= 1 and not doubtful
+    verdict = ("PASS", "00FF00") if passes else ("FAIL", "FF0000")
+    for index, ((label,), rows) in enumerate(grouped(samples, "label").items()):
+        row = _judged(_errors(rows), *[p90.get(label) for p90 in p90s])
+        deviation, band = row["deviation_pct"], (None, None)
+        if deviation is not None:
+            bands = [("GREEN", "00FF00"), ("AMBER", "FFBF00"), ("RED", "FF0000")]
+            band = bands[(deviation < 0) + (deviation < -10)]
+        styles = zip(("band", "fill", "run_verdict", "verdict_fill"), band + verdict)
+        yield row | dict(styles, row_index=index, label=label)
+
+
+def compare_folder(data_dir):
+    suites = {run["run_id"]: run["suite"] for run in stored_rows(data_dir, "test_runs")}
+    files = [
+        file | {"suite": suites.get(file["run_id"]), "key": "{run_id}_{file_id}.csv".format(**file)}
+        for file in stored_rows(data_dir, "summary_files")
+    ]
+    files.sort(key=lambda file: (-math.floor(file["arrived_at"].timestamp()), file["key"]))
+    folders, result = grouped(files, "suite"), []
+    logs = grouped((row | {"lines": lines} for row, lines in _logged_records(data_dir)), "run_id")
+    for run_id, suite in suites.items():
+        from_run = dropwhile(lambda file: file["run_id"] != run_id, folders[suite,])
+        current, previous, *_ = [*from_run, None, None]
+        broken = [row for row in logs[run_id,] if row["problem"]]
+        rows = _report(
+            [row for row in logs[run_id,] if not row["problem"]],
+            *[summary_rows(file) if file else [] for file in (previous, current)],
+            any(row["lines"] > 1 or row["problem"] == "UNCLOSED_QUOTE" for row in broken),
+        )
+        ids = {"suite": suite, "run_id": run_id, "current_key": current and current["key"]}
+        result += [ids | {"previous_key": previous and previous["key"]} | row for row in rows]
+    return result
+
+
+def publish_and_gate_releases(data_dir):
+    suites = {run["run_id"]: run["suite"] for run in stored_rows(data_dir, "test_runs")}
+    samples = sorted(stored_rows(data_dir, "request_samples"), key=lambda row: row["sample_seq"])
+    read_back = [row | {"label": row["label"] or None} for row in publish_run_summaries(data_dir)]
+    read_back.sort(key=lambda row: (-int(row["object_key"][-18:-4]), row["object_key"]))
+    logs, buckets, result = grouped(samples, "run_id"), defaultdict(list), []
+    for rows in grouped(read_back, "object_key").values():
+        if rows[0]["run_id"] in suites:
+            buckets[suites[rows[0]["run_id"]]].append(rows)
+    for suite, files in buckets.items():
+        current, previous, *_ = [*files, []]
+        ids = {
+            "suite": suite,
+            "published": len(files),
+            "current_key": current[0]["object_key"],
+            "run_id": current[0]["run_id"],
+            "previous_key": previous[0]["object_key"] if previous else None,
+            "previous_run_id": previous[0]["run_id"] if previous else None,
+        }
+        result += [ids | row for row in _report(logs[ids["run_id"],], previous, current)]
+    return result
+
+
+def cheapest_split(values):
+    """The segment ends of the best split, by trying every first segment of every suffix."""
+
+    @cache
+    def best(start):
+        if start == len(values):
+            return 0, ()
+        options = []
+        for end in [*range(start + 3, len(values) - 2), len(values)]:
+            mean, (rest, ends) = fmean(values[start:end]), best(end)
+            misfit = sum((value - mean) ** 2 for value in values[start:end])
+            options.append((0.1 + misfit + rest, (end, *ends)))
+        tied = [option for option in options if option[0] <= min(options)[0] + 1e-9]
+        return min(tied, key=lambda option: (len(option[1]), option[1]))
+
+    return list(best(0)[1])
+
+
+def latency_change_points(data_dir):
+    runs = {run["run_id"]: run for run in stored_rows(data_dir, "test_runs")}
+    rows = sorted(stored_rows(data_dir, "run_summaries"), key=lambda row: row["row_pos"])
+    points = [
+        first | runs[first["run_id"]]
+        for first, *_ in grouped(rows, "run_id", "label").values()
+        if first["run_id"] in runs and (_finite(first["p90_ms"]) or 0) > 0
+    ]
+    points.sort(key=lambda point: (point["started_at"], point["run_id"]))
+    result = []
+    for (suite, label), series in grouped(points, "suite", "label").items():
+        values, level = [math.log(point["p90_ms"]) for point in series], None
+        for number, (start, end) in enumerate(pairwise([0, *cheapest_split(values)]), 1):
+            before, level = level, math.exp(fmean(values[start:end]))
+            result.append(
+                {"suite": suite, "label": label, "segment_no": number, "runs": end - start}
+                | {"first_run_id": series[start]["run_id"]}
+                | {"last_run_id": series[end - 1]["run_id"]}
+                | {"level_ms": level, "level_ratio": before and level / before}
+            )
+    return result

@@ -12,6 +12,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from loadgate.schemas import TABLE_SCHEMAS
 from loadgate.storage import Location
@@ -109,6 +111,28 @@ def settings(spark, values):
             spark.conf.set(key, value)
 
 
+def physical_plan(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def recorded_plans():
+    """Collect the plan of everything that is checkpointed or written as Parquet meanwhile."""
+    plans, checkpoint, parquet = [], DataFrame.checkpoint, DataFrameWriter.parquet
+
+    def record_checkpoint(frame):
+        plans.append(physical_plan(frame))
+        return checkpoint(frame)
+
+    def record_write(writer, *arguments, **options):
+        plans.append(physical_plan(writer._df))
+        parquet(writer, *arguments, **options)
+
+    with patch.object(DataFrame, "checkpoint", record_checkpoint):
+        with patch.object(DataFrameWriter, "parquet", record_write):
+            yield plans
+
+
 def write_files(root, contents):
     """Create files from a mapping of relative path to text or bytes."""
     for name, content in contents.items():

@@ -30,7 +30,7 @@ def bucket(tmp_path):
     for second, name in enumerate(contents):
         os.utime(tmp_path / name, (second, second))
     return (
-        "compare_folder --summary-root {tmp}/bucket --log-path {tmp}/result.jtl "
+        "gate_one_run --summary-root {tmp}/bucket --log-path {tmp}/result.jtl "
         "--output-root {tmp}/out"
     )
 
@@ -48,17 +48,21 @@ def test_limits_reach_the_gate(spark, run, stored_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "rows")).where("errors_5xx > 10").count() > 10
 
 
-def test_one_run_is_gated_from_its_files(run, bucket, tmp_path, monkeypatch):
+def test_one_run_is_gated_from_its_files(run, bucket, tmp_path):
     assert run(f"{bucket} --stamp 20250301120000 --check run_verdict") == 0
     (comparison,) = read_files(tmp_path / "out", "comparison.csv").values()
     assert comparison.splitlines()[1:] == ["home,0,100.0,120.0,-20.0,-16.67,FAIL"]
     assert list(read_files(tmp_path / "out", "*.html")) == [
         "bucket=bucket/report_20250301120000.html",
     ]
-    monkeypatch.setattr("loadgate.sources.large_logs._WHOLE_FILE_BYTES", 0)
     assert run(f"{bucket} --prefix other --codes 504 --check run_verdict") == GATE_FAILED
 
 
+def test_a_run_fails_if_an_unclosed_quote_hides_the_rest_of_its_log(run, bucket, tmp_path):
+    write_files(tmp_path, {"result.jtl": 'label,responseCode\nhome,200\n"home,200\nhome,500\n'})
+    assert run(f"{bucket} --check run_verdict") == GATE_FAILED
+
+
 @pytest.mark.parametrize(
     ("damage", "message"),
     [

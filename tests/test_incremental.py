@@ -12,6 +12,8 @@ from loadgate.plans.daily_rollup import refresh_daily_rollup
 from loadgate.plans.retention import COMPACT_SAMPLES, compact_sample_history
 from loadgate.reference_sql import statement
 from loadgate.sinks.store import Store, read_table
+from loadgate.sources.log_lines import read_log_files
+from loadgate.sources.published import read_summary_files
 from loadgate.sources.tables import Tables
 from tests.support import brute_force
 from tests.support.frames import (
@@ -22,6 +24,7 @@ from tests.support.frames import (
     stopping_at_commit,
     table,
     tuples,
+    write_files,
 )
 
 
@@ -44,6 +47,28 @@ def test_loading_a_log_again_adds_nothing(spark, tables, out):
     assert len(accounted) == tables.log_files.count()
 
 
+@pytest.mark.parametrize(
+    ("job", "read", "quarantine", "content"),
+    [
+        (ingest.ingest_sample_logs, read_log_files, "rejected_logs", "label,responseCode\na,1"),
+        (
+            ingest.ingest_summary_files,
+            read_summary_files,
+            "rejected_summaries",
+            "Label,90% Line,Error %\na,1,0",
+        ),
+    ],
+)
+def test_id_clashes_and_empty_files_are_set_aside(spark, tmp_path, job, read, quarantine, content):
+    inbox, out = tmp_path / "inbox", str(tmp_path / "out")
+    for delivery in ({"7_1.csv": content}, {"6_1.csv": content, "8_2.csv": "", "9/_a": content}):
+        write_files(inbox, delivery)
+        loaded = job(read(spark, str(inbox)), out)
+    assert tuples(loaded, "run_id label") == [(7, "a"), (9, "a")]
+    set_aside = tuples(read_table(spark, out, quarantine), "run_id file_id problem")
+    assert set_aside == [(6, 1, "ID_CLASH"), (8, 2, "EMPTY_FILE")]
+
+
 def test_an_older_summary_never_displaces_a_newer_one(spark, tables, out):
     is_late = F.col("arrived_at") > at()
     with stopping_at_commit(2):

@@ -6,11 +6,14 @@ from statistics import median
 
 import numpy as np
 import pandas as pd
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from loadgate.analytics.baseline_chain import accepted_baseline_chain
 from loadgate.analytics.trends import rolling_baseline_comparison
 from loadgate.models.anomalies import anomalous_runs
+from loadgate.models.change_points import best_ends
 from loadgate.models.clusters import label_profile_clusters
 from loadgate.models.co_regression import co_regression_groups
 from loadgate.models.early_failure import early_failure_model, score_early_failure
@@ -18,7 +21,7 @@ from loadgate.models.slowdown_factors import run_slowdown_factors
 from loadgate.models.templates import failure_message_templates
 from loadgate.reference_sql import statement
 from loadgate.sources.tables import Tables
-from tests.support.brute_force import grouped, nearest_rank, timed_samples
+from tests.support.brute_force import cheapest_split, grouped, nearest_rank, timed_samples
 from tests.support.frames import assert_same_rows, at, dicts, run_sql, table, tuples
 
 
@@ -92,9 +95,9 @@ def test_slowdown_factors(spark, data_dir):
 
 
 def test_a_suite_too_large_for_a_task_gets_the_same_factors(spark, awkward_dir):
-    tables, expected = Tables(spark, awkward_dir), median_polish(awkward_dir, sweeps=2)
+    tables, expected = Tables(spark, awkward_dir), median_polish(awkward_dir, sweeps=10)
     sizes = sorted(map(len, grouped(expected, "suite").values()))
-    found = run_slowdown_factors(tables.runs, tables.summaries, sweeps=2, points_per_task=sizes[-3])
+    found = run_slowdown_factors(tables.runs, tables.summaries, points_per_task=sizes[-3])
     assert_same_rows(dicts(found), expected)
 
 
@@ -173,11 +176,12 @@ def test_early_failure_model_with_little_to_learn_from(spark, out):
 
 def test_planted_anomalies_score_highest(spark):
     draw, rows = random.Random(4), []
-    slow, failing, leaking, starved = 3, 7, 11, 15
+    slow, failing, leaking, starved, stalling = 3, 7, 11, 15, 19
     for run in range(21):
         for seq in range(60 if run == starved else 300):
             second = draw.uniform(0, 150)
             factor = {slow: 2.5, leaking: math.exp((second - 75) / 100)}.get(run, 1)
+            factor *= 20 if run == stalling and seq % 60 == 0 else 1
             broken = run == failing and seq % 4 == 0
             elapsed = round(draw.lognormvariate(5, 0.4) * factor)
             rows.append((run, seq, at(second), elapsed, not broken, "503" if broken else "200"))
@@ -192,9 +196,23 @@ def test_planted_anomalies_score_highest(spark):
         failing: "server_errors",
         leaking: "latency_drift",
         starved: "throughput",
+        stalling: "latency_tail",
     }
     assert found[starved]["top_z"] < 0 < found[slow]["top_z"]
-    assert found[20]["score"] is None and found[21]["score"] is None
+    assert {(found[run]["score"], found[run]["is_anomalous"]) for run in (20, 21)} == {(None, None)}
+
+
+def test_two_runs_of_one_request_each_are_scored(spark):
+    samples = table(spark, "request_samples", "run_id elapsed_ms", (1, 100), (2, 150))
+    runs = table(spark, "test_runs", "run_id suite", (1, "s"), (2, "s"))
+    scores = anomalous_runs(samples, runs, table(spark, "run_summaries"))
+    assert tuples(scores, "run_id is_anomalous") == [(1, False), (2, False)]
+
+
+@given(st.lists(st.sampled_from([0, 0, 0, 0.1, 0.2, 1]), min_size=1, max_size=30))
+@settings(max_examples=300, deadline=None)
+def test_pruning_never_changes_the_cheapest_split(values):
+    assert best_ends(np.array(values, float), 0.1, 3) == cheapest_split(values)
 
 
 def test_every_run_is_scored_with_a_finite_number_or_not_at_all(spark, awkward_dir):

@@ -7,10 +7,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadgate.plans import gate, publish
+from loadgate.plans.release_chain import publish_and_gate_releases
 from loadgate.sinks.store import read_table
+from loadgate.sources.published import read_summaries
 from loadgate.sources.tables import Tables
 from tests.support import brute_force
-from tests.support.frames import at, read_files, stopping_at_commit, table, tuples
+from tests.support.frames import (
+    assert_same_rows,
+    at,
+    dicts,
+    read_files,
+    stopping_at_commit,
+    table,
+    tuples,
+)
 
 SUMMARY_HEADER = (
     "Label,Samples,errorCount,Error %,Average,Min,Max,90% Line,95% Line,99% Line,throughput,"
@@ -192,3 +202,35 @@ def test_each_document_keeps_one_verdict_or_one_rejection(spark, releases, out):
     verdicts = gate.gate_new_statistics(documents, runs, summaries, samples, out)
     assert tuples(verdicts) == [(1, 2, 1, 2, 1, 1, 1.0, "PASS")]
     assert tuples(read_table(spark, out, "rejected_documents")) == [(2, 2, "NOT_OBJECT", "[]")]
+
+
+def test_published_summaries_read_back_with_their_runs(spark, awkward_dir, out):
+    tables = Tables(spark, awkward_dir)
+    published = publish.publish_run_summaries(tables.listings, tables.archives, out)
+    found = read_summaries(spark, f"{out}/Performance_test")
+    assert tuples(found, "run_id row_pos p90_ms") == tuples(published, "run_id row_pos p90_ms")
+
+
+def test_a_second_export_returns_only_its_own_rows(spark, out):
+    for run_id in (1, 2):
+        summary = table(spark, "run_summaries", "run_id row_pos label", (run_id, 0, "a"))
+        assert tuples(publish.export_summary_files(summary, out), "run_id") == [(run_id,)]
+
+
+def test_a_restarted_chain_leaves_each_summary_and_report_once(spark, awkward_dir, tmp_path, out):
+    tables = Tables(spark, awkward_dir)
+    inputs = (tables.listings, tables.archives, tables.runs, tables.samples, out)
+    with stopping_at_commit(2):
+        publish_and_gate_releases(*inputs, stamp="20250301120000")
+    report = publish_and_gate_releases(*inputs, stamp="20250301120000")
+    assert_same_rows(dicts(report), brute_force.publish_and_gate_releases(awkward_dir))
+
+    keys = tuples(read_table(spark, f"{out}/buckets", "published_keys"), "object_key")
+    assert [key for (key,) in keys] == sorted(read_files(tmp_path / "out/buckets", "*.csv"))
+    rejected = read_table(spark, f"{out}/buckets", "rejected_listings")
+    assert len(keys) + rejected.count() == tables.listings.count()
+    reported = set(tuples(report, "suite"))
+    unreported = read_table(spark, f"{out}/reports/20250301120000", "unreported_suites")
+    others = tuples(unreported, "suite")
+    assert len(read_files(tmp_path / "out/reports", "*.html")) == len(reported)
+    assert sorted([*reported, *others]) == tuples(tables.runs.select("suite").distinct())

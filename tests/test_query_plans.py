@@ -12,7 +12,7 @@ from loadgate.sinks.store import read_table
 from loadgate.sources.csv_files import parse_logs
 from loadgate.sources.statistics import statistics_rows
 from loadgate.sources.tables import Tables
-from tests.support.frames import settings, tuples
+from tests.support.frames import physical_plan, recorded_plans, settings, tuples
 
 REPORTS = [
     name
@@ -22,15 +22,17 @@ REPORTS = [
 
 
 @pytest.fixture
-def plan(spark, capsys):
+def plan(spark):
+    """The plans of a result and of all the steps that were stored on the way to it."""
+
     def explain(build):
         large = {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.maxMetadataStringLength": "999",
         }
-        with settings(spark, large):
-            build().explain()
-        return capsys.readouterr().out
+        with settings(spark, large), recorded_plans() as plans:
+            plans.append(physical_plan(build()))
+        return "\n".join(plans)
 
     return explain
 
@@ -53,6 +55,42 @@ def test_the_gate_scans_four_sample_columns_once(query_plan):
     assert scans == ["struct<run_id:bigint,elapsed_ms:bigint,label:string,response_code:string>"]
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "latency_by_concurrency",
+        "approx_distinct_urls",
+        "label_profile_clusters",
+        "load_plan_conformance",
+        "latency_load_model",
+        "overlapping_runs",
+    ],
+)
+def test_samples_are_read_once_and_reduced_before_any_shuffle(query_plan, monkeypatch, name):
+    monkeypatch.setattr(joins, "_BROADCAST_VALUES", 0)
+    above_scan, *others = query_plan(name).split("request_samples")[:-1]
+    assert not others
+    assert re.findall("Aggregate|Exchange|Join", above_scan)[-1] == "Aggregate"
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("creeping_slowdowns", "run_summaries"),
+        ("ingest_sample_logs", "log_files"),
+        ("compare_delivered_files", "log_files"),
+    ],
+)
+def test_costly_inputs_are_read_once(query_plan, name, table):
+    assert query_plan(name).count(f"{table}.parquet") == 1
+
+
+def test_a_long_run_is_spread_when_the_history_is_read(query_plan, monkeypatch):
+    monkeypatch.setattr(joins, "_BROADCAST_VALUES", 0)
+    outer_joins = re.findall(r"Join \[(.*?)\].*LeftOuter", query_plan("replace_run_logs"))
+    assert outer_joins and all("_salt" in keys for keys in outer_joins)
+
+
 def test_the_code_filter_reaches_the_scan(query_plan):
     assert "In(response_code, [500,501,502,503])" in query_plan("server_error_samples")
 
@@ -80,7 +118,7 @@ def test_one_day_of_the_history_is_read_alone(spark, awkward_dir, plan, out):
     assert re.search(r"PartitionFilters: \[[^]]*= 2025-03-01", plan(lambda: one_day))
 
 
-@pytest.mark.parametrize("name", ["release_gate_from_logs", "error_bursts"])
+@pytest.mark.parametrize("name", ["release_gate_from_logs", "error_bursts", "replace_run_logs"])
 def test_nothing_is_broadcast_beyond_the_checked_size(
     spark, awkward_dir, query_plan, monkeypatch, name
 ):

@@ -1,21 +1,25 @@
 """Every query with an exact result, against plain SQL or a row-by-row version."""
 
-from concurrent.futures import ThreadPoolExecutor
+import re
+from concurrent.futures import ThreadPoolExecutor, wait
 
 import pytest
 
 from loadgate.catalog import jobs
 from loadgate.reference_sql import statement, statement_names
 from tests.support import brute_force
-from tests.support.frames import assert_same_rows, dicts, run_sql
+from tests.support.frames import assert_same_rows, dicts, physical_plan, recorded_plans, run_sql
 
 ROW_BY_ROW = {
     version.__name__: version
     for version in (
         brute_force.compare_delivered_files,
         brute_force.extract_archives,
+        brute_force.ingest_log_lines,
         brute_force.ingest_sample_logs,
         brute_force.ingest_summary_files,
+        brute_force.latency_change_points,
+        brute_force.publish_and_gate_releases,
         brute_force.publish_outcomes,
         brute_force.publish_run_summaries,
         brute_force.replace_run_logs,
@@ -33,7 +37,13 @@ UNFRIENDLY_SESSION = {
 
 
 @pytest.fixture(scope="module")
-def results(request, spark):
+def plans():
+    with recorded_plans() as recorded:
+        yield recorded
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, plans):
     """Start all selected queries a few at a time, since a small one leaves most cores idle."""
     sessions = {"stored_dir": spark, "awkward_dir": spark.newSession(), "empty_dir": spark}
     for key, value in UNFRIENDLY_SESSION.items():
@@ -41,10 +51,13 @@ def results(request, spark):
     folders = {tables: request.getfixturevalue(tables) for tables in sessions}
 
     def run(name, tables):
-        return dicts(jobs()[name].query(sessions[tables], folders[tables]))
+        result = jobs()[name].query(sessions[tables], folders[tables])
+        plans.append(physical_plan(result))
+        return dicts(result)
 
     selected = [item for item in request.session.items if item.module is request.module]
-    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+    parameters = [item.callspec.params for item in selected if hasattr(item, "callspec")]
+    cases = [(given["name"], given["tables"]) for given in parameters]
     pool = ThreadPoolExecutor(5)
     yield {case: pool.submit(run, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
@@ -66,3 +79,8 @@ def test_result(request, results, name, tables):
 @pytest.mark.parametrize("name", list(jobs()))
 def test_empty_tables_give_no_rows(results, name, tables):
     assert results[name, tables].result() == []
+
+
+def test_no_step_of_any_job_pairs_all_rows_or_calls_python_per_row(results, plans):
+    wait(results.values())
+    assert not [plan for plan in plans if re.search("Cartesian|NestedLoop|BatchEvalPython", plan)]

@@ -1,18 +1,21 @@
 """Reading files and responses. All contents, damaged ones included, are made up for the tests."""
 
 import os
+import random
+from hashlib import sha256
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from loadgate.sources.archives import unpack_archives
-from loadgate.sources.csv_files import parse_logs, parse_summaries, read_samples
-from loadgate.sources.folders import list_objects, read_archives, read_deliveries, read_statistics
-from loadgate.sources.large_logs import read_large_logs
-from loadgate.sources.parsing import accepted, rejected
+from loadgate.sources.artifacts import read_artifacts
+from loadgate.sources.csv_files import parse_logs, parse_summaries
+from loadgate.sources.folders import read_archives, read_deliveries, read_statistics
+from loadgate.sources.log_lines import read_samples
+from loadgate.sources.objects import list_objects
+from loadgate.sources.parsing import accepted
+from loadgate.sources.runners import read_runners
 from loadgate.sources.statistics import statistics_rows, validate_statistics
-from tests.support.awkward import zipped
-from tests.support.brute_force import grouped
+from tests.support.awkward import HALF_SURROGATE_JSON, zipped
 from tests.support.frames import at, dicts, settings, stored_rows, table, tuples, write_files
 
 
@@ -75,20 +78,36 @@ def test_unusable_files_say_why(spark):
     assert dict(tuples(parsed, "rejected_text problem")) == problems
 
 
-def test_large_log_reader_agrees_with_the_whole_file_reader(spark, awkward_dir, tmp_path):
-    logs = stored_rows(awkward_dir, "log_files")
-    write_files(tmp_path, {f"{f['run_id']}_{f['file_id']}.jtl": f["content"] or "" for f in logs})
+def test_a_log_reads_the_same_in_small_splits_as_in_one_piece(spark, awkward_dir, tmp_path):
+    header = "label,responseCode,failureMessage\n"
+    pieces = ['"', '"', '""', ",", ",", "a", "500", "\n", "\n", "\r\n", header, 'b,503,"x\n\ny"\n']
+    choose = random.Random(0).choices
+    logs = [file["content"] or "" for file in stored_rows(awkward_dir, "log_files")]
+    logs += [header + "".join(choose(pieces, k=250)) for _ in range(20)]
+    logs.append(f'{header}a,200,5" disk\n' + "a,500,\n" * 400)
+    write_files(tmp_path, {f"1_{file_id}.jtl": log for file_id, log in enumerate(logs)})
 
-    def by_file(records):
-        rows = sorted(dicts(records), key=lambda row: row.pop("record_no") or 0)
-        return grouped(rows, "file_id")
-
-    whole = read_samples(spark, str(tmp_path))
+    whole = parse_logs(files(spark, "log_files", *logs)).drop("run_id", "arrived_at")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "900"}):
-        split = read_large_logs(spark, str(tmp_path))
-    assert by_file(accepted(split)) == by_file(accepted(whole)) != {}
-    with_text = rejected(whole).where("problem NOT IN ('EMPTY_FILE', 'NO_RECORDS')")
-    assert tuples(rejected(split), "file_id problem") == tuples(with_text, "file_id problem")
+        split = read_samples(spark, str(tmp_path))
+    assert tuples(split.select(*whole.columns)) == tuples(whole)
+    errors = accepted(split).where(f"file_id = {len(logs) - 1} AND response_code = '500'")
+    assert tuples(errors, "record_no line_no") == [(n, n + 1) for n in range(2, 402)]
+
+
+def test_text_after_a_closing_quote_continues_the_field(spark):
+    rows = parse_logs(files(spark, "log_files", 'label,responseCode\n"a""b"c""d,200'))
+    assert tuples(rows, "label") == [('a"bc""d',)]
+
+
+def test_half_a_surrogate_pair_stops_no_reader(spark):
+    body = r'{"\\ud83d": {}, "\\\udc00\ud83d\ude00\uD83D": {}}'
+    rows = statistics_rows(documents(spark, HALF_SURROGATE_JSON, body))
+    labels = [label for _, _, label in tuples(rows, "doc_id row_pos label")]
+    assert labels == ["a\ufffd", "a?", "\\ud83d", "\\\ufffd😀\ufffd"]
+    for name, read in (("artifact_listings", read_artifacts), ("runner_polls", read_runners)):
+        responses = table(spark, name, "http_status body", (200, HALF_SURROGATE_JSON))
+        assert len(dicts(read(responses))) == 1
 
 
 def test_only_one_complete_json_value_is_a_document(spark):
@@ -132,7 +151,7 @@ def test_documents_are_read_whole_and_must_exist(spark, tmp_path):
     write_files(tmp_path, {"4/statistics.json": '{\n"a": {\n"sampleCount": 2}\n}'})
     rows = statistics_rows(read_statistics(spark, str(tmp_path)))
     assert tuples(rows, "run_id label samples") == [(4, "a", 2)]
-    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+    with pytest.raises(FileNotFoundError, match="5/statistics.json"):
         read_statistics(spark, [str(tmp_path / "5/statistics.json")])
 
 
@@ -148,12 +167,32 @@ def test_listing_takes_any_text_prefix(spark, tmp_path):
     assert list_objects(spark, str(root), "a*").isEmpty()
 
 
+def test_listing_has_empty_files_and_stays_under_its_prefix(spark, tmp_path):
+    write_files(tmp_path, {"in/empty.csv": "", "in/_x.csv": "x", "in/.draft": "x", "out/a": "x"})
+    found = list_objects(spark, str(tmp_path), "i")
+    assert tuples(found, "object_key size_bytes") == [("in/_x.csv", 1), ("in/empty.csv", 0)]
+    for prefix in ("in/../", "in//", "in/empty.csv/", "nowhere/"):
+        assert list_objects(spark, str(tmp_path), prefix).isEmpty()
+
+
+def test_a_large_member_comes_in_numbered_chunks(spark):
+    large = bytes(range(256)) * 70_000
+    archive = ("zip", 200, zipped(("large", large), ("empty", "")))
+    archives = table(spark, "report_archives", "archive_path http_status content", archive)
+    empty, *chunks = tuples(unpack_archives(archives), "member chunk_no size_bytes sha256 content")
+    assert empty == ("empty", 0, 0, sha256().hexdigest(), b"")
+    figures = (len(large), sha256(large).hexdigest())
+    assert [chunk[1:4] for chunk in chunks] == [(number, *figures) for number in range(5)]
+    assert b"".join(chunk[4] for chunk in chunks) == large
+
+
 @pytest.mark.filterwarnings("ignore:Duplicate name")
 def test_archives_need_no_extension_and_must_be_intact(spark, tmp_path):
     whole = zipped(("kept", "old"), ("other", "page"), ("kept", "new"))
     archives = [whole, whole.replace(b"page", b"pagE"), zipped(("other", "page"))]
     write_files(tmp_path, {f"artifacts/{n}/zip": content for n, content in enumerate(archives)})
-    assert tuples(unpack_archives(read_archives(spark, str(tmp_path)), "kept")) == [
+    found = unpack_archives(read_archives(spark, str(tmp_path)), "kept")
+    assert tuples(found, "archive_path member content error") == [
         ("artifacts/0/zip", "kept", b"new", None),
         ("artifacts/1/zip", None, None, "BAD_ARCHIVE"),
         ("artifacts/2/zip", None, None, "EMPTY"),
