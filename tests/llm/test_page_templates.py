@@ -85,7 +85,7 @@ def test_single_odd_and_very_long_pages(spark):
     assert found == [(None, "x"), (None, "x"), *enumerate(cases.values())]
 
 
-@given(st.lists(st.sampled_from([*"<>='\"& apx", "</", "<!--", *"div nav h1 article main".split()])))
+@given(st.lists(st.sampled_from([*"<>='\"& apx", *"</ <!-- div nav h1 article main".split()])))
 def test_any_tag_soup_has_an_outline(parts):
     containers, blocks = outline("".join(parts))
     assert {block.container for block in blocks} <= {each.token for each in containers}
