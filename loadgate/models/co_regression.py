@@ -21,6 +21,8 @@ from loadgate.storage import checkpointed
 
 # Series and occasions are nodes of one type: suite and label, or host and day.
 _NODE = "struct<is_series: boolean, scope: string, name: string>"
+# The paths through a node are split over one task for each so many of its edges.
+_EDGES_PER_SALT = 4096
 
 
 def _regressions(runs: DataFrame, summaries: DataFrame, limits: GateLimits) -> DataFrame:
@@ -51,11 +53,13 @@ def _links(regressions: DataFrame) -> DataFrame:
     """Pairs of series that connect exactly what all links would connect."""
     edges = checkpointed(_ranked_edges(regressions))
     corners = ["top", "end"]
+    salts = F.ceil(F.col("middle.degree") / _EDGES_PER_SALT)
     # Paths top - middle - end, in which the top outranks both others.
     paths = (
         edges.withColumnRenamed("end", "top")
         .where(F.col("middle") < F.col("top"))
-        .join(edges, "middle")
+        .withColumn("salt", F.pmod(F.xxhash64("top"), salts) + 1)
+        .join(edges.withColumn("salt", F.explode(F.sequence(F.lit(1), salts))), ["middle", "salt"])
         .where(F.col("end") < F.col("top"))
     )
     cycles = checkpointed(
