@@ -6,7 +6,7 @@ import pytest
 
 from loadgate import build_session
 from loadgate.schemas import TABLE_SCHEMAS
-from tests.support.awkward import write_awkward_tables
+from tests.support.awkward import write_awkward_tables, write_half_surrogate_tables
 from tests.support.frames import arrow_table
 
 
@@ -43,6 +43,13 @@ def awkward_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def half_surrogate_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("half_surrogate")
+    write_half_surrogate_tables(folder)
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")

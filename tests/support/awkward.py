@@ -323,3 +323,20 @@ def write_awkward_tables(folder, seed=7):
         rows = list(getattr(maker, name)())
         maker.shuffle(rows)
         pq.write_table(arrow_table(name, rows), f"{folder}/{name}.parquet")
+
+
+def write_half_surrogate_tables(folder):
+    """Tables that are empty but for one use of `HALF_SURROGATE_JSON` in each place for JSON."""
+    body, fetched = HALF_SURROGATE_JSON, {"fetched_at": at(), "http_status": 200}
+    listed = f'{body[:-1]}, "artifacts": [{{"id": 1, "name": "{REPORT_ARTIFACT}"}}]}}'
+    polled = f'{body[:-1]}, "runners": [{{"id": 1, "status": "idle"}}]}}'
+    archive = {"archive_path": "artifacts/1/zip", "content": zipped(("statistics.json", body))}
+    rows = {
+        "statistics_docs": {"doc_id": 1, "run_id": 1, "arrived_at": at(), "body": body},
+        "artifact_listings": {"listing_id": 1, "run_id": 1, "body": listed} | fetched,
+        "report_archives": archive | fetched,
+        "runner_polls": {"wait_id": 1, "poll_no": 1, "polled_at": at(), "body": polled} | fetched,
+    }
+    for name in TABLE_SCHEMAS:
+        table = arrow_table(name, [rows[name]] if name in rows else [])
+        pq.write_table(table, f"{folder}/{name}.parquet")

@@ -28,6 +28,12 @@ ROW_BY_ROW = {
     )
 }
 EXACT_QUERIES = [*statement_names(), *ROW_BY_ROW]
+JSON_READERS = (
+    "flatten_statistics gate_new_statistics publish_outcomes publish_run_summaries read_artifacts "
+    "read_runners runner_status_history runner_wait_daily runner_wait_gate stream_download_match "
+    "stream_runner_wait_gate stream_summary_upsert summaries_from_archives upsert_artifact_catalog "
+    "validate_statistics"
+).split()
 
 # No table fits a broadcast, as on a large cluster, and the session's days are not UTC days.
 UNFRIENDLY_SESSION = {
@@ -45,7 +51,8 @@ def plans():
 @pytest.fixture(scope="module")
 def results(request, spark, plans):
     """Start all selected queries a few at a time, since a small one leaves most cores idle."""
-    sessions = {"stored_dir": spark, "awkward_dir": spark.newSession(), "empty_dir": spark}
+    sessions = dict.fromkeys(("stored_dir", "empty_dir", "half_surrogate_dir"), spark)
+    sessions["awkward_dir"] = spark.newSession()
     for key, value in UNFRIENDLY_SESSION.items():
         sessions["awkward_dir"].conf.set(key, value)
     folders = {tables: request.getfixturevalue(tables) for tables in sessions}
@@ -81,6 +88,12 @@ def test_empty_tables_give_no_rows(results, name, tables):
     assert results[name, tables].result() == []
 
 
+@pytest.mark.parametrize("tables", ["half_surrogate_dir"])
+@pytest.mark.parametrize("name", JSON_READERS)
+def test_half_a_surrogate_pair_stops_no_job(results, name, tables):
+    assert results[name, tables].result()
+
+
 def test_no_step_of_any_job_pairs_all_rows_or_calls_python_per_row(results, plans):
     wait(results.values())
     assert not [plan for plan in plans if re.search("Cartesian|NestedLoop|BatchEvalPython", plan)]

@@ -7,16 +7,23 @@ from hashlib import sha256
 import pytest
 
 from loadgate.sources.archives import unpack_archives
-from loadgate.sources.artifacts import read_artifacts
 from loadgate.sources.csv_files import parse_logs, parse_summaries
 from loadgate.sources.folders import read_archives, read_deliveries, read_statistics
 from loadgate.sources.log_lines import read_samples
 from loadgate.sources.objects import list_objects
 from loadgate.sources.parsing import accepted
-from loadgate.sources.runners import read_runners
 from loadgate.sources.statistics import statistics_rows, validate_statistics
 from tests.support.awkward import HALF_SURROGATE_JSON, zipped
-from tests.support.frames import at, dicts, settings, stored_rows, table, tuples, write_files
+from tests.support.frames import (
+    at,
+    dicts,
+    recorded_plans,
+    settings,
+    stored_rows,
+    table,
+    tuples,
+    write_files,
+)
 
 
 def files(spark, name, *contents):
@@ -100,14 +107,11 @@ def test_text_after_a_closing_quote_continues_the_field(spark):
     assert tuples(rows, "label") == [('a"bc""d',)]
 
 
-def test_half_a_surrogate_pair_stops_no_reader(spark):
+def test_half_a_surrogate_pair_is_read_as_the_replacement_character(spark):
     body = r'{"\\ud83d": {}, "\\\udc00\ud83d\ude00\uD83D": {}}'
     rows = statistics_rows(documents(spark, HALF_SURROGATE_JSON, body))
     labels = [label for _, _, label in tuples(rows, "doc_id row_pos label")]
     assert labels == ["a\ufffd", "a?", "\\ud83d", "\\\ufffd😀\ufffd"]
-    for name, read in (("artifact_listings", read_artifacts), ("runner_polls", read_runners)):
-        responses = table(spark, name, "http_status body", (200, HALF_SURROGATE_JSON))
-        assert len(dicts(read(responses))) == 1
 
 
 def test_only_one_complete_json_value_is_a_document(spark):
@@ -168,8 +172,10 @@ def test_listing_takes_any_text_prefix(spark, tmp_path):
 
 
 def test_listing_has_empty_files_and_stays_under_its_prefix(spark, tmp_path):
-    write_files(tmp_path, {"in/empty.csv": "", "in/_x.csv": "x", "in/.draft": "x", "out/a": "x"})
-    found = list_objects(spark, str(tmp_path), "i")
+    write_files(tmp_path, {"in/empty.csv": "", "in/_x.csv": "x", "in/.draft": "x", "o/a/b/c": "x"})
+    with recorded_plans() as levels:
+        found = list_objects(spark, str(tmp_path), "i")
+    assert len(levels) == 2
     assert tuples(found, "object_key size_bytes") == [("in/_x.csv", 1), ("in/empty.csv", 0)]
     for prefix in ("in/../", "in//", "in/empty.csv/", "nowhere/"):
         assert list_objects(spark, str(tmp_path), prefix).isEmpty()
