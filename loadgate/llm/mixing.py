@@ -22,7 +22,7 @@ from loadgate.llm.frames import WORD, Salting, digest, quoted, read_table, settl
 Source = str | None
 Weigh = Callable[[Sequence[Source]], Mapping[Source, float]]
 
-# A mixture is a small table with a row per source. This bounds it, on the driver and as broadcast.
+# A mixture is a small table with a row per source. This bounds what is collected and broadcast.
 _MAX_SOURCES = 100_000
 # NumPy draws hypergeometric variates from populations below a thousand million.
 _MAX_BLOCKS = 900_000_000
