@@ -16,7 +16,6 @@ from loadgate.sources.statistics import statistics_rows, validate_statistics
 from tests.support.awkward import HALF_SURROGATE_JSON, zipped
 from tests.support.frames import (
     at,
-    dicts,
     recorded_plans,
     settings,
     stored_rows,
