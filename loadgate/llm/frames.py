@@ -56,12 +56,12 @@ def total(rows: DataFrame, value: Column | str) -> int:
 
 
 def join_sized(
-    rows: DataFrame, lookup: DataFrame, key: str, n_values: int, spread_by: Sequence[str]
+    rows: DataFrame, lookup: DataFrame, key: list[str], n_values: int, spread_by: Sequence[str]
 ) -> DataFrame:
     """Left-join a lookup that holds `n_values` numbers: broadcast if few, otherwise salted."""
     if n_values <= _BROADCAST_VALUES:
         return rows.join(F.broadcast(lookup), key, "left")
-    return join_hot_keys(rows, lookup, [key], hash_salt(*spread_by), "left")
+    return join_hot_keys(rows, lookup, key, hash_salt(*spread_by), "left")
 
 
 class Salting:

@@ -16,16 +16,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadgate.llm.frames import (
-    WORD,
-    enabled,
-    join_counted,
-    join_sized,
-    quoted,
-    read_table,
-    settled,
-    total,
-)
+from loadgate.llm.frames import WORD, enabled, join_sized, quoted, read_table, settled, total
 from loadgate.operators.joins import is_small
 
 _SUBQUERIES_IN_LAMBDAS = (
@@ -34,7 +25,6 @@ _SUBQUERIES_IN_LAMBDAS = (
 _OTHER_BLANKS = "\t\x0b\x0c\r"
 _LAST_ID = 2**63 - 1
 _LINE_HASH = ["hash_a", "hash_b"]
-_PLACE = ["doc_order", "doc_key", "line_no"]
 # A token is a word's hash below a top byte that holds the word's frequency level.
 _LEVEL_SHIFT = 56
 _LEVELS_PER_DOUBLING = 2
@@ -43,6 +33,8 @@ _HOT_LEVEL = 14 * _LEVELS_PER_DOUBLING
 # For each so many words of a line, its prefix is one longer and a partner must share one more.
 _WORDS_PER_EXTRA_MATCH = 64
 _WAVE_GROWTH = 16
+# The lists are screened in so many parts, and only one part's shuffle is on disk at a time.
+_SCREEN_PARTS = 4
 
 
 def _doc_keys() -> list[Column]:
@@ -50,40 +42,54 @@ def _doc_keys() -> list[Column]:
     return [order.alias("doc_order"), F.xxhash64("doc_id", "text").alias("doc_key")]
 
 
+def _word_set(line: Column) -> Column:
+    """The distinct hashes of a line's words. Splitting at one character is by far the fastest."""
+    has_other_blanks = reduce(or_, map(line.contains, _OTHER_BLANKS))
+    spaced = F.when(has_other_blanks, F.regexp_replace(line, f"[{_OTHER_BLANKS}]", " "))
+    hashes = F.transform(F.split(spaced.otherwise(line), " "), lambda word: F.xxhash64(word))
+    return F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
+
+
 def _lines(docs: DataFrame) -> DataFrame:
-    """Every `line` that has a word, with its place in the corpus and a 128-bit hash."""
-    return (
+    """Every line that has `words`, with its `place` in the corpus and a 128-bit hash."""
+    lines = (
         docs.select(*_doc_keys(), F.split("text", "\n").alias("lines"))
         .select("doc_order", "doc_key", F.posexplode("lines").alias("line_no", "line"))
-        .where(F.col("line").rlike(WORD))
-        .withColumns({"hash_a": F.xxhash64("line"), "hash_b": F.xxhash64(F.lit(1), "line")})
+        .select(
+            F.monotonically_increasing_id().alias("line_id"),
+            F.struct("doc_order", "doc_key", "line_no").alias("place"),
+            F.xxhash64("line").alias("hash_a"),
+            F.xxhash64(F.lit(1), "line").alias("hash_b"),
+            _word_set(F.col("line")).alias("words"),
+        )
     )
+    return settled(lines).withColumn("size", F.size("words")).where(F.col("size") > 0)
 
 
-def _words(name: str) -> Column:
-    """Words, and empty strings between adjacent blanks. Splitting at one character is fastest."""
-    text = F.col(name)
-    has_other_blanks = reduce(or_, map(text.contains, _OTHER_BLANKS))
-    spaced = F.when(has_other_blanks, F.regexp_replace(text, f"[{_OTHER_BLANKS}]", " "))
-    return F.split(spaced.otherwise(text), " ")
-
-
-def _word_set(line: str) -> Column:
-    hashes = F.transform(_words(line), lambda word: F.xxhash64(word))
-    return F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
+def _with_first_copy(lines: DataFrame) -> DataFrame:
+    """Add `first`, the `place` and `line_id` of the earliest line with the same text."""
+    own = F.struct("place", "line_id")
+    repeats = settled(
+        lines.groupBy(*_LINE_HASH)
+        .agg(F.min(own).alias("first"), F.count("*").alias("n_rows"))
+        .where(F.col("n_rows") > 1)
+        .drop("n_rows")
+    )
+    joined = join_sized(lines, repeats, _LINE_HASH, 6 * repeats.count(), ["line_id"])
+    return joined.withColumn("first", F.coalesce("first", own))
 
 
-def _frequency_levels(docs: DataFrame, n_buckets: int) -> DataFrame:
+def _frequency_levels(lines: DataFrame, n_buckets: int) -> DataFrame:
     """One row with one array: the logarithm of the count of each hash bucket of words, as a byte.
 
     All words are counted, yet the table has a fixed size. Words that share a bucket seem more
     frequent than they are, which costs candidates and never a match: any one order is exact.
     """
-    bucket = F.xxhash64("word").bitwiseAND(n_buckets - 1).alias("bucket")
-    counts = _lines(docs).select(F.explode(_words("line")).alias("word")).groupBy(bucket).count()
+    bucket = F.col("word").bitwiseAND(n_buckets - 1).alias("bucket")
+    counts = lines.select(F.explode("words").alias("word")).groupBy(bucket).count()
     level = f"floor({_LEVELS_PER_DOUBLING} * log2(count))"
     octets = counts.selectExpr("bucket div 8 id", f"shiftleft({level}, int(bucket % 8) * 8) x")
-    unused = docs.sparkSession.range(n_buckets // 8).withColumn("x", F.lit(0))
+    unused = lines.sparkSession.range(n_buckets // 8).withColumn("x", F.lit(0))
     packed = octets.union(unused).groupBy("id").agg(F.bit_or("x").alias("x"))
 
     def unpack(octet: Column) -> Column:
@@ -93,9 +99,9 @@ def _frequency_levels(docs: DataFrame, n_buckets: int) -> DataFrame:
     return packed.agg(F.flatten(F.transform(in_order, unpack)).cast("array<tinyint>").alias("all"))
 
 
-def _distinct_lines(docs: DataFrame, percent: int, n_buckets: int) -> DataFrame:
-    """Each distinct line with its first `place`, its `n_rows`, and what the filters need."""
-    levels = settled(_frequency_levels(docs, n_buckets)).scalar()
+def _sketches(lines: DataFrame, percent: int, n_buckets: int) -> DataFrame:
+    """Whether each line `is_repeat`, and for the first of each text what the filters need."""
+    levels = settled(_frequency_levels(lines, n_buckets)).scalar()
 
     def token(word: Column) -> Column:
         level = levels[word.bitwiseAND(n_buckets - 1)].cast("long")
@@ -106,33 +112,27 @@ def _distinct_lines(docs: DataFrame, percent: int, n_buckets: int) -> DataFrame:
         flips = ", ".join(f"shiftleft({int(bit // 64 == half)}L, {bit})" for bit in range(128))
         return F.expr(f"aggregate(words, 0L, (bits, word) -> bits ^ array({flips})[word & 127L])")
 
-    size = F.size("words")
+    size, is_first = F.col("size"), F.col("line_id") == F.col("first.line_id")
     length = size - F.ceil(size * percent / 100) + 1 + F.floor(size / _WORDS_PER_EXTRA_MATCH)
-    sketch = {
-        "size": size,
-        "low_bits": bitmap(0),
-        "high_bits": bitmap(1),
-        "prefix": F.slice(F.sort_array(F.transform("words", token)), 1, length.cast("int")),
-    }
+    prefix = F.slice(F.sort_array(F.transform("words", token)), 1, length.cast("int"))
+    sketch = {"low_bits": bitmap(0), "high_bits": bitmap(1), "prefix": prefix}
     # As a column outside the lambda, the table of levels would be copied for every line.
-    with enabled(docs.sparkSession, _SUBQUERIES_IN_LAMBDAS):
+    with enabled(lines.sparkSession, _SUBQUERIES_IN_LAMBDAS):
         return settled(
-            _lines(docs)
-            .withColumn("words", _word_set("line"))
-            .withColumns(sketch)
-            .groupBy(*_LINE_HASH)
-            .agg(
-                F.min(F.struct(*_PLACE)).alias("place"),
-                F.count("*").alias("n_rows"),
-                *(F.first(name).alias(name) for name in sketch),
+            _with_first_copy(lines).select(
+                "line_id",
+                "size",
+                *(F.when(is_first, value).alias(name) for name, value in sketch.items()),
+                "place",
+                (F.col("place") != F.col("first.place")).alias("is_repeat"),
             )
-            .withColumn("line_id", F.monotonically_increasing_id())
         )
 
 
-def _postings(lines: DataFrame, *carried: str) -> DataFrame:
+def _postings(sketches: DataFrame, *carried: str) -> DataFrame:
+    """Columns keep their stored order, which lets both sides of a self-join share one shuffle."""
     entry = F.posexplode("prefix").alias("position", "token")
-    return lines.select("line_id", "size", "low_bits", "high_bits", *carried, entry)
+    return sketches.select("line_id", "size", "low_bits", "high_bits", *carried, entry)
 
 
 def _enough(overlap: str, percent: int) -> str:
@@ -156,23 +156,26 @@ def _may_match(percent: int) -> Column:
     return F.expr(f"a.token = b.token AND {filters} AND a.line_id != b.line_id")
 
 
-def _suspects(lines: DataFrame, percent: int) -> DataFrame:
-    """The lines that may be similar to another. A semi-join finds them without making pairs."""
-    postings = _postings(lines)
-    is_hot = F.col("token") >= _HOT_LEVEL << _LEVEL_SHIFT
-    cool = postings.where(~is_hot)
-    paired = cool.alias("a").join(cool.alias("b").hint("merge"), _may_match(percent), "left_semi")
-    ids = paired.union(postings.where(is_hot)).select("line_id").distinct()
-    return settled(lines.join(ids, "line_id", "left_semi"))
+def _among(lines: DataFrame, chosen: DataFrame) -> DataFrame:
+    return lines.join(F.broadcast(chosen) if is_small(chosen) else chosen, "line_id")
 
 
-def _word_sets(docs: DataFrame, suspects: DataFrame) -> DataFrame:
-    """The full set of each suspect, read again from the text."""
-    wanted = suspects.select("line_id", "place.doc_key", "place.line_no", "hash_a")
-    wanted = F.broadcast(wanted) if is_small(wanted) else wanted
-    found = _lines(docs).join(wanted, ["doc_key", "line_no", "hash_a"])
-    sets = found.select("line_id", _word_set("line").alias("words"))
-    return settled(sets.dropDuplicates(["line_id"]).withColumn("size", F.size("words")))
+def _suspects(sketches: DataFrame, percent: int) -> DataFrame:
+    """The lines that may be similar to another, each prefix cut after its last useful token.
+
+    A semi-join finds them without making pairs.
+    """
+    postings = _postings(sketches)
+    is_hot = F.col("token") >= _HOT_LEVEL << _LEVEL_SHIFT
+    paired = _may_match(percent)
+    useful = [postings.where(is_hot)]
+    for part in range(_SCREEN_PARTS):
+        lists = postings.where(~is_hot & (F.col("token") % _SCREEN_PARTS == part))
+        useful.append(lists.alias("a").join(lists.alias("b").hint("merge"), paired, "semi"))
+    found = [settled(part.selectExpr("line_id AS id", "position + 1 AS reach")) for part in useful]
+    reach = reduce(DataFrame.union, found).groupBy("id").max("reach").toDF("line_id", "reach")
+    suspects = _among(sketches, settled(reach))
+    return settled(suspects.withColumn("prefix", F.slice("prefix", 1, "reach")))
 
 
 def _with_earlier_match(
@@ -193,42 +196,36 @@ def _with_earlier_match(
         pairs.join(sets.alias("b"), F.col("earlier") == F.col("b.line_id"))
         .join(sets.alias("a"), F.col("later") == F.col("a.line_id"))
         .where(_enough("size(array_intersect(a.words, b.words))", percent))
-        .select("a.line_id")
+        .select("later")
         .distinct()
     )
 
 
-def _similar_to_earlier(docs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
-    suspects = _suspects(lines, percent)
-    sets = _word_sets(docs, suspects)
+def _similar_to_earlier(suspects: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
+    """The `place` of each suspect that is similar to an earlier one."""
+    sets = settled(_among(lines.select("line_id", "size", "words"), suspects.select("line_id")))
     lists = suspects.select(F.explode("prefix").alias("token")).groupBy("token").count()
     last_wave = int(math.log(lists.agg(F.max("count")).first()[0] or 1, _WAVE_GROWTH))
-    uniform = (F.shiftrightunsigned("hash_b", 11) + 1) / 2.0**53
+    uniform = (F.shiftrightunsigned(F.xxhash64("place"), 11) + 1) / 2.0**53
     wave = F.greatest(last_wave + F.ceil(F.log(float(_WAVE_GROWTH), uniform)), F.lit(0))
 
-    matched = suspects.select("line_id").limit(0)
+    matched = suspects.sparkSession.range(0).toDF("line_id")
     for number in range(last_wave + 1):
         unmatched = suspects.join(matched, "line_id", "left_anti")
         found = _with_earlier_match(unmatched, suspects.where(wave == number), sets, percent)
         matched = matched.union(settled(found))
-    return matched
+    return suspects.join(matched, "line_id").select("place")
 
 
 def _removals(docs: DataFrame, percent: int, n_buckets: int) -> DataFrame:
-    """For each `doc_key` that loses lines, their numbers in `removed`."""
-    lines = _distinct_lines(docs, percent, n_buckets)
-    similar = _similar_to_earlier(docs, lines, percent).withColumn("similar", F.lit(True))
-    affected = settled(
-        lines.join(similar, "line_id", "left")
-        .where(F.col("similar") | (F.col("n_rows") > 1))
-        .select(*_LINE_HASH, "n_rows", F.when(F.isnull("similar"), F.col("place")).alias("stays"))
-    )
+    """For each `doc` that loses lines, their numbers in `removed`."""
+    lines = _lines(docs)
+    sketches = _sketches(lines, percent, n_buckets)
     return settled(
-        join_counted(_lines(docs).drop("line"), affected, _LINE_HASH, ["doc_key", "line_no"])
-        .where(~F.struct(*_PLACE).eqNullSafe(F.col("stays")))
-        .groupBy("doc_order", "doc_key")
-        .agg(F.collect_set("line_no").alias("removed"))
-        .select(F.array("doc_order", "doc_key").alias("doc"), "removed")
+        _similar_to_earlier(_suspects(sketches, percent), lines, percent)
+        .union(sketches.where("is_repeat").select("place"))
+        .groupBy(F.array("place.doc_order", "place.doc_key").alias("doc"))
+        .agg(F.collect_set("place.line_no").alias("removed"))
     )
 
 
@@ -253,7 +250,7 @@ def dedup_lines(docs: DataFrame, min_percent: int = 80, rarity_bits: int = 21) -
         F.array(*_doc_keys()).alias("doc"),
     )
     n_values = total(removals, F.size("removed") + 2)
-    joined = join_sized(keyed, removals, "doc", n_values, ["doc"])
+    joined = join_sized(keyed, removals, ["doc"], n_values, ["doc"])
 
     lines = F.split("document.text", "\n")
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")

@@ -240,7 +240,7 @@ def extract_main_text(pages: DataFrame, min_pages: int = 3) -> DataFrame:
     n_values = total(templates, F.size("template.fixed") + 2)
     hosted = pages.select("page_id", "url", "html", _host())
     return (
-        join_sized(hosted, templates, "host", n_values, ["page_id", "url"])
+        join_sized(hosted, templates, ["host"], n_values, ["page_id", "url"])
         .select("page_id", "url", extract("html", "template").alias("text"))
         .withColumn("n_chars", F.length("text").cast("long"))
     )

@@ -49,7 +49,7 @@ class CohortModels:
         """Add `_distance`, the Mahalanobis distance of `_vector`. It is null in unknown cohorts."""
         models = self.estimates.select("_cohort", F.struct("mean", "whitener").alias("_model"))
         n_values = self.n_cohorts * (self.size + 1) ** 2
-        joined = join_sized(rows, models, "_cohort", n_values, ["_vector"])
+        joined = join_sized(rows, models, ["_cohort"], n_values, ["_vector"])
         squared = squared_distance("_vector", "_model.mean", "_model.whitener", self.size)
         return joined.withColumn("_distance", F.sqrt(squared)).drop("_model")
 
