@@ -46,9 +46,11 @@ def enabled(spark: SparkSession, setting: str) -> Iterator[None]:
 
 def settled(rows: DataFrame) -> DataFrame:
     """Checkpoint `rows` in the shared folder, and free the shuffle files that led to them."""
+    # Spark cannot plan a union of checkpoints that share a column, so each gets its own.
+    renamed = [f"column_{number}" for number in range(len(rows.columns))]
     with enabled(rows.sparkSession, _RELEASE_SHUFFLES):
-        # The setting is read when a DataFrame is created.
-        return checkpointed(rows.select("*"))
+        checkpoint = checkpointed(rows.toDF(*renamed))
+    return checkpoint.toDF(*rows.columns)
 
 
 def total(rows: DataFrame, value: Column | str) -> int:

@@ -20,10 +20,10 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?"""
 _WHITE_SPACE = re.compile(r"[\t-\r][ \t-\r]*| [ \t-\r]+")
 
 # HTML elements by the part they play in a layout. Any other is inline.
-_CONTAINERS = frozenset("html body div section article main center".split())
+_CONTAINERS = frozenset("html body div section article main center td".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _TEXT_BLOCKS = _HEADINGS | frozenset(
-    "p pre blockquote address ul ol li dl dt dd table caption thead tbody tfoot tr th td "
+    "p pre blockquote address ul ol li dl dt dd table caption thead tbody tfoot tr th "
     "figure figcaption details summary hgroup".split()
 )
 _FURNITURE_BLOCKS = frozenset("nav menu header footer aside form dialog".split())
@@ -37,9 +37,10 @@ _ENDS_SIBLING = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th":
 # Words by which a class, id or role declares that an element is not part of the article.
 _FURNITURE_NAME = re.compile(
     r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?<!tag-)(?<!category-)"
-    r"(?:ads?|advert\w*|banner|sponsor\w*|promo|cookies?|consent|notice|alert|popup|modal|dialog"
-    r"|nav|navbar|navigation|menu|breadcrumbs?|masthead|header|footer|contentinfo|sidebar"
-    r"|complementary|related|share|social|newsletter|subscribe|comments?|replies)(?![a-z])"
+    r"(?:ads?|advert\w*|banner|sponsor\w*|promo|cookies?|consent|gdpr|notice|alert|popup|modal"
+    r"|dialog|nav|navbar|navigation|menu|breadcrumbs?|masthead|header|footer|contentinfo|sidebar"
+    r"|aside|complementary|related|share|social|newsletter|subscribe|comments?|commentlist|replies)"
+    r"(?![a-z])"
 )
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
@@ -148,7 +149,7 @@ class _Reader:
         given = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(rest.lower())}
         names = " ".join(given.get(name, "") for name in ("class", "id", "role")) if given else ""
         role = given["role"] if given.get("role") in ("main", "article") else tag
-        in_article = self.open_tags["article"]
+        in_article, in_main = self.open_tags["article"], self.open_tags["main"]
         declared = role not in ("html", "body", "main") and (
             tag in _FURNITURE_BLOCKS
             or tag in _FURNITURE_INLINE
@@ -157,9 +158,9 @@ class _Reader:
             or _FURNITURE_NAME.search(names)
             or _HIDDEN_STYLE.search(given.get("style", ""))
         )
-        if role == "main" or (tag == "h1" and in_article):
-            article = next((each for each in self.stack if each.tag == "article"), self.stack[-1])
-            self._unwrap(article.furniture)
+        if role == "main" or (tag == "h1" and (in_article or in_main)):
+            outer = (each for each in self.stack if each.tag in ("article", "main"))
+            self._unwrap(next(outer, self.stack[-1]).furniture)
             furniture = 0
         elif declared:
             self.around.append(furniture)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadgate.llm.frames import WORD, enabled, join_sized, quoted, read_table, settled, total
-from loadgate.operators.joins import is_small
+from loadgate.operators.joins import estimated_bytes, is_small
 
 _SUBQUERIES_IN_LAMBDAS = (
     "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions"
@@ -28,13 +28,14 @@ _LINE_HASH = ["hash_a", "hash_b"]
 # A token is a word's hash below a top byte that holds the word's frequency level.
 _LEVEL_SHIFT = 56
 _LEVELS_PER_DOUBLING = 2
-# Lists of words this frequent may be hot, and are only ever joined in waves.
-_HOT_LEVEL = 14 * _LEVELS_PER_DOUBLING
+# The list of a word may be long from 2 ** 7 uses on. From 2 ** 14 it is only joined in waves.
+_LONG_DOUBLINGS, _HOT_DOUBLINGS = 7, 14
 # For each so many words of a line, its prefix is one longer and a partner must share one more.
 _WORDS_PER_EXTRA_MATCH = 64
+_BYTES_PER_COUNT = 128 << 20
 _WAVE_GROWTH = 16
 # The lists are screened in so many parts, and only one part's shuffle is on disk at a time.
-_SCREEN_PARTS = 4
+_SCREEN_PARTS = 5
 
 
 def _doc_keys() -> list[Column]:
@@ -99,23 +100,28 @@ def _frequency_levels(lines: DataFrame, n_buckets: int) -> DataFrame:
     return packed.agg(F.flatten(F.transform(in_order, unpack)).cast("array<tinyint>").alias("all"))
 
 
-def _sketches(lines: DataFrame, percent: int, n_buckets: int) -> DataFrame:
+def _smallest_partner(percent: int) -> Column:
+    return F.expr(f"(size * {percent}L + 99) div 100")
+
+
+def _sketches(lines: DataFrame, levels: Column, percent: int, n_buckets: int) -> DataFrame:
     """Whether each line `is_repeat`, and for the first of each text what the filters need."""
-    levels = settled(_frequency_levels(lines, n_buckets)).scalar()
+    top_bytes = F.lit([level << _LEVEL_SHIFT for level in range(128)])
 
     def token(word: Column) -> Column:
-        level = levels[word.bitwiseAND(n_buckets - 1)].cast("long")
-        return F.shiftleft(level, _LEVEL_SHIFT).bitwiseOR(F.shiftrightunsigned(word, 8))
+        # Spark sorts an array as primitives only if it knows that no element is null.
+        top_byte = F.coalesce(top_bytes[levels[word.bitwiseAND(n_buckets - 1)]], F.lit(0))
+        return top_byte.bitwiseOR(F.shiftrightunsigned(word, 8))
 
-    def bitmap(half: int) -> Column:
-        """One half of 128 bits, of which each word flips one."""
-        flips = ", ".join(f"shiftleft({int(bit // 64 == half)}L, {bit})" for bit in range(128))
+    def bitmap(classes: int) -> Column:
+        """Words fall into 128 classes. Each word of the first `classes` flips one of 64 bits."""
+        flips = ", ".join(f"shiftleft({int(bit < classes)}L, {bit})" for bit in range(128))
         return F.expr(f"aggregate(words, 0L, (bits, word) -> bits ^ array({flips})[word & 127L])")
 
     size, is_first = F.col("size"), F.col("line_id") == F.col("first.line_id")
-    length = size - F.ceil(size * percent / 100) + 1 + F.floor(size / _WORDS_PER_EXTRA_MATCH)
+    length = size - _smallest_partner(percent) + 1 + F.floor(size / _WORDS_PER_EXTRA_MATCH)
     prefix = F.slice(F.sort_array(F.transform("words", token)), 1, length.cast("int"))
-    sketch = {"low_bits": bitmap(0), "high_bits": bitmap(1), "prefix": prefix}
+    sketch = {"bits": bitmap(128), "half_bits": F.when(size > 64, bitmap(64)), "prefix": prefix}
     # As a column outside the lambda, the table of levels would be copied for every line.
     with enabled(lines.sparkSession, _SUBQUERIES_IN_LAMBDAS):
         return settled(
@@ -132,7 +138,7 @@ def _sketches(lines: DataFrame, percent: int, n_buckets: int) -> DataFrame:
 def _postings(sketches: DataFrame, *carried: str) -> DataFrame:
     """Columns keep their stored order, which lets both sides of a self-join share one shuffle."""
     entry = F.posexplode("prefix").alias("position", "token")
-    return sketches.select("line_id", "size", "low_bits", "high_bits", *carried, entry)
+    return sketches.select("line_id", "size", "bits", "half_bits", *carried, entry)
 
 
 def _enough(overlap: str, percent: int) -> str:
@@ -146,14 +152,43 @@ def _spare_matches() -> str:
 
 def _may_match(percent: int) -> Column:
     """The filters on postings `a` and `b`. Similar lines pass them at their first common tokens."""
-    unequal_bits = "bit_count(a.low_bits ^ b.low_bits) + bit_count(a.high_bits ^ b.high_bits)"
+    # Unequal bits are a lower bound on unequal words. Two long lines have 128 bits to compare.
+    bits, half = "a.bits ^ b.bits", "a.half_bits ^ b.half_bits"
+    unequal = f"coalesce(bit_count({half}) + bit_count({bits} ^ {half}), 0)"
     overlap_bounds = (
+        f"shiftright(a.size + b.size - bit_count({bits}), 1)",
+        f"shiftright(a.size + b.size - {unequal}, 1)",
         "least(a.size, b.size)",
-        f"(a.size + b.size - ({unequal_bits})) div 2",
         f"least(a.size - a.position, b.size - b.position) + {_spare_matches()}",
     )
     filters = " AND ".join(_enough(bound, percent) for bound in overlap_bounds)
-    return F.expr(f"a.token = b.token AND {filters} AND a.line_id != b.line_id")
+    return F.expr(f"{filters} AND a.line_id != b.line_id")
+
+
+def _same(name: str) -> Column:
+    return F.col(f"a.{name}") == F.col(f"b.{name}")
+
+
+def _reaches_level(token: str, doublings: int) -> Column:
+    return F.col(token) >= doublings * _LEVELS_PER_DOUBLING << _LEVEL_SHIFT
+
+
+def _with_sublist(postings: DataFrame, percent: int) -> DataFrame:
+    """Cut long lists by the octave of the smaller size in a pair, and hot ones into single rows.
+
+    A posting enters each octave in which the length and positional filters allow that size.
+    """
+    overlap = f"(size - position + size div {_WORDS_PER_EXTRA_MATCH})"
+    largest_partner = F.expr(f"{overlap} * {100 + percent} div {percent} - size")
+    smallest = _smallest_partner(percent)
+    largest = F.least("size", F.greatest(largest_partner, smallest))
+    lowest, highest = (F.floor(F.log2(bound + 0.5)) for bound in (smallest, largest))
+    sublists = (
+        F.when(_reaches_level("token", _HOT_DOUBLINGS), F.array("line_id"))
+        .when(_reaches_level("token", _LONG_DOUBLINGS), F.sequence(lowest, highest))
+        .otherwise(F.lit([0]))
+    )
+    return postings.withColumn("sublist", F.explode(sublists))
 
 
 def _among(lines: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -165,25 +200,27 @@ def _suspects(sketches: DataFrame, percent: int) -> DataFrame:
 
     A semi-join finds them without making pairs.
     """
-    postings = _postings(sketches)
-    is_hot = F.col("token") >= _HOT_LEVEL << _LEVEL_SHIFT
-    paired = _may_match(percent)
-    useful = [postings.where(is_hot)]
+
+    def last_per_line(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("line_id").max("position").toDF("line_id", "position")
+
+    postings, found = _with_sublist(_postings(sketches), percent), []
+    useful = _reaches_level("a.token", _HOT_DOUBLINGS) | _may_match(percent)
+    paired = _same("token") & _same("sublist") & useful
     for part in range(_SCREEN_PARTS):
-        lists = postings.where(~is_hot & (F.col("token") % _SCREEN_PARTS == part))
-        useful.append(lists.alias("a").join(lists.alias("b").hint("merge"), paired, "semi"))
-    found = [settled(part.selectExpr("line_id AS id", "position + 1 AS reach")) for part in useful]
-    reach = reduce(DataFrame.union, found).groupBy("id").max("reach").toDF("line_id", "reach")
-    suspects = _among(sketches, settled(reach))
-    return settled(suspects.withColumn("prefix", F.slice("prefix", 1, "reach")))
+        lists = postings.where(F.col("token") % _SCREEN_PARTS == part)
+        screened = lists.alias("a").join(lists.alias("b").hint("merge"), paired, "semi")
+        found.append(settled(last_per_line(screened)))
+    suspects = _among(sketches, settled(last_per_line(reduce(DataFrame.union, found))))
+    return settled(suspects.withColumn("prefix", F.slice("prefix", 1, F.col("position") + 1)))
 
 
 def _with_earlier_match(
     lines: DataFrame, partners: DataFrame, sets: DataFrame, percent: int
 ) -> DataFrame:
     """The `line_id` of those `lines` that are similar to an earlier one of the `partners`."""
-    earlier = _may_match(percent) & (F.col("b.place") < F.col("a.place"))
-    pairs = (
+    earlier = _same("token") & _may_match(percent) & (F.col("b.place") < F.col("a.place"))
+    pairs = settled(
         _postings(lines, "place")
         .alias("a")
         .join(_postings(partners, "place").alias("b"), earlier)
@@ -192,12 +229,12 @@ def _with_earlier_match(
         .count()
         .where(F.col("count") > F.col("spare"))
     )
+    sets = _among(sets, pairs.selectExpr("explode(array(later, earlier)) AS line_id").distinct())
     return (
         pairs.join(sets.alias("b"), F.col("earlier") == F.col("b.line_id"))
         .join(sets.alias("a"), F.col("later") == F.col("a.line_id"))
         .where(_enough("size(array_intersect(a.words, b.words))", percent))
         .select("later")
-        .distinct()
     )
 
 
@@ -214,13 +251,17 @@ def _similar_to_earlier(suspects: DataFrame, lines: DataFrame, percent: int) ->
         unmatched = suspects.join(matched, "line_id", "left_anti")
         found = _with_earlier_match(unmatched, suspects.where(wave == number), sets, percent)
         matched = matched.union(settled(found))
-    return suspects.join(matched, "line_id").select("place")
+    return suspects.join(matched, "line_id", "semi").select("place")
 
 
 def _removals(docs: DataFrame, percent: int, n_buckets: int) -> DataFrame:
     """For each `doc` that loses lines, their numbers in `removed`."""
     lines = _lines(docs)
-    sketches = _sketches(lines, percent, n_buckets)
+    # Each counting task emits nearly all buckets, so it should have many words to count.
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(max(estimated_bytes(docs) // _BYTES_PER_COUNT, cores), 2**31 - 1)
+    levels = settled(_frequency_levels(lines.coalesce(n_tasks), n_buckets)).scalar()
+    sketches = _sketches(lines, levels, percent, n_buckets)
     return settled(
         _similar_to_earlier(_suspects(sketches, percent), lines, percent)
         .union(sketches.where("is_repeat").select("place"))
@@ -229,7 +270,7 @@ def _removals(docs: DataFrame, percent: int, n_buckets: int) -> DataFrame:
     )
 
 
-def dedup_lines(docs: DataFrame, min_percent: int = 80, rarity_bits: int = 21) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_percent: int = 80, rarity_bits: int = 18) -> DataFrame:
     """Each `document` row with its remaining `text`, and the numbers of its `removed_lines`.
 
     A line goes if the Jaccard similarity of its set of words to that of any earlier line, removed
@@ -242,7 +283,7 @@ def dedup_lines(docs: DataFrame, min_percent: int = 80, rarity_bits: int = 21) -
 
     Args:
         rarity_bits: Words are counted in 2 ** `rarity_bits` buckets, and every task gets one byte
-            for each. More buckets suit a larger vocabulary. The result does not depend on it.
+            for each. The default fits a processor's cache. The result does not depend on it.
     """
     removals = _removals(docs, min_percent, 1 << rarity_bits)
     keyed = docs.select(

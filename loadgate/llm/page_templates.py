@@ -11,6 +11,7 @@ host's frequent tokens meet in one task, and they are at most twenty times those
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -140,9 +141,11 @@ def _extract(page: str, template: dict | None) -> str:
         slot = _main_slot(containers, weights, {})
     inside = {slot}
     inside.update(each.token for each in containers if each.parent in inside)
-    return " ".join(
-        block.text for block in blocks if block.container in inside and not _is_link_list(block)
-    )
+    article = [block for block in blocks if block.container in inside and not _is_link_list(block)]
+    if all(block.tag != "h1" for block in article):
+        above = takewhile(lambda block: block.container not in inside, blocks)
+        article[:0] = [block for block in above if block.tag == "h1" and block.weight][-1:]
+    return " ".join(block.text for block in article)
 
 
 def _host() -> Column:

@@ -33,7 +33,8 @@ def encode_documents(docs: DataFrame, codec: PieceCodec) -> DataFrame:
     def encode(texts: pa.Array) -> pa.Array:
         return in_slices(codec.encode, texts)
 
-    encoded = docs.withColumn("ids", encode("text"))
+    # Otherwise Spark would encode again for each Python function that takes the ids.
+    encoded = docs.withColumn("ids", encode.asNondeterministic()("text"))
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 

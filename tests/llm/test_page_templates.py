@@ -75,6 +75,8 @@ def test_single_odd_and_very_long_pages(spark):
         "<div><section>one long part</section><section>two</section></div>": "one long part two",
         "<div><div>first one</div><div>second</div></div><p hidden>no no no no": "first one second",
         "<article><ul><li>a<li>b</ul><table><tr><td>c<td>d</table>": "a b c d",
+        "<table><tr><td>no<td><p>the fullest layout cell</table>": "the fullest layout cell",
+        "<h1><a href=/>Site</a></h1><h1>Title</h1><div><p>body of it</div>": "Title body of it",
         "<article><p>text <a href=/>link</a><ul><li><a href=/a>More</a></ul>": "text link",
         "<article>" + "<p><b>word " * 50_000: " ".join(["word"] * 50_000),
         "<div>" * 20_000 + "deep": "deep",
