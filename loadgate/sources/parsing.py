@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadgate.functions.arrays import bind
+from loadgate.functions.json_limits import may_exceed_limits, parse_as, replaced_keys, within_limits
 from loadgate.functions.json_text import without_lone_surrogates
 from loadgate.operators.joins import estimated_bytes
 
@@ -33,25 +35,40 @@ def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(record)))
 
 
-def with_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
+def with_json(rows: DataFrame, name: str, text: Column, keys: str | None = None) -> DataFrame:
     """Add the variant column `name`, null unless `text` is exactly one complete JSON value.
 
-    A repeated key has its last value. Spark offers that only as a session setting, which this
-    function turns on. Spark's parser also refuses a text that nests a thousand levels deep, or
-    has a key of over 50,000 or a string of over 20 million characters.
+    Keys, strings, numbers and nesting may have any size, as long as the whole fits a variant of
+    128 MiB. A repeated key has its last value. Spark offers that only as a session setting, which
+    this function turns on.
+
+    Args:
+        keys: Names a further column. It holds an object's keys in the order `written`, repeats
+            included, and a map from those `replaced` for their length to their full text.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    marker, elements, rewritten = map(F.col, ("_marker", "_elements", "_rewritten"))
+
     # The parser ignores whatever follows the first value. So the text is parsed as the first
     # element of a list, and the second must be a marker that the text cannot supply itself.
-    marker = F.md5(text)
-    sound = without_lone_surrogates(text)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), sound, F.lit(',"'), marker, F.lit('"]')))
-    complete = F.try_variant_get("_wrapped", "$[1]", "string") == F.col("_marker")
-    return (
-        with_parsed(rows, _wrapped=wrapped, _marker=marker)
-        .withColumn(name, F.when(complete, F.try_variant_get("_wrapped", "$[0]", "variant")))
-        .drop("_wrapped", "_marker")
-    )
+    def if_complete(values: Column) -> Column:
+        return F.when(F.try_variant_get(F.get(values, 1), "$", "string") == marker, values[0])
+
+    def parse(listed: Column) -> Column:
+        values = parse_as(F.concat(F.lit("["), listed, F.lit("]")), "array<variant>")
+        return bind(values, if_complete)
+
+    marked = F.concat(without_lone_surrogates(text), F.lit(',"'), marker, F.lit('"'))
+    rows = rows.withColumn("_marker", F.md5(text)).withColumn("_elements", marked)
+    rows = with_parsed(rows, _value=parse(elements))
+    refused = F.isnull("_value") & may_exceed_limits(elements)
+    rows = with_parsed(rows, _rewritten=F.when(refused, within_limits(elements, marker)))
+    results = {name: F.coalesce("_value", parse(rewritten))}
+    if keys:
+        written = F.map_keys(parse_as(F.coalesce(rewritten, elements), "map<string, variant>"))
+        replaced = F.when(rewritten.isNotNull(), replaced_keys(elements, marker))
+        results[keys] = F.struct(written.alias("written"), replaced.alias("replaced"))
+    return rows.withColumns(results).drop("_marker", "_elements", "_rewritten", "_value")
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

@@ -6,13 +6,7 @@ Each document is checked, ordered and flattened within its own row, so nothing i
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadgate.functions.json_text import (
-    as_json_object,
-    is_json_number,
-    json_double,
-    json_integer,
-    without_lone_surrogates,
-)
+from loadgate.functions.json_text import as_json_object, is_json_number, json_double, json_integer
 from loadgate.schemas import METRIC_FIELDS, TOTAL_LABEL
 from loadgate.sources.parsing import spread, with_json, with_parsed
 from loadgate.sources.tables import Tables
@@ -22,7 +16,7 @@ def _by_key(left: Column, right: Column) -> Column:
     return F.when(left.key < right.key, -1).when(left.key > right.key, 1).otherwise(0)
 
 
-def _ordered_entries(written_labels: Column, values: Column) -> Column:
+def _ordered_entries(written_labels: Column, replaced_labels: Column, values: Column) -> Column:
     """Give each entry of the unordered map `values` its place: document order, Total last."""
     labels = F.array_distinct(written_labels)
     total = F.array_intersect(labels, F.lit([TOTAL_LABEL]))
@@ -30,12 +24,14 @@ def _ordered_entries(written_labels: Column, values: Column) -> Column:
         F.concat(F.array_remove(labels, TOTAL_LABEL), total),
         lambda label, pos: F.struct(label.alias("label"), pos.cast("bigint").alias("row_pos")),
     )
+
+    def with_metrics(place: Column, entry: Column) -> Column:
+        label = F.coalesce(F.try_element_at(replaced_labels, place.label), place.label)
+        return place.withField("label", label).withField("metrics", entry.value)
+
     # Map lookups are linear in Spark, so both sides are sorted by label and zipped instead.
-    return F.zip_with(
-        F.sort_array(places),
-        F.array_sort(F.map_entries(values), _by_key),
-        lambda place, entry: place.withField("metrics", entry.value),
-    )
+    by_label = F.array_sort(F.map_entries(values), _by_key)
+    return F.zip_with(F.sort_array(places), by_label, with_metrics)
 
 
 def parse_statistics(documents: DataFrame) -> DataFrame:
@@ -44,7 +40,7 @@ def parse_statistics(documents: DataFrame) -> DataFrame:
     The problem is the first that applies of MISSING, NOT_JSON, NOT_OBJECT, EMPTY and BAD_ENTRY (a
     value that is not an object). A repeated label keeps its first position and its last value.
     """
-    parsed = with_json(documents, "_document", F.col("body"))
+    parsed = with_json(documents, "_document", F.col("body"), keys="_keys")
     parsed = with_parsed(parsed, _values=as_json_object(F.col("_document")))
     has_bad_entry = F.exists(F.map_values("_values"), lambda value: as_json_object(value).isNull())
     problem = (
@@ -54,13 +50,13 @@ def parse_statistics(documents: DataFrame) -> DataFrame:
         .when(F.size("_values") == 0, "EMPTY")
         .when(has_bad_entry, "BAD_ENTRY")
     )
-    labels = F.json_object_keys(without_lone_surrogates(F.col("body")))
+    entries = _ordered_entries(*map(F.col, ("written_labels", "_keys.replaced", "_values")))
     return (
         with_parsed(parsed, problem=problem)
-        .withColumn("written_labels", F.when(F.col("problem").isNull(), labels))
-        .withColumn("entries", _ordered_entries(F.col("written_labels"), F.col("_values")))
+        .withColumn("written_labels", F.when(F.col("problem").isNull(), F.col("_keys.written")))
+        .withColumn("entries", entries)
         .withColumn("body", F.when(F.col("problem").isNotNull(), F.col("body")))
-        .drop("_document", "_values")
+        .drop("_document", "_keys", "_values")
     )
 
 

@@ -7,11 +7,13 @@ from hashlib import sha256
 import pytest
 
 from loadgate.sources.archives import unpack_archives
+from loadgate.sources.artifacts import read_artifacts
 from loadgate.sources.csv_files import parse_logs, parse_summaries
 from loadgate.sources.folders import read_archives, read_deliveries, read_statistics
 from loadgate.sources.log_lines import read_samples
 from loadgate.sources.objects import list_objects
 from loadgate.sources.parsing import accepted
+from loadgate.sources.runners import read_runners
 from loadgate.sources.statistics import statistics_rows, validate_statistics
 from tests.support.awkward import HALF_SURROGATE_JSON, zipped
 from tests.support.frames import (
@@ -131,6 +133,44 @@ def test_only_one_complete_json_value_is_a_document(spark):
     assert tuples(found, "doc_id problem") == list(enumerate(problems.values()))
 
 
+def test_valid_documents_beyond_the_parsers_limits_are_read(spark):
+    key, other = "k" * 60_000, "k" * 30_000 + "a"
+    extras = [
+        f'"{"x" * 21_000_000}"',
+        "1" * 5000,
+        f'{{"{key}": 1}}',
+        *('{"]": [1, ' * depth + "{}" + ", []]}" * depth for depth in (31, 62, 63, 600, 20_000)),
+    ]
+    bodies = [f'{{"b": {{"errorPct": [{x}], "sampleCount": 2}}, "a": {{}}}}' for x in extras]
+    expected = [(i, *row) for i in range(len(bodies)) for row in [(0, "b", 2), (1, "a", None)]]
+    long_labels = (key, "Total", other, "a", f"\\u006b{key[1:]}")
+    entries = (f'"{label}" : {{"sampleCount": {n}}}' for n, label in enumerate(long_labels))
+    rows = statistics_rows(documents(spark, *bodies, f"{{{', '.join(entries)}}}"))
+    in_order = [(key, 4), (other, 2), ("a", 3), ("Total", 1)]
+    expected += [(len(bodies), place, *row) for place, row in enumerate(in_order)]
+    assert tuples(rows, "doc_id row_pos label samples") == expected
+
+
+def test_damage_beyond_the_parsers_limits_is_still_found(spark):
+    def nested(inner, closed=1200):
+        return '{"a": {"x": ' + "[" * 1200 + inner + "]" * closed + "}}"
+
+    long_key = "k" * 60_000
+    damaged = [nested("1,"), nested("{]"), nested("1", 1199), nested("1", 1201), nested('"')]
+    damaged += [nested("1") + ", {}", f'{{"{long_key}\\x": {{}}}}', f'{{"{long_key}":: {{}}}}']
+    found = validate_statistics(documents(spark, nested("1"), *damaged))
+    assert tuples(found, "doc_id problem") == list(enumerate([None] + ["NOT_JSON"] * len(damaged)))
+
+
+def test_responses_beyond_the_parsers_limits_are_read(spark):
+    extra = f'"{"k" * 60_000}": {"[" * 1200}{"]" * 1200}'
+    body = f'{{"artifacts": [{{{extra}, "id": 7}}], "runners": [{{"id": 8}}]}}'
+    listings = table(spark, "artifact_listings", "http_status body", (200, body))
+    polls = table(spark, "runner_polls", "http_status body", (200, body))
+    assert tuples(read_artifacts(listings), "artifact_id") == [(7,)]
+    assert tuples(read_runners(polls), "runner_id") == [(8,)]
+
+
 def test_repeated_label_keeps_first_place_and_last_value(spark):
     body = """{"z": {"sampleCount": 1}, "Tot\\u0061l": {"sampleCount": 9007199254740993},
                "a": {"sampleCount": 1.5, "pct1ResTime": 0.1}, "z": {"pct1ResTime": "7"}}"""
