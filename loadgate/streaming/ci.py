@@ -14,9 +14,9 @@ from loadgate.streaming.feeds import replay
 from loadgate.streaming.runtime import Changes, LiveJob
 
 WAIT_DECISIONS = StoredTable(
-    "wait_decisions", "wait_id bigint, poll_no bigint, status string, action string", key=(
-        "wait_id",
-    )
+    "wait_decisions",
+    "wait_id bigint, poll_no bigint, status string, action string",
+    key=("wait_id",),
 )
 DOWNLOAD_MATCHES = StoredTable(
     "download_matches",
