@@ -11,25 +11,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadgate.functions.arrays import array_sum, bind, running_totals
 from loadgate.llm.frames import read_table
 
 _CONTEXT_BEFORE, _CONTEXT_AFTER = 40, 20
 _CUE_WEIGHT = 0.3
 # Words that suggest a number which only looks personal.
 _COUNTER_CUES = ("version", "build", "isbn", "sku", "serial", "order", "tracking", "invoice")
-_SCAN_CHUNK = 256
 _SPANS_TYPE = "array<struct<start:int,kind_no:int,end:int,kind:string,score:double,base:boolean>>"
 
 
-def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once, however often `body` uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def _sum(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0), lambda so_far, number: so_far + number)
-
-
 def _digits(match: Column) -> Column:
     return F.regexp_replace(match, "[^0-9]", "")
 
@@ -44,7 +35,7 @@ def _is_card_number(match: Column) -> Column:
     def weighted(digit: Column, place: Column) -> Column:
         return F.when(place % 2 == 0, digit).when(digit < 5, 2 * digit).otherwise(2 * digit - 9)
 
-    checksum = _sum(F.transform(_digit_values(F.reverse(_digits(match))), weighted))
+    checksum = array_sum(F.transform(_digit_values(F.reverse(_digits(match))), weighted))
     return F.when(F.length(_digits(match)).between(12, 19), checksum % 10 == 0).otherwise(False)
 
 
@@ -63,7 +54,7 @@ def _is_iban(match: Column) -> Column:
 def _is_routing_number(match: Column) -> Column:
     """The check digit of US bank routing numbers, with weights 3, 7, 1."""
     weights = F.lit([3, 7, 1])
-    return _sum(F.transform(_digit_values(match), lambda d, i: d * weights[i % 3])) % 10 == 0
+    return array_sum(F.transform(_digit_values(match), lambda d, i: d * weights[i % 3])) % 10 == 0
 
 
 def _is_ip_address(match: Column) -> Column:
@@ -167,25 +158,6 @@ RECOGNIZERS = (
 )
 
 
-def _running_totals(numbers: Column) -> Column:
-    """Prefix sums of a non-empty array. Appending copies an array, so it is summed in chunks."""
-
-    def scan(values: Column, start: Column) -> Column:
-        return F.aggregate(
-            values,
-            F.array(start).cast("array<int>"),
-            lambda sums, value: F.concat(sums, F.array(F.element_at(sums, -1) + value)),
-        )
-
-    def scan_chunks(chunks: Column) -> Column:
-        bases = F.slice(scan(F.transform(chunks, _sum), F.lit(0)), 1, F.size(chunks))
-        sums = F.zip_with(chunks, bases, lambda chunk, at: F.slice(scan(chunk, at), 2, _SCAN_CHUNK))
-        return F.flatten(sums)
-
-    starts = F.sequence(F.lit(1), F.size(numbers), F.lit(_SCAN_CHUNK))
-    return _bind(F.transform(starts, lambda at: F.slice(numbers, at, _SCAN_CHUNK)), scan_chunks)
-
-
 def _score(recognizer: Recognizer, before: Column, after: Column) -> Column:
     nearby = F.concat_ws(
         " ", F.substring(before, -_CONTEXT_BEFORE, _CONTEXT_BEFORE), after.substr(1, _CONTEXT_AFTER)
@@ -216,15 +188,15 @@ def _confirmed_spans(text: Column, kind_no: int, recognizer: Recognizer) -> Colu
             return F.when(recognizer.confirm(matches[i]), fields)
 
         strides = F.transform(matches, lambda match, i: F.length(gaps[i]) + F.length(match))
-        proposed = F.transform(_bind(strides, _running_totals), span)
+        proposed = F.transform(running_totals(strides), span)
         return F.filter(proposed, lambda found: found.isNotNull()).cast(_SPANS_TYPE)
 
     def locate(matches: Column) -> Column:
         gaps = F.split(text, recognizer.pattern, -1)
         parts = F.struct(matches.alias("matches"), gaps.alias("gaps"))
-        return F.when(F.size(matches) > 0, _bind(parts, spans))
+        return F.when(F.size(matches) > 0, bind(parts, spans))
 
-    return _bind(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), locate)
+    return bind(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), locate)
 
 
 def personal_spans(
@@ -244,7 +216,7 @@ def personal_spans(
         ]
         return F.flatten(F.filter(F.array(*per_kind), lambda spans: spans.isNotNull()))
 
-    found = _bind(F.array(*map(text.rlike, needs)), search)
+    found = bind(F.array(*map(text.rlike, needs)), search)
     return F.sort_array(F.filter(found, lambda span: span["base"] | (span["score"] >= min_score)))
 
 
