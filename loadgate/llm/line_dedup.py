@@ -32,6 +32,8 @@ _LEVELS_PER_DOUBLING = 2
 _LONG_DOUBLINGS, _HOT_DOUBLINGS = 7, 14
 # For each so many words of a line, its prefix is one longer and a partner must share one more.
 _WORDS_PER_EXTRA_MATCH = 64
+# Words are counted in about one bucket per document. Every task gets a byte for each, 16 MB at most.
+_LEAST_BUCKETS, _MOST_BUCKETS = 1 << 10, 1 << 24
 _BYTES_PER_COUNT = 128 << 20
 _WAVE_GROWTH = 16
 # The lists are screened in so many parts, and only one part's shuffle is on disk at a time.
@@ -83,7 +85,7 @@ def _with_first_copy(lines: DataFrame) -> DataFrame:
 def _frequency_levels(lines: DataFrame, n_buckets: int) -> DataFrame:
     """One row with one array: the logarithm of the count of each hash bucket of words, as a byte.
 
-    All words are counted, yet the table has a fixed size. Words that share a bucket seem more
+    All words are counted, yet the table has a bounded size. Words that share a bucket seem more
     frequent than they are, which costs candidates and never a match: any one order is exact.
     """
     bucket = F.col("word").bitwiseAND(n_buckets - 1).alias("bucket")
@@ -254,9 +256,10 @@ def _similar_to_earlier(suspects: DataFrame, lines: DataFrame, percent: int) ->
     return suspects.join(matched, "line_id", "semi").select("place")
 
 
-def _removals(docs: DataFrame, percent: int, n_buckets: int) -> DataFrame:
+def _removals(docs: DataFrame, percent: int) -> DataFrame:
     """For each `doc` that loses lines, their numbers in `removed`."""
     lines = _lines(docs)
+    n_buckets = min(max(1 << docs.count().bit_length(), _LEAST_BUCKETS), _MOST_BUCKETS)
     # Each counting task emits nearly all buckets, so it should have many words to count.
     cores = docs.sparkSession.sparkContext.defaultParallelism
     n_tasks = min(max(estimated_bytes(docs) // _BYTES_PER_COUNT, cores), 2**31 - 1)
@@ -270,7 +273,7 @@ def _removals(docs: DataFrame, percent: int, n_buckets: int) -> DataFrame:
     )
 
 
-def dedup_lines(docs: DataFrame, min_percent: int = 80, rarity_bits: int = 18) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_percent: int = 80) -> DataFrame:
     """Each `document` row with its remaining `text`, and the numbers of its `removed_lines`.
 
     A line goes if the Jaccard similarity of its set of words to that of any earlier line, removed
@@ -280,12 +283,8 @@ def dedup_lines(docs: DataFrame, min_percent: int = 80, rarity_bits: int = 18) -
 
     Lines without a word stay, so null and empty texts are unchanged. Rows equal in id and text are
     one document and get the same result. No rows give no rows.
-
-    Args:
-        rarity_bits: Words are counted in 2 ** `rarity_bits` buckets, and every task gets one byte
-            for each. The default fits a processor's cache. The result does not depend on it.
     """
-    removals = _removals(docs, min_percent, 1 << rarity_bits)
+    removals = _removals(docs, min_percent)
     keyed = docs.select(
         F.struct(*map(quoted, docs.columns)).alias("document"),
         F.array(*_doc_keys()).alias("doc"),

@@ -2,7 +2,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from loadgate.llm import frames
+from loadgate.llm import frames, line_dedup
 from loadgate.llm.line_dedup import dedup_lines, dedup_lines_query, drop_repeated_lines
 from loadgate.operators import joins
 from tests.llm.support import (
@@ -37,7 +37,7 @@ def brute_force(texts, percent=80):
 
 def assert_exact(spark, rows, percent=80):
     expected = brute_force(dict(rows), percent)
-    result = dicts(dedup_lines(documents(spark, rows), percent, rarity_bits=10))
+    result = dicts(dedup_lines(documents(spark, rows), percent))
     assert len(result) == len(rows)
     for row in result:
         assert (row["text"], row["removed_lines"]) == expected[row["document"]["doc_id"]]
@@ -69,6 +69,8 @@ def test_a_match_at_the_exact_limit_whose_rarest_words_all_differ(spark):
 def test_hot_groups_and_odd_rows_without_broadcasts(spark, monkeypatch):
     monkeypatch.setattr(frames, "_BROADCAST_VALUES", -1)
     monkeypatch.setattr(joins, "_BROADCAST_VALUES", -1)
+    monkeypatch.setattr(line_dedup, "_LONG_DOUBLINGS", 3)
+    monkeypatch.setattr(line_dedup, "_HOT_DOUBLINGS", 8)
     prose = Prose()
     common, varied = prose.line(), " ".join(f"w{i}" for i in range(12))
     texts = [f"{common}\n{prose.edited(varied, 1)}\n{prose.line()}" for _ in range(700)]
