@@ -57,6 +57,11 @@ def total(rows: DataFrame, value: Column | str) -> int:
     return rows.agg(F.sum(value)).first()[0] or 0
 
 
+def broadcast_if_few(rows: DataFrame, n_values: int) -> DataFrame:
+    """Mark `rows`, which hold at most `n_values` numbers, for broadcast if those are few."""
+    return F.broadcast(rows) if n_values <= _BROADCAST_VALUES else rows
+
+
 def join_sized(
     rows: DataFrame, lookup: DataFrame, key: list[str], n_values: int, spread_by: Sequence[str]
 ) -> DataFrame:

@@ -16,7 +16,16 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadgate.llm.frames import WORD, enabled, join_sized, quoted, read_table, settled, total
+from loadgate.llm.frames import (
+    WORD,
+    broadcast_if_few,
+    enabled,
+    join_sized,
+    quoted,
+    read_table,
+    settled,
+    total,
+)
 from loadgate.operators.joins import estimated_bytes, is_small
 
 _SUBQUERIES_IN_LAMBDAS = (
@@ -32,10 +41,11 @@ _LEVELS_PER_DOUBLING = 2
 _LONG_DOUBLINGS, _HOT_DOUBLINGS = 7, 14
 # For each so many words of a line, its prefix is one longer and a partner must share one more.
 _WORDS_PER_EXTRA_MATCH = 64
-# Words are counted in about one bucket per document. Every task gets a byte for each, 16 MB at most.
+# Words are counted in about one bucket per document. Tasks get a byte for each, so 16 MB at most.
 _LEAST_BUCKETS, _MOST_BUCKETS = 1 << 10, 1 << 24
 _BYTES_PER_COUNT = 128 << 20
 _WAVE_GROWTH = 16
+_VALUES_PER_POSTING = 9
 # The lists are screened in so many parts, and only one part's shuffle is on disk at a time.
 _SCREEN_PARTS = 5
 
@@ -50,7 +60,7 @@ def _word_set(line: Column) -> Column:
     has_other_blanks = reduce(or_, map(line.contains, _OTHER_BLANKS))
     spaced = F.when(has_other_blanks, F.regexp_replace(line, f"[{_OTHER_BLANKS}]", " "))
     hashes = F.transform(F.split(spaced.otherwise(line), " "), lambda word: F.xxhash64(word))
-    return F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
+    return F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -175,26 +185,31 @@ def _reaches_level(token: str, doublings: int) -> Column:
     return F.col(token) >= doublings * _LEVELS_PER_DOUBLING << _LEVEL_SHIFT
 
 
-def _with_sublist(postings: DataFrame, percent: int) -> DataFrame:
+def _in_sublists(postings: DataFrame, percent: int) -> DataFrame:
     """Cut long lists by the octave of the smaller size in a pair, and hot ones into single rows.
 
-    A posting enters each octave in which the length and positional filters allow that size.
+    A posting enters each octave in which the length and positional filters allow that size. The
+    sublist is folded into the low bytes of its `token`, since Spark radix-sorts a single long key.
     """
     overlap = f"(size - position + size div {_WORDS_PER_EXTRA_MATCH})"
     largest_partner = F.expr(f"{overlap} * {100 + percent} div {percent} - size")
     smallest = _smallest_partner(percent)
     largest = F.least("size", F.greatest(largest_partner, smallest))
-    lowest, highest = (F.floor(F.log2(bound + 0.5)) for bound in (smallest, largest))
+    octaves = F.sequence(*(F.octet_length(F.bin(bound)) for bound in (smallest, largest)))
     sublists = (
-        F.when(_reaches_level("token", _HOT_DOUBLINGS), F.array("line_id"))
-        .when(_reaches_level("token", _LONG_DOUBLINGS), F.sequence(lowest, highest))
+        F.when(_reaches_level("token", _HOT_DOUBLINGS), F.array(F.hash("line_id")))
+        .when(_reaches_level("token", _LONG_DOUBLINGS), octaves)
         .otherwise(F.lit([0]))
     )
-    return postings.withColumn("sublist", F.explode(sublists))
+    folded = F.col("token").bitwiseXOR(F.col("sublist").bitwiseAND(0xFFFFFFFF))
+    exploded = postings.withColumn("sublist", F.explode(sublists))
+    return exploded.withColumn("token", folded).drop("sublist")
 
 
-def _among(lines: DataFrame, chosen: DataFrame) -> DataFrame:
-    return lines.join(F.broadcast(chosen) if is_small(chosen) else chosen, "line_id")
+def _among(lines: DataFrame, chosen: DataFrame, how: str = "semi") -> DataFrame:
+    """Join `lines` to `chosen`, whose first column holds their ids."""
+    chosen = chosen.withColumnRenamed(chosen.columns[0], "line_id")
+    return lines.join(F.broadcast(chosen) if is_small(chosen) else chosen, "line_id", how)
 
 
 def _suspects(sketches: DataFrame, percent: int) -> DataFrame:
@@ -206,35 +221,39 @@ def _suspects(sketches: DataFrame, percent: int) -> DataFrame:
     def last_per_line(rows: DataFrame) -> DataFrame:
         return rows.groupBy("line_id").max("position").toDF("line_id", "position")
 
-    postings, found = _with_sublist(_postings(sketches), percent), []
-    useful = _reaches_level("a.token", _HOT_DOUBLINGS) | _may_match(percent)
-    paired = _same("token") & _same("sublist") & useful
+    postings, found = _postings(sketches), []
+    paired = _same("token") & (_reaches_level("a.token", _HOT_DOUBLINGS) | _may_match(percent))
     for part in range(_SCREEN_PARTS):
-        lists = postings.where(F.col("token") % _SCREEN_PARTS == part)
+        lists = _in_sublists(postings.where(F.col("token") % _SCREEN_PARTS == part), percent)
         screened = lists.alias("a").join(lists.alias("b").hint("merge"), paired, "semi")
         found.append(settled(last_per_line(screened)))
-    suspects = _among(sketches, settled(last_per_line(reduce(DataFrame.union, found))))
+    suspects = _among(sketches, settled(last_per_line(reduce(DataFrame.union, found))), "inner")
     return settled(suspects.withColumn("prefix", F.slice("prefix", 1, F.col("position") + 1)))
 
 
 def _with_earlier_match(
     lines: DataFrame, partners: DataFrame, sets: DataFrame, percent: int
 ) -> DataFrame:
-    """The `line_id` of those `lines` that are similar to an earlier one of the `partners`."""
+    """The `line_id` of those `lines` that are similar to an earlier one of the `partners`.
+
+    The first waves are small and are broadcast, so a hot group is settled wherever it lies.
+    """
+    n_values = total(partners, F.col("size") + F.size("prefix") * _VALUES_PER_POSTING)
+    offered = broadcast_if_few(_postings(partners, "place"), n_values)
     earlier = _same("token") & _may_match(percent) & (F.col("b.place") < F.col("a.place"))
     pairs = settled(
         _postings(lines, "place")
         .alias("a")
-        .join(_postings(partners, "place").alias("b"), earlier)
+        .join(offered.alias("b"), earlier)
         .selectExpr("a.line_id AS later", "b.line_id AS earlier", f"{_spare_matches()} AS spare")
         .groupBy("later", "earlier", "spare")
         .count()
         .where(F.col("count") > F.col("spare"))
     )
-    sets = _among(sets, pairs.selectExpr("explode(array(later, earlier)) AS line_id").distinct())
+    later_sets, earlier_sets = (_among(sets, pairs.select(side)) for side in ("later", "earlier"))
     return (
-        pairs.join(sets.alias("b"), F.col("earlier") == F.col("b.line_id"))
-        .join(sets.alias("a"), F.col("later") == F.col("a.line_id"))
+        pairs.join(later_sets.alias("a"), F.expr("later = a.line_id"))
+        .join(broadcast_if_few(earlier_sets, n_values).alias("b"), F.expr("earlier = b.line_id"))
         .where(_enough("size(array_intersect(a.words, b.words))", percent))
         .select("later")
     )
