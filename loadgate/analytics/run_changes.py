@@ -6,16 +6,17 @@ from pyspark.sql import functions as F
 from loadgate.functions.gate import deviation_pct, within_limit
 from loadgate.functions.messages import lookalike_form
 from loadgate.functions.numbers import finite, percent
-from loadgate.functions.times import utc_month
+from loadgate.functions.times import seconds_between, utc_month
 from loadgate.limits import DEFAULT_LIMITS, GateLimits
 from loadgate.operators import folds
-from loadgate.operators.history import latest, look_back, side_by_side, with_previous_run
+from loadgate.operators.history import RUN_ORDER, consecutive_pairs, latest, look_back, side_by_side
 from loadgate.operators.joins import join_null_safe
 from loadgate.operators.samples import distinct_lines
 from loadgate.operators.server_errors import count_by_label
 from loadgate.operators.summaries import first_per_label
 from loadgate.operators.verdicts import judge_runs
 from loadgate.sources.tables import Tables
+from loadgate.storage import checkpointed
 
 LATENCY_METRICS = ("avg_ms", "p90_ms", "p95_ms", "p99_ms", "max_ms")
 
@@ -23,10 +24,6 @@ LATENCY_METRICS = ("avg_ms", "p90_ms", "p95_ms", "p99_ms", "max_ms")
 _KS_CRITICAL = 1.358
 
 
-def _consecutive_pairs(runs: DataFrame) -> DataFrame:
-    return with_previous_run(runs).select("run_id", "previous_run_id").dropna()
-
-
 def multi_metric_comparison(
     runs: DataFrame, summaries: DataFrame, limits: GateLimits = DEFAULT_LIMITS
 ) -> DataFrame:
@@ -36,7 +33,7 @@ def multi_metric_comparison(
     )
     previous = figures.toDF("previous_run_id", "label", "previous")
     both = join_null_safe(
-        _consecutive_pairs(runs).join(figures, "run_id"), previous, ["previous_run_id", "label"]
+        consecutive_pairs(runs).join(figures, "run_id"), previous, ["previous_run_id", "label"]
     )
     metrics = [
         F.struct(
@@ -61,7 +58,7 @@ def label_churn(runs: DataFrame, samples: DataFrame) -> DataFrame:
     renaming: the other run has the same label apart from case and outer spaces.
     """
     logged = runs.join(samples.select("run_id").distinct(), "run_id", "left_semi")
-    labels = side_by_side(count_by_label(samples), _consecutive_pairs(logged), ["label"], "samples")
+    labels = side_by_side(count_by_label(samples), consecutive_pairs(logged), ["label"], "samples")
     alike = Window.partitionBy("run_id", lookalike_form("label"))
     in_both = (F.count("current").over(alike) > 0) & (F.count("previous").over(alike) > 0)
     return (
@@ -90,7 +87,7 @@ def latency_shift_test(runs: DataFrame, samples: DataFrame, min_samples: int = 2
         .groupBy("run_id", "label", "elapsed_ms")
         .count()
     )
-    histograms = side_by_side(durations, _consecutive_pairs(runs), ["label", "elapsed_ms"], "count")
+    histograms = side_by_side(durations, consecutive_pairs(runs), ["label", "elapsed_ms"], "count")
     histograms = histograms.fillna(0, ["previous", "current"])
     by = ["run_id", "label", "previous_run_id"]
     so_far = Window.partitionBy(*by).orderBy("elapsed_ms")
@@ -151,6 +148,38 @@ def suite_scorecard(
     )
 
 
+def failing_streaks(
+    runs: DataFrame, summaries: DataFrame, samples: DataFrame, limits: GateLimits = DEFAULT_LIMITS
+) -> DataFrame:
+    """Show how long each suite stayed broken: one row per streak of runs that failed strictly.
+
+    `recovery_s` is the time from the streak's first start to that of the next run that passed. It
+    and `recovery_run_id` are null while the suite is still failing.
+    """
+    passed, run = F.col("passed"), F.struct(*RUN_ORDER)
+    judged = judge_runs(runs, summaries, samples, limits).select("suite", *RUN_ORDER, passed)
+    return (
+        look_back(checkpointed(judged), ["suite"], earlier_passes=folds.count(passed))
+        .fillna({"earlier_passes": 0})
+        .groupBy("suite", "earlier_passes")
+        .agg(
+            F.min(run).alias("first"),
+            F.max(F.when(~passed, run)).alias("last"),
+            F.max(F.when(passed, run)).alias("recovery"),
+            F.count_if(~passed).alias("failed_runs"),
+        )
+        .where(F.col("failed_runs") > 0)
+        .select(
+            "suite",
+            F.col("first.run_id").alias("first_run_id"),
+            F.col("last.run_id").alias("last_run_id"),
+            "failed_runs",
+            F.col("recovery.run_id").alias("recovery_run_id"),
+            seconds_between("first.started_at", "recovery.started_at").alias("recovery_s"),
+        )
+    )
+
+
 def multi_metric_comparison_query(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     return multi_metric_comparison(tables.runs, tables.summaries)
@@ -174,3 +203,8 @@ def last_passing_baseline_query(spark: SparkSession, data_dir: str) -> DataFrame
 def suite_scorecard_query(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     return suite_scorecard(tables.runs, tables.summaries, tables.samples)
+
+
+def failing_streaks_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = Tables(spark, data_dir)
+    return failing_streaks(tables.runs, tables.summaries, tables.samples)

@@ -36,6 +36,11 @@ def with_previous_run(runs: DataFrame) -> DataFrame:
     return paired.withColumn("previous_run_id", F.col("previous_run_id.run_id"))
 
 
+def consecutive_pairs(runs: DataFrame) -> DataFrame:
+    """The `run_id` and `previous_run_id` of every run but a suite's first."""
+    return with_previous_run(runs).select("run_id", "previous_run_id").dropna()
+
+
 def latest_runs(runs: DataFrame, n: int = 2) -> DataFrame:
     """Each suite's `n` newest runs, with their `place` from 1."""
     return top_rows(runs, ["suite"], [F.desc(name) for name in RUN_ORDER], n)

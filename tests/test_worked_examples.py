@@ -2,8 +2,10 @@
 
 import pytest
 
+from loadgate.analytics.causes import latency_attribution, response_size_changes
 from loadgate.analytics.confidence import regression_confidence
 from loadgate.analytics.journeys import user_journeys
+from loadgate.analytics.run_changes import failing_streaks
 from loadgate.plans.gate import release_report_from_logs
 from tests.support.frames import at, table, tuples
 
@@ -70,3 +72,43 @@ def test_journeys_start_at_the_commonest_first_label(spark):
         ("u3", 1, 1, 1, 250, 250, "pay"),
         ("u3", 2, 1, 1, 250, 250, None),
     ]
+
+
+def test_a_run_gets_slower_although_its_labels_got_faster(spark, runs):
+    # The mean rises from 325 to 575 ms, and the effects add up to those 250.
+    before = [(1, "fast", 100)] * 3 + [(1, "slow", 1000)]
+    after = [(2, "fast", 80), (2, "slow", 900), (2, "slow", 900), (2, "new", 420), (2, "new", -1)]
+    found = latency_attribution(runs, log(spark, "run_id label elapsed_ms", before + after))
+    assert tuples(found, "label speed_effect_ms mix_effect_ms") == [
+        ("fast", -10, -45),
+        ("new", 0, 105),
+        ("slow", -37.5, 237.5),
+    ]
+
+
+def test_only_successful_responses_are_sized(spark, runs):
+    before = [(1, label, 999, True) for label in ("emptied", "bloated", "same", "gone")]
+    after = [(2, "emptied", 9, True), (2, "bloated", 999, True), (2, "bloated", 8999, True)]
+    after += [(2, "same", 999, True), (2, "same", 0, False)]
+    found = response_size_changes(runs, log(spark, "run_id label bytes success", before + after))
+    assert tuples(found, "label size_ratio finding") == [
+        ("bloated", pytest.approx(3), "GREW"),
+        ("emptied", pytest.approx(0.01), "SHRUNK"),
+        ("same", pytest.approx(1), "SIMILAR"),
+    ]
+
+
+def test_a_streak_lasts_until_the_next_pass(spark):
+    rates = dict(enumerate(["5", "2", "0", "1", "9", "0", "n/a"], 1))
+    history = [(run, "s", at(60 * run)) for run in rates]
+    totals = [(run, 0, rate) for run, rate in rates.items()]
+    found = failing_streaks(
+        table(spark, "test_runs", "run_id suite started_at", *history),
+        table(spark, "run_summaries", "run_id row_pos error_pct", *totals),
+        table(spark, "request_samples"),
+    )
+    assert tuples(found, "first_run_id last_run_id failed_runs recovery_run_id recovery_s") == [
+        (1, 2, 2, 3, 120),
+        (5, 5, 1, 6, 60),
+        (7, 7, 1, None, None),
+    ]
