@@ -232,13 +232,15 @@ def _suspects(sketches: DataFrame, percent: int) -> DataFrame:
 
 
 def _with_earlier_match(
-    lines: DataFrame, partners: DataFrame, sets: DataFrame, percent: int
+    lines: DataFrame, partners: DataFrame, sets: DataFrame, percent: int, is_last: bool
 ) -> DataFrame:
     """The `line_id` of those `lines` that are similar to an earlier one of the `partners`.
 
-    The first waves are small and are broadcast, so a hot group is settled wherever it lies.
+    The first waves are small and are broadcast, so a hot group is settled wherever it lies. The
+    last has about as many partners as there are lines, so a broadcast would gain nothing.
     """
-    n_values = total(partners, F.col("size") + F.size("prefix") * _VALUES_PER_POSTING)
+    values = F.col("size") + F.size("prefix") * _VALUES_PER_POSTING
+    n_values = math.inf if is_last else total(partners, values)
     offered = broadcast_if_few(_postings(partners, "place"), n_values)
     earlier = _same("token") & _may_match(percent) & (F.col("b.place") < F.col("a.place"))
     pairs = settled(
@@ -270,7 +272,8 @@ def _similar_to_earlier(suspects: DataFrame, lines: DataFrame, percent: int) ->
     matched = suspects.sparkSession.range(0).toDF("line_id")
     for number in range(last_wave + 1):
         unmatched = suspects.join(matched, "line_id", "left_anti")
-        found = _with_earlier_match(unmatched, suspects.where(wave == number), sets, percent)
+        partners = suspects.where(wave == number)
+        found = _with_earlier_match(unmatched, partners, sets, percent, number == last_wave)
         matched = matched.union(settled(found))
     return suspects.join(matched, "line_id", "semi").select("place")
 
