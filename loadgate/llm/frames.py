@@ -34,21 +34,21 @@ def digest(text: Column) -> Column:
 
 
 @contextmanager
-def enabled(spark: SparkSession, setting: str) -> Iterator[None]:
-    """Turn a session setting on, and restore it afterwards."""
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting, and restore it afterwards."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(setting, before)
+        spark.conf.set(name, before)
 
 
 def settled(rows: DataFrame) -> DataFrame:
     """Checkpoint `rows` in the shared folder, and free the shuffle files that led to them."""
     # Spark cannot plan a union of checkpoints that share a column, so each gets its own.
     renamed = [f"column_{number}" for number in range(len(rows.columns))]
-    with enabled(rows.sparkSession, _RELEASE_SHUFFLES):
+    with setting(rows.sparkSession, _RELEASE_SHUFFLES, "true"):
         checkpoint = checkpointed(rows.toDF(*renamed))
     return checkpoint.toDF(*rows.columns)
 

@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from loadgate.llm.frames import (
     WORD,
     broadcast_if_few,
-    enabled,
     join_sized,
     quoted,
     read_table,
+    setting,
     settled,
     total,
 )
@@ -31,8 +31,10 @@ from loadgate.operators.joins import estimated_bytes, is_small
 _SUBQUERIES_IN_LAMBDAS = (
     "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions"
 )
+_FAST_MAP_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
 _OTHER_BLANKS = "\t\x0b\x0c\r"
 _LAST_ID = 2**63 - 1
+_DOCUMENT = ["doc_order", "doc_key"]
 _LINE_HASH = ["hash_a", "hash_b"]
 # A token is a word's hash below a top byte that holds the word's frequency level.
 _LEVEL_SHIFT = 56
@@ -43,7 +45,7 @@ _LONG_DOUBLINGS, _HOT_DOUBLINGS = 7, 14
 _WORDS_PER_EXTRA_MATCH = 64
 # Words are counted in about one bucket per document. Tasks get a byte for each, so 16 MB at most.
 _LEAST_BUCKETS, _MOST_BUCKETS = 1 << 10, 1 << 24
-_BYTES_PER_COUNT = 128 << 20
+_BYTES_PER_TASK = 128 << 20
 _WAVE_GROWTH = 16
 _VALUES_PER_POSTING = 9
 # The lists are screened in so many parts, and only one part's shuffle is on disk at a time.
@@ -135,7 +137,7 @@ def _sketches(lines: DataFrame, levels: Column, percent: int, n_buckets: int) ->
     prefix = F.slice(F.sort_array(F.transform("words", token)), 1, length.cast("int"))
     sketch = {"bits": bitmap(128), "half_bits": F.when(size > 64, bitmap(64)), "prefix": prefix}
     # As a column outside the lambda, the table of levels would be copied for every line.
-    with enabled(lines.sparkSession, _SUBQUERIES_IN_LAMBDAS):
+    with setting(lines.sparkSession, _SUBQUERIES_IN_LAMBDAS, "true"):
         return settled(
             _with_first_copy(lines).select(
                 "line_id",
@@ -279,19 +281,21 @@ def _similar_to_earlier(suspects: DataFrame, lines: DataFrame, percent: int) ->
 
 
 def _removals(docs: DataFrame, percent: int) -> DataFrame:
-    """For each `doc` that loses lines, their numbers in `removed`."""
-    lines = _lines(docs)
+    """For each document that loses lines, their numbers in `removed`."""
+    spark = docs.sparkSession
+    # Each task emits nearly all buckets and writes to every list, so it should have many words.
+    n_tasks = max(estimated_bytes(docs) // _BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+    lines = _lines(docs).coalesce(min(n_tasks, 2**31 - 1))
     n_buckets = min(max(1 << docs.count().bit_length(), _LEAST_BUCKETS), _MOST_BUCKETS)
-    # Each counting task emits nearly all buckets, so it should have many words to count.
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    n_tasks = min(max(estimated_bytes(docs) // _BYTES_PER_COUNT, cores), 2**31 - 1)
-    levels = settled(_frequency_levels(lines.coalesce(n_tasks), n_buckets)).scalar()
+    with setting(spark, _FAST_MAP_BITS, "18"):
+        levels = settled(_frequency_levels(lines, n_buckets)).scalar()
     sketches = _sketches(lines, levels, percent, n_buckets)
     return settled(
         _similar_to_earlier(_suspects(sketches, percent), lines, percent)
         .union(sketches.where("is_repeat").select("place"))
-        .groupBy(F.array("place.doc_order", "place.doc_key").alias("doc"))
-        .agg(F.collect_set("place.line_no").alias("removed"))
+        .select("place.*")
+        .groupBy(*_DOCUMENT)
+        .agg(F.collect_set("line_no").alias("removed"))
     )
 
 
@@ -307,12 +311,9 @@ def dedup_lines(docs: DataFrame, min_percent: int = 80) -> DataFrame:
     one document and get the same result. No rows give no rows.
     """
     removals = _removals(docs, min_percent)
-    keyed = docs.select(
-        F.struct(*map(quoted, docs.columns)).alias("document"),
-        F.array(*_doc_keys()).alias("doc"),
-    )
+    keyed = docs.select(F.struct(*map(quoted, docs.columns)).alias("document"), *_doc_keys())
     n_values = total(removals, F.size("removed") + 2)
-    joined = join_sized(keyed, removals, ["doc"], n_values, ["doc"])
+    joined = join_sized(keyed, removals, _DOCUMENT, n_values, _DOCUMENT)
 
     lines = F.split("document.text", "\n")
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
