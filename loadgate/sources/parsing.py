@@ -1,5 +1,8 @@
 """Plan shapes shared by the readers that parse text in the JVM."""
 
+from functools import cache
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,18 +38,18 @@ def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(record)))
 
 
-def with_json(rows: DataFrame, name: str, text: Column, keys: str | None = None) -> DataFrame:
-    """Add the variant column `name`, null unless `text` is exactly one complete JSON value.
+class _JsonSteps(NamedTuple):
+    """A first `attempt`, the `rewrite` of what it refused, and the `value` and `keys` of either."""
 
-    Keys, strings, numbers and nesting may have any size, as long as the whole fits a variant of
-    128 MiB. A repeated key has its last value. Spark offers that only as a session setting, which
-    this function turns on.
+    attempt: Column
+    rewrite: Column
+    value: Column
+    keys: Column
 
-    Args:
-        keys: Names a further column. It holds an object's keys in the order `written`, repeats
-            included, and a map from those `replaced` for their length to their full text.
-    """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+@cache
+def _json_steps() -> _JsonSteps:
+    """The expressions over the working columns of `with_json`. They are slow to build."""
     marker, elements, rewritten = map(F.col, ("_marker", "_elements", "_rewritten"))
 
     # The parser ignores whatever follows the first value. So the text is parsed as the first
@@ -58,16 +61,34 @@ def with_json(rows: DataFrame, name: str, text: Column, keys: str | None = None)
         values = parse_as(F.concat(F.lit("["), listed, F.lit("]")), "array<variant>")
         return bind(values, if_complete)
 
-    marked = F.concat(without_lone_surrogates(text), F.lit(',"'), marker, F.lit('"'))
-    rows = rows.withColumn("_marker", F.md5(text)).withColumn("_elements", marked)
-    rows = with_parsed(rows, _value=parse(elements))
     refused = F.isnull("_value") & may_exceed_limits(elements)
-    rows = with_parsed(rows, _rewritten=F.when(refused, within_limits(elements, marker)))
-    results = {name: F.coalesce("_value", parse(rewritten))}
-    if keys:
-        written = F.map_keys(parse_as(F.coalesce(rewritten, elements), "map<string, variant>"))
-        replaced = F.when(rewritten.isNotNull(), replaced_keys(elements, marker))
-        results[keys] = F.struct(written.alias("written"), replaced.alias("replaced"))
+    written = F.map_keys(parse_as(F.coalesce(rewritten, elements), "map<string, variant>"))
+    replaced = F.when(rewritten.isNotNull(), replaced_keys(elements, marker))
+    return _JsonSteps(
+        attempt=parse(elements),
+        rewrite=F.when(refused, within_limits(elements, marker)),
+        value=F.coalesce("_value", parse(rewritten)),
+        keys=F.struct(written.alias("written"), replaced.alias("replaced")),
+    )
+
+
+def with_json(rows: DataFrame, name: str, text: Column, keys: str | None = None) -> DataFrame:
+    """Add the variant column `name`, null unless `text` is exactly one complete JSON value.
+
+    Keys, strings, numbers and nesting may have any size, as long as the whole fits a variant of
+    128 MiB. A repeated key has its last value. Spark offers that only as a session setting, which
+    this function turns on.
+
+    Args:
+        keys: Names a further column. It holds an object's keys in the order `written`, repeats
+            included, and a map from those `replaced` for their length to their full text.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    steps = _json_steps()
+    marked = F.concat(without_lone_surrogates(text), F.lit(',"'), "_marker", F.lit('"'))
+    rows = rows.withColumn("_marker", F.md5(text)).withColumn("_elements", marked)
+    rows = with_parsed(with_parsed(rows, _value=steps.attempt), _rewritten=steps.rewrite)
+    results = {name: steps.value} | ({keys: steps.keys} if keys else {})
     return rows.withColumns(results).drop("_marker", "_elements", "_rewritten", "_value")
 
 
