@@ -11,7 +11,6 @@ from loadgate.functions.numbers import percent
 from loadgate.functions.times import SECOND, request_end
 from loadgate.operators import folds
 from loadgate.operators.folds import Fold
-from loadgate.operators.joins import join_null_safe
 from loadgate.operators.percentiles import group_percentiles
 from loadgate.operators.samples import with_total
 from loadgate.schemas import SUMMARY_FIELDS
@@ -126,12 +125,15 @@ def summarize_samples(samples: DataFrame, by: Sequence[str] = ("run_id",)) -> Da
         results |= figures.results
     groups = [*by, "is_total", "label"]
     per_label = samples.groupBy(*by, "label").agg(*folds.gather(gathered))
-    rows = with_total(per_label).groupBy(*groups).agg(*folds.merge(gathered)).withColumns(results)
     timed = F.count("elapsed_ms").alias("timed")
     durations = with_total(samples.groupBy(*by, "label", "elapsed_ms").agg(timed))
     percentiles = group_percentiles(durations, groups, SUMMARY_PERCENTILES, weight="timed")
+    # One shuffle by run serves to total the labels, add their percentiles and number them.
+    parts = with_total(per_label).unionByName(percentiles, allowMissingColumns=True)
+    merged = folds.merge(gathered | {name: folds.highest(name) for name in SUMMARY_PERCENTILES})
+    rows = parts.repartition(*by).groupBy(*groups).agg(*merged).withColumns(results)
     place = F.row_number().over(Window.partitionBy(*by).orderBy("is_total", "first_seen"))
-    return join_null_safe(rows, percentiles, groups).select(
+    return rows.select(
         *by,
         (place.cast("bigint") - 1).alias("row_pos"),
         "is_total",
