@@ -55,12 +55,14 @@ class Container(NamedTuple):
 
     Attributes:
         kind: A token that it shares with its siblings of the same tag and names.
+        path: Like `kind`, but the same under each of the parent's like siblings too.
     """
 
     token: int
     parent: int
     kind: int
     tag: str
+    path: int = 0
 
 
 class Block(NamedTuple):
@@ -99,6 +101,7 @@ class _Reader:
     stack: list[_Open] = field(default_factory=lambda: [_Open("", "", 0, 0)])
     open_tags: Counter = field(default_factory=Counter)
     siblings: Counter = field(default_factory=Counter)
+    paths: dict[int, int] = field(default_factory=lambda: {0: 0})
     # For each furniture element, the one around it; and those that turned out to wrap the article.
     around: list[int] = field(default_factory=lambda: [0])
     wrappers: set[int] = field(default_factory=lambda: {0})
@@ -168,10 +171,12 @@ class _Reader:
         if block_tag != "inline":
             block_tag = tag if tag in _BLOCKS else "inline" if declared else block_tag
         if tag in _CONTAINERS:
-            kind = token(container, f"{role} {re.sub('[0-9]+', '', names).strip()}")
+            name = f"{role} {re.sub('[0-9]+', '', names).strip()}"
+            kind, path = token(container, name), token(self.paths[container], name)
             self.siblings[kind] += 1
             parent, container = container, token(kind, str(self.siblings[kind]))
-            self.containers.append(Container(container, parent, kind, role))
+            self.paths[container] = path
+            self.containers.append(Container(container, parent, kind, role, path))
         return _Open(tag, block_tag, container, furniture)
 
     def _unwrap(self, furniture: int) -> None:

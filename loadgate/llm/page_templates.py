@@ -1,17 +1,17 @@
-"""Extract the main text of pages by deducing the template of each host.
+"""Extract the main text of pages by deducing the template of each layout of a host.
 
 The method is that of ExAlg (Arasu and Garcia-Molina, 2003). A page is a sequence of tokens: its
 containers, the places in them where text stands, and those texts. Tokens that occur equally often
-on each page of a host form an equivalence class. Frequent classes that are ordered and nest within
+on each page of a layout form an equivalence class. Repeated classes that are ordered and nest in
 each other are the template. What it leaves open are slots, and the article is the fullest of them.
 
 Spark finds the classes by aggregation, with each occurrence vector folded into a hash. Only a
-host's frequent tokens meet in one task, and they are at most twenty times those of an average page.
+layout's repeated containers, places and fixed texts meet in one task, never its articles' texts.
 """
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping
-from itertools import takewhile
+from itertools import pairwise, takewhile
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,16 +19,24 @@ from pyspark.sql import functions as F
 
 from loadgate.llm.frames import join_counted, join_sized, read_table, settled, total
 from loadgate.llm.html_outline import Block, Container, outline, token
+from loadgate.storage import stored
 
 _ROOT = 0
-_MIN_SUPPORT_SHARE = 0.05
+_NO_LAYOUT = 0
+# A shorter repeated text may be a date, a name or a label, which vary within one layout.
+_MIN_LANDMARK_CHARS = 80
 # The share of its pages on which the texts of a class must come in one and the same order.
 _MIN_ORDERED_SHARE = 0.9
 # Among other text in the same place, a text is fixed only if it is on nearly all of enough pages.
 _MIN_SHARE_AMONG_DATA, _MIN_PAGES_AMONG_DATA = 0.9, 6
 # A container with this share of the text of its like siblings is not just one item of a list.
 _DOMINANT_SHARE = 0.8
-_TOKENS_DDL = "array<struct<token:long,parent:long,kind:long,tag:string,n:int,weight:long>>"
+# Like siblings that come in one and the same number on this share of their pages are not a list.
+_STEADY_SHARE = 0.95
+_TOKENS_DDL = (
+    "array<struct<token:long,parent:long,kind:long,path:long,"
+    "tag:string,n:int,weight:long,room:long>>"
+)
 _PLACE, _TEXT = "#place", "#text"
 
 
@@ -37,30 +45,52 @@ def _texts(values: pa.Array) -> Iterator[str]:
 
 
 def _page_tokens(page: str) -> dict:
-    """A page's distinct tokens in order, and a hash of its text by which copies are known."""
+    """A page's distinct tokens in order, and a hash of its text by which copies are known.
+
+    Its `skeleton` is a hash of the paths that hold text, and `heading` the container of its title.
+    A text's `room` is the weight of all texts in its container, or null in a declared article.
+    """
     containers, blocks = outline(page)
     tokens = {each.token: each._asdict() | {"n": 1, "weight": 0} for each in containers}
+    declared, rooms = set(), Counter()
+    declared.update(c.token for c in containers if c.tag == "article" or c.parent in declared)
+    for block in blocks:
+        if block.container not in declared:
+            rooms[block.container] += block.weight
     content = 0
     for block in blocks:
         place, text = block.place, block.token
         content = token(content, str(text))
         for key, tag in ((place, _PLACE), (text, _TEXT)):
             fresh = dict(token=key, parent=block.container, kind=place, tag=tag, n=0, weight=0)
-            entry = tokens.setdefault(key, fresh)
+            entry = tokens.setdefault(key, fresh | {"path": tokens[block.container]["path"]})
             entry["n"] += 1
             entry["weight"] += block.weight
-    return {"page": content, "tokens": list(tokens.values())}
+        tokens[text]["room"] = rooms.get(block.container)
+    paths = sorted({tokens[block.container]["path"] for block in blocks})
+    return {
+        "page": content,
+        "skeleton": token(_ROOT, str(paths)),
+        "heading": next((b.container for b in blocks if b.tag == "h1" and b.weight), -1),
+        "tokens": list(tokens.values()),
+    }
+
+
+def _is_steady(supports: list[int]) -> bool:
+    """Whether like siblings come in the same number on nearly all pages, each in its own role."""
+    steps = pairwise([0, *sorted(supports)])
+    return max(more - fewer for fewer, more in steps) >= _STEADY_SHARE * max(supports)
 
 
 def _main_slot(
-    containers: Iterable[Container], weights: Mapping[int, int], classes: Mapping[int, int]
+    containers: Iterable[Container], weights: Mapping[int, int], supports: Mapping[int, int]
 ) -> int:
     """The container of the article: the one with the most text of its own, or one around it.
 
     Args:
         containers: Each after its parent.
         weights: The characters outside links and fixed texts that stand directly in a container.
-        classes: The class of each container, where a template is known.
+        supports: The number of pages with each container, where a template is known.
     """
     by_token, like, article, declared = {}, defaultdict(list), {}, {}
     for each in containers:
@@ -68,7 +98,12 @@ def _main_slot(
         like[each.kind].append(each.token)
         article[each.token] = each.token if each.tag == "article" else article.get(each.parent)
         declared[each.token] = each.tag in ("article", "main") or declared.get(each.parent, False)
-    slot = max(by_token, key=lambda key: (declared[key] and weights[key] > 0, weights[key]))
+
+    def rank(key: int) -> tuple[bool, int]:
+        usual = not supports or 2 * supports[key] > supports[_ROOT]
+        return usual and declared[key] and weights[key] > 0, weights[key]
+
+    slot = max(by_token, key=rank)
     if article[slot]:
         return article[slot]
 
@@ -77,8 +112,7 @@ def _main_slot(
         below[each.parent] += below[each.token]
     while slot != _ROOT:
         siblings = like[by_token[slot].kind]
-        # Siblings of one class come on every page in the same number, so each has its own role.
-        fixed = slot in classes and len({classes[key] for key in siblings}) == 1
+        fixed = slot in supports and _is_steady([supports[key] for key in siblings])
         dominant = below[slot] >= _DOMINANT_SHARE * sum(below[key] for key in siblings)
         if by_token[slot].tag != "section" and (fixed or dominant):
             break
@@ -106,23 +140,17 @@ def _nest_classes(tokens: list[dict]) -> list[dict]:
 
 def _build_template(frequent: list[dict]) -> dict:
     tokens = {each["token"]: each for each in _nest_classes(frequent)}
-
-    def is_fixed(text: dict) -> bool:
-        fills_place = text["kind"] in tokens and tokens[text["kind"]]["class"] == text["class"]
-        enough = _MIN_SHARE_AMONG_DATA * tokens[text["parent"]]["n_rows"]
-        return fills_place or text["n_rows"] >= max(enough, _MIN_PAGES_AMONG_DATA)
-
     containers, fixed, weights = [], [], Counter()
     for each in tokens.values():
         if each["tag"] == _PLACE:
             weights[each["parent"]] += each["weight"]
         elif each["tag"] != _TEXT:
-            containers.append(Container(*(each[name] for name in Container._fields)))
-        elif each["ordered"] and is_fixed(each):
+            containers.append(Container(each["token"], each["parent"], each["kind"], each["tag"]))
+        elif each["ordered"]:
             fixed.append(each["token"])
             weights[each["parent"]] -= each["weight"]
-    classes = {key: each["class"] for key, each in tokens.items()}
-    return {"slot": _main_slot(containers, weights, classes), "fixed": fixed}
+    supports = {key: each["n_rows"] for key, each in tokens.items()}
+    return {"slot": _main_slot(containers, weights, supports), "fixed": fixed}
 
 
 def _is_link_list(block: Block) -> bool:
@@ -153,85 +181,258 @@ def _host() -> Column:
     return F.when(name != "", F.xxhash64(F.lower(name))).alias("host")
 
 
-def _occurrences(pages: DataFrame) -> DataFrame:
-    """One row per host, distinct page and token, at its `position` among the page's tokens."""
-    longs = dict.fromkeys(("token", "parent", "kind"), pa.int64())
-    entry = pa.struct(longs | {"tag": pa.string(), "n": pa.int32(), "weight": pa.int64()})
-    result = pa.struct({"page": pa.int64(), "tokens": pa.list_(entry)})
+def _source() -> Column:
+    return F.xxhash64(_host(), "html").alias("source")
+
+
+def _tokenised(pages: DataFrame) -> DataFrame:
+    """The `_page_tokens` of each row with a host, and as `source` a hash of its host and markup."""
+    longs = dict.fromkeys(("token", "parent", "kind", "path"), pa.int64())
+    sizes = {"n": pa.int32(), "weight": pa.int64(), "room": pa.int64()}
+    hashes = dict.fromkeys(("page", "skeleton", "heading"), pa.int64())
+    entry = pa.struct(longs | {"tag": pa.string()} | sizes)
+    result = pa.struct(hashes | {"tokens": pa.list_(entry)})
 
-    @F.arrow_udf(f"page long, tokens {_TOKENS_DDL}")
+    @F.arrow_udf(f"page long, skeleton long, heading long, tokens {_TOKENS_DDL}")
     def tokenise(htmls: pa.Array) -> pa.Array:
         return pa.array(map(_page_tokens, _texts(htmls)), result, size=len(htmls))
 
-    hosted = pages.select(_host(), "html").where(F.isnotnull("host"))
-    tokenised = hosted.select("host", tokenise("html").alias("parsed")).select("host", "parsed.*")
-    distinct = settled(tokenised.dropDuplicates(["host", "page"]))
-    exploded = distinct.select("host", "page", F.posexplode("tokens").alias("position", "entry"))
-    return exploded.select("host", "page", "position", "entry.*")
+    hosted = pages.select(_host(), _source(), "html").where(F.isnotnull("host"))
+    parsed = hosted.withColumn("parsed", tokenise("html")).select("host", "source", "parsed.*")
+    return stored(parsed.withColumn("page", F.xxhash64("host", "page")))
+
+
+def _occurrences(distinct: DataFrame, group: str) -> DataFrame:
+    """One row per `group`, distinct page and token, at its `position` among the page's tokens."""
+    exploded = distinct.select(group, "page", F.posexplode("tokens").alias("position", "entry"))
+    return exploded.select(group, "page", "position", "entry.*")
+
+
+def _shaped(distinct: DataFrame, min_pages: int) -> DataFrame:
+    """Each page with its `frame`, its `shape`, and as `marks` its places and texts.
+
+    A container is standing if most of its text is repeated on the host, and the longest such text
+    is the page's landmark. A frame is a heading and a landmark. A shape is a host, a frame, a
+    skeleton and a set of standing containers, so it tells apart layouts with the same markup.
+    """
+    texts = _occurrences(distinct, "host").where(F.col("room") > 0)
+    counts = texts.groupBy("host", "token").agg(F.count("*").alias("n_rows"))
+    repeated = settled(counts.where(F.col("n_rows") >= min_pages))
+    landmark = F.when(F.col("weight") >= _MIN_LANDMARK_CHARS, F.struct("weight", "token"))
+    standing = (
+        join_counted(texts, repeated, ["host", "token"], ["page"])
+        .groupBy("page", "parent", "room")
+        .agg(F.sum("weight").alias("weight"), F.max(landmark).alias("landmark"))
+        .where(2 * F.col("weight") > F.col("room"))
+        .groupBy("page")
+        .agg(F.bit_xor("parent").alias("standing"), F.max("landmark")["token"].alias("landmark"))
+    )
+    marks = F.filter("tokens", lambda each: each["tag"].isin(_PLACE, _TEXT))
+    frame = F.struct("heading", "landmark")
+    return stored(
+        distinct.withColumn("marks", marks)
+        .join(standing, "page", "left")
+        .withColumns({"frame": frame, "shape": F.xxhash64("host", frame, "skeleton", "standing")})
+        .select("host", "page", "frame", "shape", "marks")
+    )
+
+
+def _cores(shaped: DataFrame, shapes: DataFrame, min_pages: int) -> DataFrame:
+    """Each shape with `min_pages` pages as a `layout`, whose `core` is the marks on all of them.
+
+    Its `key` is the mark of the core that is rarest on the host. Of its `paths` with text, the
+    `fullest` has the most outside the core.
+    """
+    counts = settled(
+        shaped.select("host", "shape", F.inline("marks"))
+        .groupBy("host", "shape", "token", "path", "tag")
+        .agg(F.count("*").alias("support"), F.sum("weight").alias("weight"))
+        .where(F.col("support") >= min_pages)
+    )
+    spread = counts.groupBy("host", "token").agg(F.sum("support").alias("spread"))
+    in_core = F.col("support") == F.col("n_rows")
+    weight = F.when(F.col("tag") == _PLACE, F.col("weight")).when(in_core, -F.col("weight"))
+    return stored(
+        join_counted(counts, shapes, ["shape"], ["token"])
+        .join(spread, ["host", "token"])
+        .groupBy("host", "shape", "frame", "n_rows", "path")
+        .agg(
+            F.collect_list(F.when(in_core, F.col("token"))).alias("core"),
+            F.min(F.when(in_core, F.struct("spread", "token"))).alias("key"),
+            F.sum(weight).alias("weight"),
+        )
+        .groupBy("host", "shape", "frame", "n_rows")
+        .agg(
+            F.flatten(F.collect_list("core")),
+            F.min("key")["token"],
+            F.collect_list("path"),
+            F.max(F.when(F.col("weight") > 0, F.struct("weight", "path")))["path"],
+        )
+        .toDF("host", "layout", "layout_frame", "size", "core", "key", "paths", "fullest")
+    )
+
 
+def _layouts(distinct: DataFrame, min_pages: int) -> DataFrame:
+    """The `layout` of each `page` that has one, and whether it is only `borrowed`.
 
-def _frequent_tokens(occurrences: DataFrame, min_pages: int) -> DataFrame:
-    """Tokens with their support `n_rows`, and as `class` the hash of their occurrence vector."""
+    Optional parts and near copies split a layout into several shapes. So a page may join a shape
+    whose core and heading it has, and which has the fullest path of its own shape, if that shape
+    is as large as its own or has the same landmark. It takes the one that most pages may join. A
+    page left over borrows a layout of whose core it has more than half.
+    """
+    shaped = _shaped(distinct, min_pages)
+    shapes = settled(shaped.groupBy("shape", "frame").agg(F.count("*").alias("n_rows")))
+    cores = _cores(shaped, shapes, min_pages)
+    shaped = shaped.withColumn("marks", F.col("marks.token"))
+    fullest = cores.select(F.col("layout").alias("shape"), "fullest")
+    shapes = shapes.drop("frame").join(fullest, "shape", "left")
+    sized = join_counted(shaped, shapes, ["shape"], ["page"])
+    held = F.size(F.array_intersect("core", "marks")) / F.size("core")
+
+    def candidates(pages: DataFrame, index: DataFrame) -> DataFrame:
+        keyed = pages.select("host", "page", F.explode("marks").alias("key"))
+        hits = join_counted(keyed, index, ["host", "key"], ["page"])
+        pairs = hits.select("page", F.explode("layouts").alias("layout")).distinct()
+        counted = cores.drop("host", "key", "fullest").withColumnRenamed("size", "n_rows")
+        cored = join_counted(pairs, counted, ["layout"], ["page"])
+        return cored.withColumnRenamed("n_rows", "size").join(pages, "page")
+
+    n_rows = F.sum("size").alias("n_rows")
+    by_key = cores.groupBy("host", "key").agg(F.collect_list("layout").alias("layouts"), n_rows)
+    may_join = (
+        (F.col("layout_frame.heading") == F.col("frame.heading"))
+        & (F.isnull("fullest") | F.array_contains("paths", F.col("fullest")))
+        & ((F.col("size") >= F.col("n_rows")) | (F.col("layout_frame") == F.col("frame")))
+    )
+    fits = settled(
+        candidates(sized, by_key)
+        .where((held == 1) & may_join & (F.col("layout") != F.col("shape")))
+        .select("page", "layout")
+        .union(sized.where(F.col("n_rows") >= min_pages).select("page", "shape"))
+    )
+    reach = fits.groupBy("layout").agg(F.count("*").alias("n_rows"))
+    placed = stored(
+        join_counted(fits, reach, ["layout"], ["page"])
+        .groupBy("page")
+        .agg(F.max(F.struct("n_rows", "layout"))["layout"].alias("layout"))
+    )
+
+    largest = F.array(F.max(F.struct("size", "layout"))["layout"]).alias("layouts")
+    by_mark = cores.withColumn("key", F.explode("core")).groupBy("host", "key").agg(largest, n_rows)
+    # The pages of a shape may have joined another, and a page left over follows most of them.
+    joined = (
+        shaped.join(placed, "page")
+        .groupBy("shape")
+        .agg(F.mode("layout", deterministic=True).alias("layout"))
+    )
+    nearest = (
+        candidates(shaped.join(placed, "page", "anti"), by_mark)
+        .where(2 * held > 1)
+        .groupBy("page")
+        .agg(F.max(F.struct(held, "size", "layout"))["layout"].alias("shape"))
+        .join(joined, "shape")
+    )
+    borrowed = nearest.select("page", "layout", F.lit(True))
+    return stored(placed.withColumn("borrowed", F.lit(False)).union(borrowed))
+
+
+def _template_tokens(occurrences: DataFrame, min_pages: int) -> DataFrame:
+    """The containers, places and fixed texts on `min_pages` pages of a layout.
+
+    Each has its support `n_rows`, and as `class` the hash of its occurrence vector.
+    """
     tokens = settled(
-        occurrences.groupBy("host", "token", "parent", "kind", "tag")
+        occurrences.groupBy("layout", "token", "parent", "kind", "tag")
         .agg(
             F.bit_xor(F.xxhash64("page", "n")).alias("class"),
-            F.count("*").alias("support"),
+            F.count("*").alias("n_rows"),
             F.sum("weight").alias("weight"),
         )
-        .where(F.col("support") >= min_pages)
+        .where(F.col("n_rows") >= min_pages)
     )
-    hosts = tokens.groupBy("host").agg(
-        F.max("support").alias("pages"), F.count("*").alias("n_rows")
+    structure = tokens.where(F.col("tag") != _TEXT)
+    parents = structure.select("layout", F.col("token").alias("parent"), "n_rows")
+    places = (
+        tokens.where(F.col("tag") == _PLACE)
+        .select("layout", "parent", "kind", F.col("class").alias("place_class"))
+        .join(parents, ["layout", "parent"])
     )
-    return settled(
-        join_counted(tokens, hosts, ["host"], ["token"])
-        .where(F.col("support") >= _MIN_SUPPORT_SHARE * F.col("pages"))
-        .drop("pages", "n_rows")
-        .withColumnRenamed("support", "n_rows")
+    texts = tokens.where(F.col("tag") == _TEXT).withColumnRenamed("n_rows", "support")
+    texts = join_counted(texts, places, ["layout", "parent", "kind"], ["token"])
+
+    fills_place = F.col("class") == F.col("place_class")
+    usual = F.col("support") >= _MIN_SHARE_AMONG_DATA * F.col("n_rows")
+    is_fixed = fills_place | (usual & (F.col("support") >= _MIN_PAGES_AMONG_DATA))
+    # A text that comes and goes with data is data, like a subheading that only near copies have.
+    data = texts.where(~is_fixed).select("layout", "class", F.lit(True).alias("data")).distinct()
+    fixed = (
+        texts.where(is_fixed)
+        .join(data, ["layout", "class"], "left")
+        .where(usual | F.isnull("data"))
+        .withColumn("n_rows", F.col("support"))
     )
+    return stored(structure.union(fixed.select(*structure.columns)))
 
 
-def _ordered_classes(occurrences: DataFrame, frequent: DataFrame) -> DataFrame:
+def _ordered_classes(occurrences: DataFrame, tokens: DataFrame) -> DataFrame:
     """For each class with texts, whether they are `ordered` alike on nearly all its pages."""
-    texts = frequent.where(F.col("tag") == _TEXT).select("host", "token", "class", "n_rows")
+    texts = tokens.where(F.col("tag") == _TEXT).select("layout", "token", "class", "n_rows")
     sequence = F.sort_array(F.collect_list(F.struct("position", "token")))["token"]
     return (
-        join_counted(occurrences, texts, ["host", "token"], ["page"])
-        .groupBy("host", "class", "page")
+        join_counted(occurrences, texts, ["layout", "token"], ["page"])
+        .groupBy("layout", "class", "page")
         .agg(F.xxhash64(sequence).alias("order"))
-        .groupBy("host", "class", "order")
+        .groupBy("layout", "class", "order")
         .count()
-        .groupBy("host", "class")
+        .groupBy("layout", "class")
         .agg((F.max("count") >= _MIN_ORDERED_SHARE * F.sum("count")).alias("ordered"))
     )
 
 
-def deduce_templates(pages: DataFrame, min_pages: int = 3) -> DataFrame:
-    """The `template` of each `host` with `min_pages` distinct pages.
+def _templates(laid_out: DataFrame, min_pages: int) -> DataFrame:
+    """The `template` of each `layout`.
 
     It holds the token of the `slot` where articles stand, and those of the `fixed` texts.
     """
     result = pa.struct({"slot": pa.int64(), "fixed": pa.list_(pa.int64())})
 
     @F.arrow_udf("slot long, fixed array<long>")
-    def build(hosts: pa.Array) -> pa.Array:
-        return pa.array([_build_template(tokens.as_py()) for tokens in hosts], result)
-
-    occurrences = _occurrences(pages)
-    frequent = _frequent_tokens(occurrences, min_pages)
-    judged = frequent.join(_ordered_classes(occurrences, frequent), ["host", "class"], "left")
-    per_host = judged.groupBy("host").agg(F.collect_list(F.struct("*")).alias("tokens"))
-    return per_host.select("host", build("tokens").alias("template"))
+    def build(layouts: pa.Array) -> pa.Array:
+        return pa.array([_build_template(tokens.as_py()) for tokens in layouts], result)
+
+    occurrences = _occurrences(laid_out, "layout")
+    tokens = _template_tokens(occurrences, min_pages)
+    judged = tokens.join(_ordered_classes(occurrences, tokens), ["layout", "class"], "left")
+    per_layout = judged.groupBy("layout").agg(F.collect_list(F.struct("*")).alias("tokens"))
+    return per_layout.select("layout", build("tokens").alias("template"))
+
+
+def _with_layout(pages: DataFrame, tokenised: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Each row with its `layout`. Only those outside their host's usual one are listed singly."""
+    sources = tokenised.select("host", "source", "page").distinct()
+    sources = stored(sources.join(layouts, "page", "left").fillna({"layout": _NO_LAYOUT}))
+    largest = F.max(F.struct("count", "layout"))["layout"].alias("usual")
+    sizes = sources.groupBy("host", "layout").count()
+    usual = stored(sizes.groupBy("host").agg(largest, F.sum("count").alias("n_rows")))
+    others = stored(
+        join_counted(sources, usual, ["host"], ["source"])
+        .where(F.col("layout") != F.col("usual"))
+        .select("source", "layout")
+    )
+    rows = pages.select("page_id", "url", "html", _host(), _source())
+    for lookup, key in ((usual.drop("n_rows"), "host"), (others, "source")):
+        rows = join_sized(rows, lookup, [key], 2 * lookup.count(), ["page_id", "url"])
+    return rows.withColumn("layout", F.coalesce("layout", "usual"))
 
 
 def extract_main_text(pages: DataFrame, min_pages: int = 3) -> DataFrame:
     """Per row of `pages`: `page_id`, `url`, the article's `text` and its length `n_chars`.
 
     The text is the article's blocks in page order, joined by single spaces. It is empty if there
-    is none, as for a null or empty page. A page without a host, of a host with too few pages, or
-    of another layout than its host's is judged by its own outline. Copies of a page count once
-    towards a template, and each gets its text. Other columns are ignored, and no rows give no rows.
+    is none, as for a null or empty page. Each layout with `min_pages` distinct pages of one shape
+    gets a template, however large its host. A page without a host, or that resembles no such
+    layout, is judged by its own outline. Copies of a page count once towards a template, and each
+    gets its text. Other columns are ignored, and no rows give no rows.
     """
 
     @F.arrow_udf("string")
@@ -239,11 +440,15 @@ def extract_main_text(pages: DataFrame, min_pages: int = 3) -> DataFrame:
         known = (template.as_py() for template in templates)
         return pa.array(map(_extract, _texts(htmls), known), pa.string(), size=len(htmls))
 
-    templates = settled(deduce_templates(pages, min_pages))
+    tokenised = _tokenised(pages)
+    distinct = settled(tokenised.drop("source").dropDuplicates(["page"]))
+    layouts = _layouts(distinct, min_pages)
+    members = distinct.join(layouts.where(~F.col("borrowed")), "page")
+    templates = settled(_templates(members, min_pages))
     n_values = total(templates, F.size("template.fixed") + 2)
-    hosted = pages.select("page_id", "url", "html", _host())
+    laid_out = _with_layout(pages, tokenised, layouts)
     return (
-        join_sized(hosted, templates, ["host"], n_values, ["page_id", "url"])
+        join_sized(laid_out, templates, ["layout"], n_values, ["page_id", "url"])
         .select("page_id", "url", extract("html", "template").alias("text"))
         .withColumn("n_chars", F.length("text").cast("long"))
     )

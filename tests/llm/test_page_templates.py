@@ -47,6 +47,62 @@ def test_the_template_finds_articles_that_a_single_page_hides(spark, monkeypatch
     assert without_template != site[1][1]
 
 
+def other_layout(n_pages, markup, seed):
+    """Pages of `markup`, in which a fixed text is longer than any article, and their articles."""
+    prose = Prose(seed)
+    about = f"<p>{prose.line(300)}</p>"
+    for _ in range(n_pages):
+        title, body = prose.line(4), prose.line(60)
+        article = f"<h1>{title}</h1><p>{body}</p>"
+        yield markup.format(article=article, about=about, teaser=prose.line()), f"{title} {body}"
+
+
+def assert_articles_found(spark, *sites):
+    pages = [(host, *page) for host, site in enumerate(sites) for page in site]
+    rows = [(i, f"https://{host}.example/{i}", page) for i, (host, page, _) in enumerate(pages)]
+    assert extracted(spark, rows) == [(i, article) for i, (*_, article) in enumerate(pages)]
+
+
+def test_each_layout_of_a_host_gets_its_own_template(spark):
+    def divs(*parts):
+        return "<body>" + "".join(f"<div>{part}</div>" for part in (*parts, "All rights reserved."))
+
+    named = "<body><div class=left>{about}</div><div class=right>{article}</div>"
+    early = divs("{teaser}", "{article}", "{teaser}", "{about}", "")
+    late = divs("{teaser}", "{about}", "{teaser}", "{article}", "")
+    prose, framed = Prose(6), []
+    about = f"<div>{prose.line(300)}</div>"
+    for name in ["stub"] * 20 + ["story"] * 8 + ["post"] * 6:
+        title, body = prose.line(4), [] if name == "stub" else [prose.line(60)]
+        parts = "".join(f"<div class={name}>{paragraph}</div>" for paragraph in body)
+        framed.append((f"<div id=top><h1>{title}</div>{about}{parts}", " ".join([title, *body])))
+    assert_articles_found(
+        spark,
+        [*unmarked_site(300), *other_layout(3, named, 1), *other_layout(8, early, 2)],
+        [*other_layout(30, late, 3), *other_layout(20, early, 4), *other_layout(20, late, 5)],
+        framed,
+    )
+
+
+def test_a_fixed_text_is_dropped_however_small_its_share_of_a_layout(spark):
+    site = list(unmarked_site(200))
+    site[:4] = [(page.replace("<h4>", "<h5>Updated</h5><h4>"), text) for page, text in site[:4]]
+    assert_articles_found(spark, site)
+
+
+def test_optional_parts_and_near_copies_stay_in_their_layout(spark):
+    prose, site = Prose(1), list(unmarked_site(100))
+    site[1] = site[1][0].replace("</body>", "<div class=poll>Vote</div>"), site[1][1]
+    site[2] = site[2][0].replace("<div>All rights reserved.</div>", ""), site[2][1]
+    for at, extra in ((10, "<div>{}</div>"), (20, "<article>{}</article>")):
+        for i in range(at, at + 4):
+            site[i] = site[i][0].replace("</body>", extra.format(prose.line(3))), site[i][1]
+    page, text = site.pop(3)
+    page = page.replace("<p>Follow", "<h2>The end</h2><p>Follow")
+    site += [(page.replace("Home", prose.line(3)), f"{text} The end") for _ in range(4)]
+    assert_articles_found(spark, site, list(unmarked_site(12)))
+
+
 def test_copies_and_common_lines_are_not_taken_for_template(spark):
     prose = Prose()
     articles = [["One story", "told at many addresses."]] * 8
