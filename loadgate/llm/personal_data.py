@@ -170,6 +170,35 @@ def _score(recognizer: Recognizer, before: Column, after: Column) -> Column:
     return F.round(F.least(score, F.lit(1.0)), 2)
 
 
+def _context(matches: Column, gaps: Column, i: Column) -> tuple[Column, Column]:
+    """Enough text before and after match `i` to fill its window, across neighbouring matches.
+
+    It is put together from the nearest pieces, as cutting it out of a text scans from the start.
+    """
+
+    def tail(text: Column) -> Column:
+        return F.substring(text, -_CONTEXT_BEFORE, _CONTEXT_BEFORE)
+
+    def head(text: Column) -> Column:
+        return text.substr(1, _CONTEXT_AFTER)
+
+    def prepend(text: Column, step: Column) -> Column:
+        short = (step <= i) & (F.length(text) < _CONTEXT_BEFORE)
+        longer = F.concat(tail(gaps[i - step]), tail(matches[i - step]), text)
+        return F.when(short, longer).otherwise(text)
+
+    def append(text: Column, step: Column) -> Column:
+        short = (i + step < F.size(matches)) & (F.length(text) < _CONTEXT_AFTER)
+        longer = F.concat(text, head(matches[i + step]), head(gaps[i + step + 1]))
+        return F.when(short, longer).otherwise(text)
+
+    # Each match has a character at least, so a window holds no more matches than characters.
+    return (
+        F.aggregate(F.sequence(F.lit(1), F.lit(_CONTEXT_BEFORE)), tail(gaps[i]), prepend),
+        F.aggregate(F.sequence(F.lit(1), F.lit(_CONTEXT_AFTER)), head(gaps[i + 1]), append),
+    )
+
+
 def _confirmed_spans(text: Column, kind_no: int, recognizer: Recognizer) -> Column:
     """Positions follow from the lengths of the matches and of the gaps between them."""
 
@@ -182,7 +211,7 @@ def _confirmed_spans(text: Column, kind_no: int, recognizer: Recognizer) -> Colu
                 F.lit(kind_no),
                 end,
                 F.lit(recognizer.kind),
-                _score(recognizer, gaps[i], gaps[i + 1]),
+                _score(recognizer, *_context(matches, gaps, i)),
                 F.lit(recognizer.base),
             )
             return F.when(recognizer.confirm(matches[i]), fields)
@@ -205,7 +234,7 @@ def personal_spans(
     """The spans in a whole text, by `start` and then in the order of the recognizers.
 
     Positions count code points from 0, and `end` is exclusive. Spans of different kinds may
-    overlap. The words nearby are those up to the neighbouring proposal of the same kind.
+    overlap. The words nearby are those in the 40 characters before a span and the 20 after it.
     """
     needs = list(dict.fromkeys(recognizer.needs for recognizer in recognizers))
 

@@ -87,6 +87,23 @@ def test_checksums_confirm_and_context_adjusts(spark):
     assert spans_in(spark, list(cases)) == list(cases.values())
 
 
+def test_a_cue_counts_for_every_number_in_its_window(spark):
+    ssns = ["123-45-6789", "234-56-7890", "345-67-8901", "456-78-9012"]
+    cases = {
+        "Phone: 212-555-0147 or 212-555-0148": ["212-555-0147", "212-555-0148"],
+        "routing 123456781, 123456780": ["123456780"],
+        "SSN " + ", ".join(ssns): ssns[:3],
+        ", ".join(ssns) + " (SSN)": ssns[2:],
+        "order 123-45-6789, SSN 234-56-7890": [],
+        "SSN 123-45-6789" + "🧬" * 25 + "234-56-7890": ssns[:2],
+        "SSN 123-45-6789" + "🧬" * 26 + "234-56-7890": ssns[:1],
+        "123-45-6789" + "🧬" * 5 + "234-56-7890 SSN": ssns[:2],
+        "123-45-6789" + "🧬" * 6 + "234-56-7890 SSN": ssns[1:2],
+    }
+    found = [[text for _, text, _ in spans] for spans in spans_in(spark, list(cases))]
+    assert found == list(cases.values())
+
+
 def test_very_long_runs_neither_overflow_nor_stall(spark):
     n = 200_000
     texts = ["1" * n, "1 " * n, "a" * n + "@", "a@b" + ".c" * n, "+1" + " " * n, "a@b.c " * 20_000]
