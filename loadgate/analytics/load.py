@@ -18,6 +18,7 @@ from loadgate.operators import folds
 from loadgate.operators.ordered import scan_ordered
 from loadgate.operators.percentiles import group_percentiles
 from loadgate.operators.samples import count_lines, distinct_lines, with_total
+from loadgate.operators.tasks import spread, without_ties
 from loadgate.sources.tables import Tables
 
 # HyperLogLog with 2 ** 13 registers: a standard error near 1.2 percent, in at most 8 KB.
@@ -59,39 +60,68 @@ def run_timeline(samples: DataFrame, window_s: int = 10, trailing_s: int = 60) -
     )
 
 
+def _swept_blocks(flights: DataFrame) -> DataFrame:
+    """Sweep each ten seconds of a run on its own, with levels relative to the one it begins at.
+
+    Ends come before the starts of the same instant, so no level on the way exceeds a true one.
+    """
+    start, end = F.unix_micros("ts"), request_end()
+    both = F.stack(F.lit(2), start, F.lit(1), end, F.lit(-1)).alias("at", "change")
+    events = flights.select("run_id", "sample_seq", "elapsed_ms", both)
+    events = events.withColumn("block", floor_to("at", 10 * SECOND))
+    by = ["run_id", "block"]
+    sweep = Window.partitionBy(*by).orderBy("at", "change", "sample_seq", "elapsed_ms")
+    reached = F.sum("change").over(sweep.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    swept = without_ties(spread(events, 2 * flights.count(), *by), sweep).withColumns(
+        {"level": reached - F.col("change"), "lasted": F.col("at") - F.lag("at").over(sweep)}
+    )
+    figures = {
+        "net": folds.total("change"),
+        "first_at": folds.lowest("at"),
+        "last_at": folds.highest("at"),
+        "request_time": folds.total(F.col("lasted").cast("double") * F.col("level")),
+    }
+    steps = swept.groupBy(*by, "level").agg(
+        *folds.gather(figures),
+        F.sum("lasted").alias("time"),
+        F.min(F.when(F.col("change") > 0, F.col("at"))).alias("rose_at"),
+    )
+    risen = F.when(F.col("rose_at").isNotNull(), F.col("level") + 1)
+    return steps.groupBy(*by).agg(
+        *folds.merge(figures),
+        F.max(risen).alias("highest"),
+        F.max_by("rose_at", risen).alias("highest_at"),
+        F.min("level").alias("lowest"),
+        F.min_by("time", "level").alias("time_at_lowest"),
+    )
+
+
 def peak_in_flight(samples: DataFrame) -> DataFrame:
     """Measure the concurrency each run put on its target: peak and mean requests in flight.
 
     A request that ends as another starts does not overlap it. Redelivered lines count once.
     """
     flights = samples.where((F.col("elapsed_ms") > 0) & request_end().isNotNull())
-    start, end = F.unix_micros("ts"), request_end()
-    instants = (
-        distinct_lines(flights, "ts", "elapsed_ms")
-        .select("run_id", F.stack(F.lit(2), start, F.lit(1), end, F.lit(-1)).alias("at", "change"))
-        .groupBy("run_id", "at")
-        .agg(F.sum("change").alias("change"))
-    )
-    swept = scan_ordered(
-        instants,
-        ["run_id"],
-        ["at"],
-        floor_to("at", 10 * SECOND),
-        before={"level": folds.total("change"), "since": folds.highest("at")},
-    )
-    reached = or_zero("level") + F.col("change")
-    lasted = F.col("at") - F.col("since")
-    levels = swept.groupBy("run_id", reached.alias("reached")).agg(
-        F.min("at").alias("first_at"),
-        F.sum(lasted).alias("time"),
-        F.sum(F.when(F.col("level") > 0, lasted)).alias("busy_time"),
-        F.sum(lasted.cast("double") * F.col("level")).alias("request_time"),
+    run = Window.partitionBy("run_id").orderBy("block")
+    blocks = _swept_blocks(flights).withColumns(
+        {
+            "base": F.sum("net").over(run) - F.col("net"),
+            "since": F.coalesce(F.lag("last_at").over(run), "first_at"),
+        }
     )
-    peaks = levels.groupBy("run_id").agg(
-        F.max("reached").alias("peak"),
-        F.timestamp_micros(F.max_by("first_at", "reached")).alias("peak_at"),
-        (F.sum("busy_time") / MILLISECOND).alias("busy_ms"),
-        (F.sum("request_time") / F.sum("time")).alias("mean_in_flight"),
+    base, since = F.col("base"), F.col("since")
+    idle_before = F.when(base == 0, F.col("first_at") - since)
+    idle_within = F.when(base + F.col("lowest") == 0, F.col("time_at_lowest"))
+    idle = F.sum(or_zero(idle_before) + or_zero(idle_within))
+    request_time = F.sum(or_zero("request_time") + (F.col("last_at") - since).cast("double") * base)
+    span = F.max("last_at") - F.min("first_at")
+    highest = base + F.col("highest")
+    peak_at = F.max_by("highest_at", F.struct(highest, -F.col("block")))
+    peaks = blocks.groupBy("run_id").agg(
+        F.max(highest).alias("peak"),
+        F.timestamp_micros(peak_at).alias("peak_at"),
+        ((span - idle) / MILLISECOND).alias("busy_ms"),
+        (request_time / span).alias("mean_in_flight"),
     )
     return count_lines(flights, ["run_id"], "requests").join(peaks, "run_id")
 
