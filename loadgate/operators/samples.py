@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from loadgate.functions.gate import is_failed
 from loadgate.functions.load_plan import after_start, planned
-from loadgate.operators.joins import attach_run
+from loadgate.operators.joins import attach_run, is_small, join_null_safe
 from loadgate.operators.ordered import top_rows
+from loadgate.operators.tasks import spread
 from loadgate.schemas import TOTAL_LABEL
+from loadgate.storage import stored
 
 
 def distinct_lines(samples: DataFrame, *columns: str) -> DataFrame:
@@ -41,17 +43,26 @@ def top_lines(
 ) -> DataFrame:
     """Like `top_rows` over distinct lines, with ties in log order. `by` includes the run.
 
-    Each input partition first picks its own `n`, so only those are shuffled to remove copies.
+    Each input partition first picks its own `n` by sorting the keys alone, and marks them in
+    bitmaps. Whole rows are then read for the marked lines, and only those are compared as copies.
     """
     order = [*order, "sample_seq"]
     rank = F.dense_rank().over(Window.partitionBy(*by, "_partition").orderBy(*order))
-    candidates = (
+    marks = stored(
         samples.withColumn("_partition", F.spark_partition_id())
         .withColumn("_rank", rank)
         .where(F.col("_rank") <= n)
-        .drop("_partition", "_rank")
+        .groupBy("run_id", line_word().alias("_word"))
+        .agg(F.bit_or(line_bit()).alias("_bits"))
+    )
+    n_marked = marks.agg(F.sum(F.bit_count("_bits"))).first()[0] or 0
+    lookup = F.broadcast(marks) if is_small(marks) else marks.hint("shuffle_hash")
+    candidates = (
+        join_null_safe(samples.withColumn("_word", line_word()), lookup, ["run_id", "_word"])
+        .where(~F.col("_bits").bitwiseAND(line_bit()).eqNullSafe(0))
+        .drop("_word", "_bits")
     )
-    return top_rows(candidates.distinct(), by, order, n)
+    return top_rows(spread(candidates, n_marked, *by).distinct(), by, order, n)
 
 
 def with_total(rows: DataFrame) -> DataFrame:
