@@ -1,29 +1,50 @@
 """Each virtual user's passes through the test plan."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadgate.functions.gate import is_failed
-from loadgate.functions.numbers import or_zero
+from loadgate.functions.numbers import one_if
 from loadgate.functions.times import HOUR, MILLISECOND, request_end, time_block
 from loadgate.operators import folds
-from loadgate.operators.joins import hash_salt, join_hot_keys, log_block
-from loadgate.operators.ordered import scan_ordered
-from loadgate.operators.samples import distinct_lines
+from loadgate.operators.joins import hash_salt, join_hot_keys
+from loadgate.operators.tasks import spread, without_ties
 from loadgate.sources.tables import Tables
 from loadgate.storage import stored
 
 _USER = ["run_id", "thread_name"]
+_USER_HOUR = [*_USER, "hour"]
 _ORDER = ["ts", "sample_seq"]
 
 
-def _users(requests: DataFrame) -> DataFrame:
-    """Each user's `first_label`, and the `opening_label` that most users of its run start with."""
+def _user_hours(requests: DataFrame) -> DataFrame:
+    """Each hour of each user, with the `opening_label` that most users of its run start with.
+
+    Only a user's earliest hour has a `first_label`.
+    """
     first = F.min(F.struct(*_ORDER, "label")).label.alias("first_label")
-    users = stored(requests.groupBy(*_USER).agg(first))
+    is_earliest = F.col("hour") == F.min("hour").over(Window.partitionBy(*_USER))
+    hours = requests.groupBy(*_USER_HOUR).agg(first)
+    hours = stored(hours.withColumn("first_label", F.when(is_earliest, F.col("first_label"))))
+    users = hours.dropna(subset="first_label")
     commonest = F.min(F.struct(-F.col("count"), "first_label")).first_label.alias("opening_label")
     openings = users.groupBy("run_id", "first_label").count().groupBy("run_id").agg(commonest)
-    return stored(join_hot_keys(users, openings, ["run_id"], hash_salt("thread_name")))
+    return join_hot_keys(hours, openings, ["run_id"], hash_salt("thread_name"))
+
+
+def _numbered_in_hours(requests: DataFrame) -> DataFrame:
+    """Each request once, with the number of journeys that its user has `opened` in that hour.
+
+    The join, the removal of copies, the numbering and any grouping within hours share one shuffle.
+    """
+    hours = _user_hours(requests).hint("shuffle_hash")
+    joined = spread(requests, requests.count(), *_USER_HOUR).join(hours, _USER_HOUR)
+    hour = Window.partitionBy(*_USER_HOUR).orderBy(*_ORDER, "label", "elapsed_ms", "success")
+    so_far = hour.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    opens = one_if(F.col("label") == F.col("opening_label"))
+    starts_midway = one_if(F.col("first_label") != F.col("opening_label"))
+    opened = F.sum(opens).over(so_far) + starts_midway
+    return without_ties(joined, hour).withColumn("opened", opened)
 
 
 def user_journeys(samples: DataFrame) -> DataFrame:
@@ -34,15 +55,8 @@ def user_journeys(samples: DataFrame) -> DataFrame:
     or valid duration are left out.
     """
     usable = samples.dropna(subset=["thread_name", "label", "ts"]).where(F.col("elapsed_ms") >= 0)
-    requests = stored(distinct_lines(usable, "thread_name", "label", "ts", "elapsed_ms", "success"))
-    requests = join_hot_keys(requests, _users(requests), _USER, log_block())
-    opens = F.col("label") == F.col("opening_label")
-    starts_midway = F.col("first_label") != F.col("opening_label")
-    scanned = scan_ordered(
-        requests, _USER, _ORDER, time_block("ts", HOUR), {"opened": folds.count(opens)}
-    )
-    number = or_zero("opened") + opens.cast("int") + starts_midway.cast("int")
-    journey = [*_USER, "journey_no", "opening_label"]
+    hour = time_block("ts", HOUR).alias("hour")
+    requests = usable.select(*_USER, hour, *_ORDER, "label", "elapsed_ms", "success")
     figures = {
         "started_at": folds.lowest("ts"),
         "requests": folds.count(),
@@ -51,12 +65,25 @@ def user_journeys(samples: DataFrame) -> DataFrame:
         "failed": folds.count(is_failed()),
         "first_failure": folds.lowest(F.when(is_failed(), F.struct(*_ORDER, "label"))),
     }
+    pieces = stored(
+        _numbered_in_hours(requests)
+        .groupBy(*_USER_HOUR, "opened", "opening_label")
+        .agg(*folds.gather(figures), F.collect_set("label").alias("labels"))
+    )
+    # A piece that has opened nothing gets the number of the journey that it continues.
+    earlier = F.sum("opened").over(Window.partitionBy(*_USER).orderBy("hour")) - F.col("opened")
+    offsets = (
+        pieces.groupBy(*_USER_HOUR)
+        .agg(F.max("opened").alias("opened"))
+        .select(*_USER_HOUR, earlier.alias("earlier"))
+    )
+    journey = [*_USER, "journey_no", "opening_label"]
+    labels = F.size(F.array_distinct(F.flatten(F.collect_list("labels")))).cast("bigint")
     return (
-        scanned.withColumn("journey_no", number)
-        .groupBy(*journey, "label")
-        .agg(*folds.gather(figures))
+        pieces.join(offsets, _USER_HOUR)
+        .withColumn("journey_no", F.col("earlier") + F.col("opened"))
         .groupBy(*journey)
-        .agg(*folds.merge(figures), F.count("*").alias("labels"))
+        .agg(*folds.merge(figures), labels.alias("labels"))
         .select(
             *journey,
             "started_at",
