@@ -2,21 +2,21 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadgate.functions.gate import is_failed, is_server_error
 from loadgate.functions.numbers import or_zero
 from loadgate.functions.times import utc_day, utc_month
 from loadgate.limits import DEFAULT_LIMITS, GateLimits
-from loadgate.operators import folds
-from loadgate.operators.joins import join_null_safe
+from loadgate.operators import folds, tasks
+from loadgate.operators.joins import join_null_safe, log_block
 from loadgate.operators.percentiles import group_percentiles
 from loadgate.operators.samples import count_lines, top_lines
 from loadgate.schemas import TABLE_SCHEMAS
 from loadgate.sinks.store import Store, StoredTable
 from loadgate.sources.tables import Tables
-from loadgate.storage import scratch_folder
+from loadgate.storage import scratch_folder, stored
 
 _SAMPLES = TABLE_SCHEMAS["request_samples"]
 COMPACT_SAMPLES = StoredTable("compact_samples", f"{_SAMPLES}, day date", partition_by=("day",))
@@ -33,6 +33,24 @@ _BIN_GROWTH = 1.01
 _ZERO_BIN = -1
 
 
+def _distinct_by_day(dated: DataFrame) -> DataFrame:
+    """Remove copies and gather each day's lines in log order, with one shuffle and one sort.
+
+    A quiet day stays in one task, and so in one file. A busy day is dealt into as many parts as it
+    needs, by stretches of its logs, so that copies still meet.
+    """
+    parts = F.ceil(F.count("*") / tasks.ROWS_PER_TASK).alias("_parts")
+    days = stored(dated.groupBy("day").agg(F.count("*").alias("lines"), parts))
+    busy = F.broadcast(days.where(F.col("_parts") > 1).drop("lines"))
+    part = or_zero(F.pmod(F.xxhash64("run_id", log_block()), F.col("_parts")))
+    dealt = join_null_safe(dated, busy, ["day"], "left").withColumn("_part", part).drop("_parts")
+    dealt = tasks.spread(dealt, days.agg(F.sum("lines")).first()[0] or 0, "day", "_part")
+    order = ["day", "run_id", "sample_seq"]
+    details = [dealt[name] for name in dated.columns if name not in order]
+    line = Window.partitionBy(*order, "_part").orderBy(*details)
+    return tasks.without_ties(dealt, line).sortWithinPartitions(*order).drop("_part")
+
+
 def compact_sample_history(samples: DataFrame, output_root: str) -> DataFrame:
     """Rewrite the request history without redelivered lines, with one folder per UTC day.
 
@@ -40,9 +58,7 @@ def compact_sample_history(samples: DataFrame, output_root: str) -> DataFrame:
     run and day that sets the rows found in the written files against the rows read.
     """
     day = utc_day("ts").alias("day")
-    # Rebalancing cuts a busy day into several files and packs quiet days into one task.
-    kept = samples.distinct().withColumn("day", day).hint("rebalance", "day")
-    kept = kept.sortWithinPartitions("day", "run_id", "sample_seq")
+    kept = _distinct_by_day(samples.withColumn("day", day))
     store = Store(samples.sparkSession, output_root)
     store.commit({COMPACT_SAMPLES: kept}, replace=True)
 
