@@ -7,13 +7,13 @@ tables. All but the last return documents with their columns unchanged.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadgate.llm.frames import read_table
+from loadgate.llm.frames import digest, read_table
 from loadgate.llm.line_dedup import drop_repeated_lines
 from loadgate.llm.mixing import cycling_weights, mix_documents
 from loadgate.llm.near_duplicates import drop_near_duplicates
 from loadgate.llm.pieces import decode_documents, encode_documents, load_codec
 from loadgate.llm.quality_rules import drop_low_quality
-from loadgate.storage import scratch_folder
+from loadgate.storage import scratch_folder, stored
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,11 +37,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its `ids`, and say whether decoding them gives the text back."""
+    """Replace each text by its `ids`, and say whether decoding them gives the text back.
+
+    The ids are stored before they are decoded. A task that did both would start two Python
+    workers, and an executor keeps its workers and their memory for all later jobs.
+    """
     codec = load_codec()
-    decoded = decode_documents(encode_documents(docs, codec), codec)
-    lossless = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return decoded.withColumn("lossless", lossless).drop("text", "decoded")
+    encoded = encode_documents(docs, codec).withColumn("_digest", digest(F.col("text")))
+    decoded = decode_documents(stored(encoded.drop("text")), codec)
+    lossless = digest(F.col("decoded")) == F.col("_digest")
+    return decoded.withColumn("lossless", lossless).drop("_digest", "decoded")
 
 
 STAGES = [

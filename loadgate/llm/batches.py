@@ -34,7 +34,10 @@ def _slices(values: pa.Array) -> Iterator[pa.Array]:
 
 def in_slices(work: Callable[[pa.Array], pa.Array], values: pa.Array) -> pa.Array:
     """Apply `work` to whole texts or lists, about a million bytes or elements at a time."""
-    return pa.concat_arrays([work(part) for part in _slices(values)])
+    result = pa.concat_arrays([work(part) for part in _slices(values)])
+    # A worker outlives its task, and Arrow would keep the freed working arrays while it idles.
+    pa.default_memory_pool().release_unused()
+    return result
 
 
 def number_distinct(values: pa.Array | np.ndarray) -> tuple[np.ndarray, pa.Array]:

@@ -2,7 +2,7 @@ from collections import Counter
 
 import corpus_pipeline
 from tests.llm.support import ODD_TEXTS, Prose, documents, with_clashing_columns
-from tests.support.frames import dicts
+from tests.support.frames import dicts, physical_plan, recorded_plans, tuples
 
 
 def test_each_stage_takes_effect(spark, tmp_path):
@@ -42,3 +42,13 @@ def test_an_empty_corpus(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.isEmpty() and "ids" in result.columns
+
+
+def test_tokenising_needs_one_python_worker_per_task(spark):
+    docs = documents(spark, ["plain words", None, "the space mark \u2581 comes back as a space"])
+    with recorded_plans() as plans:
+        result = corpus_pipeline.tokenise(spark, docs, "")
+        plans.append(physical_plan(result))
+    assert max(plan.count("ArrowEvalPython") for plan in plans) == 1
+    assert result.columns == [*docs.drop("text").columns, "ids", "n_tokens", "lossless"]
+    assert tuples(result, "doc_id lossless") == [(0, True), (1, True), (2, False)]
